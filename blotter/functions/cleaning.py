@@ -67,11 +67,6 @@ def published_date(timestamp: str) -> str:
     return f"replace(string({timestamp}), '-', '/')"
 
 
-def parse_published_date(date: str) -> str:
-    """The inverse of `published_date`."""
-    return f"try_cast(replace({date}, '/', '-') AS TIMESTAMP_NTZ)"
-
-
 def hours_between(start: str, end: str) -> str:
     """Wall-clock hours with their fraction, whatever the session time zone."""
     return f"(double(CAST({end} - {start} AS DECIMAL(24, 6))) / 3600)"

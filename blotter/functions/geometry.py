@@ -117,7 +117,6 @@ _ALONG_EDGE = clamp(
     " (x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1))"
 )
 
-EDGE_LENGTH = norm("x2 - x1", "y2 - y1")
 EDGE_BOX = (
     "least(x1, x2) AS min_x",
     "least(y1, y2) AS min_y",

@@ -10,34 +10,32 @@ from blotter.functions.sql import text
 _ATTRIBUTES = r"""[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+"""
 _COMMENT = r"!--.*?(?:-->|\z)"
 _SCRIPT = rf"(script|style)(?=[\s>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\z)"
-_TABLE_TAG = rf"(/?t(?:able|head|body|foot|r|h|d))(?=[\s>]){_ATTRIBUTES}>"
+_TABLE_NAME = "/?t(?:d|h|r|head|body|able|foot)"
+_TABLE_TAG = rf"({_TABLE_NAME})(?=[\s>]){_ATTRIBUTES}>"
 _OTHER_TAG = rf"[/!]?[a-zA-Z]{_ATTRIBUTES}>"
-_MARKUP = f"(?s)<(?:{_COMMENT}|{_SCRIPT}|{_TABLE_TAG}|{_OTHER_TAG})"
+_MARKUP = f"(?s)<(?!{_TABLE_NAME}>)(?:{_COMMENT}|{_SCRIPT}|{_TABLE_TAG}|{_OTHER_TAG})"
 _ENTITY = r"\A&(#?\w+);"
 _CODE_POINTS = ",".join(f"{name}:{code}" for name, code in {**name2codepoint, "apos": 39}.items())
 
 
-def table_skeleton(html: str) -> str:
-    """A page reduced to its text and bare table tags; comments, scripts and styles are gone."""
-    return f"replace(regexp_replace({html}, {text(_MARKUP)}, '<$2>'), '<>', '')"
+def tables(html: str) -> str:
+    """Each table of a page, reduced to its text and its bare section, row and cell tags.
 
+    Comments, scripts and styles go first, with any table markup in them.
+    """
+    bare = f"replace(regexp_replace({html}, {text(_MARKUP)}, '<$2>'), '<>', '')"
+    return after_each(bare, "table")
 
-def contents(skeleton: str, tag: str) -> str:
-    """What stands inside each element of a skeleton with the given tag, in document order."""
-    return f"regexp_extract_all({skeleton}, '(?s)<{tag}>(.*?)</{tag}>', 1)"
 
-
-def elements(skeleton: str, *tags: str) -> str:
-    """Like `contents` for several tags at once, as structs of `tag` and `content`."""
-    pattern = text(rf"(?s)<({'|'.join(tags)})>(.*?)</\1>")
-    return f"""zip_with(
-        regexp_extract_all({skeleton}, {pattern}, 1), regexp_extract_all({skeleton}, {pattern}, 2),
-        (name, inside) -> named_struct('tag', name, 'content', inside))"""
+def after_each(markup: str, tag: str) -> str:
+    """What follows each bare start tag, up to the next one."""
+    return f"filter(split({markup}, '<{tag}>'), (following, place) -> place > 0)"
 
 
 def cell_texts(table: str, section: str, tag: str) -> str:
     """The decoded texts of a table's `th` or `td` cells in its sections of one kind."""
-    cells = contents(f"array_join({contents(table, section)}, '')", tag)
+    sections = f"transform({after_each(table, section)}, s -> substring_index(s, '</{section}>', 1))"
+    cells = f"regexp_extract_all(array_join({sections}, ''), '<{tag}>([^<]*+)', 1)"
     return f"transform({cells}, cell -> {decode_entities('cell')})"
 
 

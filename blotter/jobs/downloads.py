@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from blotter.jobs.outputs import Outputs
-from blotter.plans.downloads import downloaded_victims, revised_victims, split_pages
+from blotter.plans.downloads import downloaded_victims, revised_victims, parse_pages
 from blotter.storage.scratch import materialize
 
 
 def load_download(pages: DataFrame, outputs: Outputs) -> DataFrame:
     """The victims of a download's readable pages; the other pages are set aside whole."""
     split = materialize(
-        split_pages(pages).selectExpr(
+        parse_pages(pages).selectExpr(
             "page_id", "features", "IF(features IS NULL, geojson, NULL) AS geojson"
         )
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from blotter.functions.json import render
 from blotter.functions.sql import named
 from blotter.jobs.outputs import Outputs
 from blotter.plans.history import IS_COMPLETE, READING, apply_decisions, compact_history, decide_offers
@@ -93,6 +94,6 @@ def _write_yearly_totals(readings: DataFrame, decisions: DataFrame, outputs: Out
     files = (
         totals_by_year(readings.join(latest, "snapshot_id", "left_semi"))
         .groupBy(*named(name="concat(agency_id, '.json')"))
-        .agg(*named(content=f"to_json({by_year}, map('ignoreNullFields', 'false'))"))
+        .agg(*named(content=render(by_year)))
     )
     write_files(files, outputs.path(_YEARLY_FOLDER))

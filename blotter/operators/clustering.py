@@ -13,6 +13,7 @@ from blotter.functions.geometry import norm
 from blotter.functions.sql import double, named
 from blotter.operators.components import with_component
 from blotter.operators.joins import balanced_join, lookup
+from blotter.operators.tiling import TILE, tile_of, tiles_between
 from blotter.storage.scratch import materialize, materialize_with
 
 # Boxes are split until no more than this many point comparisons per core point are left.
@@ -44,7 +45,7 @@ def density_clusters(
     doubtful = lookup(places, light_cells, _CELL, "left_semi")
     fringe = materialize(
         _neighbours(doubtful, places, "weight", radius)
-        .groupBy("x", "y", "u", "v", "place_id")
+        .groupBy("x", "y", "place_id")
         .sum("weight")
         .where(f"`sum(weight)` < {min_weight}")
         .drop("sum(weight)")
@@ -55,7 +56,8 @@ def density_clusters(
     links = _cell_links(core, cells, radius, comparisons_per_point * seen["rows"])
     cells = materialize(with_component(cells.select(*_CELL, "box.id"), "id", links, "component"))
     names = cells.groupBy("component").agg(*named(cluster_id="min(id)"))
-    clustered = lookup(core, lookup(cells, names, ["component"], "inner"), _CELL, "inner")
+    named_cells = lookup(cells, names, ["component"], "inner")
+    clustered = materialize(lookup(core, named_cells, _CELL, "inner").select("x", "y", "cluster_id"))
 
     borders = (
         _neighbours(fringe, clustered, "cluster_id", radius)
@@ -74,16 +76,15 @@ def _neighbours(few: DataFrame, others: DataFrame, value: str, radius: float) ->
 
     `few` come from light cells, so a bounded number of them is near any one of `others`.
     """
-    gap = norm("greatest(col - u, u - col - 1, 0D)", "greatest(row - v, v - row - 1, 0D)")
+    size, reach = 2 * radius, double(1.001 * radius)
     probes = (
-        few.selectExpr("x", "y", "u", "v", "place_id")
-        .selectExpr("*", "explode(sequence(floor(u) - 2, floor(u) + 2)) AS col")
-        .selectExpr("*", "explode(sequence(floor(v) - 2, floor(v) + 2)) AS row")
-        .where(f"{gap} <= {double(1.001 / _SIDE)}")
+        few.selectExpr("x", "y", "place_id")
+        .selectExpr("*", f"{tiles_between(f'x - {reach}', f'x + {reach}', size)} AS _column")
+        .selectExpr("*", f"{tiles_between(f'y - {reach}', f'y + {reach}', size)} AS _row")
     )
-    partners = others.selectExpr(*_CELL, "x AS other_x", "y AS other_y", value)
+    partners = others.selectExpr(*tile_of("x", "y", size), "x AS other_x", "y AS other_y", value)
     near = f"{norm('x - other_x', 'y - other_y')} <= {double(radius)}"
-    return lookup(partners, probes, _CELL, "inner", near)
+    return lookup(partners, probes, TILE, "inner", near)
 
 
 def _square(level: int) -> list[str]:

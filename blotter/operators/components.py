@@ -35,19 +35,15 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         ranges = both_ways.repartitionByRange(
             math.ceil(2 * size["links"] / links_per_task), "a", "b"
         )
-        # A node has at most one row per task here, which bounds the window.
-        pieces = materialize(
-            _local_pieces(ranges, seed=len(merges)).selectExpr(
-                "*", "min(component) OVER (PARTITION BY node) AS chosen"
-            )
-        )
-        merges.append(pieces.where("component = chosen").selectExpr("node", "chosen"))
-        links, size = materialize_with(
-            pieces.where("component != chosen")
-            .selectExpr("component AS a", "chosen AS b")
-            .distinct(),
-            links="count(*)",
+        # A node is in at most one piece per task, which bounds its set.
+        nodes = materialize(
+            _local_pieces(ranges, seed=len(merges))
+            .groupBy("node")
+            .agg(*named(chosen="min(component)", pieces="collect_set(component)"))
         )
+        merges.append(nodes.select("node", "chosen"))
+        between_pieces = nodes.selectExpr("explode(pieces) AS a", "chosen AS b").where("a != b")
+        links, size = materialize_with(between_pieces.distinct(), links="count(*)")
     components = _local_pieces(links.coalesce(1), seed=len(merges))
     for merged in reversed(merges):
         later = components.selectExpr("node AS chosen", "component")

@@ -6,76 +6,104 @@ test multiplies and never divides, so a point on a vertex is recognised exactly.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import geometry
 from blotter.functions.sql import named
-from blotter.operators.grid import FINEST_CELL, Boxes, points_in_boxes
 from blotter.operators.joins import lookup
-
-# A region with up to this many edges, about 40 MB with its index, is sent to every task.
+from blotter.operators.tiling import (
+    TILE,
+    TILE_SIZE,
+    TileJoin,
+    arrays,
+    sweep,
+    tile_of,
+    tiles_between,
+)
+from blotter.storage.scratch import materialize, materialize_with
+
+# A region with up to this many edges, 10 MB, is sent to every task.
 MOST_BROADCAST_EDGES = 250_000
-_TESTS_AT_ONCE = 1 << 20
+# When a polygon spans more tiles than this, tiles without points are skipped.
+_SPRAWLING_TILES = 8
+_STRIPS_PER_TILE = 16
 
 
-@dataclass(frozen=True)
 class AreaIndex:
-    """Many areas, prepared for point-in-polygon joins.
+    """Many areas, stored by tile for point-in-polygon joins.
 
-    Each polygon is cut into horizontal bands that hold only the edges a ray in that band can
-    meet; the more detailed the polygon, the more bands it gets.
+    A tile gets only those edges of a polygon that a ray starting in the tile can meet.
     """
 
-    bands: Boxes
-    attributes: tuple[str, ...]
-
-    @classmethod
-    def of(cls, areas: DataFrame, finest_cell: float = FINEST_CELL) -> AreaIndex:
-        """Index planar areas in `geom`. The other columns together must identify an area."""
-        attributes = tuple(column for column in areas.columns if column != "geom")
-        top = "IF(band = n_bands, max_y, min_y + (max_y - min_y) / n_bands * band)"
-        bottom = "min_y + (max_y - min_y) / n_bands * (band - 1)"
-        in_band = "greatest(e.y1, e.y2) >= min_y AND least(e.y1, e.y2) <= max_y"
-        bands = (
-            areas.selectExpr(*attributes, "explode_outer(geom) AS polygon")
+    def __init__(self, areas: DataFrame, tile_size: float = TILE_SIZE):
+        """`areas` has a unique `feature_id`, a `layer`, a `label` and a planar `geom`."""
+        in_row = f"""{geometry.cell("least(e.y1, e.y2)", tile_size)} <= _row
+            AND {geometry.cell("greatest(e.y1, e.y2)", tile_size)} >= _row"""
+        self._tile_size = tile_size
+        self._bands, seen = materialize_with(
+            areas.selectExpr("feature_id", "layer", "label", "explode_outer(geom) AS polygon")
             .where("polygon IS NOT NULL")
+            .selectExpr("*", *geometry.bounds("polygon[0]"))
+            .selectExpr("*", f"{tiles_between('min_y', 'max_y', tile_size)} AS _row")
             .selectExpr(
-                *attributes,
-                *geometry.bounds("polygon[0]"),
-                f"{geometry.polygon_edges('polygon')} AS edges",
-            )
-            .selectExpr("*", "ceil(sqrt(size(edges)) / 4) AS n_bands")
-            .selectExpr("*", "explode(sequence(1, n_bands)) AS band")
-            .selectExpr(*attributes, "edges", "min_x", "max_x", f"{bottom} AS low", f"{top} AS high")
-            .withColumnsRenamed({"low": "min_y", "high": "max_y"})
-            .selectExpr(*attributes, *geometry.BOX, f"filter(edges, e -> {in_band}) AS edges")
+                "* EXCEPT (polygon)",
+                f"filter({geometry.polygon_edges('polygon')}, e -> {in_row}) AS edges",
+            ),
+            widest="coalesce(max(greatest(max_x - min_x, max_y - min_y)), 0)",
         )
-        return cls(Boxes.of(bands, finest_cell), attributes)
+        self._sprawls = seen["widest"] > _SPRAWLING_TILES * tile_size
 
     def containing(self, points: DataFrame) -> DataFrame:
-        """Each of the distinct rows of `points` (`x, y`) with every area that it is inside."""
-        pair = [*points.columns, *self.attributes]
-        side = "((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1))"
-        return (
-            points_in_boxes(points, self.bands)
-            .where("y < max_y")
-            .selectExpr(*pair, "inline_outer(edges)")
-            .where("y >= least(y1, y2) AND y <= greatest(y1, y2) AND x <= greatest(x1, x2)")
-            .groupBy(*pair)
-            .agg(
-                *named(
-                    crossings=f"count_if((y1 > y) != (y2 > y) AND ({side} > 0) = (y2 > y1))",
-                    touches=f"count_if({side} = 0 AND x >= least(x1, x2))",
-                )
-            )
-            .where("crossings & 1 = 1 AND touches = 0")
-            .drop("crossings", "touches")
+        """Each of the distinct `points` rows with the `feature_id` and `layer` of each area on it.
+
+        `n_matches` counts the point's areas of that layer, and `first_id` is the lowest of them.
+        """
+        join = self._join(points)
+        hits = join.match(
+            _all_matches, "feature_id bigint, layer string, n_matches int, first_id bigint"
         )
+        if not join.shapes_are_split:
+            return hits
+        hits, group = materialize(hits.drop("n_matches", "first_id")), [*points.columns, "layer"]
+        totals = named(n_matches="int(count(*))", first_id="min(feature_id)")
+        return lookup(hits, hits.groupBy(*group).agg(*totals), group)
+
+    def label(self, points: DataFrame, layers: Sequence[str]) -> DataFrame:
+        """Add a column per layer to distinct `points`: the label of its first area on the point."""
+        join = self._join(points)
+        ids = [f"_{layer}_id" for layer in layers] if join.shapes_are_split else []
+
+        def first_matches(x: np.ndarray, y: np.ndarray, bands: pa.Table):
+            bands = bands.sort_by("feature_id")
+            point, band = _bands_holding(x, y, bands)
+            layer_of = pc.index_in(bands["layer"], pa.array(layers)).fill_null(-1).to_numpy()
+            first = np.full((len(layers) + 1, len(x)), len(bands))
+            np.minimum.at(first, (layer_of[band], point), band)
+            picks = [pa.array(pick, mask=pick == len(bands)) for pick in first]
+            found = {name: bands["label"].take(pick) for name, pick in zip(layers, picks)}
+            found |= {name: bands["feature_id"].take(pick) for name, pick in zip(ids, picks)}
+            return np.arange(len(x)), found
+
+        added = [*(f"{layer} string" for layer in layers), *(f"{name} bigint" for name in ids)]
+        labelled = join.match(first_matches, ", ".join(added))
+        if not ids:
+            return labelled
+        firsts = {layer: f"min_by({layer}, {name})" for layer, name in zip(layers, ids)}
+        return labelled.groupBy(*points.columns).agg(*named(**firsts))
+
+    def _join(self, points: DataFrame) -> TileJoin:
+        columns = tiles_between("min_x", "max_x", self._tile_size)
+        bands = self._bands.selectExpr("*", f"{columns} AS _column")
+        if self._sprawls:
+            occupied = points.selectExpr(*tile_of("x", "y", self._tile_size)).distinct()
+            bands = bands.join(occupied, TILE, "left_semi")
+        return TileJoin(points, bands, self._tile_size)
 
 
 class Region:
@@ -87,15 +115,17 @@ class Region:
 
     def __init__(self, areas: DataFrame, most_broadcast_edges: int = MOST_BROADCAST_EDGES):
         """`areas` has a unique `feature_id` and a planar `geom`."""
-        areas = areas.selectExpr("feature_id", "geom")
         edges = (
             areas.selectExpr("feature_id", "explode(flatten(geom)) AS ring")
             .selectExpr("feature_id", f"inline({geometry.edges('ring')})")
             .limit(most_broadcast_edges + 1)
             .toArrow()
         )
-        self._index = AreaIndex.of(areas) if edges.num_rows > most_broadcast_edges else None
-        self._holds = None if self._index else _containment_test(edges)
+        self._holds, self._index = None, None
+        if edges.num_rows <= most_broadcast_edges:
+            self._holds = _containment_test(edges)
+        else:
+            self._index = AreaIndex(areas.selectExpr("*", "'' AS layer", "'' AS label"))
 
     def flag(self, points: DataFrame) -> DataFrame:
         """Add `inside` to rows with `x, y`; it is false where these are null."""
@@ -111,49 +141,69 @@ class Region:
         return lookup(points, self._places_inside(points), ["x", "y"], "left_semi")
 
     def _places_inside(self, points: DataFrame) -> DataFrame:
-        return self._index.containing(points.select("x", "y").distinct()).select("x", "y").distinct()
+        places = points.select("x", "y").dropna().distinct()
+        return self._index.containing(places).select("x", "y").distinct()
 
 
 def _containment_test(edges: pa.Table):
-    """A vectorised column function that tests points against edges filed by horizontal band."""
-    corners = np.stack([edges[name].to_numpy() for name in geometry.EDGE])
-    areas, area_of_edge = np.unique(edges["feature_id"].to_numpy(), return_inverse=True)
-    low, high = np.sort(corners[1::2], axis=0)
-    # With bands as high as the average edge, the index has at most three entries per edge.
-    height = max((high - low).sum() / max(len(low), 1), 1e-9)
-    first_band = np.floor(low / height)
-    edge, step = _expand((np.floor(high / height) - first_band + 1).astype(np.int64))
-    by_band = np.argsort(first_band[edge] + step, kind="stable")
-    bands, edge = (first_band[edge] + step)[by_band], edge[by_band]
-    corners, area_of_edge, n_areas = corners[:, edge], area_of_edge[edge], max(len(areas), 1)
+    """A vectorised column function that tells whether any of the edges' areas holds a point."""
+    corners = arrays(edges, *geometry.EDGE)
+    _, area_of_edge = np.unique(edges["feature_id"].to_numpy(), return_inverse=True)
 
     @F.arrow_udf("boolean")
     def holds(xs: pa.Array, ys: pa.Array) -> pa.Array:
-        xs, ys = (values.to_numpy(zero_copy_only=False) for values in (xs, ys))
-        starts = np.searchsorted(bands, np.floor(ys / height))
-        counts = np.searchsorted(bands, np.floor(ys / height), side="right") - starts
-        inside = np.zeros(len(xs), dtype=bool)
-        stride = max(_TESTS_AT_ONCE // counts.max(initial=1), 1)
-        for offset in range(0, len(xs), stride):
-            row, place = _expand(counts[offset : offset + stride])
-            row += offset
-            entry = starts[row] + place
-            crosses, touches = _ray_hits(xs[row], ys[row], *corners[:, entry])
-            pair = row * n_areas + area_of_edge[entry]
-            crossed, times = np.unique(pair[crosses], return_counts=True)
-            inside[np.setdiff1d(crossed[times % 2 == 1], pair[touches]) // n_areas] = True
-        return pa.array(inside)
+        x, y = (values.to_numpy(zero_copy_only=False) for values in (xs, ys))
+        known = np.flatnonzero(np.isfinite(x + y))
+        point, _ = _ray_cast(x[known], y[known], corners, area_of_edge, corners[0], np.inf)
+        return pa.array(np.bincount(known[point], minlength=len(x)) > 0)
 
     return holds
 
 
-def _ray_hits(x, y, x1, y1, x2, y2) -> tuple[np.ndarray, np.ndarray]:
-    side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-    crosses = ((y1 > y) != (y2 > y)) & ((side > 0) == (y2 > y1))
-    return crosses, (side == 0) & ((x - x1) * (x - x2) <= 0) & ((y - y1) * (y - y2) <= 0)
-
-
-def _expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each index repeated `counts` times, and the number of each repeat from 0."""
-    index = np.repeat(np.arange(len(counts)), counts)
-    return index, np.arange(len(index)) - (np.cumsum(counts) - counts)[index]
+def _all_matches(x: np.ndarray, y: np.ndarray, bands: pa.Table):
+    bands = bands.sort_by([("layer", "ascending"), ("feature_id", "ascending")])
+    point, band = _bands_holding(x, y, bands)
+    layers, layer_of = np.unique(bands["layer"].to_numpy(), return_inverse=True)
+    _, first, group, sizes = np.unique_all(point * len(layers) + layer_of[band])
+    return point, {
+        "feature_id": bands["feature_id"].take(band),
+        "layer": bands["layer"].take(band),
+        "n_matches": pa.array(sizes[group], pa.int32()),
+        "first_id": bands["feature_id"].take(band[first[group]]),
+    }
+
+
+def _bands_holding(x: np.ndarray, y: np.ndarray, bands: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    edges = bands["edges"].combine_chunks()
+    band_of_edge = pc.list_parent_indices(edges).to_numpy()
+    corners = [edges.flatten().field(name).to_numpy() for name in geometry.EDGE]
+    strip = (np.ptp(x) if len(x) else 0) / _STRIPS_PER_TILE or np.inf
+    return _ray_cast(x, y, corners, band_of_edge, bands["min_x"].to_numpy()[band_of_edge], strip)
+
+
+def _ray_cast(
+    x: np.ndarray,
+    y: np.ndarray,
+    corners: Sequence[np.ndarray],
+    area_of_edge: np.ndarray,
+    west: np.ndarray,
+    strip: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of each point and area that it is inside, the lowest area of a point first.
+
+    An edge can be met only by the points beside it, as far as the `west` side of its area.
+    """
+    x1, y1, x2, y2 = corners
+    n_areas = area_of_edge.max(initial=0) + 1
+    shadows = (west, np.minimum(y1, y2), np.maximum(x1, x2), np.maximum(y1, y2))
+    inside = [np.empty(0, dtype=np.int64)]
+    for edge, point in sweep(x, y, shadows, strip):
+        ax, bx = x1[edge] - x[point], x2[edge] - x[point]
+        ay, by = y1[edge] - y[point], y2[edge] - y[point]
+        side, pair = ax * by - bx * ay, point * n_areas + area_of_edge[edge]
+        crossed, times = np.unique(
+            pair[((ay > 0) != (by > 0)) & ((side > 0) == (by > ay))], return_counts=True
+        )
+        touched = pair[(side == 0) & (ax * bx <= 0)]
+        inside.append(crossed[(times % 2 == 1) & ~np.isin(crossed, touched)])
+    return np.divmod(np.concatenate(inside), n_areas)

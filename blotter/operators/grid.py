@@ -39,16 +39,6 @@ class Boxes:
         return cls(rows, frozenset(seen["sizes"] or [finest_cell]))
 
 
-def points_in_boxes(points: DataFrame, boxes: Boxes) -> DataFrame:
-    """Each point (`x, y`) with each box that holds it, borders included."""
-    probes = points.selectExpr("*", f"explode({_array(boxes.cell_sizes)}) AS _size").selectExpr(
-        "*", "floor(x / _size) AS _column", "floor(y / _size) AS _row"
-    )
-    filed = _covered_cells(boxes.rows.withColumnRenamed("cell_size", "_size"))
-    holds = "x >= min_x AND x <= max_x AND y >= min_y AND y <= max_y"
-    return balanced_join(probes, filed, _CELL, holds).drop(*_CELL)
-
-
 def overlapping_boxes(left: Boxes, right: Boxes) -> DataFrame:
     """Each pair of boxes that meet, once. The right box's columns are prefixed with `other_`.
 

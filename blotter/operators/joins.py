@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from blotter.storage.scratch import is_small
 
 SAMPLE_FRACTION = 0.01
-# A key seen fewer times than this in the sample is not worth splitting.
-FEWEST_HOT_SAMPLES = 50
+# A key with fewer rows than this is not worth splitting.
+FEWEST_HOT_ROWS = 20_000
+LEFT_SALT, RIGHT_SALT = "_left_salt", "_right_salt"
 
 
 def lookup(
@@ -32,45 +33,55 @@ def lookup(
 
     `how` is `left`, `inner`, `left_semi` or `left_anti`. `where` is a further join condition.
     """
-    facts, table, salts = _split_hot_keys(facts, table, on, "_salt")
-    return _join(facts, table, [*on, *salts], how, where).drop(*salts)
+    keys = list(on)
+    if splits := _hot_key_splits(facts, on):
+        facts, table = _salt(facts, table, splits, LEFT_SALT)
+        keys.append(LEFT_SALT)
+    return _join(facts, table, keys, how, where)
 
 
 def balanced_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], where: str | None = None
 ) -> DataFrame:
     """An inner join in which either side, or both, may have hot keys."""
-    right_splits = _hot_key_splits(right, on)
-    left, right, salts = _split_hot_keys(left, right, on, "_left_salt")
+    return _join(*salt_both_sides(left, right, on), "inner", where)
+
+
+def salt_both_sides(
+    left: DataFrame, right: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with salts for their hot keys, and the keys on which each pair now meets once."""
+    keys = list(on)
+    left_splits, right_splits = _hot_key_splits(left, on), _hot_key_splits(right, on)
+    if left_splits:
+        left, right = _salt(left, right, left_splits, LEFT_SALT)
+        keys.append(LEFT_SALT)
     if right_splits:
-        right, left = _salt(right, left, right_splits, "_right_salt")
-        salts.append("_right_salt")
-    return _join(left, right, [*on, *salts], "inner", where).drop(*salts)
+        right, left = _salt(right, left, right_splits, RIGHT_SALT)
+        keys.append(RIGHT_SALT)
+    return left, right, keys
 
 
 def _join(
-    left: DataFrame, right: DataFrame, on: list[str], how: str, where: str | None
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, where: str | None
 ) -> DataFrame:
+    helpers = [key for key in keys if key in (LEFT_SALT, RIGHT_SALT)]
     if where is None:
-        return left.join(right, on, how)
-    twins = {key: f"_right_{key}" for key in on}
-    condition = " AND ".join([*(f"{key} = {twin}" for key, twin in twins.items()), f"({where})"])
-    return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
-
-
-def _split_hot_keys(
-    heavy: DataFrame, other: DataFrame, on: Sequence[str], salt: str
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    splits = _hot_key_splits(heavy, on)
-    if splits is None:
-        return heavy, other, []
-    return *_salt(heavy, other, splits, salt), [salt]
-
-
-def _salt(heavy: DataFrame, other: DataFrame, splits: str, salt: str) -> tuple[DataFrame, DataFrame]:
-    """A row's salt depends on its partition and ids, not on row order, so retries agree."""
-    ids = [f"`{name}`" for name, kind in heavy.dtypes if kind == "bigint"]
-    scatter = f"hash({', '.join(['spark_partition_id()', *ids])})"
+        joined = left.join(right, keys, how)
+    else:
+        twins = {key: f"_twin_{key}" for key in keys}
+        condition = " AND ".join([*(f"{key} = {twins[key]}" for key in keys), f"({where})"])
+        joined = left.join(right.withColumnsRenamed(twins), F.expr(condition), how)
+        helpers += twins.values()
+    return joined.drop(*helpers) if helpers else joined
+
+
+def _salt(
+    heavy: DataFrame, other: DataFrame, splits: str, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """A row's salt depends on its partition and numbers, not on row order, so retries agree."""
+    numbers = [f"`{name}`" for name, kind in heavy.dtypes if kind in ("bigint", "double")]
+    scatter = f"hash({', '.join(['spark_partition_id()', *numbers])})"
     return (
         heavy.selectExpr("*", f"pmod({scatter}, {splits}) AS {salt}"),
         other.selectExpr("*", f"explode(sequence(0, {splits} - 1)) AS {salt}"),
@@ -92,7 +103,7 @@ def _hot_key_splits(frame: DataFrame, on: Sequence[str]) -> str | None:
     sampled = counts.pop(None, 0)
     hashes_by_splits = defaultdict(list)
     for key_hash, seen in counts.items():
-        if seen >= FEWEST_HOT_SAMPLES and seen * shares > sampled:
+        if seen >= FEWEST_HOT_ROWS * SAMPLE_FRACTION and seen * shares > sampled:
             hashes_by_splits[2 << (seen * shares // sampled).bit_length()].append(f"{key_hash}L")
     cases = [
         f"WHEN {key} IN ({', '.join(hashes)}) THEN {splits}"

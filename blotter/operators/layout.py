@@ -14,10 +14,15 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame
 
 
-def evaluate_once(frame: DataFrame) -> DataFrame:
-    """The same rows, but later filters do not recompute the columns that they test.
+def evaluate_once(frame: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, but later filters do not recompute `columns` (by default, any column).
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it,
     which repeats costly parsing many times. It never pushes one through a generator.
     """
-    return frame.selectExpr("inline(array(struct(*)))")
+    if not columns or set(columns) == set(frame.columns):
+        return frame.selectExpr("inline(array(struct(*)))")
+    once = f"explode(array(struct({', '.join(columns)}))) AS _once"
+    return frame.selectExpr("*", once).selectExpr(
+        *(f"_once.{name}" if name in columns else name for name in frame.columns)
+    )

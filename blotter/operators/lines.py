@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.proximity import segment_distance
+from blotter.operators.tiling import ranges
 from blotter.schemas import LINE
 
 _FEWEST_RING_VERTICES = 4
@@ -89,10 +91,7 @@ def _strays_from_chord(
     points: np.ndarray, first: np.ndarray, last: np.ndarray, tolerance: float
 ) -> np.ndarray:
     """For each chord, whether any original vertex between its ends is too far from it."""
-    between = last - first - 1
-    chord = np.repeat(np.arange(len(first)), between)
-    vertex = np.arange(len(chord)) + (first + 1 - np.cumsum(between) + between)[chord]
-    offset, course = points[vertex] - points[first[chord]], (points[last] - points[first])[chord]
-    along = np.divide(offset, course, out=np.zeros_like(offset), where=course != 0).real
-    too_far = np.abs(offset - np.clip(along, 0, 1) * course) > tolerance
+    chord, vertex = ranges(first + 1, last)
+    start, end = points[first[chord]], points[last[chord]]
+    too_far = segment_distance(points[vertex] - start, end - start) > tolerance
     return np.bincount(chord[too_far], minlength=len(first)) > 0

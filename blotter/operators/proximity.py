@@ -3,176 +3,227 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from blotter.functions import geometry
-from blotter.functions.geometry import DISTANCE_TO_BOX, DISTANCE_TO_EDGE, EDGE, cell
+from blotter.functions.geometry import DISTANCE_TO_BOX, DISTANCE_TO_EDGE, EDGE
 from blotter.functions.sql import double, named
 from blotter.operators.joins import balanced_join, lookup
+from blotter.operators.tiling import (
+    TILE,
+    TILE_SIZE,
+    TileJoin,
+    arrays,
+    sweep,
+    tile_of,
+    tiles_between,
+)
 from blotter.storage.scratch import materialize, materialize_with
 
 # Lines whose distances differ by no more than this are equally near.
 TIE = 1e-6
-# Up to this many stray points, the tile search takes few wide steps instead of many narrow ones.
-FEW_POINTS = 5_000
-_CELL = ["_column", "_row"]
+# Up to this many stray points, the pyramid search takes few wide steps instead of many narrow ones.
+FEW_STRAYS = 2_000
+# The widening searches inside a tile, as shares of its size; the last is the tile's margin.
+_SEARCHES = (1 / 160, 1 / 40, 1 / 10)
 
 
-@dataclass(frozen=True)
 class LineIndex:
-    """The stored edges of many lines, and the box around all of them."""
-
-    edges: DataFrame
-    line_id: str
-    extent: dict
-
-    @classmethod
-    def of(cls, lines: DataFrame, line_id: str) -> LineIndex:
-        """Index planar lines in `geom`. Several rows may be parts of the same `line_id`."""
-        edges, extent = materialize_with(
-            lines.selectExpr(line_id, f"inline({geometry.edges('geom')})"),
+    """The stored edges of many lines, for distance joins."""
+
+    def __init__(self, lines: DataFrame, line_id: str, tile_size: float = TILE_SIZE):
+        """`lines` has a planar `geom`; several rows may be parts of the same bigint `line_id`."""
+        self._id, self._tile_size = line_id, tile_size
+        self._found = f"{line_id} bigint, distance double"
+        self._edges, self._extent = materialize_with(
+            lines.selectExpr(f"{line_id} AS line", f"inline({geometry.edges('geom')})"),
             min_x="min(x1)",
             min_y="min(y1)",
             span="greatest(max(x1) - min(x1), max(y1) - min(y1))",
         )
-        return cls(edges, line_id, extent)
 
     def within(self, points: DataFrame, radius: float) -> DataFrame:
-        """`x, y`, line id and `distance` for each distinct point and line closer than `radius`."""
-        size = 2 * radius
-        probes = points.selectExpr(
-            "x", "y", f"{cell('x', size)} AS _column", f"{cell('y', size)} AS _row"
-        )
-        near = f"{DISTANCE_TO_EDGE} < {double(radius)}"
-        return self._per_line(balanced_join(probes, self._reach(radius, size), _CELL, near))
+        """Each of the distinct `points` with the id and `distance` of each line under `radius`."""
+        line_id, join = self._id, self._join(points, radius)
+
+        def close_lines(x: np.ndarray, y: np.ndarray, edges: pa.Table):
+            point, line, distance = _gather(_near_lines(x, y, edges, radius))
+            return point, {line_id: line, "distance": distance}
+
+        pairs = join.match(close_lines, self._found)
+        return self._per_line(pairs, points.columns) if join.shapes_are_split else pairs
 
-    def nearest(self, points: DataFrame, radius: float) -> DataFrame:
-        """The nearest line of each distinct point at any distance; the lowest id wins a tie.
+    def nearest(self, points: DataFrame, only: str = "true") -> DataFrame:
+        """Add the id and `distance` of the nearest line, however far, to distinct `points`.
 
-        `radius` only divides the work: most points should have a line within it.
+        The lowest id wins a tie. Both are null if there is no line or the row fails the condition
+        `only`. Nearly all points are settled within their tile's margin; the strays then search
+        a pyramid of boxes.
         """
-        close = materialize(
-            self._closest(self.within(points, radius + 2 * TIE)).where(
-                f"distance < {double(radius)}"
-            )
+        line_id, radii = self._id, [share * self._tile_size for share in _SEARCHES]
+        join = self._join(points, radii[-1])
+        all_ties = join.shapes_are_split
+
+        def nearest_lines(x: np.ndarray, y: np.ndarray, edges: pa.Table):
+            point, line, distance = _gather(_widening_search(x, y, edges, radii, all_ties))
+            stray = np.isinf(distance)
+            return point, {
+                line_id: pa.array(line, mask=stray),
+                "distance": pa.array(distance, mask=stray),
+            }
+
+        close = join.match(nearest_lines, self._found)
+        if all_ties:
+            close = self._closest(self._per_line(close, points.columns), points.columns)
+        wanted = (f"IF({only}, {name}, NULL) AS {name}" for name in (line_id, "distance"))
+        is_stray = f"({only}) IS TRUE AND distance IS NULL"
+        close, seen = materialize_with(
+            close.selectExpr(*points.columns, *wanted), strays=f"count_if({is_stray})"
         )
-        strays = points.select("x", "y").join(close, ["x", "y"], "left_anti")
-        return close.unionByName(self._nearest_by_tiles(strays, radius))
-
-    def nearest_beyond(self, points: DataFrame, radius: float) -> DataFrame:
-        """`nearest`, for only the points that have no line closer than `radius`."""
-        strays = points.select("x", "y").join(self.within(points, radius), ["x", "y"], "left_anti")
-        return self._nearest_by_tiles(strays, radius)
+        if not seen["strays"] or self._extent["span"] is None:
+            return close
+        strays = close.where(is_stray).drop(line_id, "distance")
+        far = self._search_pyramid(strays.select("x", "y"), seen["strays"] <= FEW_STRAYS)
+        return close.where(f"NOT ({is_stray})").unionByName(strays.join(far, ["x", "y"]))
 
-    def _reach(self, radius: float, size: float) -> DataFrame:
-        """Each edge in every cell that it comes near, column by column along its course.
+    def _join(self, points: DataFrame, margin: float) -> TileJoin:
+        """File each edge in the tiles that it comes near, column by column along its course.
 
-        A long diagonal edge thus fills a strip of cells, not its whole bounding box.
+        A long diagonal edge thus fills a strip of tiles, not its whole bounding box.
         """
-        pad = double(radius + TIE)
-        columns = f"{cell(f'least(x1, x2) - {pad}', size)}, {cell(f'greatest(x1, x2) + {pad}', size)}"
+        size, pad = self._tile_size, double(margin + TIE)
+
+        def tiles(a: str, b: str) -> str:
+            return tiles_between(f"least({a}, {b}) - {pad}", f"greatest({a}, {b}) + {pad}", size)
 
         def height_at(x: str, if_upright: str) -> str:
             along = geometry.clamp(f"try_divide({x} - x1, x2 - x1)")
             return f"IF(x1 = x2, {if_upright}, y1 + (y2 - y1) * {along})"
 
-        rows = f"{cell(f'least(a, b) - {pad}', size)}, {cell(f'greatest(a, b) + {pad}', size)}"
-        return (
-            self.edges.selectExpr("*", f"explode(sequence({columns})) AS _column")
+        filed = (
+            self._edges.selectExpr("*", f"{tiles('x1', 'x2')} AS _column")
             .selectExpr(
                 "*",
-                f"{height_at(f'_column * {double(size)} - {pad}', 'y1')} AS a",
-                f"{height_at(f'(_column + 1) * {double(size)} + {pad}', 'y2')} AS b",
+                f"{height_at(f'_column * {double(size)} - {pad}', 'y1')} AS entering",
+                f"{height_at(f'(_column + 1) * {double(size)} + {pad}', 'y2')} AS leaving",
             )
-            .selectExpr(self.line_id, *EDGE, "_column", f"explode(sequence({rows})) AS _row")
+            .selectExpr("line", *EDGE, "_column", f"{tiles('entering', 'leaving')} AS _row")
         )
+        return TileJoin(points, filed, size)
 
-    def _nearest_by_tiles(self, points: DataFrame, radius: float) -> DataFrame:
-        """Branch and bound down a pyramid of tiles, one join per level.
+    def _search_pyramid(self, points: DataFrame, few: bool) -> DataFrame:
+        """Branch and bound down a pyramid of squares, one join per level.
 
-        A tile knows the box around its edges and one vertex on them. A point leaves a tile behind
-        when that box is further away than a vertex it has seen, so even a point on another
+        A square knows the box around its edges and one vertex on them. A point leaves a square
+        behind when that box is further away than a vertex it has seen, so even a point on another
         continent meets only the edges on the side that faces it.
         """
-        points, seen = materialize_with(points, rows="count(*)")
-        if not seen["rows"] or self.extent["span"] is None:
-            return self.within(points.limit(0), radius)
-        few = seen["rows"] <= FEW_POINTS
-        bits, leaf = (4, 16 * radius) if few else (2, 4 * radius)
-        levels = max(math.ceil(int(self.extent["span"] / leaf).bit_length() / bits), 1)
-        origin_x, origin_y = double(self.extent["min_x"]), double(self.extent["min_y"])
-        edges = self.edges.selectExpr(
-            "*",
-            f"{cell(f'x1 - {origin_x}', leaf)} AS _column",
-            f"{cell(f'y1 - {origin_y}', leaf)} AS _row",
-        )
+        bits, leaf = (4, self._tile_size / 4) if few else (2, self._tile_size / 16)
         store = (lambda frame: frame) if few else materialize
-
-        pyramid = [store(_tiles(edges.selectExpr("*", *geometry.EDGE_BOX), 0))]
+        levels = math.ceil(int(self._extent["span"] / leaf).bit_length() / bits)
+        east, north = (f"{axis}1 - {double(self._extent[f'min_{axis}'])}" for axis in "xy")
+        edges = self._edges.selectExpr("*", *tile_of(east, north, leaf))
+        pyramid = [store(_squares(edges.selectExpr("*", *geometry.EDGE_BOX), 0))]
         while len(pyramid) < levels:
-            pyramid.append(store(_tiles(pyramid[-1], bits)))
+            pyramid.append(store(_squares(pyramid[-1], bits)))
 
         top = f"explode(sequence(0L, {(1 << bits) - 1}L))"
-        candidates = points.selectExpr("*", "double('inf') AS bound", f"{top} AS _column")
-        candidates = candidates.selectExpr("*", f"{top} AS _row").join(pyramid.pop(), _CELL)
+        candidates = (
+            points.selectExpr("*", "double('inf') AS bound", f"{top} AS _column")
+            .selectExpr("*", f"{top} AS _row")
+            .join(pyramid.pop(), TILE)
+        )
         while pyramid:
+            parents = materialize(_prune(candidates)).toDF("x", "y", "bound", "over", "up")
             children = pyramid.pop().selectExpr(
-                "*", f"shiftright(_column, {bits}) AS _over", f"shiftright(_row, {bits}) AS _up"
+                "*", f"shiftright(_column, {bits}) AS over", f"shiftright(_row, {bits}) AS up"
             )
-            parents = _prune(candidates).withColumnsRenamed({"_column": "_over", "_row": "_up"})
-            candidates = lookup(store(parents), children, ["_over", "_up"], "inner", _IN_REACH)
-        near = f"{DISTANCE_TO_EDGE} <= bound + {double(2 * TIE)}"
-        pairs = balanced_join(store(_prune(candidates)), edges, _CELL, near)
-        return self._closest(self._per_line(pairs))
-
-    def _per_line(self, pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("x", "y", self.line_id).agg(
-            *named(distance=f"min({DISTANCE_TO_EDGE})")
-        )
-
-    def _closest(self, distances: DataFrame) -> DataFrame:
-        winner = {
-            self.line_id: f"min({self.line_id})",
-            "distance": f"min_by(distance, {self.line_id})",
-        }
+            in_reach = _within_bound(DISTANCE_TO_BOX)
+            candidates = lookup(parents, children, ["over", "up"], "inner", in_reach)
+        pairs = balanced_join(
+            materialize(_prune(candidates)), edges, TILE, _within_bound(DISTANCE_TO_EDGE)
+        ).selectExpr("x", "y", f"line AS {self._id}", f"{DISTANCE_TO_EDGE} AS distance")
+        return materialize(self._closest(self._per_line(pairs, ["x", "y"]), ["x", "y"]))
+
+    def _per_line(self, pairs: DataFrame, point: Sequence[str]) -> DataFrame:
+        return pairs.groupBy(*point, self._id).agg(*named(distance="min(distance)"))
+
+    def _closest(self, pairs: DataFrame, point: Sequence[str]) -> DataFrame:
+        tied = f"IF(distance <= least + {double(TIE)}, {self._id}, NULL)"
         return (
-            distances.selectExpr("*", "min(distance) OVER (PARTITION BY x, y) AS least")
-            .where(f"distance <= least + {double(TIE)}")
-            .groupBy("x", "y")
-            .agg(*named(**winner))
+            pairs.selectExpr("*", "min(distance) OVER (PARTITION BY x, y) AS least")
+            .groupBy(*point)
+            .agg(*named(**{self._id: f"min({tied})"}, distance=f"min_by(distance, {tied})"))
         )
 
 
-_IN_REACH = f"{DISTANCE_TO_BOX} <= bound + {double(2 * TIE)}"
+def _within_bound(distance: str) -> str:
+    return f"{distance} <= bound + {double(2 * TIE)}"
 
 
-def _tiles(boxes: DataFrame, bits: int) -> DataFrame:
-    """Merge boxes into tiles `2 ** bits` times as wide, each with one vertex `x1, y1` of its own."""
+def _squares(boxes: DataFrame, bits: int) -> DataFrame:
+    """Merge boxes into squares `2 ** bits` times as wide, each with one vertex `x1, y1`."""
     return (
-        boxes.selectExpr(
-            *geometry.BOX,
-            "struct(x1, y1) AS vertex",
-            f"shiftright(_column, {bits}) AS _column",
-            f"shiftright(_row, {bits}) AS _row",
-        )
-        .groupBy(*_CELL)
-        .agg(*named(**geometry.merged_bounds(), vertex="min(vertex)"))
-        .selectExpr(*_CELL, *geometry.BOX, "vertex.*")
+        boxes.groupBy(*named(**{axis: f"shiftright({axis}, {bits})" for axis in TILE}))
+        .agg(*named(**geometry.merged_bounds(), x1="min(x1)", y1="min_by(y1, x1)"))
     )
 
 
 def _prune(candidates: DataFrame) -> DataFrame:
-    to_vertex = geometry.norm("x - x1", "y - y1")
+    bound = f"min(least({geometry.norm('x - x1', 'y - y1')}, bound)) OVER (PARTITION BY x, y)"
     return (
-        candidates.selectExpr(
-            "x",
-            "y",
-            *_CELL,
-            f"{DISTANCE_TO_BOX} AS gap",
-            f"min(least({to_vertex}, bound)) OVER (PARTITION BY x, y) AS bound",
-        )
-        .where(f"gap <= bound + {double(2 * TIE)}")
+        candidates.selectExpr("x", "y", f"{bound} AS bound", *TILE, f"{DISTANCE_TO_BOX} AS gap")
+        .where(_within_bound("gap"))
         .drop("gap")
     )
+
+
+def _near_lines(x: np.ndarray, y: np.ndarray, edges: pa.Table, radius: float) -> Iterator[tuple]:
+    """Batches of point, line and distance under `radius`, sorted by point and line."""
+    line, x1, y1, x2, y2 = arrays(edges, "line", *EDGE)
+    (west, east), (south, north) = np.sort([x1, x2], axis=0), np.sort([y1, y2], axis=0)
+    reach = (west - radius, south - radius, east + radius, north + radius)
+    places, tails, courses = x + 1j * y, x1 + 1j * y1, (x2 - x1) + 1j * (y2 - y1)
+    for edge, point in sweep(x, y, reach, 2 * radius):
+        distance = segment_distance(places[point] - tails[edge], courses[edge])
+        close = np.flatnonzero(distance < radius)
+        close = close[np.lexsort((distance[close], line[edge[close]], point[close]))]
+        close = close[_starts(point[close]) | _starts(line[edge[close]])]
+        yield point[close], line[edge[close]], distance[close]
+
+
+def _widening_search(
+    x: np.ndarray, y: np.ndarray, edges: pa.Table, radii: Sequence[float], all_ties: bool
+) -> Iterator[tuple]:
+    """Each point's nearest line, or all that tie; a stray gets an infinite distance."""
+    waiting = np.arange(len(x))
+    for radius in radii:
+        least = np.full(len(waiting), np.inf)
+        for point, line, distance in _near_lines(x[waiting], y[waiting], edges, radius):
+            np.minimum.at(least, point, distance)
+            limit = least[point] + TIE
+            best = np.flatnonzero((distance <= limit) & (limit < radius))
+            best = best if all_ties else best[_starts(point[best])]
+            yield waiting[point[best]], line[best], distance[best]
+        waiting = waiting[least + TIE >= radius]
+    yield waiting, np.zeros_like(waiting), np.full(len(waiting), np.inf)
+
+
+def segment_distance(offset: np.ndarray, course: np.ndarray) -> np.ndarray:
+    """The distance of points from segments, both as complex vectors from the segments' starts."""
+    along = np.divide(offset, course, out=np.zeros_like(offset), where=course != 0).real
+    return np.abs(offset - np.clip(along, 0, 1) * course)
+
+
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before."""
+    return np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]
+
+
+def _gather(batches: Iterator[tuple]) -> list[np.ndarray]:
+    nothing = (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))
+    return [np.concatenate(column) for column in zip(nothing, *batches)]

@@ -19,7 +19,7 @@ from blotter.functions.geometry import EDGE, cell
 from blotter.functions.sql import named
 from blotter.storage.scratch import materialize, materialize_with
 
-LINKS_PER_TILE = 100_000
+LINKS_PER_TILE = 50_000
 _CURVE_CELL = 256.0
 _CURVE_BITS = 20
 _NODE = ["x", "y"]

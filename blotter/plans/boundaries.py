@@ -10,9 +10,10 @@ from blotter.functions.projection import to_feet
 from blotter.functions.sql import double, named, one_of, text
 from blotter.operators.joins import balanced_join
 from blotter.operators.lines import kept_vertices
+from blotter.operators.ordering import first_per_key
 from blotter.operators.overlay import overlap_areas
 from blotter.schemas import NAMED_LAYERS
-from blotter.storage.scratch import materialize
+from blotter.storage.scratch import materialize, materialize_if_large
 
 # Smaller overlaps between layers are slivers from borders that were drawn twice.
 LEAST_OVERLAP_SQFT = 100
@@ -29,6 +30,11 @@ def boundary_layers(boundaries: DataFrame) -> DataFrame:
     )
 
 
+def distinct_shapes(boundaries: DataFrame) -> DataFrame:
+    """Of each layer's features with identical geometry, the first, with a `shape` fingerprint."""
+    return first_per_key(_with_shape(boundaries), ["shape"], ["feature_id"])
+
+
 def measure_boundaries(layers: DataFrame) -> DataFrame:
     """Replace the planar `geom` of each feature by its vertex count, area and bounds."""
     return layers.selectExpr("*", f"{geometry.area_vertices('geom')} AS vertices").selectExpr(
@@ -50,32 +56,26 @@ def adjacent_areas(boundaries: DataFrame) -> DataFrame:
     Borders are compared between distinct shapes, so copies of a shape add no comparisons; they
     only inherit the result.
     """
-    shapes = materialize(
-        boundaries.where("geom IS NOT NULL").selectExpr(
-            "feature_id", "layer", "geom", "unhex(sha2(to_json(struct(layer, geom)), 256)) AS shape"
-        )
-    )
     ends = "struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y)"
     edges = materialize(
-        shapes.dropDuplicates(["shape"])
+        distinct_shapes(boundaries)
         .selectExpr("shape", "layer", "explode(flatten(geom)) AS ring")
         .selectExpr("shape", "layer", f"inline({geometry.edges('ring')})")
         .where("x1 != x2 OR y1 != y2")
         .selectExpr("shape", "layer", f"least({ends}) AS tail", f"greatest({ends}) AS head")
         .distinct()
     )
-    borders = (
-        balanced_join(
-            edges,
-            edges.withColumnRenamed("shape", "other_shape"),
-            ["layer", "tail", "head"],
-        )
+    others = edges.withColumnRenamed("shape", "other_shape")
+    feet = geometry.norm("p.x - q.x", "p.y - q.y")
+    borders = materialize_if_large(
+        balanced_join(edges, others, ["layer", "tail", "head"])
         .selectExpr("*", f"{to_feet('tail')} AS p", f"{to_feet('head')} AS q")
         .groupBy("layer", "shape", "other_shape")
-        .agg(*named(n_edges="count(*)", shared_ft=f"sum({geometry.norm('p.x - q.x', 'p.y - q.y')})"))
+        .agg(*named(n_edges="count(*)", shared_ft=f"sum({feet})"))
     )
-    ours = balanced_join(materialize(borders), shapes.selectExpr("shape", "feature_id AS feature_a"), ["shape"])
-    theirs = shapes.selectExpr("shape AS other_shape", "feature_id AS feature_b")
+    copies = _with_shape(boundaries).select("shape", "feature_id")
+    ours = balanced_join(borders, copies.toDF("shape", "feature_a"), ["shape"])
+    theirs = copies.toDF("other_shape", "feature_b")
     return balanced_join(ours, theirs, ["other_shape"], "feature_a < feature_b").select(
         "feature_a", "feature_b", "layer", "n_edges", "shared_ft"
     )
@@ -105,3 +105,10 @@ def simplified_vertices(boundaries: DataFrame, tolerance_ft: float = THINNING_FT
         .selectExpr("*", "explode_outer(kept) AS vertex_no")
         .selectExpr("* EXCEPT (ring, kept)", "ring[vertex_no].x AS lon", "ring[vertex_no].y AS lat")
     )
+
+
+def _with_shape(boundaries: DataFrame) -> DataFrame:
+    """A 128-bit hash of layer, vertices and nesting stands in for the geometry as a key."""
+    nesting = "string(transform(geom, rings -> transform(rings, ring -> size(ring))))"
+    halves = ", ".join(f"xxhash64({seed}, layer, {nesting}, geom) AS h{seed}" for seed in (1, 2))
+    return boundaries.where("geom IS NOT NULL").selectExpr("*", f"struct({halves}) AS shape")

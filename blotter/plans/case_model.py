@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from blotter.functions.sql import named
-from blotter.plans.victims import IS_MINOR
+from blotter.plans.victims import IS_MINOR, having
 from blotter.storage.scratch import materialize_with
 
 FEATURES = {
@@ -35,7 +35,7 @@ _SCORE_BINS = 10_000
 def incident_features(victims: DataFrame) -> DataFrame:
     """Each dated incident's `dc_key`, `year` and `FEATURES`."""
     return (
-        victims.where("dc_key IS NOT NULL")
+        having(victims, "dc_key")
         .groupBy("dc_key")
         .agg(*named(year="year(min(incident_at))", **FEATURES))
         .where("year IS NOT NULL")

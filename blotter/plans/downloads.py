@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame
 from blotter.functions.geometry import point
 from blotter.operators.ordering import first_per_key
 from blotter.schemas import DOWNLOAD_PROPERTIES
-from blotter.sources.geojson import POINT_GEOMETRY, explode_features, split_documents
+from blotter.sources.geojson import POINT_GEOMETRY, explode_features, parse_documents
 
 # The raw values in which two downloads of a victim can differ.
 RAW_VALUES = [*(name for name in DOWNLOAD_PROPERTIES if name != "cartodb_id"), "x", "y"]
 
 
-def split_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame) -> DataFrame:
     """The pages of a download with their `features`, which is null for an unreadable page."""
-    return split_documents(pages, "geojson")
+    return parse_documents(pages, "geojson", DOWNLOAD_PROPERTIES)
 
 
 def downloaded_victims(pages: DataFrame) -> DataFrame:
-    """One row per feature of `split_pages`, with its raw properties and its `x, y` in degrees."""
-    return explode_features(pages, ["page_id"], DOWNLOAD_PROPERTIES).selectExpr(
+    """One row per feature of `parse_pages`, with its raw properties and its `x, y` in degrees."""
+    return explode_features(pages, ["page_id"]).selectExpr(
         "* EXCEPT (geometry)", f"{POINT_GEOMETRY}.x AS x", f"{POINT_GEOMETRY}.y AS y"
     )
 

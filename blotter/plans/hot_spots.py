@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from blotter.functions import geometry
+from blotter.functions.projection import planar_x_y
 from blotter.functions.sql import named
 from blotter.operators.containment import AreaIndex
 from blotter.operators.joins import lookup
@@ -151,10 +152,10 @@ def victims_per_mile(located: DataFrame, areas: DataFrame, network: DataFrame) -
     """Victims per mile of street in each planar area; both count in every area that holds them."""
     index, lengths = concurrently(
         located.sparkSession,
-        lambda: AreaIndex.of(areas.select("feature_id", "geom")),
+        lambda: AreaIndex(areas),
         lambda: length_inside(network, areas, "feature_id"),
     )
-    places = located.where("lon IS NOT NULL").groupBy("x", "y").count()
+    places = located.groupBy("lon", "lat").count().dropna().selectExpr("count", *planar_x_y())
     victims = index.containing(places).groupBy("feature_id").agg(*named(n_victims="sum(count)"))
     return (
         areas.select("feature_id", "label")

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from blotter.functions import geometry
 from blotter.functions.cleaning import integer_text
 from blotter.functions.projection import planar_x_y, to_feet, usable_lon_lat
-from blotter.functions.sql import named, text
+from blotter.functions.sql import named
 from blotter.operators.containment import AreaIndex, Region
-from blotter.operators.joins import balanced_join, lookup
+from blotter.operators.joins import lookup
+from blotter.operators.layout import evaluate_once
 from blotter.operators.proximity import LineIndex
-from blotter.plans.boundaries import boundary_layers
+from blotter.plans.boundaries import boundary_layers, distinct_shapes
 from blotter.plans.streets import BLOCK, IS_SHORT, STREET_RADIUS_FT, StreetBlocks, street_blocks
 from blotter.schemas import LAYERS
 from blotter.session import concurrently
@@ -27,7 +28,7 @@ from blotter.storage.scratch import materialize, materialize_with
 
 log = logging.getLogger(__name__)
 
-PLACE = ["x", "y"]
+PLACE = ["lon", "lat"]
 
 
 class Gazetteer:
@@ -64,18 +65,13 @@ class Gazetteer:
         return (
             _crime_reports(self.sources["crime_incidents"])
             .groupBy("dc_key")
-            .agg(*named(report_lon="min_by(lon, objectid)", report_lat="min_by(lat, objectid)"))
+            .agg(*named(lon="min_by(lon, objectid)", lat="min_by(lat, objectid)"))
         )
 
     @cached_property
     def areas(self) -> AreaIndex:
         """The boundary layers. Of a layer's identical shapes only the first can label a point."""
-        shapes = (
-            self.sources["boundaries"]
-            .groupBy("layer", "geom")
-            .agg(*named(feature_id="min(feature_id)", raw_label="min_by(raw_label, feature_id)"))
-        )
-        return AreaIndex.of(boundary_layers(shapes))
+        return AreaIndex(boundary_layers(distinct_shapes(self.sources["boundaries"])))
 
     @cached_property
     def blocks(self) -> StreetBlocks:
@@ -87,7 +83,7 @@ class Gazetteer:
     @cached_property
     def block_lines(self) -> LineIndex:
         """The lines of the street blocks, long blocks included."""
-        return LineIndex.of(self.blocks.lines, "segment_id")
+        return LineIndex(self.blocks.lines, "segment_id")
 
 
 def inside_city(victims: DataFrame, city: Region) -> DataFrame:
@@ -112,126 +108,97 @@ def fallback_reports(masked: DataFrame, crime_incidents: DataFrame) -> DataFrame
 def repair_locations(victims: DataFrame, maps: Gazetteer) -> DataFrame:
     """Give victims without a point in the city that of their incident's first crime report.
 
-    `source` says whether `lon` and `lat` are the victim's `own`, a `fallback` or `none`. The
-    result is stored, and has the planar `x, y` too.
+    `source` says whether `lon` and `lat` are the victim's `own`, a `fallback` or `none`. Only
+    the victims who need a repair are shuffled.
     """
-    others = [name for name in victims.columns if name not in ("lon", "lat")]
+    masked = materialize(mask_outside_city(victims, maps.city))
+    missing = masked.where("NOT inside").drop("inside", "lon", "lat")
     repaired, seen = materialize_with(
-        lookup(mask_outside_city(victims, maps.city), maps.fallback_locations, ["dc_key"])
-        .selectExpr(
-            *others,
-            "IF(inside, 'own', IF(report_lon IS NULL, 'none', 'fallback')) AS source",
-            "coalesce(lon, report_lon) AS lon",
-            "coalesce(lat, report_lat) AS lat",
-        )
-        .selectExpr("*", *planar_x_y()),
-        missing="count_if(source != 'own')",
-        filled="count_if(source = 'fallback')",
+        lookup(missing, maps.fallback_locations, ["dc_key"]).selectExpr(
+            "*", "IF(lon IS NULL, 'none', 'fallback') AS source"
+        ),
+        missing="count(*)",
+        filled="count(lon)",
     )
     log.info("%(missing)d victims are not inside the city; crime reports locate %(filled)d", seen)
-    return repaired
+    own = masked.where("inside").selectExpr("* EXCEPT (inside)", "'own' AS source")
+    return own.unionByName(repaired)
 
 
 def distinct_places(points: DataFrame) -> DataFrame:
-    """Each planar point once."""
-    return points.where("lon IS NOT NULL").select(*PLACE).distinct()
+    """Each `lon, lat` once, with its planar `x, y`."""
+    return points.select(*PLACE).dropna().distinct().selectExpr("*", *planar_x_y())
 
 
 def with_areas(victims: DataFrame, maps: Gazetteer) -> DataFrame:
     """Repair locations and add one label column per boundary layer.
 
-    A point in no neighborhood is not trusted: its `lon` and `lat` are cleared, though its other
-    labels stay.
+    Where features of a layer overlap, the one with the lowest id labels the victim. A point in
+    no neighborhood is not trusted: its `lon` and `lat` are cleared, though its other labels stay.
     """
     located, areas = concurrently(
         victims.sparkSession, lambda: repair_locations(victims, maps), lambda: maps.areas
     )
-    return _describe(located, _area_labels(distinct_places(located), areas))
+    return _describe(located, areas.label(distinct_places(located), LAYERS))
 
 
-def with_areas_and_nearest_block(victims: DataFrame, maps: Gazetteer) -> DataFrame:
-    """`with_areas`, plus the nearest block and its `distance` for victims who keep a location."""
-    return _describe(*_match_places(victims, maps, "true"))
+def with_areas_and_street(
+    victims: DataFrame, maps: Gazetteer, long_blocks: bool = False
+) -> DataFrame:
+    """`with_areas`, plus the nearest block and its `distance` for victims who keep a location.
 
+    Unless `long_blocks` are wanted, a victim nearest to one has no block, not the second nearest.
+    """
+    spark = victims.sparkSession
 
-def with_areas_and_street(victims: DataFrame, maps: Gazetteer) -> DataFrame:
-    """`with_areas`, plus the victim's street block.
+    def label() -> tuple[DataFrame, DataFrame]:
+        located, areas = concurrently(
+            spark, lambda: repair_locations(victims, maps), lambda: maps.areas
+        )
+        return located, areas.label(distinct_places(located), LAYERS)
 
-    That is the nearest block unless it is a long one; the second nearest is never used instead.
-    """
-    return _describe(*_match_places(victims, maps, IS_SHORT)).drop("length_ft", "distance")
+    (located, places), lines = concurrently(spark, label, lambda: maps.block_lines)
+    places = lines.nearest(places, only="neighborhood IS NOT NULL")
+    blocks = maps.blocks.table.where("true" if long_blocks else IS_SHORT)
+    blocks = blocks.selectExpr("segment_id AS nearest", "segment_id", *BLOCK, "length_ft")
+    places = lookup(places.withColumnRenamed("segment_id", "nearest"), blocks, ["nearest"])
+    return _describe(located, places.drop("nearest"))
 
 
-def blocks_nearby(victims: DataFrame, maps: Gazetteer, radius_ft: float = STREET_RADIUS_FT) -> DataFrame:
+def blocks_nearby(
+    victims: DataFrame, maps: Gazetteer, radius_ft: float = STREET_RADIUS_FT
+) -> DataFrame:
     """Each victim whose own point is in the city, with each block's `distance` under a radius."""
-    points, lines = concurrently(
-        victims.sparkSession,
-        lambda: materialize(inside_city(victims.drop("dc_key"), maps.city)),
-        lambda: maps.block_lines,
-    )
-    return lookup(points, lines.within(distinct_places(points), radius_ft), PLACE, "inner")
+    city, lines = concurrently(victims.sparkSession, lambda: maps.city, lambda: maps.block_lines)
+    return lines.within(inside_city(victims, city).select("cartodb_id", "x", "y"), radius_ft)
 
 
-def off_street(victims: DataFrame, maps: Gazetteer, radius_ft: float = STREET_RADIUS_FT) -> DataFrame:
+def off_street(
+    victims: DataFrame, maps: Gazetteer, radius_ft: float = STREET_RADIUS_FT
+) -> DataFrame:
     """The victims whose own point, wherever it is, has no block nearby, with the nearest one."""
-    points, lines = concurrently(
-        victims.sparkSession,
-        lambda: materialize(victims.drop("dc_key").selectExpr("*", *planar_x_y())),
-        lambda: maps.block_lines,
-    )
-    return lookup(points, lines.nearest_beyond(distinct_places(points), radius_ft), PLACE, "inner")
+    far = maps.block_lines.nearest(distinct_places(victims)).where(f"distance >= {radius_ft}")
+    return lookup(victims, far, PLACE, "inner")
 
 
 def reports_in_areas(crime_incidents: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Each crime report with each feature that holds it, and how many of that layer do."""
-    points = crime_incidents.selectExpr("objectid", *usable_lon_lat("geom")).where("lon IS NOT NULL")
-    reports, areas = concurrently(
-        boundaries.sparkSession,
-        lambda: materialize(points.distinct().selectExpr("*", *planar_x_y())),
-        lambda: AreaIndex.of(boundary_layers(boundaries).drop("label")),
-    )
-    hits = materialize(areas.containing(distinct_places(reports)))
-    layers = hits.groupBy(*PLACE, "layer").agg(*named(n_matches="int(count(*))", first="min(feature_id)"))
-    matches = lookup(hits, layers, [*PLACE, "layer"], "inner")
-    return balanced_join(reports, matches, PLACE).selectExpr(
-        "objectid", "feature_id", "layer", "n_matches", "feature_id = first AS is_first"
+    reports = crime_incidents.selectExpr("objectid", *usable_lon_lat("geom")).dropna().distinct()
+    areas = AreaIndex(boundary_layers(boundaries))
+    return areas.containing(reports.selectExpr("objectid", *planar_x_y())).selectExpr(
+        "objectid", "feature_id", "layer", "n_matches", "feature_id = first_id AS is_first"
     )
 
 
-def _match_places(victims: DataFrame, maps: Gazetteer, block_condition: str):
-    spark = victims.sparkSession
-
-    def label():
-        located, areas = concurrently(
-            spark, lambda: repair_locations(victims, maps), lambda: maps.areas
-        )
-        return located, materialize(_area_labels(distinct_places(located), areas))
-
-    (located, places), lines = concurrently(spark, label, lambda: maps.block_lines)
-    nearest = lines.nearest(places.where("neighborhood IS NOT NULL"), STREET_RADIUS_FT)
-    blocks = maps.blocks.table.where(block_condition).select("segment_id", *BLOCK, "length_ft")
-    return located, places.join(lookup(nearest, blocks, ["segment_id"], "inner"), PLACE, "left")
-
-
 def _crime_reports(crime_incidents: DataFrame) -> DataFrame:
     reports = extract(crime_incidents, fields=["objectid", "dc_key"], where="dc_key IS NOT NULL")
-    return reports.selectExpr(
-        "objectid", f"{integer_text('dc_key')} AS dc_key", *usable_lon_lat("geom")
-    )
-
-
-def _area_labels(places: DataFrame, areas: AreaIndex) -> DataFrame:
-    """Where features of a layer overlap, the one with the lowest id labels the place."""
-    labels = {
-        layer: f"min_by(label, IF(layer = {text(layer)}, feature_id, NULL))" for layer in LAYERS
-    }
-    return areas.containing(places).groupBy(*PLACE).agg(*named(**labels))
+    key = f"{integer_text('dc_key')} AS dc_key"
+    return evaluate_once(reports.selectExpr("objectid", key, *usable_lon_lat("geom")), "dc_key")
 
 
 def _describe(located: DataFrame, places: DataFrame) -> DataFrame:
-    described = lookup(located, places, PLACE)
-    return described.selectExpr(
-        *(name for name in described.columns if name not in (*PLACE, "lon", "lat")),
+    return lookup(located, places, PLACE).selectExpr(
+        "* EXCEPT (lon, lat, x, y)",
         "IF(neighborhood IS NULL, NULL, lon) AS lon",
         "IF(neighborhood IS NULL, NULL, lat) AS lat",
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from blotter.functions import html
+from blotter.functions.json import parse_whole
 from blotter.functions.sql import named, text
 from blotter.operators.layout import evaluate_once, spread
 from blotter.operators.ordering import with_previous
@@ -46,7 +47,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
     `unreadable`, `rollover` (not yet turned to the new year), `annual_mismatch`, `ytd_mismatch`
     or `ok`.
     """
-    tables = html.contents(html.table_skeleton("html"), "table")
+    tables = html.tables("html")
     year_cells = f"filter({html.cell_texts('t', 'thead', 'th')}, head -> startswith(head, '2'))"
     cells = evaluate_once(
         spread(pages)
@@ -57,7 +58,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
             f"get({html.cell_texts('get(tables, 0)', 'tbody', 'th')}, 0) AS label",
             f"{html.cell_texts('get(tables, 0)', 'tbody', 'td')} AS ytd_cells",
             f"{html.cell_texts('get(tables, 1)', 'tbody', 'td')} AS annual_cells",
-            f"{_top_level_total('api_json')} AS current_total",
+            f"{parse_whole('api_json', 'struct<total:bigint>')}.total AS current_total",
         )
     )
     earlier_ytd = "filter(ytd_cells, (c, place) -> place > size(ytd_cells) - size(ytd_years))"
@@ -141,15 +142,6 @@ def _complete(values: str) -> str:
     return f"IF(get(sort_array({values}), 0) IS NULL, NULL, {values})"
 
 
-def _top_level_total(json: str) -> str:
-    """The integer member `total` of an object that is valid JSON as a whole."""
-    envelope = f"""concat('{{"answers":[', {json}, '],"complete":true}}')"""
-    schema = "answers array<struct<total:bigint>>, complete boolean"
-    parsed = f"from_json({envelope}, '{schema}', map('allowSingleQuotes', 'false'))"
-    total = "IF(p.complete AND size(p.answers) = 1, p.answers[0].total, NULL)"
-    return f"transform(array({parsed}), p -> {total})[0]"
-
-
 def _as_of(label: str, year: str) -> str:
     months = f"array({', '.join(map(text, MONTHS))})"
     month = f"int(array_position({months}, lower(regexp_extract({label}, {_DAY_LABEL}, 1))))"

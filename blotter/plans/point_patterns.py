@@ -13,6 +13,7 @@ from blotter.operators.clustering import density_clusters
 from blotter.operators.joins import balanced_join, lookup
 from blotter.operators.ordering import first_per_key
 from blotter.plans.summaries import COUNTS
+from blotter.plans.victims import having
 from blotter.storage.scratch import materialize
 
 ZOOMS = range(8, 19)
@@ -82,7 +83,7 @@ def heat_map(
 
 def incident_points(victims: DataFrame) -> DataFrame:
     """Each incident at the planar place and on the `day` of its earliest victim."""
-    known = victims.where("dc_key IS NOT NULL AND incident_at IS NOT NULL")
+    known = having(victims, "dc_key", "incident_at")
     earliest = first_per_key(
         known.select("dc_key", "x", "y", "incident_at", "cartodb_id"),
         ["dc_key"],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from blotter.functions.sql import named
 from blotter.plans.summaries import LAG_HOURS
-from blotter.plans.victims import dated
+from blotter.plans.victims import dated, having
 
 # 2 ** 14 HyperLogLog registers: at most 16 KB per sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -17,8 +17,7 @@ QUANTILE_ACCURACY = 10_000
 def incident_sketches(victims: DataFrame) -> DataFrame:
     """Per agency and year: the victim count, and a sketch of the incident keys."""
     return (
-        dated(victims)
-        .where("dc_key IS NOT NULL")
+        dated(having(victims, "dc_key"))
         .groupBy("agency_id", "year")
         .agg(*named(n_victims="count(*)", incidents=f"hll_sketch_agg(dc_key, {SKETCH_PRECISION})"))
     )
@@ -43,7 +42,8 @@ def reporting_lags(victims: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of the hours each agency takes to report a victim."""
     quantiles = f"approx_percentile(lag, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     return (
-        victims.selectExpr("agency_id", f"{LAG_HOURS} AS lag")
+        dated(victims)
+        .selectExpr("agency_id", f"{LAG_HOURS} AS lag")
         .where("lag >= 0")
         .groupBy("agency_id")
         .agg(*named(n_victims="count(*)", hours=quantiles))

@@ -39,8 +39,20 @@ class StreetBlocks:
     lines: DataFrame
 
 
+def named_segments(network: DataFrame, centerlines: DataFrame) -> DataFrame:
+    """Each network segment with the name and hundred block of each of its centerlines."""
+    names = centerlines.selectExpr(
+        "objectid AS centerline_id",
+        "seg_id",
+        "stname AS street_name",
+        f"{hundred_block('l_f_add')} AS block_number",
+    )
+    segments = network.selectExpr("objectid AS network_id", "seg_id", "length_ft", "geom")
+    return balanced_join(segments, names, ["seg_id"])
+
+
 def street_directory(network: DataFrame, centerlines: DataFrame) -> DataFrame:
-    """Each network segment with the name and hundred block of each of its centerlines, if any."""
+    """`named_segments`, plus the network segments that have no centerline."""
     segments = network.selectExpr("objectid AS network_id", "seg_id", "length_ft", "geom")
     unnamed = lookup(segments, centerlines.select("seg_id").distinct(), ["seg_id"], "left_anti")
     return named_segments(network, centerlines).unionByName(unnamed, allowMissingColumns=True)
@@ -106,17 +118,6 @@ def network_components(network: DataFrame) -> DataFrame:
     )
 
 
-def named_segments(network: DataFrame, centerlines: DataFrame) -> DataFrame:
-    names = centerlines.selectExpr(
-        "objectid AS centerline_id",
-        "seg_id",
-        "stname AS street_name",
-        f"{hundred_block('l_f_add')} AS block_number",
-    )
-    segments = network.selectExpr("objectid AS network_id", "seg_id", "length_ft", "geom")
-    return balanced_join(segments, names, ["seg_id"])
-
-
 def _run_members(network: DataFrame, centerlines: DataFrame) -> DataFrame:
     """Every segment of every block with its `run_id`.
 

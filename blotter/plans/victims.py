@@ -8,6 +8,7 @@ from blotter.functions import cleaning
 from blotter.functions.projection import usable_lon_lat
 from blotter.functions.sql import named, text
 from blotter.operators.joins import lookup
+from blotter.operators.layout import evaluate_once
 from blotter.schemas import AGE_GROUPS
 
 CLEAN_COLUMNS = (
@@ -51,9 +52,14 @@ def clean_victims(raw: DataFrame) -> DataFrame:
     )
 
 
+def having(victims: DataFrame, *fields: str) -> DataFrame:
+    """The cleaned victims in whom none of `fields` is null."""
+    return evaluate_once(victims, *fields).where(" AND ".join(f"{f} IS NOT NULL" for f in fields))
+
+
 def dated(victims: DataFrame) -> DataFrame:
     """The cleaned victims whose time is known, with its `year` and `day`."""
-    return victims.where("incident_at IS NOT NULL").selectExpr(
+    return having(victims, "incident_at").selectExpr(
         "*", "year(incident_at) AS year", "date(incident_at) AS day"
     )
 
@@ -61,7 +67,7 @@ def dated(victims: DataFrame) -> DataFrame:
 def incidents(victims: DataFrame) -> DataFrame:
     """One row per incident key: how many were shot, killed and under age, and when."""
     return (
-        victims.where("dc_key IS NOT NULL")
+        having(victims, "dc_key")
         .groupBy("dc_key")
         .agg(
             *named(
@@ -77,7 +83,7 @@ def incidents(victims: DataFrame) -> DataFrame:
 
 def repeated_entries(victims: DataFrame) -> DataFrame:
     """Victims who match one with a lower id in incident, time and description."""
-    entries = victims.where("dc_key IS NOT NULL AND incident_at IS NOT NULL").selectExpr(
+    entries = having(victims, "dc_key", "incident_at").selectExpr(
         "cartodb_id", "struct(dc_key, incident_at, race, sex, age, fatal) AS person"
     )
     groups = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans.downloads import downloaded_victims, split_pages
+from blotter.plans.downloads import downloaded_victims, parse_pages
 from blotter.plans.locations import Gazetteer, inside_city
 from blotter.plans.victims import clean_victims
 from blotter.sources.tables import Sources, read_table
@@ -28,4 +28,4 @@ def in_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earlier_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw features of the earlier download, repeats included."""
-    return downloaded_victims(split_pages(read_table(spark, data_dir, "prior_download")))
+    return downloaded_victims(parse_pages(read_table(spark, data_dir, "prior_download")))

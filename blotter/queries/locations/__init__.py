@@ -74,7 +74,8 @@ def blocks_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest street block of every located victim, however far or long it is."""
-    placed = locations.with_areas_and_nearest_block(*to_place(spark, data_dir, "cartodb_id"))
+    victims, maps = to_place(spark, data_dir, "cartodb_id")
+    placed = locations.with_areas_and_street(victims, maps, long_blocks=True)
     return placed.where("segment_id IS NOT NULL").selectExpr(
         "cartodb_id", "segment_id", *BLOCK, "length_ft", _DISTANCE_FT
     )

@@ -17,7 +17,8 @@ from blotter.functions.sql import named
 from blotter.storage.files import qualify, read_chunks, replace_file
 from blotter.storage.scratch import scratch_folder, scratch_scope
 
-_GZIP_LEVEL = 5
+_SEPARATOR = b",\n"
+_GZIP_LEVEL = 4
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -34,7 +35,8 @@ def write_files(files: DataFrame, folder: str) -> None:
 
 
 def write_json_arrays(
-    elements: DataFrame,
+    rows: DataFrame,
+    element: str,
     folder: str,
     order: Sequence[Column] = (),
     opening: str = "[",
@@ -42,18 +44,18 @@ def write_json_arrays(
     gzip_copy: bool = False,
     always: Sequence[str] = (),
 ) -> list[str]:
-    """Write one JSON document per `name`, whose array holds that name's `element` texts.
+    """Write one JSON document per `name`, whose array has the JSON text `element` of each row.
 
     Elements stand one per line, so the files can be read back in splits. They are rendered,
     sorted and compressed in parallel parts however few the documents are; all that is left for
     one task is to append the finished parts' bytes to the file. The names in `always` are
     written even if they have no element. Returns the names of the documents.
     """
-    spark = elements.sparkSession
+    spark = rows.sparkSession
     target = qualify(spark, folder)
-    head, tail = f"{opening}\n".encode(), f"{closing}\n".encode()
+    head, tail = f"{opening}\n".encode(), f"\n{closing}\n".encode()
     if order:
-        elements = elements.repartitionByRange("name", *order).sortWithinPartitions("name", *order)
+        rows = rows.repartitionByRange("name", *order).sortWithinPartitions("name", *order)
 
     def splice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,7 +64,7 @@ def write_json_arrays(
             yield batch.select(["name"])
 
     with scratch_scope(spark):
-        parts = _write_parts(elements)
+        parts = _write_parts(rows, element)
         if gzip_copy:
             parts = parts.mapInArrow(_compress_parts, parts.schema)
         documents = (
@@ -76,11 +78,11 @@ def write_json_arrays(
     return sorted(written.union(always))
 
 
-def _write_parts(elements: DataFrame) -> DataFrame:
-    """Write every element after a comma, and list the part files; their names sort in order."""
-    spark = elements.sparkSession
+def _write_parts(rows: DataFrame, element: str) -> DataFrame:
+    """Write every element with a comma, and list the part files; their names sort in order."""
+    spark = rows.sparkSession
     folder = scratch_folder(spark, "parts")
-    lines = elements.selectExpr("name", "concat(',', element) AS value")
+    lines = rows.selectExpr("name", f"concat({element}, ',') AS value")
     lines.write.partitionBy("name").text(folder, compression="none")
     return (
         spark.read.format("binaryFile")
@@ -93,17 +95,17 @@ def _write_parts(elements: DataFrame) -> DataFrame:
 def _compress_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in batch["path"].to_pylist():
-            replace_file(_compressed(part), map(_gzip, read_chunks(part, skip=1)))
+            replace_file(_compressed(part), map(_gzip, _elements(part)))
         yield batch
 
 
 def _splice(uri: str, head: bytes, parts: list[str], tail: bytes, gzip_copy: bool) -> None:
-    """Join the parts, less their first commas. Gzip members in a row are a valid gzip file."""
-    plain = (read_chunks(part, skip=1) for part in parts)
-    replace_file(uri, _enclose(head, plain, b",", tail))
+    """Join the parts. Gzip members in a row are a valid gzip file."""
+    plain = (_elements(part) for part in parts)
+    replace_file(uri, _enclose(head, plain, _SEPARATOR, tail))
     if gzip_copy:
         packed = (read_chunks(_compressed(part)) for part in parts)
-        replace_file(f"{uri}.gz", _enclose(_gzip(head), packed, _gzip(b","), _gzip(tail)))
+        replace_file(f"{uri}.gz", _enclose(_gzip(head), packed, _gzip(_SEPARATOR), _gzip(tail)))
 
 
 def _enclose(head: bytes, parts: Iterator, separator: bytes, tail: bytes) -> Iterator[bytes]:
@@ -113,6 +115,10 @@ def _enclose(head: bytes, parts: Iterator, separator: bytes, tail: bytes) -> Ite
     yield tail
 
 
+def _elements(part: str) -> Iterator[bytes]:
+    return read_chunks(part, leave=len(_SEPARATOR))
+
+
 def _compressed(part: str) -> str:
     folder, name = posixpath.split(part)
     return f"{folder}/_{name}.gz"

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 
 from blotter.functions.geometry import map_area, map_line
+from blotter.functions.json import render
 from blotter.sinks.documents import write_json_arrays
 
 # The start of a FeatureCollection, with the name of plain longitude and latitude.
@@ -35,18 +36,19 @@ def area_geometry(area: str) -> str:
 def feature(properties: Iterable[str], geometry: str) -> str:
     """The JSON text of a feature with the given property columns; nulls are written out."""
     members = f"'properties', struct({', '.join(properties)}), 'geometry', {geometry}"
-    return f"to_json(named_struct('type', 'Feature', {members}), map('ignoreNullFields', 'false'))"
+    return render(f"named_struct('type', 'Feature', {members})")
 
 
 def write_collections(
-    features: DataFrame,
+    rows: DataFrame,
+    element: str,
     folder: str,
     order: Sequence[Column] = (),
     gzip_copy: bool = False,
     always: Sequence[str] = (),
 ) -> list[str]:
-    """Write one FeatureCollection per file `name` from the `feature` texts in `element`."""
-    return write_json_arrays(features, folder, order, _OPENING, "]}", gzip_copy, always)
+    """Write one FeatureCollection per file `name`; `element` is a row's `feature`."""
+    return write_json_arrays(rows, element, folder, order, _OPENING, "]}", gzip_copy, always)
 
 
 def _geometry(kind: str, source: str, coordinates: str) -> str:

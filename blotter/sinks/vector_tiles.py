@@ -6,9 +6,9 @@ tile at a time. Every layer is a tile set of its own, so that a map loads only w
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,7 +52,7 @@ def encode_tiles(features: DataFrame, features_per_sheet: int = FEATURES_PER_SHE
         features.selectExpr("*", "shiftleft(1, zoom) AS across", *geometry.bounds("paths[0]"))
         .selectExpr("*", tiles("x"))
         .selectExpr("*", tiles("y"))
-        .selectExpr(*TILE, "kind", "labels", "numbers", f"{local} AS paths")
+        .selectExpr(*TILE, f"to_json(struct(kind, labels, numbers, {local} AS paths)) AS feature")
         .selectExpr("*", "monotonically_increasing_id() AS serial")
     )
     crowded = (
@@ -63,22 +63,22 @@ def encode_tiles(features: DataFrame, features_per_sheet: int = FEATURES_PER_SHE
     return (
         lookup(placed, crowded, TILE)
         .selectExpr("* EXCEPT (serial, sheets)", "int(pmod(hash(serial), nvl(sheets, 1))) AS sheet")
-        .repartition(*TILE, "sheet")
-        .sortWithinPartitions(*TILE, "sheet")
-        .mapInArrow(
-            _encode_sorted,
+        .groupBy(*TILE, "sheet")
+        .applyInArrow(
+            _encode_sheet,
             "layer string, zoom int, tile_x int, tile_y int, sheet int, n_features int, tile binary",
         )
+        .where("n_features > 0")
     )
 
 
-def _encode_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for (layer, *address), features in groupby(rows, itemgetter(*TILE, "sheet")):
-        drawn, tile = _encode_layer(layer, features)
-        if drawn:
-            numbers = [pa.array([value], pa.int32()) for value in (*address, drawn)]
-            yield pa.record_batch([[layer], *numbers, [tile]], [*TILE, "sheet", "n_features", "tile"])
+def _encode_sheet(rows: pa.Table) -> pa.Table:
+    features = map(json.loads, sorted(rows["feature"].to_numpy()))
+    drawn, tile = _encode_layer(rows["layer"][0].as_py(), features)
+    address = rows.slice(0, 1).drop_columns("feature")
+    return address.append_column("n_features", pa.array([drawn], pa.int32())).append_column(
+        "tile", pa.array([tile])
+    )
 
 
 def _encode_layer(name: str, features: Iterator[dict]) -> tuple[int, bytes]:
@@ -87,7 +87,7 @@ def _encode_layer(name: str, features: Iterator[dict]) -> tuple[int, bytes]:
         paths = _clip_polygon(feature["paths"]) if feature["kind"] == POLYGON else feature["paths"]
         if commands := _commands(feature["kind"], paths):
             tags = []
-            for key, value in (*feature["labels"], *feature["numbers"]):
+            for key, value in (feature["labels"] | feature["numbers"]).items():
                 if value is not None:
                     tags += keys.setdefault(key, len(keys)), values.setdefault(value, len(values))
             body = _field(2, _varints(tags)) + _field(3, feature["kind"]) + _field(4, _varints(commands))

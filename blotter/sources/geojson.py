@@ -1,8 +1,8 @@
 """Reading GeoJSON features into rows with a declared schema.
 
 A feature becomes its declared properties plus `geometry`, a struct of the geometry's `type` and
-its `coordinates` as JSON text. `POINT_GEOMETRY`, `LINE_GEOMETRY` and `AREA_GEOMETRY` decode that
-struct, giving null for any other type.
+`coordinates`. These are declared too: as a `POSITION`, which `POINT_GEOMETRY` decodes, or as
+`JSON_TEXT` for `LINE_GEOMETRY` and `AREA_GEOMETRY`. Each gives null for any other type.
 """
 
 from __future__ import annotations
@@ -12,79 +12,86 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.geometry import map_area, map_line, point
+from blotter.functions.json import parse_whole
 from blotter.functions.sql import named, text
 from blotter.operators.joins import lookup
 from blotter.operators.layout import evaluate_once, spread
 from blotter.storage.scratch import materialize
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_FEATURE_LINE = r'\A[\s,]*\{\s*"type"\s*:\s*"Feature"'
-
-
-def _coordinates(depth: int, json: str = "geometry.coordinates") -> str:
-    return f"from_json({json}, '{'array<' * depth}double{'>' * depth}')"
+POSITION = "array<double>"
+JSON_TEXT = "string"
 
 
 def _vertex(position: str) -> str:
     return point(f"get({position}, 0)", f"get({position}, 1)")
 
 
-def _ordinate(place: int) -> str:
-    return f"try_cast(split_part(btrim(geometry.coordinates, '[]'), ',', {place}) AS DOUBLE)"
-
+_LINE = "from_json(geometry.coordinates, 'array<array<double>>')"
+_POLYGONS = """from_json(CASE WHEN geometry.coordinates NOT RLIKE '[0-9]' THEN NULL
+    WHEN geometry.type = 'MultiPolygon' THEN geometry.coordinates
+    WHEN geometry.type = 'Polygon' THEN concat('[', geometry.coordinates, ']')
+    END, 'array<array<array<array<double>>>>')"""
 
-_POLYGONS = """CASE geometry.type WHEN 'MultiPolygon' THEN geometry.coordinates
-    WHEN 'Polygon' THEN concat('[', nullif(geometry.coordinates, '[]'), ']') END"""
+POINT_GEOMETRY = f"IF(geometry.type = 'Point', {_vertex('geometry.coordinates')}, NULL)"
+LINE_GEOMETRY = f"IF(geometry.type = 'LineString', {map_line(_LINE, _vertex)}, NULL)"
+AREA_GEOMETRY = map_area(_POLYGONS, _vertex)
 
-POINT_GEOMETRY = f"IF(geometry.type = 'Point', {point(_ordinate(1), _ordinate(2))}, NULL)"
-LINE_GEOMETRY = f"IF(geometry.type = 'LineString', {map_line(_coordinates(2), _vertex)}, NULL)"
-AREA_GEOMETRY = map_area(_coordinates(4, f"nullif({_POLYGONS}, '[]')"), _vertex)
 
+def parse_documents(
+    documents: DataFrame, column: str, properties: Mapping[str, str], coordinates: str = POSITION
+) -> DataFrame:
+    """Add `features`, the array of each FeatureCollection's features.
 
-def split_documents(documents: DataFrame, column: str) -> DataFrame:
-    """Add `features`, the JSON texts of each FeatureCollection's features.
-
-    It is null if the document is null, is not valid JSON as a whole or has no features array.
-    Spark's parser stops after the first value and salvages what it can of a broken one, so the
-    document is wrapped in an envelope whose last member is reached only if all before it parsed.
+    It is null if the document is null, is not valid JSON as a whole or has no features array. A
+    document is parsed in one pass. Only if some value does not fit the schema is it parsed again
+    feature by feature, so that this value alone becomes null.
     """
-    envelope = f"""concat('{{"documents":[', {column}, '],"complete":true}}')"""
-    schema = "documents array<struct<features:array<string>>>, complete boolean"
-    parsed = spread(documents).selectExpr(
-        "*", f"from_json({envelope}, '{schema}', {_STRICT_JSON}) AS _parsed"
-    )
-    whole = "_parsed.complete AND size(_parsed.documents) = 1"
-    return (
-        evaluate_once(parsed)
-        .selectExpr("*", f"IF({whole}, _parsed.documents[0].features, NULL) AS features")
-        .drop("_parsed")
-    )
-
-
-def explode_features(
-    documents: DataFrame, keys: Sequence[str], properties: Mapping[str, str]
-) -> DataFrame:
-    """One row per feature of `split_documents`: the `keys`, `feature_no` from 0 and its fields."""
+    members = _feature_members(properties, coordinates)
+    fast = parse_whole(column, f"struct<features:array<struct<{members}>>>")
+    as_text = text(_feature_members(dict.fromkeys(properties, "string"), JSON_TEXT))
+    position = "f.geometry.coordinates"
+    if coordinates != JSON_TEXT:
+        position = f"from_json({position}, '{coordinates}')"
+    careful = f"""transform(
+        transform({parse_whole(column, "struct<features:array<string>>")}.features,
+            source -> from_json(source, {as_text})),
+        f -> named_struct(
+            'properties', try_cast(f.properties AS {_struct_type(properties)}),
+            'geometry', named_struct('type', f.geometry.type, 'coordinates', {position})))"""
+    parsed = spread(documents).selectExpr("*", f"coalesce({fast}.features, {careful}) AS features")
+    return evaluate_once(parsed, "features")
+
+
+def explode_features(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per feature of `parse_documents`: the `keys`, `feature_no` from 0 and its fields."""
     features = documents.selectExpr(*keys, "posexplode(features) AS (feature_no, feature)")
-    return _parse_features(features, properties)
+    return features.selectExpr(*keys, "feature_no", "feature.properties.*", "feature.geometry")
 
 
 def read_documents(
-    spark: SparkSession, paths: Sequence[str], properties: Mapping[str, str]
+    spark: SparkSession,
+    paths: Sequence[str],
+    properties: Mapping[str, str],
+    coordinates: str = POSITION,
 ) -> DataFrame:
     """The features of FeatureCollection files in any layout, with their `path` and `feature_no`.
 
-    Each file is parsed whole by one task, which suits downloads and boundary files.
+    Each file is parsed whole by one task, which suits downloads and boundary files. An unreadable
+    file fails the read.
     """
-    files = spark.read.text(list(paths), wholetext=True)
-    documents = split_documents(files.selectExpr("_metadata.file_path AS path", "value"), "value")
-    return explode_features(documents, ["path"], properties)
+    files = spark.read.text(list(paths), wholetext=True).selectExpr("_metadata.file_path", "value")
+    documents = parse_documents(files, "value", properties, coordinates).selectExpr(
+        "file_path AS path",
+        "coalesce(features, raise_error('Not a FeatureCollection: ' || file_path)) AS features",
+    )
+    return explode_features(documents, ["path"])
 
 
 def read_feature_lines(
     spark: SparkSession,
     paths: Sequence[str],
     properties: Mapping[str, str],
+    coordinates: str = POSITION,
     numbered: bool = False,
 ) -> DataFrame:
     """The features of files that hold one per line, with their `file_name`.
@@ -92,42 +99,33 @@ def read_feature_lines(
     That is the layout of this library, of GDAL and of newline-delimited GeoJSON. Many tasks can
     read one such file unless it is gzipped. `numbered` adds each one's `feature_no` from 0.
     """
-    lines = (
-        spark.read.text(list(paths))
-        .where(f"value RLIKE {text(_FEATURE_LINE)}")
-        .selectExpr(
-            "_metadata.file_name",
-            "struct(_metadata.file_path, _metadata.file_block_start) AS split",
-            "btrim(value, ', ') AS feature",
-        )
-    )
-    if numbered:
-        lines = _number_lines(lines)
-    return _parse_features(lines.drop("split"), properties)
+    schema = f"type string, {_feature_members(properties, coordinates)}"
+    features = spark.read.json(list(paths), schema).where("type = 'Feature'")
+    fields = ["_metadata.file_name", "properties.*", "geometry"]
+    if not numbered:
+        return features.selectExpr(*fields)
+    split = "struct(_metadata.file_path, _metadata.file_block_start) AS _split"
+    return _number_lines(features.selectExpr(*fields, split))
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Lines of one file split get consecutive serials; the earlier splits give the offset."""
-    lines = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS serial"))
-    earlier = "sum(size) OVER (PARTITION BY split.file_path ORDER BY split.file_block_start) - size"
-    splits = (
-        lines.groupBy("split")
-        .agg(*named(size="count(*)", first="min(serial)"))
-        .selectExpr("split", f"{earlier} - first AS shift")
+    lines = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS _serial"))
+    through = "sum(size) OVER (PARTITION BY _split.file_path ORDER BY _split.file_block_start)"
+    splits = materialize(
+        lines.groupBy("_split")
+        .agg(*named(size="count(*)", first="min(_serial)"))
+        .selectExpr("_split", f"{through} - size - first AS _shift")
     )
-    numbered = lookup(lines, splits, ["split"], "inner")
-    return numbered.selectExpr("file_name", "serial + shift AS feature_no", "feature")
-
-
-def _parse_features(features: DataFrame, properties: Mapping[str, str]) -> DataFrame:
-    """Properties are read as text and then cast, so a mistyped one spoils only itself."""
-    as_text = ",".join(f"`{name}`:string" for name in properties)
-    schema = f"properties struct<{as_text}>, geometry struct<type:string,coordinates:string>"
-    others = [name for name in features.columns if name != "feature"]
-    return features.selectExpr(
-        *others, f"inline_outer(array(from_json(feature, {text(schema)})))"
-    ).selectExpr(
-        *others,
-        *(f"try_cast(properties.`{name}` AS {kind}) AS `{name}`" for name, kind in properties.items()),
-        "geometry",
+    return lookup(lines, splits, ["_split"], "inner").selectExpr(
+        "* EXCEPT (_split, _serial, _shift)", "_serial + _shift AS feature_no"
     )
+
+
+def _feature_members(properties: Mapping[str, str], coordinates: str) -> str:
+    geometry = _struct_type({"type": "string", "coordinates": coordinates})
+    return f"properties {_struct_type(properties)}, geometry {geometry}"
+
+
+def _struct_type(fields: Mapping[str, str]) -> str:
+    return f"struct<{','.join(f'`{name}`:{kind}' for name, kind in fields.items())}>"

@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from blotter.functions import html
-from blotter.operators.layout import evaluate_once, spread
+from blotter.operators.layout import spread
 
 
 def table_cells(pages: DataFrame, page_id: str, column: str = "html") -> DataFrame:
     """One row per `th` or `td`, numbered from 0 by table, row and cell. Tables must not nest."""
-    tables = html.contents(html.table_skeleton(column), "table")
-    rows = f"""flatten(transform({html.elements("content", "thead", "tbody", "tfoot")},
-        part -> transform({html.contents("part.content", "tr")},
-            cells -> named_struct('section', part.tag, 'cells', cells))))"""
-    cells = html.elements("row.cells", "th", "td")
+    rows = f"""flatten(transform(split(markup, '<t(?=head>|body>|foot>)'),
+        part -> transform({html.after_each("part", "tr")},
+            cells -> named_struct('section', concat('t', left(part, 4)), 'cells', cells))))"""
+    cells = "regexp_extract_all(row.cells, '<t[hd]>[^<]*+', 0)"
     return (
-        evaluate_once(spread(pages.select(page_id, column)).selectExpr(page_id, f"{tables} AS found"))
-        .selectExpr(page_id, "posexplode(found) AS (table_no, content)")
+        spread(pages.select(page_id, column))
+        .selectExpr(page_id, f"posexplode({html.tables(column)}) AS (table_no, markup)")
         .selectExpr(page_id, "table_no", f"posexplode({rows}) AS (row_no, row)")
         .selectExpr("*", f"posexplode({cells}) AS (cell_no, cell)")
         .selectExpr(
@@ -26,7 +25,7 @@ def table_cells(pages: DataFrame, page_id: str, column: str = "html") -> DataFra
             "row_no",
             "cell_no",
             "row.section",
-            "cell.tag",
-            f"{html.decode_entities('cell.content')} AS cell_text",
+            "substr(cell, 2, 2) AS tag",
+            f"{html.decode_entities('substr(cell, 5)')} AS cell_text",
         )
     )

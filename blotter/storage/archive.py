@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.sql import text
 from blotter.sinks.geojson import feature, point_geometry, write_collections
 from blotter.sources.geojson import POINT_GEOMETRY, read_feature_lines
 from blotter.storage.files import find_files, qualify, replace_file
@@ -35,14 +36,15 @@ class YearlyArchive:
         `victims` has the properties, `lon`, `lat`, `cartodb_id` and a non-null `incident_at`. The
         manifest is written last, so it never names a year that is not there.
         """
-        features = victims.selectExpr(
-            f"format_string('{YEAR_FILE.format('%d')}', year(incident_at)) AS name",
-            f"{feature(self.properties, point_geometry('lon', 'lat'))} AS element",
-            "incident_at",
-            "cartodb_id",
+        fields = dict.fromkeys([*self.properties, "lon", "lat", "incident_at", "cartodb_id"])
+        before, after = map(text, YEAR_FILE.split("{}"))
+        write_collections(
+            victims.selectExpr(f"concat({before}, year(incident_at), {after}) AS name", *fields),
+            feature(self.properties, point_geometry("lon", "lat")),
+            self.folder,
+            order=[F.desc("incident_at"), F.asc("cartodb_id")],
+            gzip_copy=gzip_copy,
         )
-        newest_first = [F.desc("incident_at"), F.asc("cartodb_id")]
-        write_collections(features, self.folder, newest_first, gzip_copy)
         manifest = qualify(self.spark, f"{self.folder}/{MANIFEST_FILE}")
         replace_file(manifest, [json.dumps(self.years()).encode()])
 
@@ -56,7 +58,7 @@ class YearlyArchive:
         `compressed` reads the gzip copies; `numbered` adds `feature_no`, the place in the year.
         """
         files = self._files(".gz" if compressed else "").values()
-        return read_feature_lines(self.spark, files, self.properties, numbered).selectExpr(
+        return read_feature_lines(self.spark, files, self.properties, numbered=numbered).selectExpr(
             f"int(regexp_extract(file_name, '{_YEAR_IN_NAME}')) AS year",
             "* EXCEPT (file_name, geometry)",
             f"{POINT_GEOMETRY}.x AS lon",

@@ -39,13 +39,13 @@ def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(resolved) or [])
 
 
-def read_chunks(uri: str, skip: int = 0) -> Iterator[bytes]:
-    """The bytes of the file at a qualified path after the first `skip`, a piece at a time."""
+def read_chunks(uri: str, leave: int = 0) -> Iterator[bytes]:
+    """The bytes of the file at a qualified path, but for the last `leave`, a piece at a time."""
     file_system, path = _arrow_path(uri)
-    with file_system.open_input_stream(path, compression=None) as stream:
-        stream.read(skip)
-        while chunk := stream.read(_READ_BYTES):
-            yield chunk
+    with file_system.open_input_file(path) as stream:
+        end = stream.size() - leave
+        for start in range(0, end, _READ_BYTES):
+            yield stream.read(min(_READ_BYTES, end - start))
 
 
 def replace_file(uri: str, chunks: Iterable[bytes]) -> None:

@@ -7,6 +7,7 @@ cuts its lineage in a way that survives lost executors, and tells the planner it
 from __future__ import annotations
 
 import atexit
+import logging
 import re
 import shutil
 import tempfile
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from blotter.functions.sql import named
 from blotter.storage.files import file_size, hadoop_path
 
+log = logging.getLogger(__name__)
+
 _MOST_FILES_TO_MEASURE = 64
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -56,6 +59,7 @@ def materialize(
     spark = session or frame.sparkSession
     folder = scratch_folder(spark)
     frame.write.partitionBy(*partition_by).parquet(folder)
+    log.debug("Stored %s in %s", frame.columns, folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -66,6 +70,11 @@ def materialize_with(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict
     return stored, observation.get
 
 
+def materialize_if_large(frame: DataFrame) -> DataFrame:
+    """Store a frame that would otherwise be computed twice, once to sample it for hot keys."""
+    return frame if is_small(frame) else materialize(frame)
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether all the files behind `frame` together are within the session's broadcast limit.
 
