@@ -22,7 +22,8 @@ from blotter.plans.locations import Gazetteer
 from blotter.plans.quality import DataQualityError
 from blotter.queries import catalog
 from blotter.session import start_session
-from blotter.sources.tables import Sources
+from blotter.sources.landed import READERS
+from blotter.sources.tables import Sources, table_path
 from blotter.storage.scratch import scratch_scope
 from blotter.streaming import courts, homicides, victims
 
@@ -82,6 +83,10 @@ def _parser() -> ArgumentParser:
     option("chunk_folder", help="folder with one JSON array per chunk")
     option("--dry-run", help="count the records but write nothing", **flag)
 
+    option = command("import", _import, output=False)
+    option("table", choices=READERS)
+    option("path", help="GeoJSON, JSON or CSV file, or folder of GeoJSON files or shapefiles")
+
     option = command("merge", _merge)
     option("table", choices=["victims", "centerlines", "dockets"])
 
@@ -142,6 +147,12 @@ def _court_finalize(spark: SparkSession, options: Namespace) -> None:
     log.info("Combined %d court records", records.count())
 
 
+def _import(spark: SparkSession, options: Namespace) -> None:
+    """Convert landed files into a source table that does not exist yet."""
+    table = READERS[options.table](spark, options.path)
+    table.write.parquet(table_path(options.sources, options.table))
+
+
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge the sources into the stored victims, centerlines or dockets."""
     sources, outputs = _folders(spark, options)

@@ -41,6 +41,11 @@ def integer_text(value: str) -> str:
     END"""
 
 
+def whole_number(value: str) -> str:
+    """Padded or fractional numeric text as a bigint."""
+    return f"try_cast(try_cast({value} AS DECIMAL(38, 18)) AS BIGINT)"
+
+
 def finite_number(value: str) -> str:
     """Decimal text as a double; `NaN`, infinities and words give null."""
     number = f"try_cast({value} AS DOUBLE)"

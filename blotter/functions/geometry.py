@@ -61,7 +61,7 @@ def merged_bounds() -> dict[str, str]:
 
 def edges(line: str) -> str:
     """The edges between the consecutive vertices of a line or ring."""
-    return f"""transform(slice({line}, 2, size({line}) - 1), (head, i) ->
+    return f"""transform(slice({line}, 2, size({line})), (head, i) ->
         named_struct('x1', {line}[i].x, 'y1', {line}[i].y, 'x2', head.x, 'y2', head.y))"""
 
 

@@ -19,7 +19,7 @@ from blotter.plans.courts import (
     records_of,
 )
 from blotter.session import concurrently
-from blotter.sources.landed import read_court_json
+from blotter.sources.landed import read_court_records
 from blotter.storage.files import find_files
 from blotter.storage.scratch import materialize
 from blotter.storage.versioned import VersionedTable
@@ -69,7 +69,7 @@ def finalize_court_chunks(chunk_folder: str, outputs: Outputs, dry_run: bool = F
     paths = find_files(outputs.spark, chunk_folder, "*.json")
     if not paths:
         raise FileNotFoundError(f"There are no chunk files in {chunk_folder}.")
-    records = read_court_json(outputs.spark, paths)
+    records = read_court_records(outputs.spark, *paths)
     if dry_run:
         return records
     outputs.court_records.replace(records.selectExpr("*", "string(NULL) AS dc_key", "int(NULL) AS chunk"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from blotter.functions.sql import named, one_of, text
 from blotter.jobs.outputs import Outputs
 from blotter.sinks.documents import write_files
+from blotter.sources.landed import read_dataset_meta
 from blotter.sources.tables import Sources
 from blotter.storage.files import find_files
 
@@ -39,5 +40,4 @@ def stamp(sources: Sources, outputs: Outputs, keys: Iterable[str], started_at: d
 
 def read_freshness(outputs: Outputs) -> DataFrame:
     """The stored record as `meta_key, meta_value`."""
-    record = outputs.spark.read.text(outputs.path(META_FILE), wholetext=True)
-    return record.selectExpr("explode(from_json(value, 'map<string,string>')) AS (meta_key, meta_value)")
+    return read_dataset_meta(outputs.spark, outputs.path(META_FILE))

@@ -6,6 +6,8 @@ version number. A rerun thus finishes an interrupted update and never applies a
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from blotter.functions.json import render
@@ -13,45 +15,58 @@ from blotter.functions.sql import named
 from blotter.jobs.outputs import Outputs
 from blotter.plans.history import IS_COMPLETE, READING, apply_decisions, compact_history, decide_offers
 from blotter.plans.pages import FETCH_ORDER, offered_totals, read_pages, totals_by_year
+from blotter.session import concurrently
 from blotter.sinks.documents import write_files
 from blotter.sources.tables import Sources
 from blotter.storage.files import find_files
-from blotter.storage.scratch import materialize, materialize_with
+from blotter.storage.scratch import materialize_if_large, materialize_with
+
+log = logging.getLogger(__name__)
 
 _YEARLY_FOLDER = "homicide_totals"
 _YEARLY_SCHEMA = "map<string, struct<annual:bigint, ytd:bigint>>"
 
 
 def update_homicide_totals(sources: Sources, outputs: Outputs, force: bool = False) -> None:
-    """Apply the snapshots that are new since the last run. `force` accepts falling totals."""
-    if not outputs.history.exists():
-        import_history(sources["daily_totals"], outputs)
-    apply_snapshots(sources["stats_pages"], outputs, force)
+    """Apply the snapshots that have no decision yet. `force` accepts falling totals.
 
+    The first run starts the history from the source's `daily_totals`.
+    """
+    ledger = outputs.snapshot_decisions
 
-def import_history(daily_totals: DataFrame, outputs: Outputs) -> None:
-    """Store written lines as the history, and set aside those without a date or a total."""
-    compact = compact_history(daily_totals).selectExpr("*", "bigint(NULL) AS snapshot_id")
-    outputs.incomplete_history.replace(daily_totals.where(f"NOT ({IS_COMPLETE})"))
-    _write_history(compact, outputs)
+    def prepare_history() -> None:
+        if not outputs.history.exists():
+            import_history(sources["daily_totals"], outputs)
+        _catch_up(outputs)
 
+    def read_new_pages() -> tuple[DataFrame, dict]:
+        pages = sources["stats_pages"]
+        if ledger.exists():
+            unseen = pages.select("snapshot_id").join(ledger.read(), "snapshot_id", "left_anti")
+            pages = pages.join(materialize_if_large(unseen), "snapshot_id", "left_semi")
+        return materialize_with(read_pages(pages), snapshots="count(*)")
 
-def apply_snapshots(pages: DataFrame, outputs: Outputs, force: bool = False) -> None:
-    """Decide on the snapshots among `pages` that have no decision yet, and publish the result."""
-    ledger = outputs.snapshot_decisions
-    _catch_up(outputs)
-    if ledger.exists():
-        unseen = pages.select("snapshot_id").join(ledger.read(), "snapshot_id", "left_anti")
-        pages = pages.join(materialize(unseen), "snapshot_id", "left_semi")
-    readings, seen = materialize_with(read_pages(pages), snapshots="count(*)")
+    (readings, seen), _ = concurrently(outputs.spark, read_new_pages, prepare_history)
     if not seen["snapshots"]:
         return
-    decisions = materialize(decide_offers(offered_totals(readings), read_history(outputs), force))
+    decisions, seen = materialize_with(
+        decide_offers(offered_totals(readings), read_history(outputs), force),
+        offered="count(*)",
+        refused="count(refusal)",
+    )
+    log.info("%(refused)d of %(offered)d new snapshots are refused", seen)
     _write_yearly_totals(readings, decisions.unionByName(ledger.read()), outputs)
     ledger.append(decisions, outputs.history.next_version())
     _catch_up(outputs)
 
 
+def import_history(daily_totals: DataFrame, outputs: Outputs) -> None:
+    """Store written lines as the history, and set aside those without a date or a total."""
+    compact = compact_history(daily_totals).selectExpr("*", "bigint(NULL) AS snapshot_id")
+    outputs.incomplete_history.replace(daily_totals.where(f"NOT ({IS_COMPLETE})"))
+    _write_history(compact, outputs)
+
+
 def read_history(outputs: Outputs) -> DataFrame:
     """The stored history: `agency_id, as_of, total` and the `snapshot_id` that set the total."""
     return outputs.history.read().selectExpr(

@@ -10,23 +10,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotter.functions.geometry import cell
 from blotter.functions.projection import STATE_PLANE
 from blotter.functions.sql import double, named
-from blotter.operators.joins import lookup
-from blotter.storage.scratch import materialize, materialize_with
+from blotter.storage.scratch import materialize_with
 
 CELL_FT = 400
 # Squares are this many cells wide, and each overlaps its neighbours by half.
 SQUARE_CELLS = (2, 6)
 PERIOD_WEEKS = (1, 2, 4, 12)
+FEWEST_INCIDENTS = 3
 SIGNIFICANCE = 0.05
 
 _SQUARE = ["width", "west", "south"]
 _SCAN = [*_SQUARE, "week", "weeks"]
+_SQUARES_PER_CELL = 4
 # Day 0 of the epoch is a Thursday; weeks start on Monday.
 _MONDAY_SHIFT = 3
+# An upper bound, by Stirling's formula, on the Poisson chance of so many incidents or more.
+_TAIL = "exp(-log_likelihood) / sqrt(2 * pi() * observed) / (1 - expected / (observed + 1))"
 
 
 def scan_outbreaks(
@@ -36,92 +40,109 @@ def scan_outbreaks(
     period_weeks: Sequence[int] = PERIOD_WEEKS,
     significance: float = SIGNIFICANCE,
 ) -> DataFrame:
-    """The significant clusters of incidents (`x, y, day`); no two overlap in both place and time.
+    """The clusters of incidents (`x, y, day`) that are significant for their place.
 
-    `p_value` bounds the Poisson tail and is multiplied by the number of squares and periods
-    searched. That is cautious, but it needs no repeated scans of shuffled data.
+    `local_p_value` allows for every period and square that was searched at that place, so it does
+    not depend on how large the territory is. Over many places some will pass it by chance;
+    `p_value` allows for all of them, and `is_significant` marks the clusters that pass that too.
+    Both are Bonferroni bounds, which need no repeated scans of shuffled data. No two clusters
+    overlap in both place and time.
     """
+    week = f"int({cell(f'unix_date(day) + {_MONDAY_SHIFT}', 7)})"
+    cells = named(col=cell("x", cell_ft), row=cell("y", cell_ft), week=week)
     counts, seen = materialize_with(
-        incidents.groupBy(
-            *named(
-                col=cell("x", cell_ft),
-                row=cell("y", cell_ft),
-                week=f"int({cell(f'unix_date(day) + {_MONDAY_SHIFT}', 7)})",
-            )
-        ).agg(*named(n="count(*)")),
+        incidents.groupBy(*cells).agg(*named(n="count(*)")),
         incidents="coalesce(sum(n), 1)",
         weeks="size(collect_set(week))",
     )
+    periods = double(seen["weeks"] * len(period_weeks))
+    local_squares = _SQUARES_PER_CELL * len(square_cells)
+    unusual = (
+        _scans(counts, square_cells, period_weeks)
+        .selectExpr(*_SCAN, "observed", f"ever / {seen['incidents']} * anywhere AS expected")
+        .where(f"observed >= {FEWEST_INCIDENTS} AND observed > expected")
+        .selectExpr("*", "observed * (ln(observed / expected) - 1) + expected AS log_likelihood")
+        .selectExpr("*", f"{periods} * {local_squares} * {_TAIL} AS local_p_value")
+        .where(f"local_p_value <= {double(significance)}")
+    )
+    squares = _in_squares(counts.select("col", "row").distinct(), square_cells).select(*_SQUARE)
+    centre = (f"(({side} + width / 2) * {double(cell_ft)})" for side in ("west", "south"))
+    lon, lat = STATE_PLANE.inverse(*centre)
+    return (
+        _strongest(unusual)
+        .withColumn("squares", squares.distinct().selectExpr("count(*)").scalar())
+        .selectExpr(
+            f"{lon} AS lon",
+            f"{lat} AS lat",
+            f"width * {double(cell_ft)} AS width_ft",
+            f"date_from_unix_date((week - weeks + 1) * 7 - {_MONDAY_SHIFT}) AS first_day",
+            f"date_from_unix_date(week * 7 + 6 - {_MONDAY_SHIFT}) AS last_day",
+            "observed",
+            "expected",
+            "observed / expected AS relative_risk",
+            "log_likelihood",
+            "local_p_value",
+            f"least(local_p_value * squares / {local_squares}, 1D) AS p_value",
+        )
+        .selectExpr("*", f"p_value <= {double(significance)} AS is_significant")
+    )
 
+
+def _in_squares(cells: DataFrame, square_cells: Sequence[int]) -> DataFrame:
     def corners(axis: str) -> str:
         start = f"{axis} - pmod({axis}, width div 2)"
         return f"explode(array({start}, {start} - width div 2))"
 
-    def running(window: str, name: str) -> list[str]:
-        return [
-            f"sum(n) OVER ({window} ORDER BY week RANGE {weeks - 1} PRECEDING) AS {name}_{weeks}"
-            for weeks in period_weeks
-        ]
-
-    # Both windows see one row per week. The usual share of a square sums to one over its rows,
-    # which counts the squares on the way.
-    in_square = f"PARTITION BY {', '.join(_SQUARE)}"
-    squares, searched = materialize_with(
-        counts.selectExpr("*", f"explode(array({', '.join(map(str, square_cells))})) AS width")
+    return (
+        cells.selectExpr("*", f"explode(array({', '.join(map(str, square_cells))})) AS width")
         .selectExpr("*", f"{corners('col')} AS west")
         .selectExpr("*", f"{corners('row')} AS south")
-        .repartition(*_SQUARE)
-        .groupBy(*_SQUARE, "week")
-        .agg(*named(n="sum(n)"))
-        .selectExpr("*", f"sum(n) OVER ({in_square}) AS ever", *running(in_square, "here")),
-        squares="coalesce(sum(n / ever), 1)",
-    )
-    periods = ", ".join(f"{weeks}, here_{weeks}, all_{weeks}" for weeks in period_weeks)
-    tests = round(searched["squares"]) * max(seen["weeks"], 1) * len(period_weeks)
-    tail = "exp(-log_likelihood) / sqrt(2 * pi() * observed) / (1 - expected / (observed + 1))"
-    significant = materialize(
-        lookup(squares, _period_totals(counts, period_weeks), ["week"], "inner")
-        .selectExpr("*", f"stack({len(period_weeks)}, {periods}) AS (weeks, observed, anywhere)")
-        .selectExpr(*_SCAN, "observed", f"ever / {seen['incidents']} * anywhere AS expected")
-        .where("observed > greatest(expected, 1)")
-        .selectExpr("*", "observed * ln(observed / expected) - observed + expected AS log_likelihood")
-        .selectExpr("*", f"least({double(tests)} * {tail}, 1D) AS p_value")
-        .where(f"p_value <= {double(significance)}")
-    )
-    lon, lat = STATE_PLANE.inverse(*(f"(({edge} + width / 2) * {cell_ft})" for edge in ("west", "south")))
-    return _strongest(significant).selectExpr(
-        f"{lon} AS lon",
-        f"{lat} AS lat",
-        f"double(width * {cell_ft}) AS width_ft",
-        f"date_from_unix_date((week - weeks + 1) * 7 - {_MONDAY_SHIFT}) AS first_day",
-        f"date_from_unix_date(week * 7 + 6 - {_MONDAY_SHIFT}) AS last_day",
-        "observed",
-        "expected",
-        "observed / expected AS relative_risk",
-        "log_likelihood",
-        "p_value",
     )
 
 
-def _period_totals(counts: DataFrame, period_weeks: Sequence[int]) -> DataFrame:
-    """The incidents of the whole territory in each period that ends with a week."""
-    return (
+def _scans(
+    counts: DataFrame, square_cells: Sequence[int], period_weeks: Sequence[int]
+) -> DataFrame:
+    """Each square's periods that end in a week with an incident.
+
+    `observed` counts the square's incidents then, `ever` those of all time, and `anywhere` those
+    of the whole territory then. The windows and the broadcast table have one row per week, so
+    the calendar bounds them.
+    """
+    per_square = f"PARTITION BY {', '.join(_SQUARE)}"
+    here = (
+        f"sum(n) OVER ({per_square} ORDER BY week RANGE {weeks - 1} PRECEDING) AS here_{weeks}"
+        for weeks in period_weeks
+    )
+    totals = {f"all_{weeks}": f"sum(IF(later < {weeks}, n, 0))" for weeks in period_weeks}
+    territory = (
         counts.groupBy("week")
         .agg(*named(n="sum(n)"))
         .selectExpr("*", f"explode(sequence(0, {max(period_weeks) - 1})) AS later")
         .groupBy(*named(week="week + later"))
-        .agg(*named(**{f"all_{weeks}": f"sum(IF(later < {weeks}, n, 0))" for weeks in period_weeks}))
+        .agg(*named(**totals))
+    )
+    periods = ", ".join(f"{weeks}, here_{weeks}, all_{weeks}" for weeks in period_weeks)
+    return (
+        _in_squares(counts, square_cells)
+        .repartition(*_SQUARE)
+        .groupBy(*_SQUARE, "week")
+        .agg(*named(n="sum(n)"))
+        .selectExpr("*", f"sum(n) OVER ({per_square}) AS ever", *here)
+        .join(F.broadcast(territory), "week")
+        .selectExpr("*", f"stack({len(period_weeks)}, {periods}) AS (weeks, observed, anywhere)")
     )
 
 
 def _strongest(scans: DataFrame) -> DataFrame:
     """The scans that beat all others in each of their cells and weeks; few can share one."""
     strength = f"struct(log_likelihood, -width, -weeks, {', '.join(_SCAN)})"
+    wins = f"{strength} = max({strength}) OVER (PARTITION BY col, row, during)"
     return (
         scans.selectExpr("*", "explode(sequence(west, west + width - 1)) AS col")
         .selectExpr("*", "explode(sequence(south, south + width - 1)) AS row")
         .selectExpr("*", "explode(sequence(week - weeks + 1, week)) AS during")
-        .selectExpr("*", f"{strength} = max({strength}) OVER (PARTITION BY col, row, during) AS wins")
+        .selectExpr("*", f"{wins} AS wins")
         .groupBy(*scans.columns)
         .agg(*named(wins="bool_and(wins)"))
         .where("wins")

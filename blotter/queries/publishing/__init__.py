@@ -42,6 +42,18 @@ def victims_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All published yearly files as one table, with exactly the fields that the dashboard sees."""
+    outputs = Outputs.temporary(spark)
+    publish_victims(Sources(spark, data_dir), outputs)
+    return outputs.archive.read()
+
+
+def data_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of the years that have a file of victims, newest first."""
+    return _clean_archive(spark, data_dir).manifest()
+
+
 def publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks that decide whether today's download may follow the earlier one."""
     labelled, earlier = concurrently(
@@ -55,8 +67,7 @@ def publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated victims written as gzipped GeoJSON by year, newest first, and read back."""
-    archive = YearlyArchive(spark, scratch_folder(spark, "archive"), CLEAN_PROPERTIES)
-    archive.write(dated(cleaned(spark, data_dir)))
+    archive = _clean_archive(spark, data_dir)
     features = archive.read(compressed=True, numbered=True).join(archive.manifest(), "year")
     return features.selectExpr(
         *("cartodb_id", "year", "year_position", "feature_no + 1 AS position"),
@@ -103,3 +114,9 @@ def map_layers_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_tiles_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector tile written for victims, streets and boundaries, with its features and bytes."""
     return export_vector_tiles(Sources(spark, data_dir), Outputs.temporary(spark))
+
+
+def _clean_archive(spark: SparkSession, data_dir: str) -> YearlyArchive:
+    archive = YearlyArchive(spark, scratch_folder(spark, "archive"), CLEAN_PROPERTIES)
+    archive.write(dated(cleaned(spark, data_dir)))
+    return archive

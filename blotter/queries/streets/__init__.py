@@ -56,6 +56,13 @@ def shapefile_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return centerlines.measure_segments(segments).drop("delivered_at")
 
 
+def damaged_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapefile bundles that were set aside, and why, so that they can be asked for again."""
+    outputs = Outputs.temporary(spark)
+    load_shapefiles(read_table(spark, data_dir, "street_files"), outputs)
+    return outputs.damaged_bundles.read()
+
+
 def centerline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored centerlines after the later deliveries are merged in, and what changed."""
     outputs = Outputs.temporary(spark)

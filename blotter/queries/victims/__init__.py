@@ -48,6 +48,13 @@ def geojson_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_download(read_table(spark, data_dir, "prior_download"), Outputs.temporary(spark))
 
 
+def unreadable_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages of the earlier download that were set aside, so that they can be fetched again."""
+    outputs = Outputs.temporary(spark)
+    load_download(read_table(spark, data_dir, "prior_download"), outputs)
+    return outputs.unreadable_pages.read()
+
+
 def download_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The victims who were added, withdrawn or corrected since the earlier download."""
     return downloads.differences(*_both_downloads(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
@@ -33,10 +33,11 @@ def area_geometry(area: str) -> str:
     return _geometry("MultiPolygon", area, map_area(area, _position))
 
 
-def feature(properties: Iterable[str], geometry: str) -> str:
-    """The JSON text of a feature with the given property columns; nulls are written out."""
-    members = f"'properties', struct({', '.join(properties)}), 'geometry', {geometry}"
-    return render(f"named_struct('type', 'Feature', {members})")
+def feature(properties: str, geometry: str, feature_id: str | None = None) -> str:
+    """The JSON text of a feature, from a struct or map of properties; nulls are written out."""
+    members = {"type": "'Feature'", "id": feature_id, "properties": properties, "geometry": geometry}
+    stated = ", ".join(f"'{name}', {value}" for name, value in members.items() if value)
+    return render(f"named_struct({stated})")
 
 
 def write_collections(

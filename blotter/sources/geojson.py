@@ -90,18 +90,19 @@ def read_documents(
 def read_feature_lines(
     spark: SparkSession,
     paths: Sequence[str],
-    properties: Mapping[str, str],
+    properties: Mapping[str, str] | None,
     coordinates: str = POSITION,
     numbered: bool = False,
 ) -> DataFrame:
-    """The features of files that hold one per line, with their `file_name`.
+    """The features of files that hold one per line, with their `file_name` and `id`.
 
     That is the layout of this library, of GDAL and of newline-delimited GeoJSON. Many tasks can
-    read one such file unless it is gzipped. `numbered` adds each one's `feature_no` from 0.
+    read one such file unless it is gzipped. Undeclared `properties` stay together, as a map of
+    texts. `numbered` adds each feature's `feature_no` from 0.
     """
-    schema = f"type string, {_feature_members(properties, coordinates)}"
+    schema = f"type string, id string, {_feature_members(properties, coordinates)}"
     features = spark.read.json(list(paths), schema).where("type = 'Feature'")
-    fields = ["_metadata.file_name", "properties.*", "geometry"]
+    fields = ["_metadata.file_name", "id", "properties.*" if properties else "properties", "geometry"]
     if not numbered:
         return features.selectExpr(*fields)
     split = "struct(_metadata.file_path, _metadata.file_block_start) AS _split"
@@ -122,9 +123,10 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _feature_members(properties: Mapping[str, str], coordinates: str) -> str:
+def _feature_members(properties: Mapping[str, str] | None, coordinates: str) -> str:
+    declared = _struct_type(properties) if properties else "map<string,string>"
     geometry = _struct_type({"type": "string", "coordinates": coordinates})
-    return f"properties {_struct_type(properties)}, geometry {geometry}"
+    return f"properties {declared}, geometry {geometry}"
 
 
 def _struct_type(fields: Mapping[str, str]) -> str:

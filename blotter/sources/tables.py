@@ -36,9 +36,14 @@ class Sources:
         return Sources(self.spark, self._folder, **{**self._frames, **frames})
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a source table lies in its folder."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One source table."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def extract(

@@ -40,7 +40,7 @@ class YearlyArchive:
         before, after = map(text, YEAR_FILE.split("{}"))
         write_collections(
             victims.selectExpr(f"concat({before}, year(incident_at), {after}) AS name", *fields),
-            feature(self.properties, point_geometry("lon", "lat")),
+            feature(f"struct({', '.join(self.properties)})", point_geometry("lon", "lat")),
             self.folder,
             order=[F.desc("incident_at"), F.asc("cartodb_id")],
             gzip_copy=gzip_copy,
@@ -60,7 +60,7 @@ class YearlyArchive:
         files = self._files(".gz" if compressed else "").values()
         return read_feature_lines(self.spark, files, self.properties, numbered=numbered).selectExpr(
             f"int(regexp_extract(file_name, '{_YEAR_IN_NAME}')) AS year",
-            "* EXCEPT (file_name, geometry)",
+            "* EXCEPT (file_name, id, geometry)",
             f"{POINT_GEOMETRY}.x AS lon",
             f"{POINT_GEOMETRY}.y AS lat",
         )

@@ -26,6 +26,7 @@ from blotter.storage.files import file_size, hadoop_path
 log = logging.getLogger(__name__)
 
 _MOST_FILES_TO_MEASURE = 64
+_MOST_SMALL_BYTES = 32 << 20
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -76,7 +77,7 @@ def materialize_if_large(frame: DataFrame) -> DataFrame:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether all the files behind `frame` together are within the session's broadcast limit.
+    """Whether all the files behind `frame` together are small enough to broadcast.
 
     No key of such a table can overload a task. A frame that is not read from files has no
     known size and counts as large.
@@ -85,7 +86,8 @@ def is_small(frame: DataFrame) -> bool:
     paths = frame.inputFiles()
     if not 0 < len(paths) <= _MOST_FILES_TO_MEASURE:
         return False
-    return sum(file_size(spark, unquote(path)) for path in paths) <= _broadcast_limit(spark)
+    size = sum(file_size(spark, unquote(path)) for path in paths)
+    return size <= min(_broadcast_limit(spark), _MOST_SMALL_BYTES)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

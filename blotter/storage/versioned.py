@@ -38,7 +38,7 @@ class VersionedTable:
 
     Every write takes an optional version number and does nothing if that version is already
     complete. A job that numbers its writes after its loads or micro-batches can therefore repeat
-    the last one after a stop. One job writes a table at a time.
+    the last one after a stop. Such a job must be the table's only writer.
     """
 
     spark: SparkSession

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from blotter.jobs.homicides import apply_snapshots, import_history
+from blotter.jobs.homicides import update_homicide_totals
 from blotter.jobs.outputs import Outputs
+from blotter.sources.tables import Sources
 from blotter.streaming.inbox import drain, read_inbox
 
 
 def stream_homicide_totals(inbox: str, daily_totals: DataFrame, outputs: Outputs) -> None:
     """Apply new snapshots to the stored history, which starts as `daily_totals`.
 
-    Each batch goes through the batch job's own step, whose record of decisions already keeps a
+    Each batch goes through the batch job itself, whose record of decisions already keeps a
     repeated batch from being applied twice.
     """
-    if not outputs.history.exists():
-        import_history(daily_totals, outputs)
-    snapshots = read_inbox(outputs.spark, inbox, "stats_pages")
-    drain(snapshots, outputs, "homicide_totals", lambda pages, _: apply_snapshots(pages, outputs))
+
+    def store(pages: DataFrame, _batch: int) -> None:
+        sources = Sources(outputs.spark, stats_pages=pages, daily_totals=daily_totals)
+        update_homicide_totals(sources, outputs)
+
+    drain(read_inbox(outputs.spark, inbox, "stats_pages"), outputs, "homicide_totals", store)

@@ -121,7 +121,8 @@ def test_the_scan_finds_an_outbreak_but_no_bad_corner_and_no_bad_summer(spark):
         *incidents(100, X + 5000, Y, 0, date(2021, 7, 1), 60),
         *incidents(14, X, Y, 150, date(2020, 3, 2), 14),
     ]
-    (cluster,) = scan_outbreaks(frame(spark, "x double, y double, day date", rows)).collect()
+    clusters = scan_outbreaks(frame(spark, "x double, y double, day date", rows))
+    (cluster,) = clusters.where("is_significant").collect()
     assert (cluster.first_day, cluster.last_day) == (date(2020, 3, 2), date(2020, 3, 15))
     assert (cluster.lon, cluster.lat) == pytest.approx((LON, LAT), abs=0.002)
     assert cluster.observed >= 14

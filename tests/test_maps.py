@@ -7,11 +7,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from blotter.jobs.maps import LAYER_FILES, export_map_layers, export_vector_tiles
+from blotter.jobs.maps import BOUNDARY_FILES, STREET_FILE, export_map_layers, export_vector_tiles
+from blotter.queries.publishing import map_layers_export
 from blotter.schemas import LINE
 from blotter.sinks.vector_tiles import EXTENT, POINT, POLYGON, encode_tiles
-from tests.builders import LAT, LON, frame, local, square, town, victim
+from tests.builders import LAT, LON, frame, local, square, town, town_folder, victim
 
+LAYER_FILES = {"streets": STREET_FILE, **BOUNDARY_FILES}
 FEATURES = f"""layer string, zoom int, kind int, labels map<string,string>,
     numbers map<string,bigint>, paths array<{LINE}>"""
 
@@ -65,12 +67,18 @@ def test_all_layers_are_written_and_a_rerun_replaces_them(spark, tmp_path, outpu
     assert main["properties"] == {"segment_id": "0", "street_name": "MAIN ST", "block_number": 100}
     assert main["geometry"]["coordinates"][1] == pytest.approx([LON, LAT], abs=2e-4)
     assert layer("police_district") == [
-        {"type": "Feature", "properties": {"feature_id": 4, "police_district": "7"}, "geometry": None}
+        {"type": "Feature", "id": 4, "properties": {"police_district": "7"}, "geometry": None}
     ]
     export_map_layers(town(spark, tmp_path, boundaries=[], street_centerlines=[]), outputs)
     assert not any(map(layer, LAYER_FILES))
 
 
+def test_a_layer_that_the_dashboard_does_not_know_is_exported_too(spark, tmp_path):
+    wards = [(1, "../wards", "3.0", [[square(LON, LAT, 1)]])]
+    found = map_layers_export(spark, town_folder(tmp_path, boundaries=wards, street_network=[]))
+    assert found.collect() == [("../wards", 1, "3", None, 5, LON - 1, LAT - 1, LON + 1, LAT + 1)]
+
+
 def test_polygons_are_clipped_to_each_tile(spark):
     rings = [square(0.5, 0.5, 0.25), square(0.375, 0.375, 0.0625)[::-1]]
     features = frame(spark, FEATURES, [("a", 1, POLYGON, {"name": "é", "no": None}, {"n": -3}, rings)])

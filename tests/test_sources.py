@@ -6,15 +6,15 @@ import json
 
 import pytest
 
+from blotter.cli import main
 from blotter.jobs.downloads import load_download
 from blotter.jobs.streets import load_shapefiles
 from blotter.plans.centerlines import measure_segments
 from blotter.sources import landed
 from blotter.sources.geojson import POINT_GEOMETRY, read_feature_lines
 from blotter.sources.html_tables import table_cells
-from blotter.sources.shapefile import decode_bundles, read_bundle_files
 from blotter.sources.tables import Sources, extract
-from tests.builders import at, bundle, dbf_bytes, frame, rows_of, shp_bytes, square
+from tests.builders import at, dbf_bytes, frame, rows_of, shp_bytes, square
 
 
 def feature(geometry=None, **properties) -> dict:
@@ -100,13 +100,6 @@ def test_shapefile_records_and_damaged_bundles(spark, outputs):
     assert damaged == ["cut", "empty", "index", "junk", "lone", "short", "uneven"]
 
 
-def test_bundles_are_read_from_a_folder(spark, tmp_path):
-    for name, _, content in bundle("streets", [(1, "MAIN ST", None)]):
-        (tmp_path / name).write_bytes(content)
-    record = decode_bundles(read_bundle_files(spark, str(tmp_path))).first()
-    assert (record.attributes["STNAME"], record.lines) == ("MAIN ST", [[(0, 0), (3, 4)]])
-
-
 def test_extract_always_keeps_the_geometry(spark):
     reports = frame(spark, "crime_incidents", [(1, "a", (1, 2)), (2, "b", None)])
     assert rows_of(extract(reports, ["dc_key"], "objectid = 1")) == [("a", (1, 2))]
@@ -119,19 +112,49 @@ def test_sources_reject_unknown_tables(spark):
         Sources(spark, victim=spark.range(1))
 
 
-def test_landed_areas_and_totals(spark, tmp_path):
-    ring, path = square(0, 0, 1), tmp_path / "areas.geojson"
-    shapes = [{"type": "Polygon", "coordinates": [ring]}, {"type": "MultiPolygon", "coordinates": [[ring]]}]
-    path.write_text(collection(*(feature(shape, zip_code=19104.0) for shape in [*shapes, None]), indent=2))
-    assert rows_of(landed.read_boundaries(spark, {"zip_code": str(path)})) == [
+def test_landed_areas(spark, tmp_path):
+    ring = square(0, 0, 1)
+    polygon = {"type": "Polygon", "coordinates": [ring]}
+    several = {"type": "MultiPolygon", "coordinates": [[ring], [ring]]}
+    zip_codes = collection(feature(polygon, zip_code=19104.0), feature(None), indent=2)
+    (tmp_path / "a.geojson").write_text(zip_codes)
+    (tmp_path / "b.geojson").write_text(collection(feature(several, neighborhood="Hill")))
+    assert rows_of(landed.read_boundaries(spark, str(tmp_path))) == [
         (0, "zip_code", "19104.0", [[ring]]),
-        (1, "zip_code", "19104.0", [[ring]]),
-        (2, "zip_code", "19104.0", None),
+        (1, "zip_code", None, None),
+        (2, "neighborhood", "Hill", [[ring], [ring]]),
+    ]
+    limits = landed.read_city_limits(spark, str(tmp_path / "b.geojson"))
+    assert rows_of(limits) == [(0, [[ring], [ring]])]
+
+
+def test_landed_victims_and_reports(spark, tmp_path):
+    place, path = {"type": "Point", "coordinates": [1, 2]}, tmp_path / "download.json"
+    path.write_text(collection(feature(place, cartodb_id=1, objectid=5, dc_key=7, time="01:02:03")))
+    victims = landed.read_raw_victims(spark, str(path))
+    assert victims.dtypes == frame(spark, "raw_victims", []).dtypes
+    assert rows_of(victims, "agency_id", "dc_key", "time_") == [(1, "7", "01:02:03")]
+    assert rows_of(landed.read_crime_incidents(spark, str(path))) == [(5, "7", (1, 2))]
+
+    path.write_text("busy")
+    with pytest.raises(Exception, match="Not a FeatureCollection"):
+        landed.read_raw_victims(spark, str(path)).count()
+
+
+def test_landed_streets(spark, tmp_path):
+    (tmp_path / "n.shp").write_bytes(shp_bytes([[[(0, 0), (3, 4)]], None]))
+    records = [(7, "5.5", "MAIN ST"), (8, None, None)]
+    (tmp_path / "n.dbf").write_bytes(dbf_bytes(records, ("SEG_ID", "LENGTH", "STNAME")))
+    assert rows_of(landed.read_street_network(spark, str(tmp_path))) == [
+        (0, 7, None, None, 5.5, [(0, 0), (3, 4)]),
+        (1, 8, None, None, None, None),
     ]
-    assert landed.read_city_limits(spark, str(path)).first() == (0, [[ring]])
+    names = rows_of(landed.read_street_centerlines(spark, str(tmp_path)), "seg_id", "stname")
+    assert names == [(7, "MAIN ST"), (8, None)]
 
+
+def test_importing_a_csv_history(spark, tmp_path):
     (tmp_path / "daily.csv").write_text("date,total\n2020-06-02 11:59:00,166.0\nsoon,1\n")
-    assert rows_of(landed.read_totals_csv(spark, str(tmp_path / "daily.csv"), agency_id=4)) == [
-        (0, 4, at("2020-06-02 11:59"), 166),
-        (1, 4, None, 1),
-    ]
+    main(["import", "daily_totals", str(tmp_path / "daily.csv"), "--sources", str(tmp_path)])
+    lines = rows_of(Sources(spark, str(tmp_path))["daily_totals"])
+    assert lines == [(0, 1, at("2020-06-02 11:59"), 166), (1, 1, None, 1)]

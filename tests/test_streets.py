@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from blotter.jobs.streets import merge_centerlines
 from blotter.plans import streets
-from blotter.queries.streets import block_id_remap, centerline_upsert
+from blotter.queries.streets import block_id_remap, centerline_upsert, damaged_bundles
 from tests.builders import bundle, frame, rows_of, town, town_folder
 
 
@@ -60,7 +60,8 @@ LATE = bundle("a", [(11, "TYPO", 1), (11, "ASH ST", 1), (13, None, None)], deliv
 
 
 def test_the_latest_delivery_wins_even_with_nulls(spark, tmp_path):
-    folder = town_folder(tmp_path, street_files=EARLY + LATE)
+    folder = town_folder(tmp_path, street_files=EARLY + LATE + bundle("c", [(11, "LOST", 1)])[1:])
+    assert rows_of(damaged_bundles(spark, folder)) == [("c", "the .shp file is missing")]
     assert rows_of(centerline_upsert(spark, folder)) == [
         (11, "ASH ST", 1, "a", "updated"),
         (12, "MAIN ST", 150, "b", "kept"),
