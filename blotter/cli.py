@@ -73,7 +73,9 @@ def _parser() -> ArgumentParser:
     command("vector-tiles", _vector_tiles)
 
     option = command("court-refresh", _court_refresh)
-    option("--run", default=date.today().strftime("%G-W%V"), help="name to resume under (this week)")
+    option(
+        "--run", default=date.today().strftime("%G-W%V"), help="name to resume under (this week)"
+    )
     option("--chunks", type=int, default=CHUNKS, help="number of chunks (%(default)s)")
     option("--chunk", type=int, help="do only this chunk, counted from 0")
     option("--sample", type=int, help="make a trial with this many random incidents")

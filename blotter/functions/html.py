@@ -34,7 +34,8 @@ def after_each(markup: str, tag: str) -> str:
 
 def cell_texts(table: str, section: str, tag: str) -> str:
     """The decoded texts of a table's `th` or `td` cells in its sections of one kind."""
-    sections = f"transform({after_each(table, section)}, s -> substring_index(s, '</{section}>', 1))"
+    inside = f"substring_index(rest, '</{section}>', 1)"
+    sections = f"transform({after_each(table, section)}, rest -> {inside})"
     cells = f"regexp_extract_all(array_join({sections}, ''), '<{tag}>([^<]*+)', 1)"
     return f"transform({cells}, cell -> {decode_entities('cell')})"
 

@@ -48,7 +48,9 @@ def refresh_court_records(
         return records_of(_in_chunks(_divide_archive(outputs, chunks, sample), wanted), portal)
 
     folder = f"court_runs/{run}/{'all' if sample is None else sample}-in-{chunks}"
-    division = VersionedTable(outputs.spark, outputs.path(f"{folder}/incidents"), "dc_key string, chunk int")
+    division = VersionedTable(
+        outputs.spark, outputs.path(f"{folder}/incidents"), "dc_key string, chunk int"
+    )
     if not division.exists():
         division.replace(_divide_archive(outputs, chunks, sample), version=0)
     tables = [outputs.court_table(f"{folder}/chunk_{chunk}") for chunk in range(chunks)]
@@ -72,7 +74,9 @@ def finalize_court_chunks(chunk_folder: str, outputs: Outputs, dry_run: bool = F
     records = read_court_records(outputs.spark, *paths)
     if dry_run:
         return records
-    outputs.court_records.replace(records.selectExpr("*", "string(NULL) AS dc_key", "int(NULL) AS chunk"))
+    outputs.court_records.replace(
+        records.selectExpr("*", "string(NULL) AS dc_key", "int(NULL) AS chunk")
+    )
     return outputs.court_records.read().select(*records.columns)
 
 
@@ -86,7 +90,9 @@ def merge_court_load(records: DataFrame, outputs: Outputs, load: int | None = No
     stored = outputs.dockets.read_matching(states.select(*DOCKET), before=load)
     concurrently(
         outputs.spark,
-        lambda: outputs.keyless_court_records.append(records.where(f"NOT ({HAS_DOCKET_KEY})"), load),
+        lambda: outputs.keyless_court_records.append(
+            records.where(f"NOT ({HAS_DOCKET_KEY})"), load
+        ),
         lambda: outputs.dockets.upsert(merge_docket_states(stored.unionByName(states)), load),
     )
 

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 from blotter.functions.json import render
 from blotter.functions.sql import named
 from blotter.jobs.outputs import Outputs
-from blotter.plans.history import IS_COMPLETE, READING, apply_decisions, compact_history, decide_offers
+from blotter.plans.history import (
+    IS_COMPLETE,
+    READING,
+    apply_decisions,
+    compact_history,
+    decide_offers,
+)
 from blotter.plans.pages import FETCH_ORDER, offered_totals, read_pages, totals_by_year
 from blotter.session import concurrently
 from blotter.sinks.documents import write_files

@@ -50,7 +50,9 @@ class Outputs:
             f"{_columns(DOWNLOAD_PROPERTIES)}, x double, y double, revision int, withdrawn boolean",
             keys=["cartodb_id"],
         )
-        self.unreadable_pages = self._table("quarantine/downloads", SOURCE_SCHEMAS["prior_download"])
+        self.unreadable_pages = self._table(
+            "quarantine/downloads", SOURCE_SCHEMAS["prior_download"]
+        )
         self.incident_sketches = self._table(
             "incident_sketches", "agency_id bigint, year int, n_victims bigint, incidents binary"
         )
@@ -61,7 +63,9 @@ class Outputs:
             format="csv",
             options={"header": "true"},
         )
-        self.incomplete_history = self._table("quarantine/daily_totals", SOURCE_SCHEMAS["daily_totals"])
+        self.incomplete_history = self._table(
+            "quarantine/daily_totals", SOURCE_SCHEMAS["daily_totals"]
+        )
         self.snapshot_decisions = self._table(
             "snapshot_decisions", f"{_SNAPSHOT}, as_of timestamp_ntz, total bigint, refusal string"
         )
@@ -69,14 +73,17 @@ class Outputs:
         self.blocks = self._table(
             "street_blocks/blocks",
             "street_name string, block_number bigint, segment_id bigint, n_segments bigint, "
-            "length_ft double, line_ft double, min_x double, min_y double, max_x double, max_y double",
+            "length_ft double, line_ft double, "
+            "min_x double, min_y double, max_x double, max_y double",
         )
         self.block_lines = self._table("street_blocks/lines", f"segment_id bigint, geom {LINE}")
         self.delivered_segments = self._table(
             "delivered_segments", f"{_DELIVERY}, {_CENTERLINE}, lines array<{LINE}>"
         )
         self.damaged_bundles = self._table("quarantine/bundles", "bundle string, problem string")
-        self.centerlines = self._table("centerlines", f"{_CENTERLINE}, {_DELIVERY}", keys=["seg_id"])
+        self.centerlines = self._table(
+            "centerlines", f"{_CENTERLINE}, {_DELIVERY}", keys=["seg_id"]
+        )
 
         self.court_records = self.court_table("court_records")
         self.dockets = self._table(
@@ -89,7 +96,9 @@ class Outputs:
             "quarantine/court_records", SOURCE_SCHEMAS["court_records"]
         )
 
-        self.streamed_victims = self._table("live/victims", f"{_VICTIM}, year int", partition_by=["year"])
+        self.streamed_victims = self._table(
+            "live/victims", f"{_VICTIM}, year int", partition_by=["year"]
+        )
         self.invalid_streamed_victims = self._table("quarantine/live_victims", _INVALID_VICTIM)
         self.daily_counts = self._table(
             "live/daily_counts",

@@ -57,7 +57,9 @@ def density_clusters(
     cells = materialize(with_component(cells.select(*_CELL, "box.id"), "id", links, "component"))
     names = cells.groupBy("component").agg(*named(cluster_id="min(id)"))
     named_cells = lookup(cells, names, ["component"], "inner")
-    clustered = materialize(lookup(core, named_cells, _CELL, "inner").select("x", "y", "cluster_id"))
+    clustered = materialize(
+        lookup(core, named_cells, _CELL, "inner").select("x", "y", "cluster_id")
+    )
 
     borders = (
         _neighbours(fringe, clustered, "cluster_id", radius)
@@ -97,7 +99,8 @@ def _boxes(core: DataFrame, level: int) -> DataFrame:
     box = """named_struct('min_x', min(x), 'min_y', min(y), 'max_x', max(x), 'max_y', max(y),
         'places', count(*), 'id', min(place_id), 'x', min_by(x, place_id), 'y', min_by(y, place_id),
         'col', col, 'row', row)"""
-    return core.selectExpr("x", "y", "place_id", *_square(level)).groupBy(*_CELL).agg(*named(box=box))
+    filed = core.selectExpr("x", "y", "place_id", *_square(level))
+    return filed.groupBy(*_CELL).agg(*named(box=box))
 
 
 def _cell_links(core: DataFrame, cells: DataFrame, radius: float, budget: int) -> DataFrame:
@@ -130,7 +133,9 @@ def _cell_links(core: DataFrame, cells: DataFrame, radius: float, budget: int) -
         )
         pairs = _split_both(pairs, parts).where(possible)
     points = core.selectExpr(*_square(level), "struct(x, y) AS part")
-    return links.unionByName(_split_both(pairs, points).where(witnessed).select("a", "b").distinct())
+    return links.unionByName(
+        _split_both(pairs, points).where(witnessed).select("a", "b").distinct()
+    )
 
 
 def _split_both(pairs: DataFrame, parts: DataFrame) -> DataFrame:

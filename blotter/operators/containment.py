@@ -79,16 +79,16 @@ class AreaIndex:
         join = self._join(points)
         ids = [f"_{layer}_id" for layer in layers] if join.shapes_are_split else []
 
-        def first_matches(x: np.ndarray, y: np.ndarray, bands: pa.Table):
+        def first_matches(points: pa.Table, bands: pa.Table):
             bands = bands.sort_by("feature_id")
-            point, band = _bands_holding(x, y, bands)
+            point, band = _bands_holding(points, bands)
             layer_of = pc.index_in(bands["layer"], pa.array(layers)).fill_null(-1).to_numpy()
-            first = np.full((len(layers) + 1, len(x)), len(bands))
+            first = np.full((len(layers) + 1, len(points)), len(bands))
             np.minimum.at(first, (layer_of[band], point), band)
             picks = [pa.array(pick, mask=pick == len(bands)) for pick in first]
             found = {name: bands["label"].take(pick) for name, pick in zip(layers, picks)}
             found |= {name: bands["feature_id"].take(pick) for name, pick in zip(ids, picks)}
-            return np.arange(len(x)), found
+            return np.arange(len(points)), found
 
         added = [*(f"{layer} string" for layer in layers), *(f"{name} bigint" for name in ids)]
         labelled = join.match(first_matches, ", ".join(added))
@@ -160,9 +160,9 @@ def _containment_test(edges: pa.Table):
     return holds
 
 
-def _all_matches(x: np.ndarray, y: np.ndarray, bands: pa.Table):
+def _all_matches(points: pa.Table, bands: pa.Table):
     bands = bands.sort_by([("layer", "ascending"), ("feature_id", "ascending")])
-    point, band = _bands_holding(x, y, bands)
+    point, band = _bands_holding(points, bands)
     layers, layer_of = np.unique(bands["layer"].to_numpy(), return_inverse=True)
     _, first, group, sizes = np.unique_all(point * len(layers) + layer_of[band])
     return point, {
@@ -173,7 +173,8 @@ def _all_matches(x: np.ndarray, y: np.ndarray, bands: pa.Table):
     }
 
 
-def _bands_holding(x: np.ndarray, y: np.ndarray, bands: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _bands_holding(points: pa.Table, bands: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    x, y = arrays(points, "x", "y")
     edges = bands["edges"].combine_chunks()
     band_of_edge = pc.list_parent_indices(edges).to_numpy()
     corners = [edges.flatten().field(name).to_numpy() for name in geometry.EDGE]

@@ -104,7 +104,7 @@ def _hot_key_splits(frame: DataFrame, on: Sequence[str]) -> str | None:
     hashes_by_splits = defaultdict(list)
     for key_hash, seen in counts.items():
         if seen >= FEWEST_HOT_ROWS * SAMPLE_FRACTION and seen * shares > sampled:
-            hashes_by_splits[2 << (seen * shares // sampled).bit_length()].append(f"{key_hash}L")
+            hashes_by_splits[1 << (seen * shares // sampled).bit_length()].append(f"{key_hash}L")
     cases = [
         f"WHEN {key} IN ({', '.join(hashes)}) THEN {splits}"
         for splits, hashes in hashes_by_splits.items()

@@ -38,7 +38,9 @@ def overlap_areas(left: DataFrame, left_id: str, right: DataFrame, right_id: str
     contribute; they are paired through vertical strips as wide as the right polygon's mean edge.
     """
     ours, theirs = concurrently(
-        left.sparkSession, lambda: polygon_boxes(left, left_id), lambda: polygon_boxes(right, right_id)
+        left.sparkSession,
+        lambda: polygon_boxes(left, left_id),
+        lambda: polygon_boxes(right, right_id),
     )
     width = f"{geometry.total('edges', lambda e: f'abs({e}.x2 - {e}.x1)')} / size(edges) AS width"
     others = theirs.rows.withColumnRenamed("part", "other_part").selectExpr("*", width)
@@ -130,7 +132,9 @@ def _strip_pieces(polygons: DataFrame, west: str, east: str) -> DataFrame:
             f"least(greatest(x1, x2), {east}) AS east",
         )
         .where("west < east")
-        .selectExpr("*", "explode_outer(sequence(floor(west / width), floor(east / width))) AS strip")
+        .selectExpr(
+            "*", "explode_outer(sequence(floor(west / width), floor(east / width))) AS strip"
+        )
         .selectExpr("*", f"{piece} AS piece")
         .drop("edges", *EDGE)
     )

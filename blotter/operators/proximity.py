@@ -50,7 +50,8 @@ class LineIndex:
         """Each of the distinct `points` with the id and `distance` of each line under `radius`."""
         line_id, join = self._id, self._join(points, radius)
 
-        def close_lines(x: np.ndarray, y: np.ndarray, edges: pa.Table):
+        def close_lines(places: pa.Table, edges: pa.Table):
+            x, y = arrays(places, "x", "y")
             point, line, distance = _gather(_near_lines(x, y, edges, radius))
             return point, {line_id: line, "distance": distance}
 
@@ -68,7 +69,8 @@ class LineIndex:
         join = self._join(points, radii[-1])
         all_ties = join.shapes_are_split
 
-        def nearest_lines(x: np.ndarray, y: np.ndarray, edges: pa.Table):
+        def nearest_lines(places: pa.Table, edges: pa.Table):
+            x, y = arrays(places, "x", "y")
             point, line, distance = _gather(_widening_search(x, y, edges, radii, all_ties))
             stray = np.isinf(distance)
             return point, {
@@ -126,7 +128,8 @@ class LineIndex:
         store = (lambda frame: frame) if few else materialize
         levels = math.ceil(int(self._extent["span"] / leaf).bit_length() / bits)
         east, north = (f"{axis}1 - {double(self._extent[f'min_{axis}'])}" for axis in "xy")
-        edges = self._edges.selectExpr("*", *tile_of(east, north, leaf))
+        lowest_copies = materialize(self._edges.groupBy(*EDGE).agg(*named(line="min(line)")))
+        edges = lowest_copies.selectExpr("*", *tile_of(east, north, leaf))
         pyramid = [store(_squares(edges.selectExpr("*", *geometry.EDGE_BOX), 0))]
         while len(pyramid) < levels:
             pyramid.append(store(_squares(pyramid[-1], bits)))
@@ -167,10 +170,8 @@ def _within_bound(distance: str) -> str:
 
 def _squares(boxes: DataFrame, bits: int) -> DataFrame:
     """Merge boxes into squares `2 ** bits` times as wide, each with one vertex `x1, y1`."""
-    return (
-        boxes.groupBy(*named(**{axis: f"shiftright({axis}, {bits})" for axis in TILE}))
-        .agg(*named(**geometry.merged_bounds(), x1="min(x1)", y1="min_by(y1, x1)"))
-    )
+    wider = boxes.groupBy(*named(**{axis: f"shiftright({axis}, {bits})" for axis in TILE}))
+    return wider.agg(*named(**geometry.merged_bounds(), x1="min(x1)", y1="min_by(y1, x1)"))
 
 
 def _prune(candidates: DataFrame) -> DataFrame:
@@ -200,7 +201,8 @@ def _widening_search(
     x: np.ndarray, y: np.ndarray, edges: pa.Table, radii: Sequence[float], all_ties: bool
 ) -> Iterator[tuple]:
     """Each point's nearest line, or all that tie; a stray gets an infinite distance."""
-    waiting = np.arange(len(x))
+    lowest_copies = edges.group_by(list(EDGE), use_threads=False).aggregate([("line", "min")])
+    edges, waiting = lowest_copies.rename_columns({"line_min": "line"}), np.arange(len(x))
     for radius in radii:
         least = np.full(len(waiting), np.inf)
         for point, line, distance in _near_lines(x[waiting], y[waiting], edges, radius):

@@ -27,10 +27,13 @@ PAIRS_AT_ONCE = 1 << 19
 class TileJoin:
     """Points (`x, y`, not null) and shapes (with the `TILE` columns), grouped by tile."""
 
-    def __init__(self, points: DataFrame, shapes: DataFrame, tile_size: float):
+    def __init__(
+        self, points: DataFrame, shapes: DataFrame, tile_size: float, also: Sequence[str] = ()
+    ):
+        """`also` names further columns in which a point and a shape must agree."""
         self._columns = points.dtypes
         tiled = materialize_if_large(points).selectExpr("*", *tile_of("x", "y", tile_size))
-        self._points, self._shapes, self._keys = salt_both_sides(tiled, shapes, TILE)
+        self._points, self._shapes, self._keys = salt_both_sides(tiled, shapes, [*TILE, *also])
 
     @property
     def shapes_are_split(self) -> bool:
@@ -38,7 +41,7 @@ class TileJoin:
         return RIGHT_SALT in self._keys
 
     def match(self, find: Callable, added: str) -> DataFrame:
-        """Run `find(x, y, shapes)` on every tile.
+        """Run `find(points, shapes)` on every tile.
 
         It returns the positions of the points to emit, which may repeat, and a dictionary with
         the `added` columns for them.
@@ -46,12 +49,14 @@ class TileJoin:
         names = [name for name, _ in self._columns]
 
         def match_tile(points: pa.Table, shapes: pa.Table) -> pa.Table:
-            chosen, found = find(*arrays(points, "x", "y"), shapes)
+            chosen, found = find(points, shapes)
             kept = points.select(names).take(chosen)
             return pa.table({**dict(zip(names, kept.columns)), **found})
 
         schema = ", ".join([*(f"`{name}` {kind}" for name, kind in self._columns), added])
-        groups = self._points.groupBy(*self._keys).cogroup(self._shapes.groupBy(*self._keys))
+        # Spark prunes away a side's columns if both come from one table; aliases tell them apart.
+        shapes = self._shapes.selectExpr(*(f"{name} AS {name}" for name in self._shapes.columns))
+        groups = self._points.groupBy(*self._keys).cogroup(shapes.groupBy(*self._keys))
         return groups.applyInArrow(match_tile, schema)
 
 

@@ -92,7 +92,9 @@ def crosswalk(
         overlap_areas(sources, "from_id", targets, "to_id")
         .where(f"overlap >= {double(least_sqft)}")
         .join(sizes, "from_id")
-        .selectExpr("from_id", "to_id", "overlap AS overlap_sqft", "try_divide(overlap, size) AS share")
+        .selectExpr(
+            "from_id", "to_id", "overlap AS overlap_sqft", "try_divide(overlap, size) AS share"
+        )
     )
 
 

@@ -55,7 +55,9 @@ def train(labelled: DataFrame) -> PipelineModel | None:
     )
     if not seen["incidents"]:
         return None
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_WEIGHTS)
+    hasher = FeatureHasher(
+        inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_WEIGHTS
+    )
     regression = LogisticRegression(
         weightCol="weight",
         regParam=PRIOR_PRECISION / seen["incidents"],
@@ -91,7 +93,9 @@ def score(predictions: DataFrame) -> dict:
 def _auc(predictions: DataFrame, by: str):
     """The share of case and no-case pairs that are ranked rightly, from a bounded histogram."""
     bins = predictions.groupBy(*named(bin=f"floor({by} * {_SCORE_BINS})")).agg(
-        *named(cases="double(count_if(has_court_case))", others="double(count_if(NOT has_court_case))")
+        *named(
+            cases="double(count_if(has_court_case))", others="double(count_if(NOT has_court_case))"
+        )
     )
     right_pairs = """aggregate(sort_array(collect_list(struct(bin, cases, others))),
         named_struct('below', 0D, 'pairs', 0D),

@@ -44,11 +44,17 @@ def forecast_months(victims: DataFrame, year: int) -> DataFrame:
 
     exposure = f"""aggregate(sequence(greatest(min(offset), -{_LONGEST_MEMORY_MONTHS}), -1), 0D,
         (so_far, back) -> so_far + {weight("back")} * {season}[pmod(back, 12)])"""
-    levels = past.groupBy("agency_id").agg(*named(level=f"sum(count * {weight('offset')}) / {exposure}"))
+    levels = past.groupBy("agency_id").agg(
+        *named(level=f"sum(count * {weight('offset')}) / {exposure}")
+    )
     known = (
         counts.where("offset >= -12")
         .groupBy("agency_id", *named(place="pmod(offset, 12)"))
-        .agg(*named(actual="sum(IF(offset >= 0, count, 0))", baseline="sum(IF(offset < 0, count, 0))"))
+        .agg(
+            *named(
+                actual="sum(IF(offset >= 0, count, 0))", baseline="sum(IF(offset < 0, count, 0))"
+            )
+        )
     )
     return (
         levels.selectExpr("*", f"posexplode({season}) AS (place, season)")
@@ -65,7 +71,9 @@ def forecast_months(victims: DataFrame, year: int) -> DataFrame:
 
 def score_months(forecasts: DataFrame) -> dict:
     """The mean absolute error of the forecast and of repeating the year before."""
-    errors = named(forecast_mae="avg(abs(forecast - actual))", baseline_mae="avg(abs(baseline - actual))")
+    errors = named(
+        forecast_mae="avg(abs(forecast - actual))", baseline_mae="avg(abs(baseline - actual))"
+    )
     return forecasts.agg(*errors).first().asDict()
 
 
@@ -88,7 +96,9 @@ def forecast_blocks(placed: DataFrame, blocks: DataFrame, year: int) -> DataFram
             baseline="sum(IF(back = 1, count, 0))",
         )
     )
-    eligible = blocks.where(IS_SHORT).selectExpr("segment_id", "ceil(greatest(length_ft, 1)) AS feet")
+    eligible = blocks.where(IS_SHORT).selectExpr(
+        "segment_id", "ceil(greatest(length_ft, 1)) AS feet"
+    )
     share = f"""{double(1 - UNEXPLAINED_SHARE)} * history / {double(remembered)}
         + {double(UNEXPLAINED_SHARE)} * feet / all_feet"""
     return (
@@ -101,7 +111,9 @@ def forecast_blocks(placed: DataFrame, blocks: DataFrame, year: int) -> DataFram
 
 def score_blocks(forecasts: DataFrame) -> dict:
     """The totals, and the victims on the top tenth of blocks by forecast and by baseline."""
-    totals = forecasts.agg(*named(blocks="count(*)", actual="sum(actual)", forecast="sum(forecast)"))
+    totals = forecasts.agg(
+        *named(blocks="count(*)", actual="sum(actual)", forecast="sum(forecast)")
+    )
     score = totals.first().asDict()
 
     def captured(by: str) -> int:

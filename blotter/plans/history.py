@@ -27,7 +27,9 @@ _OFFER = [*SNAPSHOT, "as_of", "total"]
 def compact_history(daily_totals: DataFrame) -> DataFrame:
     """The last-written `total` of each agency and `as_of`, leaving out incomplete lines."""
     return (
-        daily_totals.where(IS_COMPLETE).groupBy(*READING).agg(*named(total="max_by(total, line_no)"))
+        daily_totals.where(IS_COMPLETE).groupBy(*READING).agg(
+            *named(total="max_by(total, line_no)")
+        )
     )
 
 

@@ -77,7 +77,9 @@ def bursts(events: DataFrame, gap_hours: float = BURST_GAP_HOURS) -> DataFrame:
         .groupBy("segment_id", "start_at")
         .agg(
             *named(
-                end_at="max(incident_at)", n_victims="count(*)", n_incidents="count(DISTINCT dc_key)"
+                end_at="max(incident_at)",
+                n_victims="count(*)",
+                n_incidents="count(DISTINCT dc_key)",
             )
         )
         .where("n_incidents >= 2")
@@ -126,7 +128,9 @@ def neighborhood_scores(placed: DataFrame, boundaries: DataFrame) -> DataFrame:
         ),
         lambda: _bordering_labels(features),
     )
-    members = pairs.unionByName(counts.selectExpr("neighborhood AS zone", "neighborhood")).distinct()
+    members = pairs.unionByName(
+        counts.selectExpr("neighborhood AS zone", "neighborhood")
+    ).distinct()
     overall = "named_struct('n', count(*), 'mean', avg(n_victims), 'spread', stddev_pop(n_victims))"
     scale = "city.spread * sqrt(try_divide(double(zone_size) * (city.n - zone_size), city.n - 1))"
     return (

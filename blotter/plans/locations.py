@@ -57,7 +57,9 @@ class Gazetteer:
     def city(self) -> Region:
         """The city limits."""
         limits = self.sources["city_limits"]
-        return Region(limits.selectExpr("feature_id", f"{geometry.map_area('geom', to_feet)} AS geom"))
+        return Region(
+            limits.selectExpr("feature_id", f"{geometry.map_area('geom', to_feet)} AS geom")
+        )
 
     @cached_property
     def fallback_locations(self) -> DataFrame:

@@ -6,15 +6,16 @@ import math
 
 from pyspark.sql import DataFrame
 
-from blotter.functions.geometry import cell, norm
+from blotter.functions.geometry import cell
 from blotter.functions.projection import web_mercator
 from blotter.functions.sql import double, named
 from blotter.operators.clustering import density_clusters
-from blotter.operators.joins import balanced_join, lookup
+from blotter.operators.joins import lookup
 from blotter.operators.ordering import first_per_key
+from blotter.operators.recent_nearby import count_recent_nearby
 from blotter.plans.summaries import COUNTS
 from blotter.plans.victims import having
-from blotter.storage.scratch import materialize
+from blotter.storage.scratch import materialize, materialize_if_large
 
 ZOOMS = range(8, 19)
 HEAT_CELL_FT, HEAT_RADIUS_FT = 200, 600
@@ -72,7 +73,9 @@ def heat_map(
         .count()
         .selectExpr("*", f"{offsets} AS over")
         .selectExpr("*", f"{offsets} AS up")
-        .selectExpr("*", f"{cell('x', cell_ft)} + over AS cell_x", f"{cell('y', cell_ft)} + up AS cell_y")
+        .selectExpr(
+            "*", f"{cell('x', cell_ft)} + over AS cell_x", f"{cell('y', cell_ft)} + up AS cell_y"
+        )
         .selectExpr("*", f"1 - ({dx} * {dx} + {dy} * {dy}) / {double(radius_ft**2)} AS closeness")
         .where("closeness > 0")
         .groupBy("cell_x", "cell_y")
@@ -97,40 +100,13 @@ def near_repeats(
 ) -> DataFrame:
     """For each of `incident_points`, how many came nearby in the days before, and how recently.
 
-    Incidents of one place and day are weighed as one, and meet only those of the few cells in
-    space and time that their search can reach.
+    Incidents of one place and day are weighed as one event.
     """
-    incidents = materialize(incidents)
-    events = materialize(incidents.groupBy("x", "y", "day").count())
-    size, radius = 2 * radius_ft, double(radius_ft)
-
-    def cells(low: str, high: str, width: float) -> str:
-        return f"explode(sequence({cell(low, width)}, {cell(high, width)}))"
-
-    searches = (
-        events.selectExpr("x", "y", "day", f"{cells(f'x - {radius}', f'x + {radius}', size)} AS col")
-        .selectExpr("*", f"{cells(f'y - {radius}', f'y + {radius}', size)} AS row")
-        .selectExpr("*", f"{cells(f'unix_date(day) - {days}', 'unix_date(day) - 1', 2 * days)} AS period")
-    )
-    earlier = events.selectExpr(
-        f"{cell('x', size)} AS col",
-        f"{cell('y', size)} AS row",
-        f"{cell('unix_date(day)', 2 * days)} AS period",
-        "x AS other_x",
-        "y AS other_y",
-        "day AS other_day",
-        "count",
-    )
-    close = f"""datediff(day, other_day) BETWEEN 1 AND {days}
-        AND {norm("x - other_x", "y - other_y")} <= {radius}"""
-    priors = (
-        balanced_join(searches, earlier, ["col", "row", "period"], close)
-        .groupBy("x", "y", "day")
-        .agg(*named(n_prior="sum(count)", days_since="min(datediff(day, other_day))"))
-    )
-    return lookup(incidents, priors, ["x", "y", "day"]).selectExpr(
-        "dc_key", "day", "coalesce(n_prior, 0) AS n_prior", "days_since"
-    )
+    event = ["x", "y", "day_no"]
+    incidents = materialize(incidents.selectExpr("*", "unix_date(day) AS day_no"))
+    events = materialize_if_large(incidents.groupBy(*event).agg(*named(weight="count(*)")))
+    priors = count_recent_nearby(events, radius_ft, days)
+    return lookup(incidents, priors, event).select("dc_key", "day", "n_prior", "days_since")
 
 
 def cluster_victims(

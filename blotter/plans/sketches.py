@@ -26,7 +26,9 @@ def incident_sketches(victims: DataFrame) -> DataFrame:
 def combine_sketches(sketches: DataFrame) -> DataFrame:
     """Distinct incidents per agency and year and over `ALL` of either, from any set of sketches."""
     return (
-        sketches.selectExpr("string(agency_id) AS agency", "string(year) AS year", "n_victims", "incidents")
+        sketches.selectExpr(
+            "string(agency_id) AS agency", "string(year) AS year", "n_victims", "incidents"
+        )
         .cube("agency", "year")
         .agg(
             *named(

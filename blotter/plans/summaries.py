@@ -83,7 +83,8 @@ def weekday_hours(victims: DataFrame) -> DataFrame:
 def year_to_date(victims: DataFrame) -> DataFrame:
     """Each agency's yearly victims up to the month and day of the latest load, year over year."""
     cut_off = victims.selectExpr(month_and_day("max(loaded_at)")).scalar()
-    last_year = "OVER (PARTITION BY agency_id ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    last_year = """OVER (PARTITION BY agency_id ORDER BY year
+        RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
     return (
         dated(victims)
         .withColumn("so_far", F.expr(month_and_day("day")) <= cut_off)
@@ -141,7 +142,9 @@ def monthly_trend(placed: DataFrame, area: str) -> DataFrame:
         .count()
         .selectExpr("*", f"{until} AS empty_months")
         .selectExpr("*", "explode(sequence(0, empty_months)) AS later")
-        .selectExpr(area, "add_months(month, later) AS month", "IF(later = 0, count, 0) AS n_victims")
+        .selectExpr(
+            area, "add_months(month, later) AS month", "IF(later = 0, count, 0) AS n_victims"
+        )
         .selectExpr(
             "*",
             f"sum(n_victims) OVER ({by_month} ROWS 11 PRECEDING) AS trailing_12",

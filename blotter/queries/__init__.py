@@ -19,7 +19,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def catalog() -> dict[str, Query]:
     """Every query by name."""
-    subjects = [found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if found.ispkg]
+    subjects = [
+        found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if found.ispkg
+    ]
     return {
         name: query
         for subject in subjects

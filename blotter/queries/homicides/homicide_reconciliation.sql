@@ -6,5 +6,6 @@ WITH official AS (
 ), deaths AS (
     SELECT agency_id, year, count(*) AS n FROM dated_victims WHERE fatal GROUP BY ALL
 )
-SELECT agency_id, year, homicides, coalesce(n, 0) AS n_fatal, n_fatal / nullif(homicides, 0) AS share
+SELECT agency_id, year, homicides, coalesce(n, 0) AS n_fatal,
+       n_fatal / nullif(homicides, 0) AS share
 FROM official FULL JOIN deaths USING (agency_id, year)

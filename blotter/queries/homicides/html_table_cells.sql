@@ -5,7 +5,8 @@ WITH pages AS (
         '(?s)<table[ >].*?</table>') AS found
     FROM stats_pages
 ), page_tables AS (
-    SELECT snapshot_id, (generate_subscripts(found, 1) - 1)::INT AS table_no, unnest(found) AS markup
+    SELECT snapshot_id, (generate_subscripts(found, 1) - 1)::INT AS table_no,
+           unnest(found) AS markup
     FROM pages
 ), sections AS (
     SELECT snapshot_id, table_no, flatten([

@@ -16,7 +16,9 @@ def block_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Street blocks ranked by their victims in each year."""
     placed = with_areas_and_street(*to_place(spark, data_dir, "incident_at", "fatal"))
     ranked = hot_spots.rank_blocks(hot_spots.block_years(placed))
-    return ranked.selectExpr("year", "string(segment_id) AS segment_id", "* EXCEPT (year, segment_id)")
+    return ranked.selectExpr(
+        "year", "string(segment_id) AS segment_id", "* EXCEPT (year, segment_id)"
+    )
 
 
 def block_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

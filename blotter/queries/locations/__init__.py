@@ -29,7 +29,8 @@ def city_limits_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each victim is inside the city; the others keep their row but lose their point."""
     victims, maps = to_place(spark, data_dir, "cartodb_id")
     masked, seen = materialize_with(
-        locations.mask_outside_city(victims.drop("dc_key"), maps.city), outside="count_if(NOT inside)"
+        locations.mask_outside_city(victims.drop("dc_key"), maps.city),
+        outside="count_if(NOT inside)",
     )
     log.info("%(outside)d victims are not inside the city", seen)
     return masked

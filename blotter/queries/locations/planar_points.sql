@@ -6,7 +6,8 @@ WITH points AS (
     UNION SELECT unnest(flatten(flatten(geom))) FROM city_limits
 ), polar AS (
     SELECT p.x AS lon, p.y AS lat, apex_x, apex_y, e * sin(radians(p.y)) AS e_sin,
-           k * (tan(pi() / 4 - radians(p.y) / 2) * ((1 + e_sin) / (1 - e_sin)) ^ (e / 2)) ^ n AS rho,
+           k * (tan(pi() / 4 - radians(p.y) / 2)
+                * ((1 + e_sin) / (1 - e_sin)) ^ (e / 2)) ^ n AS rho,
            n * radians(p.x + 77.75 - CASE WHEN p.x + 77.75 > 180 THEN 360 ELSE 0 END) AS theta
     FROM points JOIN state_plane ON true
     WHERE abs(p.x) <= 180 AND abs(p.y) < 90

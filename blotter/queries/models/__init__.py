@@ -27,5 +27,7 @@ def monthly_victims_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_victims_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each street block's forecast and actual victims in the forecast year."""
-    blocks = forecast_street_blocks(Sources(spark, data_dir), Outputs.temporary(spark), FORECAST_YEAR)
+    blocks = forecast_street_blocks(
+        Sources(spark, data_dir), Outputs.temporary(spark), FORECAST_YEAR
+    )
     return blocks.drop("baseline")

@@ -68,7 +68,7 @@ def publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated victims written as gzipped GeoJSON by year, newest first, and read back."""
     archive = _clean_archive(spark, data_dir)
-    features = archive.read(compressed=True, numbered=True).join(archive.manifest(), "year")
+    features = archive.read_gzip_copies().join(archive.manifest(), "year")
     return features.selectExpr(
         *("cartodb_id", "year", "year_position", "feature_no + 1 AS position"),
         *("dc_key", "date", "age", "lon", "lat"),
@@ -85,7 +85,9 @@ def archive_year_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     for origin, victims in downloads.items():
         archive.write(dated(victims).selectExpr("*", f"'{origin}' AS origin"), gzip_copy=False)
-    totals = named(n_rows="count(*)", n_incidents="count(DISTINCT dc_key)", n_fatal="count_if(fatal)")
+    totals = named(
+        n_rows="count(*)", n_incidents="count(DISTINCT dc_key)", n_fatal="count_if(fatal)"
+    )
     return archive.read().groupBy("year", "origin").agg(*totals)
 
 

@@ -9,6 +9,7 @@ SELECT 'streets' AS layer, segment_id AS feature_id, street_name AS label, block
 FROM street_blocks LEFT JOIN block_edges USING (segment_id) LEFT JOIN bounds USING (objectid)
 GROUP BY segment_id, street_name, block_number
 UNION ALL
-SELECT layer, feature_id, label, NULL, n_vertices, min(tail.x), min(tail.y), max(tail.x), max(tail.y)
+SELECT layer, feature_id, label, NULL, n_vertices,
+       min(tail.x), min(tail.y), max(tail.x), max(tail.y)
 FROM boundary_layers LEFT JOIN area_edges USING (layer, feature_id)
 GROUP BY layer, feature_id, label, n_vertices

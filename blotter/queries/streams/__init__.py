@@ -14,11 +14,19 @@ from blotter.sources.tables import Sources
 from blotter.streaming.courts import stream_court_flags, stream_lookup_queue
 from blotter.streaming.homicides import stream_homicide_totals
 from blotter.streaming.inbox import backfill, split_by_time
-from blotter.streaming.victims import stream_block_bursts, stream_daily_counts, stream_enriched_victims
+from blotter.streaming.victims import (
+    stream_block_bursts,
+    stream_daily_counts,
+    stream_enriched_victims,
+)
 
 LOADS = 3
 
-_ARRIVAL_TIMES = {"raw_victims": "loaded_at", "court_records": "fetched_at", "stats_pages": "fetched_at"}
+_ARRIVAL_TIMES = {
+    "raw_victims": "loaded_at",
+    "court_records": "fetched_at",
+    "stats_pages": "fetched_at",
+}
 
 
 def victims_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +35,9 @@ def victims_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = _backfilled(
         maps.sources, ["raw_victims"], lambda inbox, out: stream_enriched_victims(inbox, maps, out)
     )
+    place = ["lon", "lat", *LAYERS, "segment_id"]
     return outputs.streamed_victims.read().selectExpr(
-        "cartodb_id", "dc_key", "date", "fatal", "lon", "lat", *LAYERS, "segment_id", "has_court_case"
+        "cartodb_id", "dc_key", "date", "fatal", *place, "has_court_case"
     )
 
 
@@ -44,7 +53,9 @@ def block_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = _backfilled(
         maps.sources, ["raw_victims"], lambda inbox, out: stream_block_bursts(inbox, maps, out)
     )
-    return outputs.block_bursts.read().selectExpr("string(segment_id) AS segment_id", "* EXCEPT (segment_id)")
+    return outputs.block_bursts.read().selectExpr(
+        "string(segment_id) AS segment_id", "* EXCEPT (segment_id)"
+    )
 
 
 def court_flag_stream(spark: SparkSession, data_dir: str) -> DataFrame:

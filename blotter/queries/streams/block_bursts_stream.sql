@@ -5,7 +5,8 @@ WITH events AS (
                          + INTERVAL 168 HOUR AS after_gap
     FROM dated_victims JOIN victim_streets USING (cartodb_id) WHERE segment_id IS NOT NULL
 ), spells AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY segment_id ORDER BY incident_at) AS spell
+    SELECT *,
+           count(*) FILTER (after_gap) OVER (PARTITION BY segment_id ORDER BY incident_at) AS spell
     FROM events
 )
 SELECT segment_id, min(incident_at) AS start_at, max(incident_at) AS end_at, count(*) AS n_victims,

@@ -52,7 +52,9 @@ def street_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapefile_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments of all sound shapefile bundles, with their attributes and measures."""
-    segments = load_shapefiles(read_table(spark, data_dir, "street_files"), Outputs.temporary(spark))
+    segments = load_shapefiles(
+        read_table(spark, data_dir, "street_files"), Outputs.temporary(spark)
+    )
     return centerlines.measure_segments(segments).drop("delivered_at")
 
 
@@ -67,7 +69,9 @@ def centerline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored centerlines after the later deliveries are merged in, and what changed."""
     outputs = Outputs.temporary(spark)
     merge_centerlines(Sources(spark, data_dir), outputs)
-    return centerlines.describe_changes(outputs.centerlines.read_version(0), outputs.centerlines.read())
+    return centerlines.describe_changes(
+        outputs.centerlines.read_version(0), outputs.centerlines.read()
+    )
 
 
 def block_id_remap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +83,9 @@ def block_id_remap(spark: SparkSession, data_dir: str) -> DataFrame:
         merged = centerlines.as_centerline_source(outputs.centerlines.read())
         return streets.block_ids(sources["street_network"], merged)
 
-    old, new = concurrently(spark, lambda: streets.block_ids(*_streets(spark, data_dir)), after_deliveries)
+    old, new = concurrently(
+        spark, lambda: streets.block_ids(*_streets(spark, data_dir)), after_deliveries
+    )
     return streets.remap_block_ids(old, new)
 
 

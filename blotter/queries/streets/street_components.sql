@@ -7,5 +7,6 @@ WITH RECURSIVE tips AS (
     SELECT objectid AS start, objectid FROM touching GROUP BY objectid HAVING min(other) = objectid
     UNION SELECT start, other FROM reached JOIN touching USING (objectid) WHERE other > start
 )
-SELECT objectid, min(start) AS component_id, count(*) OVER (PARTITION BY min(start)) AS component_size
+SELECT objectid, min(start) AS component_id,
+       count(*) OVER (PARTITION BY min(start)) AS component_size
 FROM reached GROUP BY objectid

@@ -25,7 +25,9 @@ def neighborhood_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def victim_profile_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Victim counts for every combination of the year, race, sex and age group filters."""
-    return summaries.profile_cube(cleaned(spark, data_dir), read_table(spark, data_dir, "court_records"))
+    return summaries.profile_cube(
+        cleaned(spark, data_dir), read_table(spark, data_dir, "court_records")
+    )
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

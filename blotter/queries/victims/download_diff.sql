@@ -11,8 +11,10 @@ WITH entries AS (
     FROM entries GROUP BY cartodb_id
 )
 SELECT cartodb_id,
-       CASE WHEN was IS NULL THEN 'added' WHEN now IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN was IS NULL THEN 'added' WHEN now IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
        CASE WHEN change = 'changed' THEN array_to_string(list_filter(
-           ['agency_id', 'dc_key', 'date_', 'time_', 'race', 'latino', 'sex', 'age', 'fatal', 'x', 'y'],
+           ['agency_id', 'dc_key', 'date_', 'time_', 'race', 'latino',
+            'sex', 'age', 'fatal', 'x', 'y'],
            lambda name, i: was[i] IS DISTINCT FROM now[i]), ',') END AS changed_fields
 FROM paired WHERE was IS DISTINCT FROM now

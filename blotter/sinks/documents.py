@@ -6,17 +6,21 @@ Every file appears atomically and replaces only a file of the same name.
 from __future__ import annotations
 
 import gzip
+import json
 import posixpath
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from blotter.functions.sql import named
 from blotter.storage.files import qualify, read_chunks, replace_file
 from blotter.storage.scratch import scratch_folder, scratch_scope
 
+# Beside a gzip copy lies a list of its blocks, so that many tasks can share reading it.
+INDEX_SUFFIX = ".index"
+
 _SEPARATOR = b",\n"
 _GZIP_LEVEL = 4
 
@@ -31,7 +35,8 @@ def write_files(files: DataFrame, folder: str) -> None:
                 replace_file(f"{target}/{row['name']}", [row["content"]])
             yield batch.select(["name"])
 
-    files.selectExpr("name", "binary(content) AS content").mapInArrow(write, "name string").count()
+    contents = files.selectExpr("name", "binary(content) AS content")
+    contents.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
 def write_json_arrays(
@@ -46,8 +51,8 @@ def write_json_arrays(
 ) -> list[str]:
     """Write one JSON document per `name`, whose array has the JSON text `element` of each row.
 
-    Elements stand one per line, so the files can be read back in splits. They are rendered,
-    sorted and compressed in parallel parts however few the documents are; all that is left for
+    Elements stand one per line, so the files can be read back in splits. They are sorted,
+    rendered and compressed in parallel parts however few the documents are; all that is left for
     one task is to append the finished parts' bytes to the file. The names in `always` are
     written even if they have no element. Returns the names of the documents.
     """
@@ -57,24 +62,33 @@ def write_json_arrays(
     if order:
         rows = rows.repartitionByRange("name", *order).sortWithinPartitions("name", *order)
 
-    def splice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def splice(name: str, parts: list[dict]) -> None:
+        plain = (read_chunks(part["path"], leave=len(_SEPARATOR)) for part in parts)
+        replace_file(f"{target}/{name}", _enclose(head, plain, _SEPARATOR, tail))
+        if gzip_copy:
+            _splice_gzip(f"{target}/{name}.gz", _gzip(head), parts, _gzip(tail))
+
+    def splice_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for document in batch.to_pylist():
-                _splice(f"{target}/{document['name']}", head, document["parts"], tail, gzip_copy)
+                splice(**document)
             yield batch.select(["name"])
 
+    @F.arrow_udf("array<array<bigint>>")
+    def compress(paths: pa.Array) -> pa.Array:
+        return pa.array(map(_compress, paths.to_pylist()), pa.list_(pa.list_(pa.int64())))
+
     with scratch_scope(spark):
-        parts = _write_parts(rows, element)
-        if gzip_copy:
-            parts = parts.mapInArrow(_compress_parts, parts.schema)
         documents = (
-            parts.repartition(spark.sparkContext.defaultParallelism, "name")
+            _write_parts(rows, element)
+            .withColumn("blocks", compress("path") if gzip_copy else F.lit(0))
+            .repartition(spark.sparkContext.defaultParallelism, "name")
             .groupBy("name")
-            .agg(*named(parts="sort_array(collect_list(path))"))
+            .agg(*named(parts="sort_array(collect_list(struct(path, blocks)))"))
         )
-        written = {row.name for row in documents.mapInArrow(splice, "name string").collect()}
+        written = {row.name for row in documents.mapInArrow(splice_all, "name string").collect()}
     for name in set(always) - written:
-        _splice(f"{target}/{name}", head, [], tail, gzip_copy)
+        splice(name, [])
     return sorted(written.union(always))
 
 
@@ -92,33 +106,54 @@ def _write_parts(rows: DataFrame, element: str) -> DataFrame:
     )
 
 
-def _compress_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in batch["path"].to_pylist():
-            replace_file(_compressed(part), map(_gzip, _elements(part)))
-        yield batch
+def _compress(part: str) -> list[tuple[int, int]]:
+    """Gzip a part in blocks of whole lines; return each block's bytes and number of elements."""
+    sizes = []
+
+    def blocks() -> Iterator[bytes]:
+        rest = b""
+        for chunk in read_chunks(part, leave=len(_SEPARATOR)):
+            lines, end, rest = (rest + chunk).rpartition(b"\n")
+            if end:
+                yield lines + end
+        yield rest
 
+    def pack(block: bytes) -> bytes:
+        packed = _gzip(block)
+        sizes.append((len(packed), block.count(b"\n", 0, -1) + 1))
+        return packed
 
-def _splice(uri: str, head: bytes, parts: list[str], tail: bytes, gzip_copy: bool) -> None:
-    """Join the parts. Gzip members in a row are a valid gzip file."""
-    plain = (_elements(part) for part in parts)
-    replace_file(uri, _enclose(head, plain, _SEPARATOR, tail))
-    if gzip_copy:
-        packed = (read_chunks(_compressed(part)) for part in parts)
-        replace_file(f"{uri}.gz", _enclose(_gzip(head), packed, _gzip(_SEPARATOR), _gzip(tail)))
+    replace_file(_compressed(part), map(pack, blocks()))
+    return sizes
 
 
-def _enclose(head: bytes, parts: Iterator, separator: bytes, tail: bytes) -> Iterator[bytes]:
+def _splice_gzip(uri: str, head: bytes, parts: list[dict], tail: bytes) -> None:
+    """Gzip streams in a row are one valid gzip file, so nothing is compressed again."""
+    separator = _gzip(_SEPARATOR)
+    packed = (read_chunks(_compressed(part["path"])) for part in parts)
+    replace_file(uri, _enclose(head, packed, separator, tail))
+
+    def index() -> Iterator[bytes]:
+        offset, first = len(head), 0
+        for part in parts:
+            for length, elements in part["blocks"]:
+                entry = {"offset": offset, "length": length, "first": first}
+                yield json.dumps(entry).encode() + b"\n"
+                offset, first = offset + length, first + elements
+            offset += len(separator)
+
+    replace_file(uri + INDEX_SUFFIX, index())
+
+
+def _enclose(head: bytes, parts: Iterable, separator: bytes, tail: bytes) -> Iterator[bytes]:
     yield head
     for number, chunks in enumerate(parts):
-        yield from chain([separator] if number else [], chunks)
+        if number:
+            yield separator
+        yield from chunks
     yield tail
 
 
-def _elements(part: str) -> Iterator[bytes]:
-    return read_chunks(part, leave=len(_SEPARATOR))
-
-
 def _compressed(part: str) -> str:
     folder, name = posixpath.split(part)
     return f"{folder}/_{name}.gz"

@@ -35,7 +35,12 @@ def area_geometry(area: str) -> str:
 
 def feature(properties: str, geometry: str, feature_id: str | None = None) -> str:
     """The JSON text of a feature, from a struct or map of properties; nulls are written out."""
-    members = {"type": "'Feature'", "id": feature_id, "properties": properties, "geometry": geometry}
+    members = {
+        "type": "'Feature'",
+        "id": feature_id,
+        "properties": properties,
+        "geometry": geometry,
+    }
     stated = ", ".join(f"'{name}', {value}" for name, value in members.items() if value)
     return render(f"named_struct({stated})")
 
@@ -53,7 +58,8 @@ def write_collections(
 
 
 def _geometry(kind: str, source: str, coordinates: str) -> str:
-    return f"IF({source} IS NULL, NULL, named_struct('type', '{kind}', 'coordinates', {coordinates}))"
+    shape = f"named_struct('type', '{kind}', 'coordinates', {coordinates})"
+    return f"IF({source} IS NULL, NULL, {shape})"
 
 
 def _position(vertex: str) -> str:

@@ -25,6 +25,7 @@ EXTENT = 4096
 FEATURES_PER_SHEET = 100_000
 
 TILE = ["layer", "zoom", "tile_x", "tile_y"]
+_SHEET = "layer string, zoom int, tile_x int, tile_y int, sheet int, n_features int, tile binary"
 _BUFFER = 64
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 
@@ -47,7 +48,8 @@ def encode_tiles(features: DataFrame, features_per_sheet: int = FEATURES_PER_SHE
     def units(axis: str) -> str:
         return f"bigint(rint((vertex.{axis} * across - tile_{axis}) * {EXTENT}))"
 
-    local = f"transform(paths, path -> transform(path, vertex -> array({units('x')}, {units('y')})))"
+    position = f"array({units('x')}, {units('y')})"
+    local = f"transform(paths, path -> transform(path, vertex -> {position}))"
     placed = materialize(
         features.selectExpr("*", "shiftleft(1, zoom) AS across", *geometry.bounds("paths[0]"))
         .selectExpr("*", tiles("x"))
@@ -64,10 +66,7 @@ def encode_tiles(features: DataFrame, features_per_sheet: int = FEATURES_PER_SHE
         lookup(placed, crowded, TILE)
         .selectExpr("* EXCEPT (serial, sheets)", "int(pmod(hash(serial), nvl(sheets, 1))) AS sheet")
         .groupBy(*TILE, "sheet")
-        .applyInArrow(
-            _encode_sheet,
-            "layer string, zoom int, tile_x int, tile_y int, sheet int, n_features int, tile binary",
-        )
+        .applyInArrow(_encode_sheet, _SHEET)
         .where("n_features > 0")
     )
 
@@ -90,10 +89,12 @@ def _encode_layer(name: str, features: Iterator[dict]) -> tuple[int, bytes]:
             for key, value in (feature["labels"] | feature["numbers"]).items():
                 if value is not None:
                     tags += keys.setdefault(key, len(keys)), values.setdefault(value, len(values))
-            body = _field(2, _varints(tags)) + _field(3, feature["kind"]) + _field(4, _varints(commands))
-            messages.append(_field(2, body))
+            body = _field(2, _varints(tags)) + _field(3, feature["kind"])
+            messages.append(_field(2, body + _field(4, _varints(commands))))
     tables = [_field(3, key.encode()) for key in keys] + [
-        _field(4, _field(1, value.encode()) if isinstance(value, str) else _field(6, _zigzag(value)))
+        _field(
+            4, _field(1, value.encode()) if isinstance(value, str) else _field(6, _zigzag(value))
+        )
         for value in values
     ]
     layer = [_field(15, 2), _field(1, name.encode()), *messages, *tables, _field(5, EXTENT)]

@@ -16,6 +16,7 @@ from blotter.functions.json import parse_whole
 from blotter.functions.sql import named, text
 from blotter.operators.joins import lookup
 from blotter.operators.layout import evaluate_once, spread
+from blotter.sources.json_arrays import read_gzip_blocks
 from blotter.storage.scratch import materialize
 
 POSITION = "array<double>"
@@ -102,13 +103,33 @@ def read_feature_lines(
     """
     schema = f"type string, id string, {_feature_members(properties, coordinates)}"
     features = spark.read.json(list(paths), schema).where("type = 'Feature'")
-    fields = ["_metadata.file_name", "id", "properties.*" if properties else "properties", "geometry"]
+    fields = [
+        "_metadata.file_name",
+        "id",
+        "properties.*" if properties else "properties",
+        "geometry",
+    ]
     if not numbered:
         return features.selectExpr(*fields)
     split = "struct(_metadata.file_path, _metadata.file_block_start) AS _split"
     return _number_lines(features.selectExpr(*fields, split))
 
 
+def read_gzip_features(
+    spark: SparkSession, paths: Sequence[str], properties: Mapping[str, str]
+) -> DataFrame:
+    """The Point features of this library's gzip copies, with `file_name` and `feature_no`."""
+    features = text(f"array<struct<{_feature_members(properties, POSITION)}>>")
+    parsed = f"from_json(elements, {features}, map('mode', 'FAILFAST'))"
+    return (
+        read_gzip_blocks(spark, paths)
+        .selectExpr("file_name", "first", f"posexplode({parsed}) AS (place, feature)")
+        .selectExpr(
+            "file_name", "feature.properties.*", "feature.geometry", "first + place AS feature_no"
+        )
+    )
+
+
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Lines of one file split get consecutive serials; the earlier splits give the offset."""
     lines = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS _serial"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.sql import text
 from blotter.sinks.geojson import feature, point_geometry, write_collections
-from blotter.sources.geojson import POINT_GEOMETRY, read_feature_lines
+from blotter.sources.geojson import POINT_GEOMETRY, read_feature_lines, read_gzip_features
 from blotter.storage.files import find_files, qualify, replace_file
 
 # The file names that the dashboard requests.
@@ -52,18 +52,19 @@ class YearlyArchive:
         """The years that have a document, newest first."""
         return sorted(self._files(""), reverse=True)
 
-    def read(self, compressed: bool = False, numbered: bool = False) -> DataFrame:
+    def read(self, numbered: bool = False) -> DataFrame:
         """All years as one table, repeats included: `year`, the properties, `lon` and `lat`.
 
-        `compressed` reads the gzip copies; `numbered` adds `feature_no`, the place in the year.
+        `numbered` adds `feature_no`, the place in the year from 0.
         """
-        files = self._files(".gz" if compressed else "").values()
-        return read_feature_lines(self.spark, files, self.properties, numbered=numbered).selectExpr(
-            f"int(regexp_extract(file_name, '{_YEAR_IN_NAME}')) AS year",
-            "* EXCEPT (file_name, id, geometry)",
-            f"{POINT_GEOMETRY}.x AS lon",
-            f"{POINT_GEOMETRY}.y AS lat",
-        )
+        files = list(self._files("").values())
+        features = read_feature_lines(self.spark, files, self.properties, numbered=numbered)
+        return _as_victims(features.drop("id"))
+
+    def read_gzip_copies(self) -> DataFrame:
+        """The same table, numbered, from the compressed files that the dashboard loads."""
+        files = list(self._files(".gz").values())
+        return _as_victims(read_gzip_features(self.spark, files, self.properties))
 
     def manifest(self) -> DataFrame:
         """Each `year` of the manifest with its `year_position` from 1."""
@@ -77,3 +78,12 @@ class YearlyArchive:
         paths = find_files(self.spark, self.folder, YEAR_FILE.format("*") + suffix)
         names = (re.fullmatch(f".*/{_YEAR_IN_NAME}{suffix}", path) for path in paths)
         return {int(name[1]): name[0] for name in names if name}
+
+
+def _as_victims(features: DataFrame) -> DataFrame:
+    return features.selectExpr(
+        f"int(regexp_extract(file_name, '{_YEAR_IN_NAME}')) AS year",
+        "* EXCEPT (file_name, geometry)",
+        f"{POINT_GEOMETRY}.x AS lon",
+        f"{POINT_GEOMETRY}.y AS lat",
+    )

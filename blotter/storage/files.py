@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
-_READ_BYTES = 8 << 20
+_READ_BYTES = 2 << 20
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -48,6 +48,13 @@ def read_chunks(uri: str, leave: int = 0) -> Iterator[bytes]:
             yield stream.read(min(_READ_BYTES, end - start))
 
 
+def read_range(uri: str, start: int, length: int) -> bytes:
+    """Some bytes of the file at a qualified path; a negative start counts from its end."""
+    file_system, path = _arrow_path(uri)
+    with file_system.open_input_file(path) as stream:
+        return stream.read_at(length, start if start >= 0 else max(stream.size() + start, 0))
+
+
 def replace_file(uri: str, chunks: Iterable[bytes]) -> None:
     """Write a file at a qualified path, so that readers see the old or the new one, never half.
 

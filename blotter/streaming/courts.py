@@ -47,12 +47,17 @@ def stream_court_flags(victim_inbox: str, court_inbox: str, outputs: Outputs) ->
         fetched = known_cases(arrivals)
         stored = cases.read_matching(fetched.select("dc_key")).toDF("dc_key", "stored_at")
         cases.upsert(
-            fetched.join(stored, "dc_key", "left").where("stored_at IS NULL OR first_fetched < stored_at"),
+            fetched.join(stored, "dc_key", "left").where(
+                "stored_at IS NULL OR first_fetched < stored_at"
+            ),
             batch,
         )
         affected = flags.read_matching(cases.read_version(batch).select("dc_key")).select(*_VICTIM)
-        victims = materialize(affected.union(arrivals.where("cartodb_id IS NOT NULL").select(*_VICTIM)))
-        flagged = lookup(victims, cases.read_matching(victims.select("dc_key")), ["dc_key"]).selectExpr(
+        victims = materialize(
+            affected.union(arrivals.where("cartodb_id IS NOT NULL").select(*_VICTIM))
+        )
+        known = cases.read_matching(victims.select("dc_key"))
+        flagged = lookup(victims, known, ["dc_key"]).selectExpr(
             "*",
             "first_fetched IS NOT NULL AS has_court_case",
             "IF(first_fetched IS NULL, NULL, greatest(first_fetched, loaded_at)) AS known_at",
@@ -60,5 +65,6 @@ def stream_court_flags(victim_inbox: str, court_inbox: str, outputs: Outputs) ->
         flags.upsert(flagged, batch)
 
     victims = clean_victims(read_inbox(outputs.spark, victim_inbox, "raw_victims")).select(*_VICTIM)
-    records = read_inbox(outputs.spark, court_inbox, "court_records").select("dc_number", "fetched_at")
+    records = read_inbox(outputs.spark, court_inbox, "court_records")
+    records = records.select("dc_number", "fetched_at")
     drain(victims.unionByName(records, allowMissingColumns=True), outputs, "court_flags", store)

@@ -24,7 +24,9 @@ def stream_enriched_victims(inbox: str, maps: Gazetteer, outputs: Outputs) -> No
         concurrently(
             outputs.spark,
             lambda: outputs.streamed_victims.append(dated(valid(victims)), batch),
-            lambda: outputs.invalid_streamed_victims.append(victims.where("size(violations) > 0"), batch),
+            lambda: outputs.invalid_streamed_victims.append(
+                victims.where("size(violations) > 0"), batch
+            ),
         )
 
     maps.prepare()

@@ -9,7 +9,7 @@ from itertools import pairwise
 
 
 def star(rng: random.Random, x: int, y: int, radius: int, points: int = 9) -> list[tuple]:
-    """A closed, usually concave ring of whole coordinates, at least half a radius from its centre."""
+    """A closed, usually concave ring of whole coordinates around a centre."""
     turns = [2 * math.pi * step / points for step in range(points)]
     reach = [rng.uniform(0.6, 1) * radius for _ in turns]
     ring = [(x + round(r * math.cos(t)), y + round(r * math.sin(t))) for r, t in zip(reach, turns)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import struct
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from uuid import uuid4
@@ -38,6 +39,16 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(v is not None, v) for v in row])
 
 
+@contextmanager
+def setting(spark, name: str, value):
+    """Change a session setting for the length of a block."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def land(folder: Path, table: str, rows) -> str:
     """Add a Parquet file with rows of a source table to a folder."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -50,7 +61,9 @@ def local(outputs: Outputs, name: str = "") -> Path:
 
 
 def square(x: float, y: float, half: float) -> list[tuple]:
-    return [(x + dx * half, y + dy * half) for dx, dy in [(-1, -1), (1, -1), (1, 1), (-1, 1), (-1, -1)]]
+    return [
+        (x + dx * half, y + dy * half) for dx, dy in [(-1, -1), (1, -1), (1, 1), (-1, 1), (-1, -1)]
+    ]
 
 
 def victim(cartodb_id: int, **fields) -> dict:
@@ -115,7 +128,9 @@ def shp_bytes(shapes) -> bytes:
     return struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<ii64x", 1000, 3) + body
 
 
-def dbf_bytes(records, fields=("SEG_ID", "STNAME", "L_F_ADD"), encoding="utf-8", deleted=()) -> bytes:
+def dbf_bytes(
+    records, fields=("SEG_ID", "STNAME", "L_F_ADD"), encoding="utf-8", deleted=()
+) -> bytes:
     """A .dbf file whose fields are all 20 bytes wide."""
     data = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), 1 + 20 * len(fields))
     data += b"".join(struct.pack("11sc4xB15x", name.encode(), b"C", 20) for name in fields) + b"\r"
@@ -130,7 +145,10 @@ def dbf_bytes(records, fields=("SEG_ID", "STNAME", "L_F_ADD"), encoding="utf-8",
 def bundle(stem: str, records, delivered: str = "2024-01-01") -> list[tuple]:
     """The `street_files` rows of a sound bundle."""
     shapes = shp_bytes([[[(0, 0), (3, 4)]]] * len(records))
-    return [(f"{stem}.shp", at(delivered), shapes), (f"{stem}.dbf", at(delivered), dbf_bytes(records))]
+    return [
+        (f"{stem}.shp", at(delivered), shapes),
+        (f"{stem}.dbf", at(delivered), dbf_bytes(records)),
+    ]
 
 
 def town_folder(parent: Path, **tables) -> str:
@@ -143,7 +161,12 @@ def town_folder(parent: Path, **tables) -> str:
         "city_limits": [(1, [[square(LON, LAT, 0.02)]])],
         "boundaries": [
             (1, "neighborhood", 'Côte "Centre"', [[square(LON, LAT, 0.01)]]),
-            (2, "zip_code", " 019104.0", [[square(LON, LAT, 0.03), square(LON, LAT + 0.025, 0.001)]]),
+            (
+                2,
+                "zip_code",
+                " 019104.0",
+                [[square(LON, LAT, 0.03), square(LON, LAT + 0.025, 0.001)]],
+            ),
             (3, "zip_code", "19105", [[square(LON, LAT, 0.005)]]),
             (4, "police_district", "7", None),
         ],

@@ -9,7 +9,17 @@ import pytest
 from blotter.cli import main
 from blotter.jobs import daily
 from blotter.jobs.daily import inventory, run_daily_update
-from tests.builders import at, court_record, land, local, rows_of, snapshot, town, town_folder, victim
+from tests.builders import (
+    at,
+    court_record,
+    land,
+    local,
+    rows_of,
+    snapshot,
+    town,
+    town_folder,
+    victim,
+)
 
 TABLES = {"raw_victims": [victim(1), victim(2, sex=None)], "stats_pages": [snapshot(1)]}
 
@@ -21,7 +31,10 @@ def meta(outputs) -> dict:
 def test_only_the_refreshed_datasets_are_stamped(spark, tmp_path, outputs):
     sources = town(spark, tmp_path, **TABLES)
     run_daily_update(sources, outputs, at("2021-06-01 11:15"), homicides_only=True)
-    assert meta(outputs) == {"other": "2019-02-02 00:00:00", "last_updated_homicides": "2021-06-01 11:15:00"}
+    assert meta(outputs) == {
+        "other": "2019-02-02 00:00:00",
+        "last_updated_homicides": "2021-06-01 11:15:00",
+    }
     assert not outputs.archive.years()
 
     run_daily_update(sources, outputs, at("2021-06-02 11:15"), shootings_only=True)
@@ -60,7 +73,9 @@ def test_the_daily_job_reads_what_the_weekly_job_gathered(tmp_path, outputs):
     portal = town_folder(tmp_path, court_records=[court_record("2000000001")])
     assert main(["daily-update", "--shootings-only", *plain]) == 0
     assert rows_of(outputs.archive.read(), "has_court_case") == [(False,)]
-    assert main(["court-refresh", "--chunks", "2", "--sources", portal, "--output", outputs.folder]) == 0
+    assert main(
+        ["court-refresh", "--chunks", "2", "--sources", portal, "--output", outputs.folder]
+    ) == 0
     assert main(["daily-update", "--shootings-only", *plain]) == 0
     assert rows_of(outputs.archive.read(), "has_court_case") == [(True,)]
 

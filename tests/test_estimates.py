@@ -10,7 +10,12 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from blotter.jobs.models import fit_case_model, forecast_agencies, forecast_street_blocks, score_incidents
+from blotter.jobs.models import (
+    fit_case_model,
+    forecast_agencies,
+    forecast_street_blocks,
+    score_incidents,
+)
 from blotter.plans import forecasts
 from blotter.plans.outbreaks import scan_outbreaks
 from blotter.queries import plain_sql
@@ -32,7 +37,8 @@ def report(outputs, name: str) -> dict:
 
 
 def test_incident_estimates_are_close(spark, data_dir):
-    exact = f"""SELECT coalesce(agency_id::VARCHAR, 'ALL') AS a, coalesce(year::VARCHAR, 'ALL') AS y,
+    exact = f"""SELECT coalesce(agency_id::VARCHAR, 'ALL') AS a,
+        coalesce(year::VARCHAR, 'ALL') AS y,
         count(*) AS victims, count(DISTINCT dc_key) AS incidents
         FROM {VICTIMS} WHERE dc_key IS NOT NULL GROUP BY CUBE (agency_id, year) ORDER BY ALL"""
     estimates = rows_of(approx_incident_counts(spark, data_dir))
@@ -45,10 +51,14 @@ def test_lag_quantiles_are_close_in_rank(spark, data_dir):
     exact = f"""SELECT list_sort(list(epoch(loaded_at - incident_at) / 3600)) AS lags
         FROM {VICTIMS} WHERE loaded_at >= incident_at GROUP BY agency_id ORDER BY agency_id"""
     all_lags = run_sql(exact, data_dir)["lags"].to_pylist()
-    for (_, n, *found), lags in zip(rows_of(approx_reporting_lag(spark, data_dir)), all_lags, strict=True):
+    for (_, n, *found), lags in zip(
+        rows_of(approx_reporting_lag(spark, data_dir)), all_lags, strict=True
+    ):
         assert n == len(lags)
         for share, estimate in zip((0.5, 0.9, 0.99), found):
-            low, high = max(math.floor((share - 0.005) * n), 1), min(math.ceil((share + 0.005) * n), n)
+            low, high = max(math.floor((share - 0.005) * n), 1), min(
+                math.ceil((share + 0.005) * n), n
+            )
             assert lags[low - 1] <= estimate <= lags[high - 1]
 
 
@@ -57,7 +67,9 @@ def test_case_model_beats_asking_who_died(spark, data_dir, outputs):
     scored = fit_case_model(sources, outputs, 2023).toPandas()
 
     def auc(column):
-        cases, others = (scored[column][scored.has_court_case == flag].to_numpy() for flag in (True, False))
+        cases, others = (
+            scored[column][scored.has_court_case == flag].to_numpy() for flag in (True, False)
+        )
         return (np.sign(cases[:, None] - others).mean() + 1) / 2
 
     assert auc("probability") > auc("anyone_died") + 0.02
@@ -78,7 +90,8 @@ def test_monthly_forecast_beats_repeating_last_year(spark, data_dir, outputs):
 def test_block_forecast_finds_more_victims_than_last_years_ranking(spark, data_dir, outputs):
     blocks = forecast_street_blocks(Sources(spark, data_dir), outputs, 2024).toPandas()
     score = report(outputs, "block_forecast")
-    top = blocks.sort_values(["forecast", "segment_id"], ascending=[False, True]).head(len(blocks) // 10)
+    ranked = blocks.sort_values(["forecast", "segment_id"], ascending=[False, True])
+    top = ranked.head(len(blocks) // 10)
     assert score["top_tenth_by_forecast"] == top.actual.sum() >= score["top_tenth_by_baseline"]
     assert blocks.forecast.sum() == pytest.approx(blocks.actual.sum(), rel=0.3)
     assert (blocks.forecast > 0).all()
@@ -87,10 +100,14 @@ def test_block_forecast_finds_more_victims_than_last_years_ranking(spark, data_d
 def test_forecasts_do_not_see_the_year_they_forecast(spark):
     past = [(1, 0, at("2021-07-04")), (1, 0, at("2023-02-01")), (2, 1, at("2023-12-31"))]
     future = [(1, 1, at("2024-01-01")), (3, 2, at("2024-05-05")), (2, 0, at("2025-01-01"))]
-    blocks = frame(spark, "segment_id bigint, length_ft double", [(0, 400), (1, 0), (2, 9), (3, 5200)])
+    blocks = frame(
+        spark, "segment_id bigint, length_ft double", [(0, 400), (1, 0), (2, 9), (3, 5200)]
+    )
 
     def forecast(rows):
-        victims = frame(spark, "agency_id bigint, segment_id bigint, incident_at timestamp_ntz", rows)
+        victims = frame(
+            spark, "agency_id bigint, segment_id bigint, incident_at timestamp_ntz", rows
+        )
         return (
             rows_of(forecasts.forecast_months(victims, 2024), "agency_id", "month", "forecast"),
             rows_of(forecasts.forecast_blocks(victims, blocks, 2024), "segment_id", "forecast"),

@@ -26,7 +26,13 @@ def check(spark, expression: str, expected: dict, schema: str = "v string") -> N
 
 
 def test_spellings_of_a_number_give_one_key(spark):
-    same = ["202000000003", "202000000003.0", " 202000000003 ", "2.02000000003E11", "+0202000000003"]
+    same = [
+        "202000000003",
+        "202000000003.0",
+        " 202000000003 ",
+        "2.02000000003E11",
+        "+0202000000003",
+    ]
     junk = [None, "", "PENDING", "1,000", "NaN", "0x10", "12d", "1 2", "12\n", ".", "1e", "1e999"]
     edge_cases = {
         "07.9": "7",
@@ -109,7 +115,14 @@ def test_entities_are_decoded_once(spark):
 
 def test_json_must_be_valid_as_a_whole(spark):
     # Deliberately corrupted answers, made up for the test.
-    broken = ['{"total": 5', '{"total": 5} x', '{"total": 5}}', "{'total': 5}", '[{"total": 5}]', ""]
+    broken = [
+        '{"total": 5',
+        '{"total": 5} x',
+        '{"total": 5}}',
+        "{'total': 5}",
+        '[{"total": 5}]',
+        "",
+    ]
     mistyped = ['{"total": "5"}', '{"total": 5.5}', '{"previous": {"total": 5}}', None]
     expected = {' {"previous": {"total": 4}, "total": 5} ': 5} | dict.fromkeys(broken + mistyped)
     check(spark, parse_whole("v", "struct<total:bigint>") + ".total", expected)

@@ -26,7 +26,9 @@ def test_components_of_long_chains_and_a_hub(spark, links_per_task):
         (5000, 5001),
         (5001, 5000),
     ]
-    found = connected_components(frame(spark, "a bigint, b bigint", [*links, (9000, 9000)]), links_per_task)
+    found = connected_components(
+        frame(spark, "a bigint, b bigint", [*links, (9000, 9000)]), links_per_task
+    )
     named = found.selectExpr("node", "min(node) OVER (PARTITION BY component)")
     expected = brute_force.lowest_connected({node for link in links for node in link}, links)
     assert rows_of(named) == sorted(expected.items())
@@ -47,7 +49,8 @@ def test_shortest_walks_cross_tiles(spark, links_per_tile):
     links += [((-9, -9), (-9, -9), 0.0), ((-5, -5), (-6, -6), 2.0)]
     sources = {3, 150}
     rows = [(n, *a, *b, length, n in sources) for n, (a, b, length) in enumerate(links)]
-    schema = "id bigint, x1 double, y1 double, x2 double, y2 double, length double, is_source boolean"
+    schema = """id bigint, x1 double, y1 double, x2 double, y2 double,
+        length double, is_source boolean"""
     found = distance_from_sources(frame(spark, schema, rows), "id", links_per_tile)
     known = brute_force.walking_distances(links, [end for n in sources for end in links[n][:2]])
     expected = [min(known[a], known[b]) if a in known else None for a, b, _ in links]
@@ -57,8 +60,12 @@ def test_shortest_walks_cross_tiles(spark, links_per_tile):
 @pytest.mark.parametrize("comparisons", [0, 10_000])
 def test_density_clusters_equal_brute_force(spark, comparisons):
     rng = random.Random(6)
-    scattered = [(rng.randrange(-1500, 1500, 20), rng.randrange(-1500, 1500, 20)) for _ in range(500)]
-    crowds = [(x + rng.randrange(60), rng.randrange(60)) for x in (3000, 3256, 3517) for _ in range(90)]
+    scattered = [
+        (rng.randrange(-1500, 1500, 20), rng.randrange(-1500, 1500, 20)) for _ in range(500)
+    ]
+    crowds = [
+        (x + rng.randrange(60), rng.randrange(60)) for x in (3000, 3256, 3517) for _ in range(90)
+    ]
     weights = {place: rng.choice([1, 1, 2, 3]) for place in [*scattered, *crowds]}
     weights |= {(9000, 0): 15, (9200, 0): 1, (9400, 0): 1, (9601, 0): 14}
     ids = dict(zip(weights, rng.sample(range(10_000), len(weights))))
@@ -70,7 +77,12 @@ def test_density_clusters_equal_brute_force(spark, comparisons):
 
 
 def test_a_gap_of_exactly_the_limit_continues_a_session(spark):
-    times = ["2024-03-05 10:00:00", "2024-03-12 10:00:00", "2024-03-19 10:00:01", "2024-03-19 23:00:00"]
+    times = [
+        "2024-03-05 10:00:00",
+        "2024-03-12 10:00:00",
+        "2024-03-19 10:00:01",
+        "2024-03-19 23:00:00",
+    ]
     events = frame(spark, "k int, t timestamp_ntz", [(1, at(time)) for time in times])
     starts = rows_of(with_session_start(events, "k", "t", 168), "start_at")
     assert starts == [(at(times[first]),) for first in (0, 0, 2, 2)]

@@ -46,7 +46,9 @@ def test_page_statuses(spark):
         ("ytd_mismatch", {"html": page_html(ytd=("", "30"))}),
         ("ytd_mismatch", {"html": page_html().replace("2019", "2020", 1)}),
     ]
-    snapshots = frame(spark, "stats_pages", [snapshot(n, **case[1]) for n, case in enumerate(cases)])
+    snapshots = frame(
+        spark, "stats_pages", [snapshot(n, **case[1]) for n, case in enumerate(cases)]
+    )
     statuses = rows_of(pages.read_pages(snapshots), "snapshot_id", "status")
     assert statuses == [(n, status) for n, (status, _) in enumerate(cases)]
 
@@ -57,17 +59,28 @@ def test_decisions_equal_applying_offers_one_by_one(spark, offers_per_pass):
     start = at("2020-12-20 11:59")
     stored = {(agency, start + timedelta(day)): 5 for agency in (1, 2) for day in (0, 1, 3)}
     offers = [
-        (n, rng.choice([1, 1, 2, 3]), start, start + timedelta(n // 12 + rng.randint(-2, 1)), total, "ok")
+        (
+            n,
+            rng.choice([1, 1, 2, 3]),
+            start,
+            start + timedelta(n // 12 + rng.randint(-2, 1)),
+            total,
+            "ok",
+        )
         for n, total in ((n, n // 12 + rng.randint(0, 7)) for n in range(300))
     ]
     before = frame(spark, HISTORY, [(*key, total) for key, total in stored.items()])
     schema = """snapshot_id bigint, agency_id bigint, fetched_at timestamp_ntz, as_of timestamp_ntz,
         total bigint, status string"""
-    decisions = history.decide_offers(frame(spark, schema, offers), before, offers_per_pass=offers_per_pass)
+    decisions = history.decide_offers(
+        frame(spark, schema, offers), before, offers_per_pass=offers_per_pass
+    )
 
     refused = []
     for number, agency, _, as_of, total, _ in offers:
-        rival = max((day for owner, day in stored if owner == agency and day != as_of), default=None)
+        rival = max(
+            (day for owner, day in stored if owner == agency and day != as_of), default=None
+        )
         if rival and rival.year == as_of.year and stored[agency, rival] > total:
             refused.append((number,))
         else:
@@ -81,7 +94,9 @@ def test_decisions_equal_applying_offers_one_by_one(spark, offers_per_pass):
 def test_update_publishes_files_and_applies_each_snapshot_once(spark, tmp_path, outputs):
     snapshots = [snapshot(1, "March 5", 50), snapshot(2, "March 6", 41), snapshot(3, "March 5", 40)]
     for _ in range(2):
-        update_homicide_totals(town(spark, tmp_path, stats_pages=snapshots, daily_totals=STORED), outputs)
+        update_homicide_totals(
+            town(spark, tmp_path, stats_pages=snapshots, daily_totals=STORED), outputs
+        )
 
     expected = [(1, at("2021-03-01 11:59"), 38, None), (1, at("2021-03-05 11:59"), 40, 3)]
     assert rows_of(read_history(outputs)) == expected
@@ -116,7 +131,12 @@ def test_a_stop_before_the_history_is_written_is_made_good(spark, tmp_path, outp
 
 
 def test_daily_series_restarts_with_the_year(spark):
-    readings = [("2020-12-29 08:00", 1), ("2020-12-29 11:59", 9), ("2020-12-31", 8), ("2021-01-02", 2)]
+    readings = [
+        ("2020-12-29 08:00", 1),
+        ("2020-12-29 11:59", 9),
+        ("2020-12-31", 8),
+        ("2021-01-02", 2),
+    ]
     series = history.daily_series(frame(spark, HISTORY, [(1, at(time), n) for time, n in readings]))
     assert rows_of(series.drop("agency_id")) == [
         (date(2020, 12, 29), True, 9, 9),

@@ -11,7 +11,7 @@ from blotter.operators import ordering
 from blotter.operators.joins import balanced_join, lookup, salt_both_sides
 from blotter.operators.layout import evaluate_once
 from blotter.storage.scratch import materialize
-from tests.builders import frame, rows_of
+from tests.builders import frame, rows_of, setting
 
 
 def skewed(spark, rows: int, name: str):
@@ -22,7 +22,9 @@ def skewed(spark, rows: int, name: str):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
-    facts, table = skewed(spark, 300, "fact"), spark.range(50).selectExpr("id AS key", "-id AS value")
+    facts, table = skewed(spark, 300, "fact"), spark.range(50).selectExpr(
+        "id AS key", "-id AS value"
+    )
     assert rows_of(lookup(facts, table, ["key"], how)) == rows_of(facts.join(table, "key", how))
 
 
@@ -41,13 +43,10 @@ def test_hot_keys_are_found_in_a_sample_and_dealt_out(spark):
 def test_positions_and_previous_rows_equal_windows(spark, either_way, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_STRETCH", 7)
     rows = materialize(skewed(spark, 200, "id").selectExpr("nvl(key, 1) AS key", "hash(id) AS t"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         found = ordering.number_rows(rows, ["t DESC"], name="overall")
         found = ordering.number_rows(found, ["t"], ["key"])
         found = rows_of(ordering.with_previous(found, ["key"], ["t"], earlier="t"))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     expected = rows.selectExpr(
         "*",
         "row_number() OVER (ORDER BY t DESC) - 1",
@@ -59,7 +58,9 @@ def test_positions_and_previous_rows_equal_windows(spark, either_way, monkeypatc
 
 @pytest.mark.parametrize(("rows", "sizes"), [(8, [3, 3, 2]), (9, [3, 3, 3]), (2, [1, 1]), (0, [])])
 def test_chunks_are_consecutive_and_larger_first(spark, rows, sizes):
-    chunks = [chunk for _, _, chunk in rows_of(ordering.balanced_chunks(spark.range(rows), ["id"], 3))]
+    chunks = [
+        chunk for _, _, chunk in rows_of(ordering.balanced_chunks(spark.range(rows), ["id"], 3))
+    ]
     assert chunks == [chunk for chunk, size in enumerate(sizes) for _ in range(size)]
 
 

@@ -81,7 +81,9 @@ def test_a_layer_that_the_dashboard_does_not_know_is_exported_too(spark, tmp_pat
 
 def test_polygons_are_clipped_to_each_tile(spark):
     rings = [square(0.5, 0.5, 0.25), square(0.375, 0.375, 0.0625)[::-1]]
-    features = frame(spark, FEATURES, [("a", 1, POLYGON, {"name": "é", "no": None}, {"n": -3}, rings)])
+    features = frame(
+        spark, FEATURES, [("a", 1, POLYGON, {"name": "é", "no": None}, {"n": -3}, rings)]
+    )
     tiles = {(row.tile_x, row.tile_y): decode(row.tile) for row in encode_tiles(features).collect()}
     assert len(tiles) == 4
     ((properties, (outline, hole)),) = tiles[0, 0]

@@ -57,7 +57,9 @@ def test_query_equals_its_plain_sql(spark, data_dir, name):
 
 
 def test_area_crosswalk_equals_brute_force(spark, data_dir):
-    neighborhoods, districts = (planar_areas(data_dir, n) for n in ("neighborhood", "police_district"))
+    neighborhoods, districts = (
+        planar_areas(data_dir, n) for n in ("neighborhood", "police_district")
+    )
     expected = [
         (a, b, pytest.approx(size), pytest.approx(size / brute_force.overlap(ours, ours)))
         for a, ours in neighborhoods.items()
@@ -71,7 +73,11 @@ def test_victims_per_street_mile_equals_brute_force(spark, data_dir):
     inside = "SELECT feature_id FROM {location_backfill} JOIN {points_inside} USING (lon, lat)"
     victims, lines = Counter(fetch(data_dir, inside)), network_lines(data_dir).values()
     expected = [
-        (n, pytest.approx(sum(brute_force.length_inside(line, area) for line in lines) / 5280), victims[n,])
+        (
+            n,
+            pytest.approx(sum(brute_force.length_inside(line, area) for line in lines) / 5280),
+            victims[n,],
+        )
         for n, area in planar_areas(data_dir, "neighborhood").items()
     ]
     found = QUERIES["victims_per_street_mile"](spark, data_dir)
@@ -88,6 +94,8 @@ def test_hot_block_reach_equals_brute_force(spark, data_dir):
     }
     sources = [end for (objectid,) in fetch(data_dir, hot) for end in links.get(objectid, ())[:2]]
     known = brute_force.walking_distances(links.values(), sources)
-    expected = {n: min(known[a], known[b]) if a in known else None for n, (a, b, _) in links.items()}
+    expected = {
+        n: min(known[a], known[b]) if a in known else None for n, (a, b, _) in links.items()
+    }
     assert sources
     assert dict(QUERIES["hot_block_reach"](spark, data_dir).collect()) == pytest.approx(expected)

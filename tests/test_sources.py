@@ -14,7 +14,7 @@ from blotter.sources import landed
 from blotter.sources.geojson import POINT_GEOMETRY, read_feature_lines
 from blotter.sources.html_tables import table_cells
 from blotter.sources.tables import Sources, extract
-from tests.builders import at, dbf_bytes, frame, rows_of, shp_bytes, square
+from tests.builders import at, dbf_bytes, frame, rows_of, setting, shp_bytes, square
 
 
 def feature(geometry=None, **properties) -> dict:
@@ -28,10 +28,22 @@ def collection(*features, indent=None) -> str:
 def test_download_features_and_unreadable_pages(spark, outputs):
     point = {"coordinates": [-75.5, 40, 12.0], "type": "Point"}
     line = {"type": "LineString", "coordinates": [[1, 2], [3, 4]]}
-    sound = collection(feature(point, cartodb_id=1, dc_key=" 7 "), feature({**point, "coordinates": []}))
-    odd = collection(feature(line, cartodb_id=2), None, feature(point, cartodb_id="x", dc_key="é"), indent=1)
+    sound = collection(
+        feature(point, cartodb_id=1, dc_key=" 7 "), feature({**point, "coordinates": []})
+    )
+    odd = collection(
+        feature(line, cartodb_id=2), None, feature(point, cartodb_id="x", dc_key="é"), indent=1
+    )
     # Deliberately corrupted responses, made up for the test.
-    damaged = [sound[:-1], sound + "}", sound + sound, '{"error": ["busy"]}', '{"features": 5}', "", None]
+    damaged = [
+        sound[:-1],
+        sound + "}",
+        sound + sound,
+        '{"error": ["busy"]}',
+        '{"features": 5}',
+        "",
+        None,
+    ]
     pages = list(enumerate([sound, odd, collection(), *damaged]))
 
     victims = load_download(frame(spark, "prior_download", pages), outputs)
@@ -49,12 +61,11 @@ def test_download_features_and_unreadable_pages(spark, outputs):
 def test_feature_lines_are_numbered_across_file_splits(spark, tmp_path):
     lines = [json.dumps(feature({"type": "Point", "coordinates": [n, 0]}, n=n)) for n in range(300)]
     path = tmp_path / "year.json"
-    path.write_text('{\n"type": "FeatureCollection",\n"features": [\n' + ",\n".join(lines) + "\n]\n}\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
-    try:
+    path.write_text(
+        '{\n"type": "FeatureCollection",\n"features": [\n' + ",\n".join(lines) + "\n]\n}\n"
+    )
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "5000"):
         features = read_feature_lines(spark, [str(path)], {"n": "int"}, numbered=True)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     found = rows_of(features.selectExpr("feature_no", "n", f"{POINT_GEOMETRY}.x"))
     assert found == [(n, n, n) for n in range(300)]
 

@@ -1,4 +1,4 @@
-"""Spatial operators against brute force, on whole coordinates so that ties and touches are exact."""
+"""Spatial operators against brute force, on whole coordinates so that ties are exact."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from blotter.operators.containment import AreaIndex, Region
 from blotter.operators.lines import kept_vertices, merge_runs
 from blotter.operators.overlay import length_inside, overlap_areas
 from blotter.operators.proximity import LineIndex
+from blotter.operators.recent_nearby import count_recent_nearby
 from blotter.schemas import AREA, LINE
 from tests import brute_force
 from tests.brute_force import distance_to_line, star, strictly_inside
@@ -55,7 +56,8 @@ def holders(point) -> list[tuple]:
 
 @pytest.mark.parametrize("tile_size", [16.0, 1000.0])
 def test_containment_equals_brute_force(spark, either_way, tile_size):
-    index, points = AreaIndex(frame(spark, AREAS, some_areas()), tile_size), frame(spark, POINTS, LATTICE)
+    index = AreaIndex(frame(spark, AREAS, some_areas()), tile_size)
+    points = frame(spark, POINTS, LATTICE)
     matches, labels = [], []
     for point in LATTICE:
         by_layer = [[area for area in holders(point) if area[1] == layer] for layer in "abc"]
@@ -91,18 +93,23 @@ def test_nearest_line_at_any_distance(spark, either_way, monkeypatch, tile_size,
     for (*_, line_id, distance), point in zip(found, points, strict=True):
         distances = line_distances(point)
         best = min(n for n, d in distances.items() if d <= min(distances.values()) + 1e-6)
-        expected = (None, None) if point[1] == 40 else (best, pytest.approx(distances[best], abs=1e-7))
+        expected = (None, None) if point[1] == 40 else (
+            best, pytest.approx(distances[best], abs=1e-7)
+        )
         assert (line_id, distance) == expected
 
 
 def test_lines_within_a_radius(spark, either_way):
     index = LineIndex(frame(spark, LINES, some_lines()), "id", tile_size=32.0)
     expected = [(*p, n) for p in LATTICE[::3] for n, d in line_distances(p).items() if d < 6.1]
-    assert rows_of(index.within(frame(spark, POINTS, LATTICE[::3]), 6.1), "x", "y", "id") == expected
+    found = index.within(frame(spark, POINTS, LATTICE[::3]), 6.1)
+    assert rows_of(found, "x", "y", "id") == expected
 
 
 def test_exactly_the_radius_is_out_and_no_lines_match_nothing(spark):
-    points, lines = frame(spark, POINTS, [(5, 199), (5, 200)]), frame(spark, LINES, [(1, [(0, 0), (9, 0)])])
+    points, lines = frame(spark, POINTS, [(5, 199), (5, 200)]), frame(
+        spark, LINES, [(1, [(0, 0), (9, 0)])]
+    )
     assert rows_of(LineIndex(lines, "id").within(points, 200)) == [(5, 199, 1, 199)]
     assert rows_of(LineIndex(lines.limit(0), "id").nearest(points), "id") == [(None,), (None,)]
 
@@ -134,14 +141,21 @@ def test_overlap_areas_with_holes_and_shared_borders(spark, either_way):
 
 def test_length_inside_leaves_out_stretches_along_the_border(spark, either_way):
     areas = [(number, scaled(shape, 100)) for number, _, _, shape in some_areas() if shape]
-    grazing = [[(-30, 20), (50, 20)], [(10, 30), (30, 10)], [(-25, -25), (25, 25)], [(0, 10), (50, 10)]]
+    grazing = [
+        [(-30, 20), (50, 20)],
+        [(10, 30), (30, 10)],
+        [(-25, -25), (25, 25)],
+        [(0, 10), (50, 10)],
+    ]
     lines = [scaled(line, 100) for line in [*grazing, *(line for _, line in some_lines())]]
     found = length_inside(
         frame(spark, f"geom {LINE}", [(line,) for line in [*lines, None]]),
         frame(spark, f"id bigint, geom {AREA}", areas),
         "id",
     )
-    expected = {n: sum(brute_force.length_inside(line, area) for line in lines) for n, area in areas}
+    expected = {
+        n: sum(brute_force.length_inside(line, area) for line in lines) for n, area in areas
+    }
     assert dict(found.collect()) == pytest.approx(expected)
 
 
@@ -168,3 +182,19 @@ def test_thinning_stays_within_tolerance_and_leaves_nothing_to_drop(spark):
         assert len(places) >= 4
         assert all(fits(ring, first, last) for first, last in pairwise(places))
         assert len(places) == 4 or not any(fits(ring, *ends) for ends in zip(places, places[2:]))
+
+
+def test_recent_events_nearby_in_a_crowd_and_across_tiles(spark, either_way):
+    rng = random.Random(11)
+    spots = [(rng.randint(-r, r) * 20, rng.randint(-r, r) * 20) for r in [12] * 500 + [90] * 200]
+    events = sorted({(*spot, rng.choice([-15, -1, 0, 0, 1, 14, 15, 57])) for spot in spots})
+    weighed = [(*event, rng.randint(1, 3)) for event in events]
+    found = count_recent_nearby(
+        frame(spark, f"{POINTS}, day_no int, weight bigint", weighed), 400, 14
+    )
+    expected = []
+    for x, y, day in events:
+        near = [e for e in weighed if 1 <= day - e[2] <= 14 and math.dist((x, y), e[:2]) <= 400]
+        newest = min((day - e[2] for e in near), default=None)
+        expected.append((x, y, day, sum(e[3] for e in near), newest))
+    assert rows_of(found) == expected

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.sinks.documents import write_files, write_json_arrays
+from blotter.sources.json_arrays import read_gzip_blocks, read_json_arrays
 from blotter.storage import versioned
 from blotter.storage.scratch import is_small, materialize, scratch_folder, scratch_scope
 from blotter.storage.versioned import VersionedTable
-from tests.builders import frame, rows_of
+from tests.builders import frame, rows_of, setting
 
 PAIRS = "k int, v string"
 
@@ -73,22 +74,39 @@ def test_a_failed_write_leaves_the_old_table(spark, table):
 
 def test_a_document_of_many_parts_is_one_ordered_json_file(spark, tmp_path):
     rows = spark.range(500).selectExpr("IF(id < 3, 'few.json', 'many.json') AS name", "id")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         names = write_json_arrays(
             rows, "string(id)", str(tmp_path), [F.desc("id")], gzip_copy=True, always=["none.json"]
         )
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     expected = {"few.json": [2, 1, 0], "many.json": list(range(499, 2, -1)), "none.json": []}
     assert {name: json.loads((tmp_path / name).read_text()) for name in names} == expected
     for name in names:
-        assert gzip.decompress((tmp_path / f"{name}.gz").read_bytes()) == (tmp_path / name).read_bytes()
-    assert len(list(tmp_path.iterdir())) == 6
+        unpacked = gzip.decompress((tmp_path / f"{name}.gz").read_bytes())
+        assert unpacked == (tmp_path / name).read_bytes()
+    blocks = read_gzip_blocks(spark, [str(tmp_path / "many.json.gz")]).collect()
+    numbered = [pair for b in blocks for pair in enumerate(json.loads(b.elements), b.first)]
+    assert len(blocks) > 4
+    assert sorted(numbered) == list(enumerate(expected["many.json"]))
+
+
+def test_an_array_with_one_record_per_line_is_read_in_splits_unless_damaged(spark, tmp_path):
+    rows, path = spark.range(300).selectExpr("'a.json' AS name", "id"), tmp_path / "a.json"
+    write_json_arrays(rows, "to_json(struct(id))", str(tmp_path))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        records = read_json_arrays(spark, [str(path)], "id bigint")
+        assert rows_of(records) == rows_of(rows, "id")
+        assert records.rdd.getNumPartitions() > 2
+
+    # The file is deliberately corrupted for the test: cut off, and with a broken record.
+    for damaged in (path.read_text()[:-3], path.read_text().replace(":7}", ":7")):
+        path.write_text(damaged)
+        with pytest.raises(Exception, match="a.json"):
+            read_json_arrays(spark, [str(path)], "id bigint").collect()
 
 
 def test_files_replace_only_their_namesakes(spark, tmp_path):
     schema = "name string, content string"
     write_files(frame(spark, schema, [("a", "old"), ("b", "kept")]), str(tmp_path))
     write_files(frame(spark, schema, [("a", "né")]), str(tmp_path))
-    assert {path.name: path.read_text("utf-8") for path in tmp_path.iterdir()} == {"a": "né", "b": "kept"}
+    found = {path.name: path.read_text("utf-8") for path in tmp_path.iterdir()}
+    assert found == {"a": "né", "b": "kept"}

@@ -12,7 +12,11 @@ from blotter.plans.locations import Gazetteer
 from blotter.storage.versioned import VersionedTable
 from blotter.streaming.courts import stream_court_flags, stream_lookup_queue
 from blotter.streaming.homicides import stream_homicide_totals
-from blotter.streaming.victims import stream_block_bursts, stream_daily_counts, stream_enriched_victims
+from blotter.streaming.victims import (
+    stream_block_bursts,
+    stream_daily_counts,
+    stream_enriched_victims,
+)
 from tests.builders import at, court_record, frame, land, local, rows_of, snapshot, town, victim
 
 
@@ -51,7 +55,10 @@ def test_each_victim_is_appended_once(spark, tmp_path, outputs, arrive, stop_and
 
 def test_late_victims_count_for_their_own_day(outputs, arrive, stop_and_resume):
     stream_daily_counts(arrive(victim(1), victim(2, date_="2099-01-01")), outputs)
-    late = [victim(3, fatal=1, loaded_at=at("2021-01-01")), victim(4, loaded_at=at("2020-06-08 12:00"))]
+    late = [
+        victim(3, fatal=1, loaded_at=at("2021-01-01")),
+        victim(4, loaded_at=at("2020-06-08 12:00")),
+    ]
     stop_and_resume(stream_daily_counts, arrive(*late), outputs)
     expected = [(1, date(2020, 6, 1), 3, 1, 1), (1, date(2099, 1, 1), 1, 0, 0)]
     assert rows_of(outputs.daily_counts.read()) == expected
@@ -59,27 +66,39 @@ def test_late_victims_count_for_their_own_day(outputs, arrive, stop_and_resume):
 
 def test_a_late_victim_joins_two_bursts(spark, tmp_path, outputs, arrive, stop_and_resume):
     maps = Gazetteer(town(spark, tmp_path))
-    stream_block_bursts(arrive(*(victim(d, date_=f"2020-06-{d}") for d in (10, 11, 25, 26))), maps, outputs)
+    stream_block_bursts(
+        arrive(*(victim(d, date_=f"2020-06-{d}") for d in (10, 11, 25, 26))), maps, outputs
+    )
     assert rows_of(outputs.block_bursts.read(), "n_incidents") == [(2,), (2,)]
-    stop_and_resume(stream_block_bursts, arrive(victim(18, date_="2020-06-18", dc_key=None)), maps, outputs)
+    stop_and_resume(
+        stream_block_bursts, arrive(victim(18, date_="2020-06-18", dc_key=None)), maps, outputs
+    )
     expected = [(0, at("2020-06-10 12:00"), at("2020-06-26 12:00"), 5, 4)]
     assert rows_of(outputs.block_bursts.read()) == expected
 
 
 def test_an_incident_is_queued_once(outputs, arrive, stop_and_resume):
-    stream_lookup_queue(arrive(victim(2, dc_key="7"), victim(1, dc_key="7.0"), victim(3, dc_key="")), outputs)
-    stop_and_resume(stream_lookup_queue, arrive(victim(4, dc_key=" 7"), victim(5, dc_key="8")), outputs)
+    stream_lookup_queue(
+        arrive(victim(2, dc_key="7"), victim(1, dc_key="7.0"), victim(3, dc_key="")), outputs
+    )
+    stop_and_resume(
+        stream_lookup_queue, arrive(victim(4, dc_key=" 7"), victim(5, dc_key="8")), outputs
+    )
     assert rows_of(outputs.lookup_queue.read(), "dc_key", "cartodb_id") == [("7", 1), ("8", 5)]
 
 
 def test_a_court_record_may_come_before_or_after_its_victim(outputs, arrive, stop_and_resume):
     def records(**fetched):
-        rows = [court_record(f"200000000{name[1]}", fetched_at=at(day)) for name, day in fetched.items()]
+        rows = [
+            court_record(f"200000000{name[1]}", fetched_at=at(day)) for name, day in fetched.items()
+        ]
         return arrive(*rows, table="court_records")
 
     first = arrive(victim(1), victim(3), victim(4, dc_key=None))
     stream_court_flags(first, records(v2="2015-01-01", v3="2023-01-01"), outputs)
-    stop_and_resume(stream_court_flags, arrive(victim(2)), records(v1="2024-01-01", v3="2022-01-01"), outputs)
+    stop_and_resume(
+        stream_court_flags, arrive(victim(2)), records(v1="2024-01-01", v3="2022-01-01"), outputs
+    )
     assert rows_of(outputs.court_flags.read(), "cartodb_id", "has_court_case", "known_at") == [
         (1, True, at("2024-01-01")),
         (2, True, at("2020-06-02 08:00")),
@@ -88,9 +107,13 @@ def test_a_court_record_may_come_before_or_after_its_victim(outputs, arrive, sto
     ]
 
 
-def test_snapshots_meet_the_history_as_earlier_batches_left_it(spark, outputs, arrive, stop_and_resume):
+def test_snapshots_meet_the_history_as_earlier_batches_left_it(
+    spark, outputs, arrive, stop_and_resume
+):
     nothing = frame(spark, "daily_totals", [])
-    stream_homicide_totals(arrive(snapshot(1, "March 5", 50), table="stats_pages"), nothing, outputs)
+    stream_homicide_totals(
+        arrive(snapshot(1, "March 5", 50), table="stats_pages"), nothing, outputs
+    )
     inbox = arrive(snapshot(2, "March 6", 41), snapshot(3, "March 5", 40), table="stats_pages")
     stop_and_resume(stream_homicide_totals, inbox, nothing, outputs)
     assert rows_of(read_history(outputs)) == [(1, at("2021-03-05 11:59"), 40, 3)]

@@ -55,7 +55,9 @@ def test_a_block_counts_all_segments_but_is_drawn_as_its_longest_run(spark):
     assert rows_of(blocks.lines.groupBy("segment_id").count()) == list(enumerate([1, 1, 1, 3, 2]))
 
 
-EARLY = bundle("b", [(11, "OLD NAME", 1), (12, "MAIN ST", 150), (14, "NEW RD", 5), (None, "NONE", 1)])
+EARLY = bundle(
+    "b", [(11, "OLD NAME", 1), (12, "MAIN ST", 150), (14, "NEW RD", 5), (None, "NONE", 1)]
+)
 LATE = bundle("a", [(11, "TYPO", 1), (11, "ASH ST", 1), (13, None, None)], delivered="2024-02-01")
 
 

@@ -19,7 +19,9 @@ from tests.builders import LAT, LON, court_record, frame, local, rows_of, town,
 OUT_OF_TOWN = (LON + 0.025, LAT)
 
 
-def test_locations_are_masked_repaired_labelled_and_cleared_in_that_order(spark, tmp_path, either_way):
+def test_locations_are_masked_repaired_labelled_and_cleared_in_that_order(
+    spark, tmp_path, either_way
+):
     sources = town(
         spark,
         tmp_path,
@@ -45,7 +47,8 @@ def test_locations_are_masked_repaired_labelled_and_cleared_in_that_order(spark,
         ],
     )
     placed = with_areas_and_street(clean_victims(sources["raw_victims"]), Gazetteer(sources))
-    assert rows_of(placed, "cartodb_id", "source", "lon", "zip_code", "street_name", "segment_id") == [
+    columns = ["cartodb_id", "source", "lon", "zip_code", "street_name", "segment_id"]
+    assert rows_of(placed, *columns) == [
         (1, "own", LON, "19104", "MAIN ST", 0),
         (2, "fallback", LON, "19104", "MAIN ST", 0),
         (3, "none", None, None, None, None),
@@ -65,13 +68,19 @@ def test_masking_twice_changes_nothing(spark, tmp_path):
 
 
 def test_published_files(spark, tmp_path, outputs):
-    victims = [victim(1), victim(2, time_="13:00:00", geom=None, age=None), victim(3, sex="m", dc_key="")]
+    victims = [
+        victim(1),
+        victim(2, time_="13:00:00", geom=None, age=None),
+        victim(3, sex="m", dc_key=""),
+    ]
     records = [court_record("2000000001"), court_record("2000000001"), court_record(" 2000000002")]
     publish_victims(town(spark, tmp_path, raw_victims=victims, court_records=records), outputs)
 
     document = local(outputs, "victims/shootings_2020.json").read_bytes()
-    assert gzip.decompress(local(outputs, "victims/shootings_2020.json.gz").read_bytes()) == document
+    packed = local(outputs, "victims/shootings_2020.json.gz").read_bytes()
+    assert gzip.decompress(packed) == document
     assert document.endswith(b"\n")
+    assert rows_of(outputs.archive.read_gzip_copies()) == rows_of(outputs.archive.read(True))
     later, earlier = json.loads(document)["features"]
     assert list(later["properties"]) == list(PUBLISHED_PROPERTIES)
     assert (later["geometry"], later["properties"]["has_court_case"]) == (None, False)
@@ -110,7 +119,13 @@ def test_a_strict_run_writes_nothing_if_a_victim_is_invalid(spark, tmp_path, out
 
 
 @pytest.mark.parametrize(
-    ("earlier", "failed"), [(50, []), (49, ["row_growth"]), (160, []), (161, ["row_loss"]), (None, [])]
+    ("earlier", "failed"), [
+        (50, []),
+        (49, ["row_growth"]),
+        (160, []),
+        (161, ["row_loss"]),
+        (None, []),
+    ]
 )
 def test_drift_limits(spark, earlier, failed):
     checks = quality.gate(spark.range(150).selectExpr("'' AS dc_key"), 150, earlier)
@@ -125,7 +140,9 @@ def test_ignoring_checks_keeps_row_conservation(spark):
 
 
 def test_columns_must_have_their_declared_names_and_types(spark):
-    victims = clean_victims(frame(spark, "raw_victims", [])).selectExpr("* EXCEPT (age, sex)", "'' age")
+    victims = clean_victims(frame(spark, "raw_victims", [])).selectExpr(
+        "* EXCEPT (age, sex)", "'' age"
+    )
     with pytest.raises(quality.DataQualityError, match="sex .* missing; age should be double"):
         quality.with_violations(victims, CLEAN_PROPERTIES)
 
@@ -140,8 +157,15 @@ def test_merging_adds_corrects_withdraws_and_restores(spark, outputs):
     def merged(*downloads):
         for download in downloads:
             merge_download(download, outputs)
-        stored = rows_of(outputs.stored_victims.read(), "cartodb_id", "age", "revision", "withdrawn")
+        stored = rows_of(
+            outputs.stored_victims.read(), "cartodb_id", "age", "revision", "withdrawn"
+        )
         return [row[1:] for row in stored]
 
-    assert merged(first, second, second) == [(None, 1, 0), ("25.0", 2, 0), ("25", 2, 1), ("25", 1, 0)]
+    assert merged(first, second, second) == [
+        (None, 1, 0),
+        ("25.0", 2, 0),
+        ("25", 2, 1),
+        ("25", 1, 0),
+    ]
     assert merged(first) == [(None, 1, 0), ("25", 3, 0), ("25", 3, 0), ("25", 2, 1)]
