@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.sql import named
 from blotter.operators.joins import lookup
-from blotter.storage.scratch import is_small, materialize
+from blotter.storage.scratch import is_small, materialize_with
 
 ROWS_PER_STRETCH = 50_000
 # `monotonically_increasing_id` keeps the partition number above this many bits of row number.
@@ -89,14 +89,18 @@ def sample_exactly(frame: DataFrame, key: str, size: int, seed: int = 0) -> Data
 def _number_all(frame: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number the rows of each sorted range, then shift them by the sizes of the earlier ranges."""
     keys = [_sort_key(key) for key in order]
-    ranges = materialize(
+    range_no = f"int(shiftright(_serial, {_ROW_BITS}))"
+    ranges, seen = materialize_with(
         frame.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .selectExpr("*", "monotonically_increasing_id() AS _serial")
+        .selectExpr("*", "monotonically_increasing_id() AS _serial"),
+        rows="count(*)",
+        last_range=f"max({range_no})",
     )
-    range_no = f"int(shiftright(_serial, {_ROW_BITS}))"
+    if not seen["last_range"]:
+        return ranges.withColumnRenamed("_serial", name), seen["rows"]
     sizes = dict(ranges.groupBy(F.expr(range_no)).count().collect())
-    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
+    in_order = (sizes.get(number, 0) for number in range(max(sizes) + 1))
     *offsets, rows = accumulate(in_order, initial=0)
     offset = f"array({', '.join(f'{start}L' for start in offsets)})[{range_no}]"
     position = f"{offset} + pmod(_serial, {1 << _ROW_BITS}L) AS {name}"

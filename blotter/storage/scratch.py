@@ -25,6 +25,13 @@ from blotter.storage.files import file_size, hadoop_path
 
 log = logging.getLogger(__name__)
 
+# Scratch tables are read soon and whole, so writing fast matters more than packing tightly. It
+# also keeps their size on disk close to their size in memory, which decides on broadcasts.
+_WRITE_QUICKLY = {
+    "parquet.enable.dictionary": "false",
+    "parquet.size.statistics.enabled": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 _MOST_FILES_TO_MEASURE = 64
 _MOST_SMALL_BYTES = 32 << 20
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
@@ -59,7 +66,7 @@ def materialize(
     """Compute `frame` now and return the stored result, in another `session` if one is given."""
     spark = session or frame.sparkSession
     folder = scratch_folder(spark)
-    frame.write.partitionBy(*partition_by).parquet(folder)
+    frame.write.options(**_WRITE_QUICKLY).partitionBy(*partition_by).parquet(folder)
     log.debug("Stored %s in %s", frame.columns, folder)
     return spark.read.schema(frame.schema).parquet(folder)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -76,15 +77,15 @@ class VersionedTable:
     def read_version(self, number: int) -> DataFrame:
         """Only the rows that one version wrote."""
         wanted = [version for version in self._versions() if version.number == number]
-        return self._scan(wanted).selectExpr(*self._columns())
+        return self._scan(wanted).selectExpr(*self._columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(rows.selectExpr(*self._columns()), "full", version)
+        self._write(rows.selectExpr(*self._columns), "full", version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows."""
-        self._write(rows.selectExpr(*self._columns()), "added", version)
+        self._write(rows.selectExpr(*self._columns), "added", version)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None
@@ -97,7 +98,7 @@ class VersionedTable:
         if not live:
             self.replace(rows, version)
             return
-        changes = rows.selectExpr(*self._columns(), "false AS _removed")
+        changes = rows.selectExpr(*self._columns, "false AS _removed")
         if removed is not None:
             markers = removed.selectExpr(*self.keys, "true AS _removed")
             changes = changes.unionByName(markers, allowMissingColumns=True)
@@ -107,6 +108,7 @@ class VersionedTable:
             newest = changes.selectExpr("*", f"'{live[-1].number + 1:010d}' AS version")
             self.replace(self._newest_per_key(self._scan(live).unionByName(newest)), version)
 
+    @cached_property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
@@ -135,10 +137,10 @@ class VersionedTable:
     def _resolve(self, rows: DataFrame, live: Sequence[_Version]) -> DataFrame:
         if any(version.kind == "changed" for version in live):
             rows = self._newest_per_key(rows)
-        return rows.selectExpr(*self._columns())
+        return rows.selectExpr(*self._columns)
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        fields = ", ".join([*self._columns(), "_removed"])
+        fields = ", ".join([*self._columns, "_removed"])
         newest = f"max_by(struct({fields}), struct(version, _removed IS NOT TRUE))"
         return (
             rows.groupBy(*self.keys)
