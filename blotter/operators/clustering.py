@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from blotter.functions.geometry import norm
 from blotter.functions.sql import double, named
-from blotter.operators.components import with_component
+from blotter.operators.components import connected_components, with_component
 from blotter.operators.joins import balanced_join, lookup
 from blotter.operators.tiling import TILE, tile_of, tiles_between
 from blotter.storage.scratch import materialize, materialize_with
@@ -41,26 +41,14 @@ def density_clusters(
             "x", "y", "weight", "place_id", f"x / {side} AS u", f"y / {side} AS v"
         ).selectExpr("*", "floor(u) AS col", "floor(v) AS row")
     )
-    light_cells = places.groupBy(*_CELL).sum("weight").where(f"`sum(weight)` < {min_weight}")
+    total, is_light = named(total="sum(weight)"), f"total < {min_weight}"
+    light_cells = places.groupBy(*_CELL).agg(*total).where(is_light)
     doubtful = lookup(places, light_cells, _CELL, "left_semi")
-    fringe = materialize(
-        _neighbours(doubtful, places, "weight", radius)
-        .groupBy("x", "y", "place_id")
-        .sum("weight")
-        .where(f"`sum(weight)` < {min_weight}")
-        .drop("sum(weight)")
+    around = _neighbours(doubtful, places, "weight", radius).groupBy("x", "y", "place_id")
+    fringe = materialize(around.agg(*total).where(is_light))
+    clustered = _cluster_core(
+        places.join(fringe, "place_id", "left_anti"), radius, comparisons_per_point
     )
-    core, seen = materialize_with(places.join(fringe, "place_id", "left_anti"), rows="count(*)")
-
-    cells = materialize(_boxes(core, 0))
-    links = _cell_links(core, cells, radius, comparisons_per_point * seen["rows"])
-    cells = materialize(with_component(cells.select(*_CELL, "box.id"), "id", links, "component"))
-    names = cells.groupBy("component").agg(*named(cluster_id="min(id)"))
-    named_cells = lookup(cells, names, ["component"], "inner")
-    clustered = materialize(
-        lookup(core, named_cells, _CELL, "inner").select("x", "y", "cluster_id")
-    )
-
     borders = (
         _neighbours(fringe, clustered, "cluster_id", radius)
         .groupBy("place_id")
@@ -73,6 +61,18 @@ def density_clusters(
     )
 
 
+def _cluster_core(core: DataFrame, radius: float, comparisons_per_point: int) -> DataFrame:
+    """`x, y, cluster_id` of the core places, through the components of their cells."""
+    core, seen = materialize_with(core, rows="count(*)")
+    boxes = materialize(_boxes(core, 0))
+    links = _cell_links(core, boxes, radius, comparisons_per_point * seen["rows"])
+    cells = boxes.select(*_CELL, "box.id")
+    cells = materialize(with_component(cells, "id", connected_components(links), "component"))
+    names = cells.groupBy("component").agg(*named(cluster_id="min(id)"))
+    clustered = lookup(core, lookup(cells, names, ["component"], "inner"), _CELL, "inner")
+    return materialize(clustered.select("x", "y", "cluster_id"))
+
+
 def _neighbours(few: DataFrame, others: DataFrame, value: str, radius: float) -> DataFrame:
     """Each of `few` with the `value` of each neighbour.
 

@@ -23,12 +23,17 @@ from blotter.storage.scratch import materialize, materialize_with
 LINKS_PER_TASK = 1_000_000
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(
+    links: DataFrame, links_per_task: int = LINKS_PER_TASK, at_most: float = math.inf
+) -> DataFrame:
     """`node, component` for every node that `links` (`a, b`, both bigint) ties to another.
 
-    A component is named after one of its nodes; which one is open.
+    A component is named after one of its nodes; which one is open. A caller who knows that there
+    are `at_most` so many links may spare their counting.
     """
-    links, size = materialize_with(links.selectExpr("a", "b").where("a != b"), links="count(*)")
+    links, size = links.selectExpr("a", "b").where("a != b"), {"links": at_most}
+    if at_most > links_per_task:
+        links, size = materialize_with(links, links="count(*)")
     merges = []
     while size["links"] > links_per_task:
         both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
@@ -44,7 +49,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         merges.append(nodes.select("node", "chosen"))
         between_pieces = nodes.selectExpr("explode(pieces) AS a", "chosen AS b").where("a != b")
         links, size = materialize_with(between_pieces.distinct(), links="count(*)")
-    components = _local_pieces(links.coalesce(1), seed=len(merges))
+    # What is left of the graph is now known to fit one task.
+    components = _local_pieces(links.repartition(1), seed=len(merges))
     for merged in reversed(merges):
         later = components.selectExpr("node AS chosen", "component")
         components = lookup(merged, later, ["chosen"]).selectExpr(
@@ -53,9 +59,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return components
 
 
-def with_component(items: DataFrame, item_id: str, links: DataFrame, name: str) -> DataFrame:
-    """Add each item's component; an item without links is its own."""
-    components = connected_components(links).selectExpr(f"node AS {item_id}", "component AS _found")
+def with_component(items: DataFrame, item_id: str, components: DataFrame, name: str) -> DataFrame:
+    """Add each item's entry of `connected_components`; an item without links is its own."""
+    components = components.selectExpr(f"node AS {item_id}", "component AS _found")
     return (
         items.join(components, item_id, "left")
         .selectExpr("*", f"coalesce(_found, {item_id}) AS {name}")
@@ -73,7 +79,7 @@ def groups_sharing(mentions: DataFrame, item_id: str, shared: Sequence[str]) ->
     hubs = mentions.groupBy(*shared).agg(*named(b=f"min({item_id})"))
     links = lookup(mentions, hubs, shared, "inner").selectExpr(f"{item_id} AS a", "b")
     items = mentions.select(item_id).distinct()
-    members = materialize(with_component(items, item_id, links, "component"))
+    members = materialize(with_component(items, item_id, connected_components(links), "component"))
     groups = members.groupBy("component").agg(
         *named(group_id=f"min({item_id})", group_size="count(*)")
     )

@@ -17,16 +17,8 @@ from pyspark.sql import functions as F
 from blotter.functions import geometry
 from blotter.functions.sql import named
 from blotter.operators.joins import lookup
-from blotter.operators.tiling import (
-    TILE,
-    TILE_SIZE,
-    TileJoin,
-    arrays,
-    sweep,
-    tile_of,
-    tiles_between,
-)
-from blotter.storage.scratch import materialize, materialize_with
+from blotter.operators.tiling import TILE_SIZE, TileJoin, arrays, sweep, tiles_between
+from blotter.storage.scratch import is_small, materialize, materialize_with
 
 # A region with up to this many edges, 10 MB, is sent to every task.
 MOST_BROADCAST_EDGES = 250_000
@@ -100,10 +92,8 @@ class AreaIndex:
     def _join(self, points: DataFrame) -> TileJoin:
         columns = tiles_between("min_x", "max_x", self._tile_size)
         bands = self._bands.selectExpr("*", f"{columns} AS _column")
-        if self._sprawls:
-            occupied = points.selectExpr(*tile_of("x", "y", self._tile_size)).distinct()
-            bands = bands.join(occupied, TILE, "left_semi")
-        return TileJoin(points, bands, self._tile_size)
+        sparse = self._sprawls or not is_small(self._bands)
+        return TileJoin(points, bands, self._tile_size, sparse=sparse)
 
 
 class Region:

@@ -22,7 +22,7 @@ from blotter.operators.tiling import (
     tile_of,
     tiles_between,
 )
-from blotter.storage.scratch import materialize, materialize_with
+from blotter.storage.scratch import is_small, materialize, materialize_with
 
 # Lines whose distances differ by no more than this are equally near.
 TIE = 1e-6
@@ -115,7 +115,7 @@ class LineIndex:
             )
             .selectExpr("line", *EDGE, "_column", f"{tiles('entering', 'leaving')} AS _row")
         )
-        return TileJoin(points, filed, size)
+        return TileJoin(points, filed, size, sparse=not is_small(self._edges))
 
     def _search_pyramid(self, points: DataFrame, few: bool) -> DataFrame:
         """Branch and bound down a pyramid of squares, one join per level.

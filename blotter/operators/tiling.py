@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from blotter.functions.geometry import cell
 from blotter.operators.joins import RIGHT_SALT, salt_both_sides
-from blotter.storage.scratch import materialize_if_large
+from blotter.storage.scratch import materialize
 
 # About three miles: in a city, some ten thousand distinct places and as many edges.
 TILE_SIZE = 16_384.0
@@ -25,14 +25,28 @@ PAIRS_AT_ONCE = 1 << 19
 
 
 class TileJoin:
-    """Points (`x, y`, not null) and shapes (with the `TILE` columns), grouped by tile."""
+    """Points (`x, y`, not null) and shapes (with the `TILE` columns), grouped by tile.
+
+    Large inputs are read twice, first to sample them, so they should be cheap to compute.
+    """
 
     def __init__(
-        self, points: DataFrame, shapes: DataFrame, tile_size: float, also: Sequence[str] = ()
+        self,
+        points: DataFrame,
+        shapes: DataFrame,
+        tile_size: float,
+        also: Sequence[str] = (),
+        sparse: bool = False,
     ):
-        """`also` names further columns in which a point and a shape must agree."""
+        """`also` names further columns in which a point and a shape must agree.
+
+        If the points may be `sparse` among the shapes, as in a micro-batch, the shapes of tiles
+        without a point are dropped before the shuffle.
+        """
         self._columns = points.dtypes
-        tiled = materialize_if_large(points).selectExpr("*", *tile_of("x", "y", tile_size))
+        tiled = points.selectExpr("*", *tile_of("x", "y", tile_size))
+        if sparse:
+            shapes = shapes.join(materialize(tiled.select(*TILE).distinct()), TILE, "left_semi")
         self._points, self._shapes, self._keys = salt_both_sides(tiled, shapes, [*TILE, *also])
 
     @property

@@ -24,7 +24,7 @@ from blotter.plans.streets import BLOCK, IS_SHORT, STREET_RADIUS_FT, StreetBlock
 from blotter.schemas import LAYERS
 from blotter.session import concurrently
 from blotter.sources.tables import Sources, extract
-from blotter.storage.scratch import materialize, materialize_with
+from blotter.storage.scratch import materialize, materialize_if_large, materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -38,20 +38,11 @@ class Gazetteer:
         """Pass `blocks` to match against a stored block table instead of building one."""
         self.sources = sources
         self._blocks = blocks
-        self._prepared = False
 
     def prepare(self) -> None:
-        """Prepare and store all maps now, for a stream that will use them in every batch."""
-        if self._prepared:
-            return
-        self.fallback_locations, *_ = concurrently(
-            self.sources.spark,
-            lambda: materialize(self.fallback_locations),
-            lambda: self.city,
-            lambda: self.areas,
-            lambda: self.block_lines,
-        )
-        self._prepared = True
+        """Prepare all maps now, for a stream that will use them in every batch."""
+        maps = (lambda: self.city, lambda: self.areas, lambda: self.block_lines)
+        concurrently(self.sources.spark, *maps)
 
     @cached_property
     def city(self) -> Region:
@@ -61,15 +52,6 @@ class Gazetteer:
             limits.selectExpr("feature_id", f"{geometry.map_area('geom', to_feet)} AS geom")
         )
 
-    @cached_property
-    def fallback_locations(self) -> DataFrame:
-        """The place of each incident's first crime report, null if that one is unusable."""
-        return (
-            _crime_reports(self.sources["crime_incidents"])
-            .groupBy("dc_key")
-            .agg(*named(lon="min_by(lon, objectid)", lat="min_by(lat, objectid)"))
-        )
-
     @cached_property
     def areas(self) -> AreaIndex:
         """The boundary layers. Of a layer's identical shapes only the first can label a point."""
@@ -102,21 +84,29 @@ def mask_outside_city(victims: DataFrame, city: Region) -> DataFrame:
 
 
 def fallback_reports(masked: DataFrame, crime_incidents: DataFrame) -> DataFrame:
-    """The distinct crime reports of the incidents that have a victim without a good location."""
+    """The crime reports of the incidents that have a victim without a good location."""
+    fields = extract(crime_incidents, ["objectid", "dc_key"], where="dc_key IS NOT NULL")
+    key = f"{integer_text('dc_key')} AS dc_key"
+    reports = evaluate_once(fields.selectExpr("objectid", key, *usable_lon_lat("geom")), "dc_key")
     wanted = masked.where("NOT inside").select("dc_key").distinct()
-    return lookup(_crime_reports(crime_incidents), wanted, ["dc_key"], "left_semi").distinct()
+    return lookup(reports, wanted, ["dc_key"], "left_semi")
 
 
 def repair_locations(victims: DataFrame, maps: Gazetteer) -> DataFrame:
     """Give victims without a point in the city that of their incident's first crime report.
 
-    `source` says whether `lon` and `lat` are the victim's `own`, a `fallback` or `none`. Only
-    the victims who need a repair are shuffled.
+    `source` says whether `lon` and `lat` are the victim's `own`, a `fallback` or `none`; if
+    the first report is unusable, no later one is tried. Only victims to repair are shuffled.
     """
     masked = materialize(mask_outside_city(victims, maps.city))
     missing = masked.where("NOT inside").drop("inside", "lon", "lat")
+    first_reports = (
+        fallback_reports(masked, maps.sources["crime_incidents"])
+        .groupBy("dc_key")
+        .agg(*named(lon="min_by(lon, objectid)", lat="min_by(lat, objectid)"))
+    )
     repaired, seen = materialize_with(
-        lookup(missing, maps.fallback_locations, ["dc_key"]).selectExpr(
+        lookup(missing, first_reports, ["dc_key"]).selectExpr(
             "*", "IF(lon IS NULL, 'none', 'fallback') AS source"
         ),
         missing="count(*)",
@@ -129,7 +119,8 @@ def repair_locations(victims: DataFrame, maps: Gazetteer) -> DataFrame:
 
 def distinct_places(points: DataFrame) -> DataFrame:
     """Each `lon, lat` once, with its planar `x, y`."""
-    return points.select(*PLACE).dropna().distinct().selectExpr("*", *planar_x_y())
+    places = points.select(*PLACE).dropna().distinct()
+    return materialize_if_large(places.selectExpr("*", *planar_x_y()))
 
 
 def with_areas(victims: DataFrame, maps: Gazetteer) -> DataFrame:
@@ -138,10 +129,7 @@ def with_areas(victims: DataFrame, maps: Gazetteer) -> DataFrame:
     Where features of a layer overlap, the one with the lowest id labels the victim. A point in
     no neighborhood is not trusted: its `lon` and `lat` are cleared, though its other labels stay.
     """
-    located, areas = concurrently(
-        victims.sparkSession, lambda: repair_locations(victims, maps), lambda: maps.areas
-    )
-    return _describe(located, areas.label(distinct_places(located), LAYERS))
+    return _describe(*_locate_and_label(victims, maps))
 
 
 def with_areas_and_street(
@@ -151,15 +139,12 @@ def with_areas_and_street(
 
     Unless `long_blocks` are wanted, a victim nearest to one has no block, not the second nearest.
     """
-    spark = victims.sparkSession
 
     def label() -> tuple[DataFrame, DataFrame]:
-        located, areas = concurrently(
-            spark, lambda: repair_locations(victims, maps), lambda: maps.areas
-        )
-        return located, areas.label(distinct_places(located), LAYERS)
+        located, places = _locate_and_label(victims, maps)
+        return located, materialize_if_large(places)
 
-    (located, places), lines = concurrently(spark, label, lambda: maps.block_lines)
+    (located, places), lines = concurrently(victims.sparkSession, label, lambda: maps.block_lines)
     places = lines.nearest(places, only="neighborhood IS NOT NULL")
     blocks = maps.blocks.table.where("true" if long_blocks else IS_SHORT)
     blocks = blocks.selectExpr("segment_id AS nearest", "segment_id", *BLOCK, "length_ft")
@@ -172,7 +157,8 @@ def blocks_nearby(
 ) -> DataFrame:
     """Each victim whose own point is in the city, with each block's `distance` under a radius."""
     city, lines = concurrently(victims.sparkSession, lambda: maps.city, lambda: maps.block_lines)
-    return lines.within(inside_city(victims, city).select("cartodb_id", "x", "y"), radius_ft)
+    points = inside_city(victims, city).select("cartodb_id", "x", "y")
+    return lines.within(materialize_if_large(points), radius_ft)
 
 
 def off_street(
@@ -186,16 +172,19 @@ def off_street(
 def reports_in_areas(crime_incidents: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Each crime report with each feature that holds it, and how many of that layer do."""
     reports = crime_incidents.selectExpr("objectid", *usable_lon_lat("geom")).dropna().distinct()
-    areas = AreaIndex(boundary_layers(boundaries))
-    return areas.containing(reports.selectExpr("objectid", *planar_x_y())).selectExpr(
+    points = materialize_if_large(reports.selectExpr("objectid", *planar_x_y()))
+    matches = AreaIndex(boundary_layers(boundaries)).containing(points)
+    return matches.selectExpr(
         "objectid", "feature_id", "layer", "n_matches", "feature_id = first_id AS is_first"
     )
 
 
-def _crime_reports(crime_incidents: DataFrame) -> DataFrame:
-    reports = extract(crime_incidents, fields=["objectid", "dc_key"], where="dc_key IS NOT NULL")
-    key = f"{integer_text('dc_key')} AS dc_key"
-    return evaluate_once(reports.selectExpr("objectid", key, *usable_lon_lat("geom")), "dc_key")
+def _locate_and_label(victims: DataFrame, maps: Gazetteer) -> tuple[DataFrame, DataFrame]:
+    """The victims with repaired locations, and their distinct places with area labels."""
+    located, areas = concurrently(
+        victims.sparkSession, lambda: repair_locations(victims, maps), lambda: maps.areas
+    )
+    return located, areas.label(distinct_places(located), LAYERS)
 
 
 def _describe(located: DataFrame, places: DataFrame) -> DataFrame:

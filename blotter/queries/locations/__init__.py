@@ -41,7 +41,7 @@ def fallback_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     victims, maps = to_place(spark, data_dir)
     masked = locations.mask_outside_city(victims, maps.city)
     reports = locations.fallback_reports(masked, maps.sources["crime_incidents"])
-    return reports.select("objectid", "dc_key", "lon", "lat")
+    return reports.select("objectid", "dc_key", "lon", "lat").distinct()
 
 
 def location_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

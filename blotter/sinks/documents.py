@@ -84,7 +84,7 @@ def write_json_arrays(
             .withColumn("blocks", compress("path") if gzip_copy else F.lit(0))
             .repartition(spark.sparkContext.defaultParallelism, "name")
             .groupBy("name")
-            .agg(*named(parts="sort_array(collect_list(struct(path, blocks)))"))
+            .agg(*named(parts="sort_array(collect_list(struct(task, path, blocks)))"))
         )
         written = {row.name for row in documents.mapInArrow(splice_all, "name string").collect()}
     for name in set(always) - written:
@@ -93,7 +93,7 @@ def write_json_arrays(
 
 
 def _write_parts(rows: DataFrame, element: str) -> DataFrame:
-    """Write every element with a comma, and list the part files; their names sort in order."""
+    """Write every element with a comma, and list the part files with the `task` of each."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "parts")
     lines = rows.selectExpr("name", f"concat({element}, ',') AS value")
@@ -102,7 +102,11 @@ def _write_parts(rows: DataFrame, element: str) -> DataFrame:
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load(folder)
-        .selectExpr("regexp_extract(path, '/name=([^/]*)/[^/]*$') AS name", "path")
+        .selectExpr(
+            "regexp_extract(path, '/name=([^/]*)/[^/]*$') AS name",
+            "int(regexp_extract(path, '/part-([0-9]+)[^/]*$')) AS task",
+            "path",
+        )
     )
 
 

@@ -41,30 +41,30 @@ def stream_court_flags(victim_inbox: str, court_inbox: str, outputs: Outputs) ->
     `known_at` is when both had arrived. A batch rewrites only its own victims and those whose
     incident got its first, or an earlier, record.
     """
-    cases, flags = outputs.known_cases, outputs.court_flags
 
     def store(arrivals: DataFrame, batch: int) -> None:
-        fetched = known_cases(arrivals)
-        stored = cases.read_matching(fetched.select("dc_key")).toDF("dc_key", "stored_at")
-        cases.upsert(
-            fetched.join(stored, "dc_key", "left").where(
-                "stored_at IS NULL OR first_fetched < stored_at"
-            ),
-            batch,
-        )
-        affected = flags.read_matching(cases.read_version(batch).select("dc_key")).select(*_VICTIM)
-        victims = materialize(
-            affected.union(arrivals.where("cartodb_id IS NOT NULL").select(*_VICTIM))
-        )
-        known = cases.read_matching(victims.select("dc_key"))
-        flagged = lookup(victims, known, ["dc_key"]).selectExpr(
+        changed_cases = _merge_cases(known_cases(arrivals), outputs, batch)
+        affected = outputs.court_flags.read_matching(changed_cases.select("dc_key"))
+        newcomers = arrivals.where("cartodb_id IS NOT NULL")
+        due = materialize(affected.select(*_VICTIM).union(newcomers.select(*_VICTIM)))
+        cases = outputs.known_cases.read_matching(due.select("dc_key"))
+        flagged = lookup(due, cases, ["dc_key"]).selectExpr(
             "*",
             "first_fetched IS NOT NULL AS has_court_case",
             "IF(first_fetched IS NULL, NULL, greatest(first_fetched, loaded_at)) AS known_at",
         )
-        flags.upsert(flagged, batch)
+        outputs.court_flags.upsert(flagged, batch)
 
     victims = clean_victims(read_inbox(outputs.spark, victim_inbox, "raw_victims")).select(*_VICTIM)
     records = read_inbox(outputs.spark, court_inbox, "court_records")
-    records = records.select("dc_number", "fetched_at")
-    drain(victims.unionByName(records, allowMissingColumns=True), outputs, "court_flags", store)
+    both = victims.unionByName(records.select("dc_number", "fetched_at"), allowMissingColumns=True)
+    drain(both, outputs, "court_flags", store)
+
+
+def _merge_cases(fetched: DataFrame, outputs: Outputs, batch: int) -> DataFrame:
+    """Store the cases that are new or were fetched earlier than known, and return them."""
+    table = outputs.known_cases
+    stored = table.read_matching(fetched.select("dc_key")).toDF("dc_key", "stored_at")
+    compared = fetched.join(stored, "dc_key", "left")
+    table.upsert(compared.where("stored_at IS NULL OR first_fetched < stored_at"), batch)
+    return table.read_version(batch)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from blotter.jobs.outputs import Outputs
 from blotter.jobs.victims import enrich_victims
+from blotter.plans.courts import records_of
 from blotter.plans.hot_spots import bursts
 from blotter.plans.locations import Gazetteer, with_areas_and_street
-from blotter.plans.quality import valid
+from blotter.plans.quality import invalid, valid
 from blotter.plans.summaries import daily_counts
 from blotter.plans.victims import clean_victims, dated
 from blotter.session import concurrently
@@ -20,13 +21,13 @@ def stream_enriched_victims(inbox: str, maps: Gazetteer, outputs: Outputs) -> No
     """Clean, place and flag new victims, and append each once to a table divided by year."""
 
     def store(raw: DataFrame, batch: int) -> None:
-        victims = materialize(enrich_victims(raw, maps, maps.sources["court_records"]))
+        incidents = clean_victims(raw).select("dc_key").distinct()
+        records = records_of(incidents, maps.sources["court_records"])
+        victims = materialize(enrich_victims(raw, maps, records))
         concurrently(
             outputs.spark,
             lambda: outputs.streamed_victims.append(dated(valid(victims)), batch),
-            lambda: outputs.invalid_streamed_victims.append(
-                victims.where("size(violations) > 0"), batch
-            ),
+            lambda: outputs.invalid_streamed_victims.append(invalid(victims), batch),
         )
 
     maps.prepare()
