@@ -20,20 +20,15 @@ from blotter.functions.sql import named
 from blotter.operators.joins import lookup
 from blotter.storage.scratch import materialize, materialize_with
 
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 500_000
 
 
-def connected_components(
-    links: DataFrame, links_per_task: int = LINKS_PER_TASK, at_most: float = math.inf
-) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """`node, component` for every node that `links` (`a, b`, both bigint) ties to another.
 
-    A component is named after one of its nodes; which one is open. A caller who knows that there
-    are `at_most` so many links may spare their counting.
+    A component is named after one of its nodes; which one is open.
     """
-    links, size = links.selectExpr("a", "b").where("a != b"), {"links": at_most}
-    if at_most > links_per_task:
-        links, size = materialize_with(links, links="count(*)")
+    links, size = materialize_with(links.selectExpr("a", "b").where("a != b"), links="count(*)")
     merges = []
     while size["links"] > links_per_task:
         both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
@@ -50,7 +45,7 @@ def connected_components(
         between_pieces = nodes.selectExpr("explode(pieces) AS a", "chosen AS b").where("a != b")
         links, size = materialize_with(between_pieces.distinct(), links="count(*)")
     # What is left of the graph is now known to fit one task.
-    components = _local_pieces(links.repartition(1), seed=len(merges))
+    components = _local_pieces(links.coalesce(1), seed=len(merges))
     for merged in reversed(merges):
         later = components.selectExpr("node AS chosen", "component")
         components = lookup(merged, later, ["chosen"]).selectExpr(
@@ -59,6 +54,18 @@ def connected_components(
     return components
 
 
+def components_within(links: DataFrame, group: Sequence[str], is_hot: str | None) -> DataFrame:
+    """`connected_components` of links that never leave their `group`.
+
+    Ordinary groups are solved where one shuffle puts them. Only those that meet the condition
+    `is_hot`, if there is one, are contracted in passes.
+    """
+    if is_hot is None:
+        return _local_pieces(links.repartition(*group).select("a", "b"), seed=0)
+    ordinary = components_within(links.where(f"NOT ({is_hot})"), group, None)
+    return ordinary.unionByName(connected_components(links.where(is_hot)))
+
+
 def with_component(items: DataFrame, item_id: str, components: DataFrame, name: str) -> DataFrame:
     """Add each item's entry of `connected_components`; an item without links is its own."""
     components = components.selectExpr(f"node AS {item_id}", "component AS _found")

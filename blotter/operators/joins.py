@@ -62,6 +62,12 @@ def salt_both_sides(
     return left, right, keys
 
 
+def hot_key_condition(frame: DataFrame, on: Sequence[str]) -> str | None:
+    """A condition that the rows with one of the frame's hot keys meet; None if it has none."""
+    splits = _hot_key_splits(frame, on)
+    return splits and f"{splits} > 1"
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, where: str | None
 ) -> DataFrame:

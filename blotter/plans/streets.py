@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from blotter.functions import geometry
 from blotter.functions.cleaning import hundred_block
 from blotter.functions.sql import named
-from blotter.operators.components import connected_components, groups_sharing, with_component
-from blotter.operators.joins import balanced_join, lookup
+from blotter.operators.components import components_within, groups_sharing, with_component
+from blotter.operators.joins import balanced_join, hot_key_condition, lookup
 from blotter.operators.ordering import number_rows
-from blotter.storage.scratch import materialize, materialize_with
+from blotter.storage.scratch import materialize
 
 # Blocks this long are whole highways without address numbers; victims are not assigned to them.
 LONG_BLOCK_FT = 5200
@@ -124,15 +124,14 @@ def _run_members(network: DataFrame, centerlines: DataFrame) -> DataFrame:
     Two lines continue each other where they are the only two of their block to end. A fork
     therefore ends a run, and a segment without length is a run of its own that nobody counts.
     """
-    lines, seen = materialize_with(
+    lines = materialize(
         named_segments(network, centerlines)
         .where(IS_NAMED)
         .selectExpr(
             "*",
             "monotonically_increasing_id() AS line_id",
             f"{geometry.line_length('geom')} AS line_ft",
-        ),
-        lines="count(*)",
+        )
     )
     joints = (
         lines.where("line_ft > 0")
@@ -141,7 +140,7 @@ def _run_members(network: DataFrame, centerlines: DataFrame) -> DataFrame:
         .agg(*named(ends="count(*)", a="min(line_id)", b="max(line_id)"))
         .where("ends = 2")
     )
-    runs = connected_components(joints, at_most=seen["lines"])
+    runs = components_within(joints, BLOCK, hot_key_condition(lines, BLOCK))
     return materialize(with_component(lines, "line_id", runs, "run_id"))
 
 

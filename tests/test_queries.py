@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import pairwise
 
 import pytest
 
 from blotter.queries import catalog, plain_sql
-from blotter.storage.scratch import scratch_scope
 from tests import brute_force
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows, run_sql
@@ -18,10 +18,21 @@ QUERIES = catalog()
 STATED = sorted(QUERIES.keys() & plain_sql.definitions().keys())
 
 
-@pytest.fixture
-def data_dir(spark, data_root):
-    with scratch_scope(spark):
-        yield str(data_root / "sf0.001")
+@pytest.fixture(scope="module")
+def data_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request) -> dict[str, Future]:
+    """The outcomes of the selected queries. Tiny jobs mostly wait, so several run at a time."""
+    selected = {item.name.partition("[")[2].removesuffix("]") for item in request.session.items}
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(run, name) for name in STATED if name in selected}
 
 
 def fetch(data_dir: str, statement: str) -> list[tuple]:
@@ -51,9 +62,9 @@ def network_lines(data_dir: str) -> dict:
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_plain_sql(spark, data_dir, name):
+def test_query_equals_its_plain_sql(results, data_dir, name):
     expected = run_sql(plain_sql.statement(name), data_dir)
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 def test_area_crosswalk_equals_brute_force(spark, data_dir):
@@ -99,3 +110,37 @@ def test_hot_block_reach_equals_brute_force(spark, data_dir):
     }
     assert sources
     assert dict(QUERIES["hot_block_reach"](spark, data_dir).collect()) == pytest.approx(expected)
+
+
+def test_boundary_simplify_keeps_original_vertices_of_every_ring(spark, data_dir):
+    rings = {
+        (feature_id, polygon_no, ring_no): [(vertex["x"], vertex["y"]) for vertex in ring]
+        for feature_id, area in fetch(data_dir, "SELECT feature_id, geom FROM boundaries")
+        for polygon_no, polygon in enumerate(area or [])
+        for ring_no, ring in enumerate(polygon)
+    }
+    feet = {row[:2]: row[2:] for row in fetch(data_dir, "SELECT * FROM {planar_points}")}
+    kept = defaultdict(list)
+    for *key, vertex_no, lon, lat in rows_of(QUERIES["boundary_simplify"](spark, data_dir)):
+        assert rings[tuple(key)][vertex_no] == (lon, lat)
+        kept[tuple(key)].append(vertex_no)
+    assert kept.keys() == rings.keys()
+    for key, ring in rings.items():
+        for first, last in pairwise(kept[key]):
+            chord = [feet[ring[first]], feet[ring[last]]]
+            assert max(brute_force.distance_to_line(feet[v], chord) for v in ring[first:last]) <= 50
+
+
+def test_incident_sample_draws_a_hundred_whole_incidents(spark, data_dir):
+    drawn = set(rows_of(QUERIES["incident_sample"](spark, data_dir)))
+    assert len(drawn) == 100
+    assert drawn <= set(fetch(data_dir, "SELECT dc_key, n_victims FROM {incident_rollup}"))
+
+
+def test_scans_read_only_the_columns_that_a_query_uses(spark, data_dir, capsys):
+    QUERIES["court_case_flag"](spark, data_dir).explain("formatted")
+    read = {line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line}
+    assert read == {
+        "ReadSchema: struct<cartodb_id:bigint,dc_key:string>",
+        "ReadSchema: struct<dc_number:string>",
+    }
