@@ -1,32 +1,59 @@
-"""Reshaping single lines and rings: joining pieces end to end, and thinning vertices."""
+"""Reshaping lines and rings: joining them end to end, and thinning vertices."""
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.sql import named
+from blotter.operators.components import connected_components, with_component
 from blotter.operators.proximity import segment_distance
 from blotter.operators.tiling import ranges
 from blotter.schemas import LINE
+from blotter.storage.scratch import materialize
+
+BOTH_ENDS = "inline(array(geom[0], element_at(geom, -1)))"
 
 _FEWEST_RING_VERTICES = 4
 
 
-def merge_runs(pieces: DataFrame, run_id: str) -> DataFrame:
+def joints(lines: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The places `x, y` where exactly two line ends of a group meet, and their ids `a, b`."""
+    return (
+        lines.selectExpr(*group, "line_id", BOTH_ENDS)
+        .groupBy(*group, "x", "y")
+        .agg(*named(ends="count(*)", a="min(line_id)", b="max(line_id)"))
+        .where("ends = 2")
+    )
+
+
+def cut_runs(lines: DataFrame, run_id: str, lines_per_piece: int) -> DataFrame:
+    """Add a `piece` that divides each run into contiguous stretches of about the given size.
+
+    Cutting at the joints that a hash picks needs no walk along the run.
+    """
+    lines = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS line_id"))
+    uncut = joints(lines, [run_id]).where(f"pmod(xxhash64(x, y), {lines_per_piece}) > 0")
+    return with_component(lines, "line_id", connected_components(uncut), "piece").drop("line_id")
+
+
+def merge_runs(lines: DataFrame, *run: str) -> DataFrame:
     """Join the lines (`geom`) of each unbranched chain or loop into one, whatever their direction.
 
-    The result starts at its lower end, so it does not depend on the order of the rows.
+    The result starts at its lower end, so it does not depend on the order of the rows. A run
+    becomes one row; use `cut_runs` first on any that may be too long for that.
     """
 
     @F.arrow_udf(LINE)
     def chain(runs: pa.Array) -> pa.Array:
         return pa.array(map(_chain, runs.to_pylist()), runs.type.value_type)
 
-    return pieces.groupBy(run_id).agg(chain(F.sort_array(F.collect_list("geom"))).alias("geom"))
+    return lines.groupBy(*run).agg(chain(F.sort_array(F.collect_list("geom"))).alias("geom"))
 
 
 def kept_vertices(ring: str, tolerance: float) -> Column:

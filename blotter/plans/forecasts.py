@@ -20,7 +20,7 @@ from blotter.storage.scratch import materialize
 AGENCY_MEMORY = 0.65
 BLOCK_MEMORY = 0.85
 CITY_MEMORY = 0.5
-# Made-up victims per calendar month, which flatten a season that rests on little data.
+# A count added to each calendar month, which flattens a season that rests on little data.
 SEASON_PRIOR = 5
 # The share of all victims that is spread over blocks by their length rather than their history.
 UNEXPLAINED_SHARE = 0.1

@@ -17,7 +17,7 @@ from blotter.plans.streets import BLOCK, IS_SHORT
 from blotter.plans.summaries import COUNTS
 from blotter.plans.victims import dated
 from blotter.session import concurrently
-from blotter.storage.scratch import materialize
+from blotter.storage.scratch import materialize, materialize_if_large
 
 # A block with this many victims over all years is hot.
 HOT_BLOCK_VICTIMS = 40
@@ -128,13 +128,12 @@ def neighborhood_scores(placed: DataFrame, boundaries: DataFrame) -> DataFrame:
         ),
         lambda: _bordering_labels(features),
     )
-    members = pairs.unionByName(
-        counts.selectExpr("neighborhood AS zone", "neighborhood")
-    ).distinct()
+    themselves = counts.selectExpr("neighborhood AS zone", "neighborhood")
+    members = materialize_if_large(pairs.unionByName(themselves).distinct())
     overall = "named_struct('n', count(*), 'mean', avg(n_victims), 'spread', stddev_pop(n_victims))"
     scale = "city.spread * sqrt(try_divide(double(zone_size) * (city.n - zone_size), city.n - 1))"
     return (
-        members.join(counts, "neighborhood")
+        lookup(members, counts, ["neighborhood"], "inner")
         .groupBy("zone")
         .agg(
             *named(
@@ -160,7 +159,8 @@ def victims_per_mile(located: DataFrame, areas: DataFrame, network: DataFrame) -
         lambda: length_inside(network, areas, "feature_id"),
     )
     places = located.groupBy("lon", "lat").count().dropna().selectExpr("count", *planar_x_y())
-    victims = index.containing(places).groupBy("feature_id").agg(*named(n_victims="sum(count)"))
+    matches = index.containing(materialize_if_large(places))
+    victims = matches.groupBy("feature_id").agg(*named(n_victims="sum(count)"))
     return (
         areas.select("feature_id", "label")
         .join(lengths, "feature_id", "left")

@@ -11,6 +11,7 @@ from blotter.functions.cleaning import hundred_block
 from blotter.functions.sql import named
 from blotter.operators.components import components_within, groups_sharing, with_component
 from blotter.operators.joins import balanced_join, hot_key_condition, lookup
+from blotter.operators.lines import BOTH_ENDS, joints
 from blotter.operators.ordering import number_rows
 from blotter.storage.scratch import materialize
 
@@ -23,7 +24,6 @@ BLOCK = ["street_name", "block_number"]
 IS_NAMED = "street_name IS NOT NULL AND block_number IS NOT NULL"
 IS_SHORT = f"length_ft < {LONG_BLOCK_FT}"
 
-_BOTH_ENDS = "inline(array(geom[0], element_at(geom, -1)))"
 _LONGEST_FIRST = ["shortness", "min_seg_id", "min_network_id", "run_id"]
 
 
@@ -112,7 +112,7 @@ def remap_block_ids(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def network_components(network: DataFrame) -> DataFrame:
     """The connected piece of the network that each line is in; lines connect only at their ends."""
-    ends = network.where("geom IS NOT NULL").selectExpr("objectid", _BOTH_ENDS)
+    ends = network.where("geom IS NOT NULL").selectExpr("objectid", BOTH_ENDS)
     return groups_sharing(ends, "objectid", ["x", "y"]).selectExpr(
         "objectid", "group_id AS component_id", "group_size AS component_size"
     )
@@ -133,14 +133,8 @@ def _run_members(network: DataFrame, centerlines: DataFrame) -> DataFrame:
             f"{geometry.line_length('geom')} AS line_ft",
         )
     )
-    joints = (
-        lines.where("line_ft > 0")
-        .selectExpr(*BLOCK, "line_id", _BOTH_ENDS)
-        .groupBy(*BLOCK, "x", "y")
-        .agg(*named(ends="count(*)", a="min(line_id)", b="max(line_id)"))
-        .where("ends = 2")
-    )
-    runs = components_within(joints, BLOCK, hot_key_condition(lines, BLOCK))
+    links = joints(lines.where("line_ft > 0"), BLOCK)
+    runs = components_within(links, BLOCK, hot_key_condition(lines, BLOCK))
     return materialize(with_component(lines, "line_id", runs, "run_id"))
 
 

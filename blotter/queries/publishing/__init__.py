@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.functions.sql import named
 from blotter.jobs import freshness
@@ -68,7 +69,8 @@ def publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated victims written as gzipped GeoJSON by year, newest first, and read back."""
     archive = _clean_archive(spark, data_dir)
-    features = archive.read_gzip_copies().join(archive.manifest(), "year")
+    # Years have four digits, which bounds the manifest.
+    features = archive.read_gzip_copies().join(F.broadcast(archive.manifest()), "year")
     return features.selectExpr(
         *("cartodb_id", "year", "year_position", "feature_no + 1 AS position"),
         *("dc_key", "date", "age", "lon", "lat"),

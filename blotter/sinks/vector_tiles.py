@@ -74,13 +74,12 @@ def encode_tiles(features: DataFrame, features_per_sheet: int = FEATURES_PER_SHE
 def _encode_sheet(rows: pa.Table) -> pa.Table:
     features = map(json.loads, sorted(rows["feature"].to_numpy()))
     drawn, tile = _encode_layer(rows["layer"][0].as_py(), features)
-    address = rows.slice(0, 1).drop_columns("feature")
-    return address.append_column("n_features", pa.array([drawn], pa.int32())).append_column(
-        "tile", pa.array([tile])
-    )
+    address = {name: rows[name][:1] for name in (*TILE, "sheet")}
+    return pa.table({**address, "n_features": pa.array([drawn], pa.int32()), "tile": [tile]})
 
 
 def _encode_layer(name: str, features: Iterator[dict]) -> tuple[int, bytes]:
+    """A tile of one layer, and its number of features. Field numbers are the specification's."""
     keys, values, messages = {}, {}, []
     for feature in features:
         paths = _clip_polygon(feature["paths"]) if feature["kind"] == POLYGON else feature["paths"]
@@ -91,16 +90,15 @@ def _encode_layer(name: str, features: Iterator[dict]) -> tuple[int, bytes]:
                     tags += keys.setdefault(key, len(keys)), values.setdefault(value, len(values))
             body = _field(2, _varints(tags)) + _field(3, feature["kind"])
             messages.append(_field(2, body + _field(4, _varints(commands))))
-    tables = [_field(3, key.encode()) for key in keys] + [
-        _field(
-            4, _field(1, value.encode()) if isinstance(value, str) else _field(6, _zigzag(value))
-        )
-        for value in values
-    ]
+    tables = [*(_field(3, key.encode()) for key in keys), *(_field(4, _value(v)) for v in values)]
     layer = [_field(15, 2), _field(1, name.encode()), *messages, *tables, _field(5, EXTENT)]
     return len(messages), _field(3, b"".join(layer))
 
 
+def _value(value: str | int) -> bytes:
+    return _field(1, value.encode()) if isinstance(value, str) else _field(6, _zigzag(value))
+
+
 def _commands(kind: int, paths: list) -> list[int]:
     """The drawing commands of a feature; none if it has shrunk to nothing at this zoom."""
     commands, (pen_x, pen_y) = [], (0, 0)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
 from blotter.jobs.maps import BOUNDARY_FILES, STREET_FILE, export_map_layers, export_vector_tiles
+from blotter.plans.map_features import street_features
+from blotter.plans.streets import street_blocks
 from blotter.queries.publishing import map_layers_export
 from blotter.schemas import LINE
 from blotter.sinks.vector_tiles import EXTENT, POINT, POLYGON, encode_tiles
@@ -79,6 +82,17 @@ def test_a_layer_that_the_dashboard_does_not_know_is_exported_too(spark, tmp_pat
     assert found.collect() == [("../wards", 1, "3", None, 5, LON - 1, LAT - 1, LON + 1, LAT + 1)]
 
 
+def test_an_endless_street_continues_in_further_features(spark):
+    lines = [[(X + n, Y), (X + n + 1, Y)][:: (-1) ** n] for n in range(200)]
+    network = frame(spark, "street_network", [(n, 1, "", "", 1, g) for n, g in enumerate(lines)])
+    blocks = street_blocks(network, frame(spark, "street_centerlines", [(1, 1, "LONG RD", 0)]))
+    features = [json.loads(row.element) for row in street_features(blocks, 20).collect()]
+    paths = sorted(feature["geometry"]["coordinates"] for feature in features)
+    assert len(paths) > 3
+    assert sum(len(path) - 1 for path in paths) == 200
+    assert all(path[-1] == following[0] for path, following in pairwise(paths))
+
+
 def test_polygons_are_clipped_to_each_tile(spark):
     rings = [square(0.5, 0.5, 0.25), square(0.375, 0.375, 0.0625)[::-1]]
     features = frame(
