@@ -43,6 +43,8 @@ def refresh_court_records(
     """
     if only_chunk is not None and not 0 <= only_chunk < chunks:
         raise ValueError(f"The chunk must be from 0 to {chunks - 1}.")
+    if not outputs.archive.exists():
+        raise FileNotFoundError(f"No victims have been published to {outputs.archive.folder} yet.")
     wanted = range(chunks) if only_chunk is None else [only_chunk]
     if dry_run:
         return records_of(_in_chunks(_divide_archive(outputs, chunks, sample), wanted), portal)

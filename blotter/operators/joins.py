@@ -105,12 +105,15 @@ def _hot_key_splits(frame: DataFrame, on: Sequence[str]) -> str | None:
     shares = 2 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = f"xxhash64({', '.join(on)})"
     sample = frame.select(*on).sample(SAMPLE_FRACTION, seed=0).selectExpr(f"{key} AS key")
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(shares + 1))
-    sampled = counts.pop(None, 0)
+    counts = sample.groupBy("key").count()
+    hot = (
+        counts.withColumn("sampled", counts.selectExpr("sum(count)").scalar())
+        .where(f"count * {shares} > sampled AND count >= {FEWEST_HOT_ROWS * SAMPLE_FRACTION}")
+        .selectExpr("key", f"count * {shares} div sampled")
+    )
     hashes_by_splits = defaultdict(list)
-    for key_hash, seen in counts.items():
-        if seen >= FEWEST_HOT_ROWS * SAMPLE_FRACTION and seen * shares > sampled:
-            hashes_by_splits[1 << (seen * shares // sampled).bit_length()].append(f"{key_hash}L")
+    for key_hash, shares_filled in hot.collect():
+        hashes_by_splits[1 << shares_filled.bit_length()].append(f"{key_hash}L")
     cases = [
         f"WHEN {key} IN ({', '.join(hashes)}) THEN {splits}"
         for splits, hashes in hashes_by_splits.items()

@@ -48,6 +48,10 @@ class YearlyArchive:
         manifest = qualify(self.spark, f"{self.folder}/{MANIFEST_FILE}")
         replace_file(manifest, [json.dumps(self.years()).encode()])
 
+    def exists(self) -> bool:
+        """Whether anything has been published here, even a download without victims."""
+        return bool(self.years() or find_files(self.spark, self.folder, MANIFEST_FILE))
+
     def years(self) -> list[int]:
         """The years that have a document, newest first."""
         return sorted(self._files(""), reverse=True)

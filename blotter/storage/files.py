@@ -5,12 +5,13 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 from uuid import uuid4
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+_MOST_FILES_TO_MEASURE = 64
 _READ_BYTES = 2 << 20
 
 
@@ -26,10 +27,14 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(resolved).toString()
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    file_system, resolved = hadoop_path(spark, path)
-    return file_system.getFileStatus(resolved).getLen()
+def input_bytes(frame: DataFrame) -> int | None:
+    """The size of the files that a frame reads; None if they are none or too many to look at."""
+    # `DataFrame.inputFiles` would fetch the names one at a time, and there may be millions.
+    paths = frame._jdf.inputFiles()
+    if not 0 < len(paths) <= _MOST_FILES_TO_MEASURE:
+        return None
+    files = (hadoop_path(frame.sparkSession, unquote(path)) for path in paths)
+    return sum(file_system.getFileStatus(path).getLen() for file_system, path in files)
 
 
 def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -15,13 +15,12 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from blotter.functions.sql import named
-from blotter.storage.files import file_size, hadoop_path
+from blotter.storage.files import hadoop_path, input_bytes
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +31,6 @@ _WRITE_QUICKLY = {
     "parquet.size.statistics.enabled": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
-_MOST_FILES_TO_MEASURE = 64
 _MOST_SMALL_BYTES = 32 << 20
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -89,12 +87,8 @@ def is_small(frame: DataFrame) -> bool:
     No key of such a table can overload a task. A frame that is not read from files has no
     known size and counts as large.
     """
-    spark = frame.sparkSession
-    paths = frame.inputFiles()
-    if not 0 < len(paths) <= _MOST_FILES_TO_MEASURE:
-        return False
-    size = sum(file_size(spark, unquote(path)) for path in paths)
-    return size <= min(_broadcast_limit(spark), _MOST_SMALL_BYTES)
+    size = input_bytes(frame)
+    return size is not None and size <= min(_broadcast_limit(frame.sparkSession), _MOST_SMALL_BYTES)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -49,6 +49,12 @@ def test_dry_runs_and_samples_leave_the_court_dataset_alone(spark, archived):
         refresh_court_records(everyone, archived, "trial", only_chunk=10)
 
 
+def test_a_refresh_before_any_publication_leaves_no_empty_dataset(spark, outputs):
+    with pytest.raises(FileNotFoundError, match="No victims"):
+        refresh_court_records(portal(spark, "a"), outputs, "week 1")
+    assert not local(outputs).exists()
+
+
 def test_finalising_keeps_text_and_replaces_the_dataset(tmp_path, outputs):
     with pytest.raises(FileNotFoundError):
         finalize_court_chunks(str(tmp_path), outputs)

@@ -14,7 +14,7 @@ from blotter.plans.streets import street_blocks
 from blotter.queries.publishing import map_layers_export
 from blotter.schemas import LINE
 from blotter.sinks.vector_tiles import EXTENT, POINT, POLYGON, encode_tiles
-from tests.builders import LAT, LON, frame, local, square, town, town_folder, victim
+from tests.builders import LAT, LON, X, Y, frame, local, square, town, town_folder, victim
 
 LAYER_FILES = {"streets": STREET_FILE, **BOUNDARY_FILES}
 FEATURES = f"""layer string, zoom int, kind int, labels map<string,string>,
