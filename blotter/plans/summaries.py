@@ -54,7 +54,10 @@ def daily_counts(victims: DataFrame) -> DataFrame:
 
 
 def weekday_hours(victims: DataFrame) -> DataFrame:
-    """All 168 hours of the week for each agency. Assumed midnights are not counted."""
+    """All 168 hours of the week for each agency. Assumed midnights are not counted.
+
+    An agency's counted hours, 168 at most, are gathered in one row and then filled out.
+    """
     return (
         dated(victims)
         .where("has_time")

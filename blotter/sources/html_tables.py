@@ -10,9 +10,10 @@ from blotter.operators.layout import spread
 
 def table_cells(pages: DataFrame, page_id: str, column: str = "html") -> DataFrame:
     """One row per `th` or `td`, numbered from 0 by table, row and cell. Tables must not nest."""
+    section = "decode(left(part, 5), 'head>', 'thead', 'foot>', 'tfoot', 'tbody')"
     rows = f"""flatten(transform(split(markup, '<t(?=head>|body>|foot>)'),
         part -> transform({html.after_each("part", "tr")},
-            cells -> named_struct('section', concat('t', left(part, 4)), 'cells', cells))))"""
+            cells -> named_struct('section', {section}, 'cells', cells))))"""
     cells = "regexp_extract_all(row.cells, '<t[hd]>[^<]*+', 0)"
     return (
         spread(pages.select(page_id, column))
