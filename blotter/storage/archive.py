@@ -34,7 +34,8 @@ class YearlyArchive:
         """Replace the years that `victims` has, each newest first, and leave other years alone.
 
         `victims` has the properties, `lon`, `lat`, `cartodb_id` and a non-null `incident_at`. The
-        manifest is written last, so it never names a year that is not there.
+        manifest is written last, so it never names a year that is not there. Sorting reads the
+        victims twice, so store them first if they are costly to compute.
         """
         fields = dict.fromkeys([*self.properties, "lon", "lat", "incident_at", "cartodb_id"])
         before, after = map(text, YEAR_FILE.split("{}"))
