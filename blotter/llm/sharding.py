@@ -109,8 +109,8 @@ def _split_buckets(sizes: DataFrame, limit: int) -> dict[int, DataFrame]:
         last = min(first + max(needed, _FEWEST_BITS_PER_PASS), HASH_BITS)
         buckets, seen = materialize_with(
             _buckets_between(pending, first, last, limit),
-            largest="max(n_bytes) FILTER (WHERE splits)",
-            deepest="max(depth) FILTER (WHERE NOT splits)",
+            largest="max(IF(splits, n_bytes, NULL))",
+            deepest="max(IF(splits, NULL, depth))",
         )
         if seen["deepest"] is not None or seen["largest"] is None:
             pages[seen["deepest"] or 0] = buckets.where("NOT splits").selectExpr(
