@@ -43,6 +43,9 @@ FOLDS = 4
 # Each toxic document votes for this many of its words, and a term needs so many votes. A term
 # that only keeps company with stronger ones, as in copies of one text, gets none.
 VOTES_PER_DOCUMENT, FEWEST_VOTES = 3, 2
+# A document counts for a term once per use, up to a few times, and in full only if the term makes
+# up this share of its words. One stray use in a long text says little.
+MOST_COUNTED_USES, TELLING_DENSITY = 3, 0.005
 _CONFIDENCE_Z = 2.0
 
 
@@ -126,15 +129,15 @@ def _folds(texts: pa.Array) -> list[np.ndarray]:
 
 def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
     """A lexicon from all but each fold in turn, and last one from all folds."""
-    counts = sample.mapInArrow(_count_terms, "term bigint, fold int, toxic int, documents int")
+    counts = sample.mapInArrow(_count_terms, "term bigint, fold int, toxic float, uses float")
     sums = [
         F.sum(F.when(F.col("fold") != fold, F.col(name)).otherwise(0)).alias(f"{name}_{fold}")
         for fold in range(FOLDS + 1)
-        for name in ("toxic", "documents")
+        for name in ("toxic", "uses")
     ]
     base_rate = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     strengths = [
-        _strength(F.col(f"toxic_{fold}"), F.col(f"documents_{fold}"), base_rate)
+        _strength(F.col(f"toxic_{fold}"), F.col(f"uses_{fold}"), base_rate)
         for fold in range(FOLDS + 1)
     ]
     table = (
@@ -163,29 +166,35 @@ def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
     return [Lexicon(terms[keep], row[keep]) for keep, row in zip(kept, strengths)]
 
 
-def _strength(toxic: Column, documents: Column, base_rate: float) -> Column:
+def _strength(toxic: Column, uses: Column, base_rate: float) -> Column:
     """How far the Wilson lower bound of a term's toxic share lies from the base rate towards 1."""
     z = _CONFIDENCE_Z
-    spread = F.sqrt(toxic * (documents - toxic) / F.greatest(documents, F.lit(1)) + z * z / 4)
-    share = (toxic + z * z / 2 - z * spread) / (documents + z * z)
+    spread = F.sqrt(toxic * (uses - toxic) / F.greatest(uses, F.lit(1)) + z * z / 4)
+    share = (toxic + z * z / 2 - z * spread) / (uses + z * z)
     return (share - base_rate) / max(1 - base_rate, 1e-9)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term and fold, how many documents of a slice hold it and how many are toxic."""
+    """For each term and fold, its counted uses in a slice's documents and in the toxic ones."""
     for fold, batch in _slices_by_fold(batches):
         scanned = ScannedTexts(batch["text"])
         codes, terms = pd.factorize(scanned.terms.ravel())
-        codes = codes.reshape(scanned.terms.shape)[scanned.codes]
-        held = pd.unique((codes * len(batch) + ragged.owners(scanned.words.offsets)[:, None]).ravel())
+        # A word too short for a stem has itself in that place, which must not count again.
+        proper = (scanned.terms != scanned.terms[:, :1]) | (np.arange(scanned.terms.shape[1]) == 0)
+        held = codes.reshape(proper.shape)[scanned.codes] * len(batch)
+        held += ragged.owners(scanned.words.offsets)[:, None]
+        held, times = np.unique(held[proper[scanned.codes]], return_counts=True)
         codes, owners = np.divmod(held, len(batch))
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners]
+        telling = times / np.diff(scanned.words.offsets)[owners] / TELLING_DENSITY
+        # Sixteenths add up exactly, in whatever order Spark takes them.
+        uses = np.ceil(16 * np.minimum(times, MOST_COUNTED_USES) * np.minimum(telling, 1)) / 16
+        toxic = uses * batch["toxic"].to_numpy(zero_copy_only=False)[owners]
         yield pa.record_batch(
             {
                 "term": terms,
                 "fold": np.full(len(terms), fold, np.int32),
-                "toxic": np.bincount(codes[toxic], minlength=len(terms)).astype(np.int32),
-                "documents": np.bincount(codes).astype(np.int32),
+                "toxic": np.bincount(codes, toxic).astype(np.float32),
+                "uses": np.bincount(codes, uses).astype(np.float32),
             }
         )
 
