@@ -44,7 +44,7 @@ class CrossPolytopeHash:
             earlier, axis = np.nonzero(np.multiply.outer(*ranks) <= count)
             merits = merits[:, earlier] + np.take_along_axis(closeness, axes, axis=1)[:, axis]
             buckets = buckets[:, earlier] * closeness.shape[1] + axes[:, axis]
-            best = np.argsort(-merits, axis=1)[:, :count]
+            best = np.argsort(-merits, axis=1, kind="stable")[:, :count]
             buckets, merits = (np.take_along_axis(part, best, axis=1) for part in (buckets, merits))
         return buckets
 

@@ -124,6 +124,8 @@ def _article(elements: list[Element], blocks: list[_Block]) -> set[Element]:
     chars = _totals(elements, ((block.element, len(block.text)) for block in blocks))
     linked = _totals(elements, ((block.element, block.linked_chars) for block in blocks))
     lines = _totals(elements, ((block.element, 1) for block in blocks))
+    unlinked = (b for b in blocks if b.linked_chars < FEWEST_MENU_LINK_DENSITY * len(b.text))
+    prose = _totals(elements, ((block.element, 1) for block in unlinked))
     density = {element: linked[element] / size for element, size in chars.items()}
     points = Counter()
     for block in blocks:
@@ -153,7 +155,7 @@ def _article(elements: list[Element], blocks: list[_Block]) -> set[Element]:
 
     kept = set()
     for element in filter(chars.__contains__, elements):
-        is_menu = lines[element] > 1 and density[element] >= FEWEST_MENU_LINK_DENSITY
+        is_menu = lines[element] > 1 and not prose[element]
         if not is_menu and (element is best or element.parent in kept or continues_best(element)):
             kept.add(element)
     return kept

@@ -34,6 +34,8 @@ BUCKET_ROWS = 64
 MOST_PROBES = 1024
 # A task holds about this many components of vectors, and a quarter as many of queries.
 CELL_COMPONENTS = 4 << 20
+# Vectors are padded to this width at least, as narrower pseudo-rotations are too much alike.
+_NARROWEST = 32
 _PRODUCTS_AT_ONCE = 1 << 20
 _COMPONENTS_AT_ONCE = 1 << 16
 # Products from a matrix multiplication may be off by this share of the vectors' lengths.
@@ -50,7 +52,7 @@ class _Space(NamedTuple):
 
     @property
     def width(self) -> int:
-        return 1 << self.components.bit_length()
+        return max(1 << self.components.bit_length(), _NARROWEST)
 
     def on_sphere(self, vectors: pa.Array, is_query: bool) -> np.ndarray:
         """Unit vectors whose angles rank like the inner products (Neyshabur and Srebro, 2015)."""

@@ -32,6 +32,7 @@ _ENDS = {
 }
 _SHIELDS_PARAGRAPH = ("button", "noscript", "object", "template")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 # Far beyond Unicode, and too long for Python to read as a number.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
@@ -52,11 +53,24 @@ class Element:
 def parse_page(html: str) -> tuple[list[Element], list[list[tuple[Element, str]]]]:
     """The elements, root first and parents before children, and each block's runs of text."""
     builder = _TreeBuilder()
-    builder.feed(_ENDLESS_REFERENCE.sub("�", html))
+    builder.feed(_digestible(html))
     builder.close()
     return builder.elements, [runs for runs in builder.blocks if runs]
 
 
+def _digestible(html: str) -> str:
+    """The page as a browser takes it, where Python's parser would fail or take quadratic time.
+
+    A comment or tag that is never closed swallows the rest, and `<![` opens a comment.
+    """
+    comment = html.find("<!--", html.rfind("-->") + 1)
+    if comment > max(html.rfind("</script"), html.rfind("</style")):
+        html = html[:comment]
+    if unclosed := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: unclosed.start()]
+    return _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<! [")
+
+
 class _TreeBuilder(HTMLParser):
     """Forgives missing and stray end tags as browsers do, in linear time at any depth."""
 

@@ -19,7 +19,10 @@ from blotter.llm.piece_model import BYTE, CONTROL, SPACE, UNKNOWN, PieceModel, r
 from blotter.llm.piece_transducer import PieceTransducer
 
 _SLICE_BYTES = 6 << 20
-_UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
+_UNDECODED_BYTE = re.compile("[\udc80-\udcfe]")
+# Neither byte is ever valid UTF-8. The first stands in for both, which frees the second to keep
+# bytes on either side of a control id from forming one character.
+_INVALID, _BARRIER = 0xFE, b"\xff"
 
 
 def encode_pieces(
@@ -70,8 +73,9 @@ class PieceDecoder:
             surface[1:] if strips and piece.startswith(SPACE) else surface
             for piece, surface in zip(model.pieces, surfaces)
         ]
-        self._surfaces = pa.array(surfaces + as_first, pa.binary())
+        self._surfaces = pa.array([*surfaces, *as_first], pa.binary())
         self._silent = np.array(model.types) == CONTROL
+        self._is_byte = np.array(model.types) == BYTE
         self._unknown = model.types.index(UNKNOWN)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
@@ -80,7 +84,9 @@ class PieceDecoder:
         offsets = ragged.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
         ids = lists.flatten().fill_null(self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < size), ids, self._unknown)
-        silent = self._silent[ids]
+        after_byte = np.append(False, self._is_byte[ids])
+        after_byte[offsets] = False
+        silent = self._silent[ids] & ~after_byte[:-1]
         ids, offsets = ids[~silent], offsets - np.searchsorted(np.flatnonzero(silent), offsets)
         ids[offsets[:-1][np.diff(offsets) > 0]] += size
         spelled = pc.binary_join(ragged.to_lists(self._surfaces.take(ids), offsets), b"")
@@ -88,12 +94,14 @@ class PieceDecoder:
             return spelled.cast(pa.string())
         except pa.ArrowInvalid:
             texts = (data.decode(errors="surrogateescape") for data in spelled.to_pylist())
-            return pa.array([_UNDECODED_BYTE.sub("�", text) for text in texts])
+            return pa.array([_UNDECODED_BYTE.sub("�", text).replace("\udcff", "") for text in texts])
 
 
 def _surface(model: PieceModel, n: int) -> bytes:
     if model.types[n] == BYTE:
-        return bytes([int(model.pieces[n][1:-1], 16)])
+        return bytes([min(int(model.pieces[n][1:-1], 16), _INVALID)])
+    if model.types[n] == CONTROL:
+        return _BARRIER
     if model.types[n] == UNKNOWN:
         return model.unknown_surface.encode()
     return model.pieces[n].replace(SPACE, " ").encode()

@@ -28,7 +28,7 @@ from blotter.llm import addressable_codes, ragged
 from blotter.llm.frames import column, keyed_texts, text_slices
 from blotter.llm.word_encoder import WordEncoder
 from blotter.operators.joins import lookup
-from blotter.storage.files import qualify, read_range, replace_file
+from blotter.storage.files import find_files, qualify, read_range, replace_file
 from blotter.storage.scratch import materialize
 
 TEXT_BYTES_PER_FILE = 24 << 20
@@ -57,6 +57,8 @@ def write_tokens(
     """
     spark = documents.sparkSession
     store = TokenStore(spark, folder)
+    if find_files(spark, store.folder, "manifest"):
+        raise FileExistsError(f"{folder} already holds a token store.")
     write = partial(
         _write_files,
         folder=store.folder,
