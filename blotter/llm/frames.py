@@ -113,11 +113,19 @@ def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(narrow) if rows <= MOST_BROADCAST_ROWS else narrow
 
 
+def stored_for_join(narrow: DataFrame) -> DataFrame:
+    """Store a table of a few numbers per row, and `broadcast_if_few`.
+
+    Beyond that size the join is a plain shuffle, whose hot keys adaptive execution splits.
+    """
+    stored, seen = materialize_with(narrow, rows="count(*)")
+    return broadcast_if_few(stored, seen["rows"])
+
+
 def without_ids(frame: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     """The rows of `frame` whose `key` is not in the one column of `ids`."""
     unwanted = unused_name()
-    ids, seen = materialize_with(ids.toDF(unwanted), rows="count(*)")
-    ids = broadcast_if_few(ids, seen["rows"])
+    ids = stored_for_join(ids.toDF(unwanted))
     return frame.join(ids, column(key) == F.col(unwanted), "left_anti")
 
 

@@ -3,8 +3,10 @@
 1. Shingles are ordered rarest first, and each set is indexed under a prefix of its own.
 2. Equal sets become one. Sets that probably resemble each other are gathered in cells of bounded
    size, and a cell has one entry per index list, so a crowd of near copies makes no long lists.
-3. Each list is probed with block skipping. Cells that meet in enough lists are candidates.
-4. Two cells are compared through their pivots, from which all their members' answers follow. The
+3. Where a crowd fills many cells that all lie close around one pivot set, every two of their
+   members must link. Such a clique is indexed as one, and is never compared with itself.
+4. Each list is probed with block skipping. Cells that meet in enough lists are candidates.
+5. Two cells are compared through their pivots, from which all their members' answers follow. The
    links are counted and reduced to a spanning forest right there, so no pairs are ever listed.
 
 The order and the cells decide only how much work there is; no link depends on them. Shingles are
@@ -18,41 +20,31 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.sql import named
 from blotter.llm import ragged
 from blotter.llm.frames import (
-    broadcast_if_few,
     column,
-    keep_cores_busy,
     keyed_texts,
+    stored_for_join,
     text_slices,
     unused_name,
     whole_groups,
     without_ids,
 )
 from blotter.llm.set_relations import Cell, Threshold, probe_lists
-from blotter.llm.words import find_words, mix, ngram_hashes, utf8_bytes
+from blotter.llm.shingle_sets import LAST_RARE_TOKEN, describe_sets, shingle_sets
 from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup
 from blotter.storage.scratch import materialize, materialize_with
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 CELL_SETS, CELL_SHINGLES = 768, 1 << 20
-MOST_FREQUENT_SHINGLES = 1 << 20
-# A token is a shingle's hash below the binary order of magnitude of its frequency.
-_HASH_BITS = 58
-_HASH_MASK = (1 << _HASH_BITS) - 1
-_SHINGLES_PER_TALLY = 4 << 20
-_SETS = """id bigint, text_hash bigint, size int, digest bigint, digest_2 bigint, family bigint,
-    prefix array<bigint>, reaches array<int>"""
 _SAME_SET = ["digest", "digest_2"]
-_CELL = ", ".join(f"{field} array<bigint>" for field in Cell._fields)
+_CONTENT = ", ".join(f"{field} array<bigint>" for field in Cell._fields)
 
 
 def jaccard_join(
@@ -76,26 +68,24 @@ def jaccard_join(
     """
     threshold = Threshold(similarity)
     texts = keyed_texts(documents, doc_id, text).withColumn("text_hash", F.xxhash64("text"))
-    scanned = keep_cores_busy(texts)
-    describe = partial(
-        _describe_sets,
-        words=shingle_words,
-        threshold=threshold,
-        tiers=_frequency_tiers(scanned, shingle_words),
-    )
-    sets = materialize(scanned.mapInArrow(describe, _SETS))
+    pack = partial(_pack_cells, texts, words=shingle_words, threshold=threshold)
+    sets = describe_sets(texts, shingle_words, threshold)
     distinct = materialize(
         sets.where("size > 0")
         .groupBy(*_SAME_SET, "size", "family")
         .agg(*named(first="min(struct(id, text_hash))", copies="count(*)"))
         .select(*_SAME_SET, "size", "family", "first.*", "copies")
     )
-    in_cells = partial(_with_cell, crowds=_crowded_families(distinct, cell_sets))
-    members = in_cells(distinct)
-    pairs = materialize(_candidate_pairs(in_cells(sets), members, threshold))
-    cells = _pack_cells(texts, members, pairs, shingle_words)
-    outcome = _outcome(materialize(_compare_cells(pairs, cells, threshold)), distinct)
-    return lookup(sets.select("id", "size", *_SAME_SET), outcome, _SAME_SET).selectExpr(
+    crowds = _crowded_families(distinct, cell_sets)
+    members = _with_cell(distinct, crowds)
+    crowded = pack(members.where("cells > 1"))
+    cliques = stored_for_join(crowded.where("clique IS NOT NULL").select("cell", "clique"))
+
+    pairs = materialize(_candidate_pairs(_with_cell(sets, crowds), members, cliques, threshold))
+    wanted = pairs.selectExpr("explode(array(a, b)) AS cell").distinct()
+    others = pack(members.where("cells IS NULL").join(wanted, "cell", "left_semi"))
+    links = _compare_cells(pairs, crowded.union(others), threshold).union(_clique_links(crowded))
+    return sets.join(_outcome(materialize(links), distinct), _SAME_SET, "left").selectExpr(
         "id AS doc_id",
         "bigint(size) AS n_shingles",
         "coalesce(component_id, id) AS component_id",
@@ -119,103 +109,15 @@ def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", **options
     if not seen["repeated"]:
         return kept
     key = unused_name()
-    repeated = broadcast_if_few(verdicts.where("stays").select("doc_id").toDF(key), seen["repeated"])
-    once = documents.join(repeated, column(doc_id) == F.col(key)).dropDuplicates([key]).drop(key)
-    return kept.union(once)
-
-
-def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = utf8_bytes(pc.ascii_lower(texts))
-    found = find_words(data, offsets, (data != ord(" ")) & (data - np.uint8(ord("\t")) > 4))
-    hashes, offsets = ngram_hashes(found.hashes(), found.offsets, words)
-    return hashes.view(np.int64) & _HASH_MASK, offsets
-
-
-def _as_sets(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row sorted and without repeats."""
-    for start, stop in pairwise(offsets.tolist()):
-        tokens[start:stop].sort()
-    new = np.ones(len(tokens) + 1, bool)
-    new[1:-1] = tokens[1:] != tokens[:-1]
-    new[offsets] = True
-    return tokens[new[:-1]], offsets - np.searchsorted(np.flatnonzero(~new), offsets)
-
-
-def _frequency_tiers(texts: DataFrame, words: int) -> pd.Series:
-    """The order of magnitude of the most frequent shingles' document counts, over all documents."""
-    frequent = (
-        texts.select("text")
-        .mapInArrow(partial(_tally_shingles, words=words), "shingle bigint, documents bigint")
-        .groupBy("shingle")
-        .agg(*named(tier="least(floor(log2(sum(documents))), 31)"))
-        .where("tier > 1")
-    )
-    frequent = materialize(frequent)
-    lowest, kept = 32, 0
-    for tier, shingles in sorted(frequent.groupBy("tier").count().collect(), reverse=True):
-        if kept < MOST_FREQUENT_SHINGLES:
-            lowest, share = tier, min((MOST_FREQUENT_SHINGLES - kept) / shingles, 1)
-        kept += shingles
-    fits = f"tier > {lowest} OR tier = {lowest} AND shingle <= {int(kept and share * _HASH_MASK)}"
-    table = frequent.where(fits).toArrow()
-    return pd.Series(table["tier"].to_numpy().astype(np.int8), table["shingle"].to_numpy())
-
-
-def _tally_shingles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """The shingles that several documents of a stretch hold. The lone ones are nearly all."""
-    sets = (_as_sets(*_shingles(batch["text"], words))[0] for batch in text_slices(batches))
-    for stretch in ragged.gathered(sets, _SHINGLES_PER_TALLY):
-        shingles = np.concatenate(stretch)
-        shingles.sort()
-        repeated, times = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
-        yield pa.record_batch({"shingle": repeated, "documents": times + 1})
-
-
-def _describe_sets(
-    batches: Iterator[pa.RecordBatch], words: int, threshold: Threshold, tiers: pd.Series
-) -> Iterator[pa.RecordBatch]:
-    tier_bits = np.append(tiers.to_numpy(np.int64), 0) << _HASH_BITS
-    for batch in text_slices(batches):
-        shingles, offsets = _shingles(batch["text"], words)
-        tokens, offsets = _as_sets(shingles | tier_bits[tiers.index.get_indexer(shingles)], offsets)
-        sizes = np.diff(offsets)
-        lengths = threshold.prefix_lengths(sizes)
-        prefixes = ragged.offsets_of(lengths)
-        reaches = threshold.reach(np.repeat(sizes, lengths), ragged.places(prefixes))
-        mixed = mix(tokens.view(np.uint64))
-        yield pa.record_batch(
-            {
-                "id": batch["id"],
-                "text_hash": batch["text_hash"],
-                "size": sizes.astype(np.int32),
-                "digest": ragged.reduce_rows(np.add, mixed, offsets).view(np.int64),
-                "digest_2": ragged.reduce_rows(np.add, tokens, offsets),
-                "family": _families(tokens, offsets, lengths),
-                "prefix": ragged.to_lists(tokens[ragged.ranges(offsets[:-1], lengths)], prefixes),
-                "reaches": ragged.to_lists(reaches.clip(max=2**31 - 1).astype(np.int32), prefixes),
-            }
-        )
-
-
-def _families(tokens: np.ndarray, offsets: np.ndarray, prefix_lengths: np.ndarray) -> np.ndarray:
-    """A key that near copies tend to share: a set's lowest hash among its typical shingles.
-
-    Those are the rare ones if they fill the prefix. Otherwise they are the ones about as frequent
-    as its median, which leaves out both a copy's own edits and everybody's boilerplate.
-    """
-    tiers, sizes = np.append(tokens >> _HASH_BITS, 0).astype(np.int8), np.diff(offsets)
-    crowded = tiers[offsets[:-1] + prefix_lengths - 1] > 0
-    typical = np.repeat(crowded * tiers[offsets[:-1] + sizes // 2], sizes)
-    hashes = np.where(np.abs(tiers[:-1] - typical) <= 1, tokens & _HASH_MASK, _HASH_MASK)
-    return ragged.reduce_rows(np.minimum, hashes, offsets)
+    repeated = stored_for_join(verdicts.where("stays").select("doc_id").toDF(key))
+    once = documents.join(repeated, column(doc_id) == F.col(key)).dropDuplicates([key])
+    return kept.union(once.drop(key))
 
 
 def _crowded_families(distinct: DataFrame, cell_sets: int) -> DataFrame:
     """`family, cells` for the families that one cell cannot hold."""
     cells = f"ceil(greatest(count(*) / {cell_sets}, sum(size) / {CELL_SHINGLES}))"
-    crowds = distinct.groupBy("family").agg(*named(cells=cells)).where("cells > 1")
-    crowds, seen = materialize_with(crowds, rows="count(*)")
-    return broadcast_if_few(crowds, seen["rows"])
+    return stored_for_join(distinct.groupBy("family").agg(*named(cells=cells)).where("cells > 1"))
 
 
 def _with_cell(sets: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -223,25 +125,36 @@ def _with_cell(sets: DataFrame, crowds: DataFrame) -> DataFrame:
     return sets.join(crowds, "family", "left").withColumn("cell", cell)
 
 
-def _candidate_pairs(sets: DataFrame, members: DataFrame, threshold: Threshold) -> DataFrame:
-    """The cells `a, b` that may hold a link, including each cell of several sets with itself."""
-    entries = sets.selectExpr("cell", "size", "inline(arrays_zip(prefix, reaches)) AS (token, reach)")
-    # Only frequent tokens have entries enough to be worth combining before they meet.
-    frequent = entries.where(f"token > {_HASH_MASK}").groupBy("token", "cell")
-    entries = entries.where(f"token <= {_HASH_MASK}").unionByName(
-        frequent.agg(*named(size="min(size)", reach="max(reach)"))
+def _candidate_pairs(
+    sets: DataFrame, members: DataFrame, cliques: DataFrame, threshold: Threshold
+) -> DataFrame:
+    """The cells `a, b` that may hold a link and are not of one clique; a cell may be both."""
+    entries = sets.join(cliques, "cell", "left").selectExpr(
+        "coalesce(clique, cell) AS cell",
+        "size",
+        "inline(arrays_zip(prefix, reaches)) AS (token, reach)",
     )
+    # Only frequent tokens have entries enough to be worth combining before they meet.
+    frequent = entries.where(f"token > {LAST_RARE_TOKEN}").groupBy("token", "cell")
     meetings = (
-        entries.repartition("token")
+        entries.where(f"token <= {LAST_RARE_TOKEN}")
+        .unionByName(frequent.agg(*named(size="min(size)", reach="max(reach)")))
+        .repartition("token")
         .sortWithinPartitions("token")
-        .mapInArrow(partial(_meet, threshold=threshold), "a bigint, b bigint, met int, needed int")
+        .mapInArrow(partial(_meet, threshold=threshold), "a long, b long, met long, needed long")
     )
-    pairs = meetings.groupBy("a", "b").agg(*named(enough="sum(met) >= min(needed)")).where("enough")
-    shared = members.groupBy("cell").count().where("count > 1")
-    return pairs.select("a", "b").union(shared.select("cell", "cell"))
+    alone = members.join(cliques, "cell", "left_anti").selectExpr("cell", "cell", "1", "2")
+    pairs = meetings.union(alone).groupBy("a", "b").agg(*named(enough="sum(met) >= min(needed)"))
+    pairs = pairs.where("enough")
+    for side in "ab":
+        pairs = pairs.join(cliques.toDF("own_cell", side), side, "left")
+        pairs = pairs.withColumn(side, F.coalesce("own_cell", side)).select("a", "b")
+    return pairs
 
 
 def _meet(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterator[pa.RecordBatch]:
+    """In how many of a batch's lists two cells have `met`, and in how many a link would."""
+    by_position = [("token", "ascending"), ("size_min", "ascending"), ("reach_max", "descending")]
     for lists in whole_groups(batches, "token"):
         lengths = np.diff(ragged.offsets_of_runs(lists["token"].to_numpy()))
         if lengths.max() == 1:
@@ -250,40 +163,37 @@ def _meet(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterator[p
             pa.table(lists.filter(np.repeat(lengths > 1, lengths)))
             .group_by(["token", "cell"], use_threads=False)
             .aggregate([("size", "min"), ("reach", "max")])
-            .sort_by([("token", "ascending"), ("size_min", "ascending"), ("reach_max", "descending")])
-        )
-        tokens, cells, sizes, reaches = (
-            entries[name].to_numpy().astype(np.int64)
-            for name in ("token", "cell", "size_min", "reach_max")
+            .sort_by(by_position)
         )
+        tokens, cells, sizes, reaches = (np.asarray(part, np.int64) for part in entries.columns)
         for larger, smaller in probe_lists(tokens, sizes, reaches):
             a, b = np.sort([cells[larger], cells[smaller]], axis=0)
-            needed = threshold.least_shared(sizes[smaller]).astype(np.int32)
-            met = pa.table({"a": a, "b": b, "needed": needed}).group_by(["a", "b"], False)
+            met = pa.table({"a": a, "b": b, "needed": threshold.least_shared(sizes[smaller])})
+            met = met.group_by(["a", "b"], use_threads=False)
             met = met.aggregate([([], "count_all"), ("needed", "min")])
-            columns = [met["a"], met["b"], met["count_all"].cast(pa.int32()), met["needed_min"]]
-            yield from pa.table(columns, ["a", "b", "met", "needed"]).to_batches()
+            yield from met.rename_columns(["a", "b", "met", "needed"]).to_batches()
 
 
-def _pack_cells(texts: DataFrame, members: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """`cell, content` for the cells of some pair. Only their texts are shingled again."""
-    wanted = pairs.selectExpr("explode(array(a, b)) AS cell").distinct()
-    members, seen = materialize_with(
-        members.join(wanted, "cell", "left_semi").select("id", "text_hash", "cell", "copies"),
-        rows="count(*)",
-    )
+def _pack_cells(texts: DataFrame, sets: DataFrame, words: int, threshold: Threshold) -> DataFrame:
+    """`cell, clique, content` of some cells' sets. Only their texts are shingled again."""
+    sets = stored_for_join(sets.select("id", "text_hash", "cell", "copies"))
     return materialize(
-        texts.join(broadcast_if_few(members, seen["rows"]), ["id", "text_hash"])
+        texts.join(sets, ["id", "text_hash"])
         .repartition("cell")
         .dropDuplicates(["cell", "id", "text_hash"])
         .sortWithinPartitions("cell")
-        .mapInArrow(partial(_pack, words=words), f"cell bigint, content struct<{_CELL}>")
+        .mapInArrow(
+            partial(_pack, words=words, threshold=threshold),
+            f"cell bigint, clique bigint, content struct<{_CONTENT}>",
+        )
     )
 
 
-def _pack(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _pack(
+    batches: Iterator[pa.RecordBatch], words: int, threshold: Threshold
+) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(text_slices(batches), "cell"):
-        tokens, offsets = _as_sets(*_shingles(batch["text"], words))
+        tokens, offsets = shingle_sets(batch["text"], words)
         keys, ids, copies = (batch[name].to_numpy() for name in ("cell", "id", "copies"))
         groups, cells = ragged.offsets_of_runs(keys), []
         for start, stop in pairwise(groups):
@@ -291,15 +201,33 @@ def _pack(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
             members = ids[start:stop], copies[start:stop]
             cells.append(Cell.of(*members, tokens[own[0] : own[-1]], own - own[0]))
         fields = [pa.array(field, pa.list_(pa.int64())) for field in zip(*cells)]
-        content = pa.StructArray.from_arrays(fields, Cell._fields)
-        yield pa.record_batch({"cell": keys[groups[:-1]], "content": content})
+        yield pa.record_batch(
+            {
+                "cell": keys[groups[:-1]],
+                "clique": pa.array([cell.clique(threshold) for cell in cells], pa.int64()),
+                "content": pa.StructArray.from_arrays(fields, Cell._fields),
+            }
+        )
+
+
+def _clique_links(cells: DataFrame) -> DataFrame:
+    """The same as `_compare_cells`, for the sets of each clique among themselves."""
+    sets = cells.where("clique IS NOT NULL").selectExpr(
+        "clique", "inline(arrays_zip(content.ids, content.copies)) AS (id, copies)"
+    )
+    totals = sets.groupBy("clique").agg(*named(root="min(id)", documents="sum(copies)"))
+    linked = sets.join(stored_for_join(totals), "clique")
+    return linked.selectExpr("id", "root", "documents - copies AS links")
 
 
 def _compare_cells(pairs: DataFrame, cells: DataFrame, threshold: Threshold) -> DataFrame:
     """For each set with links in a pair of cells: how many, and the lowest id they lead to."""
-    pairs = lookup(pairs, cells.toDF("a", "ours"), ["a"], "inner")
+    # The pairs are small but their work is not, so Spark must not leave them to a few tasks.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        pairs.join(cells.toDF("b", "theirs"), "b")
+        pairs.join(cells.selectExpr("cell AS a", "content AS ours"), "a")
+        .repartition(tasks, "b")
+        .join(cells.selectExpr("cell AS b", "content AS theirs"), "b")
         .selectExpr("a = b AS same", "ours", "theirs")
         .mapInArrow(partial(_link, threshold=threshold), "id bigint, root bigint, links bigint")
     )
@@ -310,11 +238,9 @@ def _link(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterator[p
         for batch in batches:
             cells = _unpack(batch["ours"]), _unpack(batch["theirs"])
             for same, ours, theirs in zip(batch["same"].to_pylist(), *cells):
-                linked = threshold.links(ours.sizes[:, None], theirs.sizes, ours.distances(theirs))
-                if linked.any():
-                    yield _summarise_links(linked, ours, theirs, same)
+                yield ours.links(ours if same else theirs, threshold)
 
-    for found in ragged.gathered(links(), 1 << 16):
+    for found in ragged.gathered(filter(len, links()), 1 << 16):
         yield pa.record_batch(list(np.concatenate(found).T), ["id", "root", "links"])
 
 
@@ -323,28 +249,12 @@ def _unpack(contents: pa.StructArray) -> Iterator[Cell]:
     return map(Cell, *(np.split(values, offsets[1:-1]) for values, offsets in fields))
 
 
-def _summarise_links(linked: np.ndarray, ours: Cell, theirs: Cell, same: bool) -> np.ndarray:
-    """Rows of id, root and number of links, from the matrix of two cells' links."""
-    unlinked, our_roots, their_roots = np.iinfo(np.int64).max, ours.ids, theirs.ids
-    while True:
-        reached = np.where(linked, our_roots[:, None], unlinked).min(axis=0)
-        their_roots = np.minimum(their_roots, reached)
-        reached = np.where(linked, their_roots, unlinked).min(axis=1)
-        if (reached >= our_roots).all():
-            break
-        our_roots = np.minimum(our_roots, reached)
-    rows = np.stack([ours.ids, our_roots, linked @ theirs.copies - same * ours.copies], axis=1)
-    if not same:
-        rows = np.vstack([rows, np.stack([theirs.ids, their_roots, ours.copies @ linked], axis=1)])
-    return rows[rows[:, 2] > 0]
-
-
 def _outcome(links: DataFrame, distinct: DataFrame) -> DataFrame:
     """`component_id` and `n_links` of the sets that have copies or links."""
-    nodes = materialize(connected_components(links.selectExpr("id AS a", "root AS b").distinct()))
+    nodes = materialize(connected_components(links.selectExpr("id AS a", "root AS b")))
     lowest = nodes.groupBy("component").agg(*named(component_id="min(node)"))
     nodes = lookup(nodes, lowest, ["component"]).selectExpr("node AS id", "component_id")
-    return (
+    return stored_for_join(
         distinct.join(links.groupBy("id").agg(*named(links="sum(links)")), "id", "left")
         .where("copies > 1 OR links > 0")
         .join(nodes, "id", "left")

@@ -29,6 +29,10 @@ class Threshold:
         both = sizes + other_sizes
         return self._all * (both - distances) >= self._shared * (both + distances)
 
+    def keeps_together(self, sizes: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """Whether sets are so close to some pivot that they link with all others as close to it."""
+        return self.links(sizes, sizes, 2 * distances)
+
     def prefix_lengths(self, sizes: np.ndarray) -> np.ndarray:
         """How many leading tokens of each set are indexed."""
         return sizes - self._least_overlap(sizes) + self.least_shared(sizes)
@@ -118,6 +122,32 @@ class Cell(NamedTuple):
             np.subtract.at(distances.reshape(-1), pairs, 2 * ours[change])
         return distances
 
+    def links(self, other: Cell, threshold: Threshold) -> np.ndarray:
+        """Rows of id, lowest id reached and linked documents, for the linked members of both.
+
+        A cell may be compared with itself; a member's own copies are not counted then.
+        """
+        linked = threshold.links(self.sizes[:, None], other.sizes, self.distances(other))
+        unlinked, ours, theirs = np.iinfo(np.int64).max, self.ids, other.ids
+        while linked.any():
+            theirs = np.minimum(theirs, np.where(linked, ours[:, None], unlinked).min(axis=0))
+            reached = np.where(linked, theirs, unlinked).min(axis=1)
+            if (reached >= ours).all():
+                break
+            ours = np.minimum(ours, reached)
+        rows = np.stack([self.ids, ours, linked @ other.copies], axis=1)
+        if other is self:
+            rows[:, 2] -= self.copies
+        else:
+            rows = np.vstack([rows, np.stack([other.ids, theirs, self.copies @ linked], axis=1)])
+        return rows[rows[:, 2] > 0]
+
+    def clique(self, threshold: Threshold) -> int | None:
+        """A digest of the pivot if it keeps all members together, else None."""
+        distances = np.bincount(self.changed_by, minlength=len(self.ids))
+        together = threshold.keeps_together(self.sizes, distances).all()
+        return int(self.pivot.sum()) if together else None
+
 
 def _matches(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted value starts in a sorted array, and how often it occurs."""

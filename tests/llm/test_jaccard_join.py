@@ -12,7 +12,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from blotter.llm import frames, ragged
+from blotter.llm import frames, ragged, shingle_sets
+from blotter.llm import jaccard_join as join_module
 from blotter.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from blotter.llm.set_relations import Cell, probe_lists
 from tests import brute_force
@@ -24,7 +25,10 @@ SETS = st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1, max_size=6)
 
 def all_pairs_join(texts, size: int, similarity: str) -> list[tuple]:
     worded = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(w[n : n + size]) for n in range(max(len(w) - size + 1, bool(w)))} for w in worded]
+    sets = [
+        {tuple(words[n : n + size]) for n in range(max(len(words) - size + 1, bool(words)))}
+        for words in worded
+    ]
     links = [
         (a, b)
         for (a, ours), (b, theirs) in combinations(enumerate(sets), 2)
@@ -47,6 +51,7 @@ def crowded_corpus() -> list[str | None]:
         *odd_texts(40),
         *[base] * 60,
         *(edited(rng, base, rng.randint(1, 4)) for _ in range(150)),
+        *(f"{base} page{n % 70}" for n in range(100)),
         *chain,
         *(f"{passage} {prose(rng, rng.randint(1, 30))}" for _ in range(50)),
         *others,
@@ -64,12 +69,27 @@ def test_the_join_equals_comparing_all_pairs(spark):
 
 def test_small_cells_and_batches_and_no_broadcasts_change_nothing(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(frames, "MOST_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(shingle_sets, "MOST_FREQUENT_SHINGLES", 250)
     texts = crowded_corpus()
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 37):
         found = rows_of(jaccard_join(documents(spark, texts).repartition(3), cell_sets=16))
     assert found == all_pairs_join(texts, 5, "0.8")
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_cells(spark, monkeypatch):
+    compared, compare = [], join_module._compare_cells
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return compare(pairs, *arguments)
+
+    monkeypatch.setattr(join_module, "_compare_cells", counting)
+    base = prose(random.Random(8), 60)
+    found = jaccard_join(documents(spark, [f"{base} {n}" for n in range(3000)]), cell_sets=30)
+    assert rows_of(found) == [(n, 57, 0, 2999) for n in range(3000)]
+    assert compared == [0]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     exactly_similar = [(5, "a b c d e f g h"), (4, "a b c d e f g h i")]
     unlinked = [(1, None), (2, ""), (3, " "), (None, "x"), (None, "x")]
