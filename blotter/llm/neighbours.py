@@ -96,21 +96,25 @@ def nearest_neighbours(
 
     def search_all(some: DataFrame) -> DataFrame:
         return search(
-            rows.selectExpr("id", "vector", "0L AS cell", "0L AS bucket"),
-            some.selectExpr("id", "vector", "0L AS cell", "array(0L) AS buckets"),
+            rows.selectExpr("id", "vector", "cell", "0L AS bucket"),
+            some.selectExpr("id", "vector", "cell", "array(0L) AS buckets"),
         )
 
     turn = uniform_hash("id") * asked["rows"]
     sample = queries.where(turn < 2 * most_tuning_queries + 20).orderBy(turn, "id")
     sample = materialize(sample.limit(most_tuning_queries))
-    truth = search_all(sample).join(sample.selectExpr("id AS query_id", "vector AS query"), "query_id")
-    truth = rows.join(broadcast_if_few(truth, most_tuning_queries * k), F.expr("id = vec_id"))
-    truth = truth.dropDuplicates(["query_id", "id"]).select("query_id", "query", "vector").toArrow()
-    hashing, probes = _tune(truth, space, tables, recall)
+    truth = (
+        rows.selectExpr("id AS vec_id", "vector")
+        .join(broadcast_if_few(search_all(sample), most_tuning_queries * k), "vec_id")
+        .join(sample.selectExpr("id AS query_id", "vector AS query"), "query_id")
+        .dropDuplicates(["query_id", "vec_id"])
+    )
+    hashing, probes = _tune(truth.toArrow(), space, tables, recall)
 
     shared = {"space": space, "hashing": hashing, "cells": -(-space.rows // cell_rows)}
     filed = rows.select("id", "vector").mapInArrow(
-        partial(_file_vectors, **shared), _schema(rows, "cells array<bigint>, buckets array<bigint>")
+        partial(_file_vectors, **shared),
+        _schema(rows, "cells array<bigint>, buckets array<bigint>"),
     )
     probing = queries.select("id", "vector").mapInArrow(
         partial(_probe_buckets, count=probes, **shared),
@@ -131,11 +135,15 @@ def nearest_neighbours(
 
 
 def _usable(frame: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """`id, vector, length`. Any bad component makes the length null, infinite or not a number."""
+    """`id, vector, length`, and the one `cell` that holds everything in an exhaustive search.
+
+    Any bad component makes the length null, infinite or not a number.
+    """
     return (
         frame.select(column(vec_id).cast("bigint").alias("id"), column(vector).alias("vector"))
         .selectExpr("*", "sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)) AS length")
         .where("id IS NOT NULL AND length > 0 AND length < double('inf')")
+        .withColumn("cell", F.lit(0).cast("bigint"))
     )
 
 
@@ -275,7 +283,8 @@ def _contenders(
     """The queries and rows whose product is among the query's best `k`, give or take rounding."""
     probed, offsets = ragged.from_lists(probes)
     by_probe, by_bucket = np.argsort(probed), np.argsort(buckets)
-    probed, probers, buckets = probed[by_probe], ragged.owners(offsets)[by_probe], buckets[by_bucket]
+    probed, probers = probed[by_probe], ragged.owners(offsets)[by_probe]
+    buckets = buckets[by_bucket]
     longest = np.linalg.norm(vectors, axis=1).max(initial=0)
     margin = _ROUNDING * longest * np.linalg.norm(asking, axis=1)
     best, found = np.full((len(asking), k), -np.inf), [(probers[:0], by_bucket[:0], margin[:0])]
