@@ -94,7 +94,8 @@ class PieceDecoder:
             return spelled.cast(pa.string())
         except pa.ArrowInvalid:
             texts = (data.decode(errors="surrogateescape") for data in spelled.to_pylist())
-            return pa.array([_UNDECODED_BYTE.sub("�", text).replace("\udcff", "") for text in texts])
+            texts = (_UNDECODED_BYTE.sub("\N{REPLACEMENT CHARACTER}", text) for text in texts)
+            return pa.array([text.replace("\udcff", "") for text in texts])
 
 
 def _surface(model: PieceModel, n: int) -> bytes:

@@ -124,9 +124,10 @@ class ScannedTexts:
         capitals = classify_bytes(original, str.isupper).view(bool)
         repeats = (data == np.roll(data, 1)) & (classes == _LETTER)
         repeats[self.words.starts] = False
+        signs = (classes == _SIGN) | (classes == _LOOKALIKE)
         counts = {
             "capital_rate": ragged.count_rows(capitals, original_offsets),
-            "punctuation_rate": ragged.count_rows((classes > _OTHER) & (classes < _LETTER), offsets),
+            "punctuation_rate": ragged.count_rows(signs, offsets),
             "exclamation_rate": ragged.count_rows((data == ord("!")) | (data == ord("?")), offsets),
             "lookalike_rate": np.diff(np.searchsorted(self._disguised, offsets)),
             "stretching_rate": ragged.count_rows(repeats & np.roll(repeats, 1), offsets),

@@ -78,7 +78,8 @@ def fit_toxicity_model(
     if any of its labels says so. Without labelled documents, the model scores everything 0.
     """
     texts = documents.select(column(doc_id).alias("id"), text_of(text).alias("text"))
-    marks = labels.select(column(doc_id).alias("id"), (column(label).cast("int") > 0).alias("toxic"))
+    is_toxic = column(label).cast("int") > 0
+    marks = labels.select(column(doc_id).alias("id"), is_toxic.alias("toxic"))
     sample = _training_sample(texts, marks.dropna(), most_documents)
     *without_fold, lexicon = _learn_lexicons(sample)
     examples = sample.mapInArrow(
@@ -199,7 +200,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _votes(batches: Iterator[pa.RecordBatch], candidates: list[Lexicon]) -> Iterator[pa.RecordBatch]:
+def _votes(
+    batches: Iterator[pa.RecordBatch], candidates: list[Lexicon]
+) -> Iterator[pa.RecordBatch]:
     """The terms behind each document's strongest words, for each lexicon that may learn from it."""
     for batch in text_slices(batches):
         scanned = ScannedTexts(batch["text"])
@@ -216,7 +219,9 @@ def _votes(batches: Iterator[pa.RecordBatch], candidates: list[Lexicon]) -> Iter
             yield pa.record_batch({"lexicon": np.full(len(terms), number, np.int32), "term": terms})
 
 
-def _examples(batches: Iterator[pa.RecordBatch], lexicons: list[Lexicon]) -> Iterator[pa.RecordBatch]:
+def _examples(
+    batches: Iterator[pa.RecordBatch], lexicons: list[Lexicon]
+) -> Iterator[pa.RecordBatch]:
     for fold, batch in _slices_by_fold(batches):
         rows = _matrix(ScannedTexts(batch["text"]), lexicons[fold])
         features = ragged.to_lists(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])

@@ -16,10 +16,10 @@ SYLLABLES = {
     "cc": "ос ва ни ко ре ду ми шь".split(),
 }
 _FRAGMENTS = [
-    *("'s", "'ll", "'", "'S", " ", "  ", "\n", "\t", "\xa0", "　", "\x1c", "\x85", "\x00"),
+    *("'s", "'ll", "'", "'S", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "\x00"),
     *("a", "The", "ing", "re", "aaaa", "J̌", "İ", "ΑΣ", "é", "É", "ß", "µ", "日本語", "😀"),
     *("1", "23", "²", "!", ".", ",", "====", "▁", "�", "\U0001e4d0"),
-    *("<s>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("\N{IDEOGRAPHIC SPACE}", "<s>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
 

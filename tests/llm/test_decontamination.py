@@ -26,7 +26,8 @@ def plain_alignment(item, passage) -> int:
 def test_alignment_equals_the_plain_recurrence():
     rng = np.random.default_rng(0)
     items, passages = rng.integers(0, 6, (60, 15)), rng.integers(0, 6, (60, 40))
-    assert smith_waterman(items, passages)[0].tolist() == list(map(plain_alignment, items, passages))
+    expected = list(map(plain_alignment, items, passages))
+    assert smith_waterman(items, passages)[0].tolist() == expected
 
 
 @pytest.mark.parametrize("sections_per_block", [15, 10_000])
@@ -44,7 +45,9 @@ def test_verbatim_edited_and_partial_copies_are_found_and_nothing_else(spark, se
     texts += [" ".join(items[16].split()[:6]), " ".join(reversed(items[17].split()))]
     benchmark = frame(spark, ITEMS, list(enumerate(items)))
     found = rows_of(
-        find_contamination(documents(spark, texts), benchmark, sections_per_block=sections_per_block)
+        find_contamination(
+            documents(spark, texts), benchmark, sections_per_block=sections_per_block
+        )
     )
     assert [row[:2] for row in found] == [(n, n) for n in planted]
     assert found[0] == (0, 0, 80, 1.0, 1000, 1039)

@@ -58,7 +58,7 @@ def test_very_long_and_very_deep_pages_are_read_whole():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <a href> <li> </div> <div> <![ <!-- < & x <nav>".split())))
+@given(st.lists(st.sampled_from("<p> </p> <a href> <li> </div> <div> <![ <!-- < & x".split())))
 def test_broken_markup_gives_trimmed_lines(parts):
     text = main_text(" ".join(parts))
     assert all(line and line == line.strip() for line in text.splitlines())

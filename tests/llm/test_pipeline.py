@@ -57,6 +57,7 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, kept)
     rows = [(None, text), (0, None), (1, ""), (2, odd_texts(0)[5]), (3, text), (3, text)]
     docs = with_extras(frame(spark, DOCUMENTS, rows), "row", "toxicity", "lang_pred", "id", "score")
     result = stage(spark, docs, folder)
-    assert rows_of(result, "doc_id", "toxicity", "lang_pred") == [(n, "extra", "extra") for n in kept]
+    expected = [(n, "extra", "extra") for n in kept]
+    assert rows_of(result, "doc_id", "toxicity", "lang_pred") == expected
     assert name == "sentence_pieces" or result.dtypes == docs.dtypes
     assert stage(spark, docs.limit(0), folder).count() == 0

@@ -81,7 +81,8 @@ def test_page_texts_are_the_marked_articles(spark, folder):
 
 def test_toxicity_on_held_out_labels(spark, data_root):
     folder = str(data_root / "sf0.1")
-    labels, found = by_id(folder, "labels", "toxic"), rows_of(queries.toxicity_scores(spark, folder))
+    labels = by_id(folder, "labels", "toxic")
+    found = rows_of(queries.toxicity_scores(spark, folder))
     assert all(held_out == (zlib.crc32(b"%d" % n) % 4 == 2) for n, held_out, *_ in found)
     pairs = [(labels[n], predicted) for n, out, _, predicted in found if out and n in labels]
     truth, predicted = np.array(pairs, bool).T

@@ -78,7 +78,8 @@ def test_any_ids_are_decoded_like_the_library(spark, library):
     likely = [0, 1, 2, 35, 198, 172, 229, 133, 259, 272, 28705, 31999]
     lists = [rng.choices(likely, k=rng.randrange(1, 6)) for _ in range(1500)]
     rows = list(enumerate([*lists, None, [], [None], [-1, 32000]]))
-    found = rows_of(decode_pieces(frame(spark, "n int, ids array<int>", rows), FILE), "n", "decoded")
+    decoded = decode_pieces(frame(spark, "n int, ids array<int>", rows), FILE)
+    found = rows_of(decoded, "n", "decoded")
     assert [text for _, text in found] == [*map(library.decode, lists), "", "", " ⁇ ", " ⁇  ⁇ "]
 
 
