@@ -19,6 +19,8 @@ from blotter.storage.scratch import is_small
 SAMPLE_FRACTION = 0.01
 # A key with fewer rows than this is not worth splitting.
 FEWEST_HOT_ROWS = 20_000
+# Nor is one that gives fewer pairs than this.
+FEWEST_HOT_PAIRS = 4_000_000
 LEFT_SALT, RIGHT_SALT = "_left_salt", "_right_salt"
 
 
@@ -28,13 +30,16 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     where: str | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts`, which may have hot keys, to a table with few rows per key.
 
     `how` is `left`, `inner`, `left_semi` or `left_anti`. `where` is a further join condition.
+    If the facts are costly to compute, `like` is a cheaper frame with about the same keys, which
+    is sampled in their place.
     """
     keys = list(on)
-    if splits := _hot_key_splits(facts, on):
+    if splits := _hot_key_splits(facts if like is None else like, on):
         facts, table = _salt(facts, table, splits, LEFT_SALT)
         keys.append(LEFT_SALT)
     return _join(facts, table, keys, how, where)
@@ -43,16 +48,24 @@ def lookup(
 def balanced_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], where: str | None = None
 ) -> DataFrame:
-    """An inner join in which either side, or both, may have hot keys."""
-    return _join(*salt_both_sides(left, right, on), "inner", where)
+    """An inner join in which a key may be hot on either side, or in the pairs that it gives."""
+    prolific = _prolific_key_splits(left, right, on)
+    left, right, keys = salt_both_sides(left, right, on, prolific)
+    if prolific:
+        # Spark sizes tasks by their input, which for these says nothing about their work.
+        left, right = (side.repartition(_partitions(side), *keys) for side in (left, right))
+    return _join(left, right, keys, "inner", where)
 
 
 def salt_both_sides(
-    left: DataFrame, right: DataFrame, on: Sequence[str]
+    left: DataFrame, right: DataFrame, on: Sequence[str], at_least: str | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with salts for their hot keys, and the keys on which each pair now meets once."""
     keys = list(on)
     left_splits, right_splits = _hot_key_splits(left, on), _hot_key_splits(right, on)
+    if at_least:
+        left_splits = f"greatest({at_least}, {left_splits or 1})"
+        right_splits = f"greatest({at_least}, {right_splits or 1})"
     if left_splits:
         left, right = _salt(left, right, left_splits, LEFT_SALT)
         keys.append(LEFT_SALT)
@@ -102,7 +115,7 @@ def _hot_key_splits(frame: DataFrame, on: Sequence[str]) -> str | None:
     """
     if is_small(frame):
         return None
-    shares = 2 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = 2 * _partitions(frame)
     key = f"xxhash64({', '.join(on)})"
     sample = frame.select(*on).sample(SAMPLE_FRACTION, seed=0).selectExpr(f"{key} AS key")
     counts = sample.groupBy("key").count()
@@ -111,6 +124,40 @@ def _hot_key_splits(frame: DataFrame, on: Sequence[str]) -> str | None:
         .where(f"count * {shares} > sampled AND count >= {FEWEST_HOT_ROWS * SAMPLE_FRACTION}")
         .selectExpr("key", f"count * {shares} div sampled")
     )
+    return _splits_by_key(key, hot)
+
+
+def _prolific_key_splits(left: DataFrame, right: DataFrame, on: Sequence[str]) -> str | None:
+    """The same for keys with a large share of all pairs, which even small tables can have.
+
+    Both sides are split, so each by the square root of what the pairs need.
+    """
+    key, shares = f"xxhash64({', '.join(on)})", 2 * _partitions(left)
+
+    def rows(side: DataFrame, name: str) -> DataFrame:
+        fraction = 1.0 if is_small(side) else SAMPLE_FRACTION
+        sample = side.select(*on).dropna().sample(fraction, seed=0)
+        return sample.selectExpr(f"{key} AS key", f"1D / {fraction} AS {name}")
+
+    pairs = (
+        rows(left, "ours")
+        .unionByName(rows(right, "theirs"), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.expr("sum(ours) * sum(theirs) AS pairs"))
+    )
+    hot = (
+        pairs.withColumn("total", pairs.selectExpr("sum(pairs)").scalar())
+        .where(f"pairs * {shares} > total AND pairs >= {FEWEST_HOT_PAIRS}")
+        .selectExpr("key", f"floor(sqrt(pairs * {shares} / total))")
+    )
+    return _splits_by_key(key, hot)
+
+
+def _partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _splits_by_key(key: str, hot: DataFrame) -> str | None:
     hashes_by_splits = defaultdict(list)
     for key_hash, shares_filled in hot.collect():
         hashes_by_splits[1 << shares_filled.bit_length()].append(f"{key_hash}L")

@@ -40,6 +40,14 @@ def test_hot_keys_are_found_in_a_sample_and_dealt_out(spark):
     assert largest < 300_000 / 16
 
 
+def test_a_key_of_small_tables_is_dealt_out_if_it_gives_many_pairs(spark):
+    left, right = (materialize(skewed(spark, 9000, name).coalesce(1)) for name in "ab")
+    pairs = balanced_join(left, right, ["key"]).selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in pairs.groupBy("task").count().collect()]
+    assert sum(sizes) == 3000 * 3000 + 3000
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_positions_and_previous_rows_equal_windows(spark, either_way, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_STRETCH", 7)
     rows = materialize(skewed(spark, 200, "id").selectExpr("nvl(key, 1) AS key", "hash(id) AS t"))
