@@ -5,24 +5,26 @@ Every file appears atomically and replaces only a file of the same name.
 
 from __future__ import annotations
 
-import gzip
 import json
 import posixpath
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from blotter.functions.sql import named
-from blotter.storage.files import qualify, read_chunks, replace_file
+from blotter.sinks.deflate import GZIP_HEADER, deflate, gzip_trailer
+from blotter.storage.files import find_files, qualify, read_chunks, replace_file
 from blotter.storage.scratch import scratch_folder, scratch_scope
 
 # Beside a gzip copy lies a list of its blocks, so that many tasks can share reading it.
 INDEX_SUFFIX = ".index"
 
 _SEPARATOR = b",\n"
-_GZIP_LEVEL = 4
+_BLOCK = pa.struct(dict.fromkeys(["packed_bytes", "elements", "plain_bytes", "crc"], pa.int64()))
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -52,9 +54,9 @@ def write_json_arrays(
     """Write one JSON document per `name`, whose array has the JSON text `element` of each row.
 
     Elements stand one per line, so the files can be read back in splits. They are sorted,
-    rendered and compressed in parallel parts however few the documents are; all that is left for
-    one task is to append the finished parts' bytes to the file. The names in `always` are
-    written even if they have no element. Returns the names of the documents.
+    rendered and compressed in parallel parts however few the documents are. Each file and each
+    gzip copy then has a task of its own, which only appends the finished parts' bytes. The names
+    in `always` are written even if they have no element. Returns the names of the documents.
     """
     spark = rows.sparkSession
     target = qualify(spark, folder)
@@ -62,43 +64,49 @@ def write_json_arrays(
     if order:
         rows = rows.repartitionByRange("name", *order).sortWithinPartitions("name", *order)
 
-    def splice(name: str, parts: list[dict]) -> None:
-        plain = (read_chunks(part["path"], leave=len(_SEPARATOR)) for part in parts)
-        replace_file(f"{target}/{name}", _enclose(head, plain, _SEPARATOR, tail))
-        if gzip_copy:
-            _splice_gzip(f"{target}/{name}.gz", _gzip(head), parts, _gzip(tail))
+    def splice(name: str, packed: bool, parts: list[dict]) -> None:
+        if packed:
+            _splice_gzip(f"{target}/{name}.gz", head, parts, tail)
+        else:
+            plain = (read_chunks(part["path"], leave=len(_SEPARATOR)) for part in parts)
+            replace_file(f"{target}/{name}", _enclose(head, plain, _SEPARATOR, tail))
 
     def splice_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for document in batch.to_pylist():
-                splice(**document)
-            yield batch.select(["name"])
+        if parts := [part for batch in batches for part in batch.to_pylist()]:
+            parts.sort(key=lambda part: (part["task"], part["path"]))
+            splice(parts[0]["name"], parts[0]["packed"], parts)
+            yield pa.record_batch({"name": [parts[0]["name"]]})
 
-    @F.arrow_udf("array<array<bigint>>")
+    @F.arrow_udf(from_arrow_type(pa.list_(_BLOCK)))
     def compress(paths: pa.Array) -> pa.Array:
-        return pa.array(map(_compress, paths.to_pylist()), pa.list_(pa.list_(pa.int64())))
+        return pa.array(map(_compress, paths.to_pylist()), pa.list_(_BLOCK))
 
+    forms = [False, True][: 1 + gzip_copy]
     with scratch_scope(spark):
-        documents = (
-            _write_parts(rows, element)
-            .withColumn("blocks", compress("path") if gzip_copy else F.lit(0))
-            .repartition(spark.sparkContext.defaultParallelism, "name")
-            .groupBy("name")
-            .agg(*named(parts="sort_array(collect_list(struct(task, path, blocks)))"))
-        )
-        written = {row.name for row in documents.mapInArrow(splice_all, "name string").collect()}
-    for name in set(always) - written:
-        splice(name, [])
-    return sorted(written.union(always))
-
-
-def _write_parts(rows: DataFrame, element: str) -> DataFrame:
-    """Write every element with a comma, and list the part files with the `task` of each."""
+        names, parts = _write_parts(rows, element)
+        if names:
+            document = F.array_position(F.lit(names), F.col("name")) - 1
+            file = document * len(forms) + F.col("packed").cast("int")
+            (
+                parts.withColumn("blocks", compress("path") if gzip_copy else F.lit(0))
+                .withColumn("packed", F.explode(F.lit(forms)))
+                .repartitionById(len(names) * len(forms), file.cast("int"))
+                .mapInArrow(splice_all, "name string")
+                .write.save(format="noop", mode="append")
+            )
+    for name, packed in product(set(always) - set(names), forms):
+        splice(name, packed, [])
+    return sorted({*names, *always})
+
+
+def _write_parts(rows: DataFrame, element: str) -> tuple[list[str], DataFrame]:
+    """Write every element with a comma. Returns the names, and each part file with its `task`."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "parts")
     lines = rows.selectExpr("name", f"concat({element}, ',') AS value")
     lines.write.partitionBy("name").text(folder, compression="none")
-    return (
+    names = [path.rpartition("/name=")[2] for path in find_files(spark, folder, "name=*")]
+    return names, (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load(folder)
@@ -110,8 +118,8 @@ def _write_parts(rows: DataFrame, element: str) -> DataFrame:
     )
 
 
-def _compress(part: str) -> list[tuple[int, int]]:
-    """Gzip a part in blocks of whole lines; return each block's bytes and number of elements."""
+def _compress(part: str) -> list[tuple[int, ...]]:
+    """Deflate a part in blocks of whole lines, and describe each as a `_BLOCK`."""
     sizes = []
 
     def blocks() -> Iterator[bytes]:
@@ -123,8 +131,8 @@ def _compress(part: str) -> list[tuple[int, int]]:
         yield rest
 
     def pack(block: bytes) -> bytes:
-        packed = _gzip(block)
-        sizes.append((len(packed), block.count(b"\n", 0, -1) + 1))
+        packed = deflate(block)
+        sizes.append((len(packed), block.count(b"\n", 0, -1) + 1, *_measure(block)))
         return packed
 
     replace_file(_compressed(part), map(pack, blocks()))
@@ -132,24 +140,26 @@ def _compress(part: str) -> list[tuple[int, int]]:
 
 
 def _splice_gzip(uri: str, head: bytes, parts: list[dict], tail: bytes) -> None:
-    """Gzip streams in a row are one valid gzip file, so nothing is compressed again."""
-    separator = _gzip(_SEPARATOR)
+    """The deflated parts in a row are a single gzip member, so nothing is compressed again."""
+    start, separator = GZIP_HEADER + deflate(head), deflate(_SEPARATOR)
+    measures = ([(b["plain_bytes"], b["crc"]) for b in part["blocks"]] for part in parts)
+    trailer = gzip_trailer(_enclose(_measure(head), measures, _measure(_SEPARATOR), _measure(tail)))
     packed = (read_chunks(_compressed(part["path"])) for part in parts)
-    replace_file(uri, _enclose(head, packed, separator, tail))
+    replace_file(uri, _enclose(start, packed, separator, deflate(tail) + trailer))
 
     def index() -> Iterator[bytes]:
-        offset, first = len(head), 0
+        offset, first = len(start), 0
         for part in parts:
-            for length, elements in part["blocks"]:
-                entry = {"offset": offset, "length": length, "first": first}
+            for block in part["blocks"]:
+                entry = {"offset": offset, "length": block["packed_bytes"], "first": first}
                 yield json.dumps(entry).encode() + b"\n"
-                offset, first = offset + length, first + elements
+                offset, first = offset + block["packed_bytes"], first + block["elements"]
             offset += len(separator)
 
     replace_file(uri + INDEX_SUFFIX, index())
 
 
-def _enclose(head: bytes, parts: Iterable, separator: bytes, tail: bytes) -> Iterator[bytes]:
+def _enclose[T](head: T, parts: Iterable[Iterable[T]], separator: T, tail: T) -> Iterator[T]:
     yield head
     for number, chunks in enumerate(parts):
         if number:
@@ -160,8 +170,8 @@ def _enclose(head: bytes, parts: Iterable, separator: bytes, tail: bytes) -> Ite
 
 def _compressed(part: str) -> str:
     folder, name = posixpath.split(part)
-    return f"{folder}/_{name}.gz"
+    return f"{folder}/_{name}.deflate"
 
 
-def _gzip(data: bytes) -> bytes:
-    return gzip.compress(data, _GZIP_LEVEL, mtime=0)
+def _measure(data: bytes) -> tuple[int, int]:
+    return len(data), zlib.crc32(data)

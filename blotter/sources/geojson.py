@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.geometry import map_area, map_line, point
 from blotter.functions.json import parse_whole
-from blotter.functions.sql import named, text
-from blotter.operators.joins import lookup
+from blotter.functions.sql import text
 from blotter.operators.layout import evaluate_once, spread
-from blotter.sources.json_arrays import read_gzip_blocks
-from blotter.storage.scratch import materialize
+from blotter.sources.json_arrays import read_gzip_blocks, read_pieces
 
 POSITION = "array<double>"
 JSON_TEXT = "string"
@@ -47,20 +45,8 @@ def parse_documents(
     document is parsed in one pass. Only if some value does not fit the schema is it parsed again
     feature by feature, so that this value alone becomes null.
     """
-    members = _feature_members(properties, coordinates)
-    fast = parse_whole(column, f"struct<features:array<struct<{members}>>>")
-    as_text = text(_feature_members(dict.fromkeys(properties, "string"), JSON_TEXT))
-    position = "f.geometry.coordinates"
-    if coordinates != JSON_TEXT:
-        position = f"from_json({position}, '{coordinates}')"
-    careful = f"""transform(
-        transform({parse_whole(column, "struct<features:array<string>>")}.features,
-            source -> from_json(source, {as_text})),
-        f -> named_struct(
-            'properties', try_cast(f.properties AS {_struct_type(properties)}),
-            'geometry', named_struct('type', f.geometry.type, 'coordinates', {position})))"""
-    parsed = spread(documents).selectExpr("*", f"coalesce({fast}.features, {careful}) AS features")
-    return evaluate_once(parsed, "features")
+    features = _parse_features(column, properties, coordinates)
+    return evaluate_once(spread(documents).selectExpr("*", f"{features} AS features"), "features")
 
 
 def explode_features(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,85 +55,87 @@ def explode_features(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     return features.selectExpr(*keys, "feature_no", "feature.properties.*", "feature.geometry")
 
 
-def read_documents(
+def read_features(
     spark: SparkSession,
     paths: Sequence[str],
-    properties: Mapping[str, str],
+    properties: Mapping[str, str] | None,
     coordinates: str = POSITION,
 ) -> DataFrame:
-    """The features of FeatureCollection files in any layout, with their `path` and `feature_no`.
+    """The features of FeatureCollection files in any layout, with their `path`, `id` and `place`.
 
-    Each file is parsed whole by one task, which suits downloads and boundary files. An unreadable
-    file fails the read.
+    `place` sorts a file's features as they stand. Undeclared `properties` stay together, as a map
+    of texts. A file with its features on lines of their own, as this library and GDAL write them,
+    is read by many tasks, and any other by one. A damaged file fails the read.
     """
-    files = spark.read.text(list(paths), wholetext=True).selectExpr("_metadata.file_path", "value")
-    documents = parse_documents(files, "value", properties, coordinates).selectExpr(
-        "file_path AS path",
-        "coalesce(features, raise_error('Not a FeatureCollection: ' || file_path)) AS features",
-    )
-    return explode_features(documents, ["path"])
+    return _features_of(read_pieces(spark, paths, "features"), properties, coordinates)
 
 
 def read_feature_lines(
-    spark: SparkSession,
-    paths: Sequence[str],
-    properties: Mapping[str, str] | None,
-    coordinates: str = POSITION,
-    numbered: bool = False,
+    spark: SparkSession, paths: Sequence[str], properties: Mapping[str, str]
 ) -> DataFrame:
-    """The features of files that hold one per line, with their `file_name` and `id`.
-
-    That is the layout of this library, of GDAL and of newline-delimited GeoJSON. Many tasks can
-    read one such file unless it is gzipped. Undeclared `properties` stay together, as a map of
-    texts. `numbered` adds each feature's `feature_no` from 0.
-    """
-    schema = f"type string, id string, {_feature_members(properties, coordinates)}"
-    features = spark.read.json(list(paths), schema).where("type = 'Feature'")
-    fields = [
-        "_metadata.file_name",
-        "id",
-        "properties.*" if properties else "properties",
-        "geometry",
-    ]
-    if not numbered:
-        return features.selectExpr(*fields)
-    split = "struct(_metadata.file_path, _metadata.file_block_start) AS _split"
-    return _number_lines(features.selectExpr(*fields, split))
+    """Like `read_features`, for the Points of newline-delimited GeoJSON in order of file name."""
+    pieces = spark.read.text(list(paths)).selectExpr(
+        "_metadata.file_path AS path",
+        """struct(_metadata.file_name, _metadata.file_block_start AS split,
+            monotonically_increasing_id() AS line) AS piece""",
+        """concat('{"features":[', value, ']}') AS text""",
+    )
+    return _features_of(pieces, properties, POSITION)
 
 
 def read_gzip_features(
     spark: SparkSession, paths: Sequence[str], properties: Mapping[str, str]
 ) -> DataFrame:
-    """The Point features of this library's gzip copies, with `file_name` and `feature_no`."""
+    """The Point features of this library's gzip copies, with `path` and `feature_no`."""
     features = text(f"array<struct<{_feature_members(properties, POSITION)}>>")
     parsed = f"from_json(elements, {features}, map('mode', 'FAILFAST'))"
     return (
         read_gzip_blocks(spark, paths)
-        .selectExpr("file_name", "first", f"posexplode({parsed}) AS (place, feature)")
+        .selectExpr("path", "first", f"posexplode({parsed}) AS (place, feature)")
         .selectExpr(
-            "file_name", "feature.properties.*", "feature.geometry", "first + place AS feature_no"
+            "path", "feature.properties.*", "feature.geometry", "first + place AS feature_no"
         )
     )
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Lines of one file split get consecutive serials; the earlier splits give the offset."""
-    lines = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS _serial"))
-    through = "sum(size) OVER (PARTITION BY _split.file_path ORDER BY _split.file_block_start)"
-    splits = materialize(
-        lines.groupBy("_split")
-        .agg(*named(size="count(*)", first="min(_serial)"))
-        .selectExpr("_split", f"{through} - size - first AS _shift")
-    )
-    return lookup(lines, splits, ["_split"], "inner").selectExpr(
-        "* EXCEPT (_split, _serial, _shift)", "_serial + _shift AS feature_no"
+def _features_of(
+    pieces: DataFrame, properties: Mapping[str, str] | None, coordinates: str
+) -> DataFrame:
+    damage = "raise_error('Not a FeatureCollection: ' || path)"
+    features = f"coalesce({_parse_features('text', properties, coordinates)}, {damage})"
+    return pieces.selectExpr("path", "piece", f"posexplode({features}) AS (nth, found)").selectExpr(
+        "path",
+        "found.id",
+        "found.properties.*" if properties else "found.properties",
+        "found.geometry",
+        "struct(piece.*, nth) AS place",
     )
 
 
+def _parse_features(document: str, properties: Mapping[str, str] | None, coordinates: str) -> str:
+    members = _feature_members(properties, coordinates)
+    fast = parse_whole(document, f"struct<features:array<struct<{members}>>>")
+    as_text = text(_feature_members(properties and dict.fromkeys(properties, "string"), JSON_TEXT))
+    position = "f.geometry.coordinates"
+    if coordinates != JSON_TEXT:
+        position = f"from_json({position}, '{coordinates}')"
+    careful = f"""transform(
+        transform({parse_whole(document, "struct<features:array<string>>")}.features,
+            source -> from_json(source, {as_text})),
+        f -> named_struct(
+            'id', f.id,
+            'properties', try_cast(f.properties AS {_property_type(properties)}),
+            'geometry', named_struct('type', f.geometry.type, 'coordinates', {position})))"""
+    return f"coalesce({fast}.features, {careful})"
+
+
 def _feature_members(properties: Mapping[str, str] | None, coordinates: str) -> str:
-    declared = _struct_type(properties) if properties else "map<string,string>"
     geometry = _struct_type({"type": "string", "coordinates": coordinates})
-    return f"properties {declared}, geometry {geometry}"
+    return f"id string, properties {_property_type(properties)}, geometry {geometry}"
+
+
+def _property_type(properties: Mapping[str, str] | None) -> str:
+    return _struct_type(properties) if properties else "map<string,string>"
 
 
 def _struct_type(fields: Mapping[str, str]) -> str:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
-import re
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
@@ -11,51 +9,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.json import parse_whole
-from blotter.operators.layout import evaluate_once
+from blotter.functions.sql import named, text
+from blotter.sinks.deflate import inflate
 from blotter.sinks.documents import INDEX_SUFFIX
-from blotter.storage.files import qualify, read_range
+from blotter.storage.files import read_range
 
-_ONE_PER_LINE = re.compile(rb"\[\r?\n\{.*\},?\r?\n")
-_PEEK_BYTES = 1 << 20
+_BLANK = text(" \t\r\n\N{BOM}")
+_ELEMENTS = "IF(endswith(line, ','), left(line, length(line) - 1), line)"
+# Stands for a run of element lines while the rest of their file is checked.
+_PLACEHOLDER = "7241830659"
 
 
-def read_json_arrays(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    """The records of files that each hold one JSON array. A damaged file fails the read.
+def read_pieces(spark: SparkSession, paths: Sequence[str], member: str | None = None) -> DataFrame:
+    """JSON files that are an array, or an object with one as `member`, cut into smaller such texts.
 
-    A file with one record per line is read in splits. Any other layout must be parsed whole.
+    A row has the `path`, the `text` and a `piece` that sorts in file order. A file is cut at its
+    line ends, and so read in splits, if a first pass accounts for every line: a run of lines that
+    hold whole elements and the commas between them, within text that is valid around them. Any
+    other file is one piece, left for a parser to accept or refuse. An empty file is refused here.
     """
-    by_line = [
-        path
-        for path in paths
-        if _ONE_PER_LINE.match(read_range(qualify(spark, path), 0, _PEEK_BYTES))
-        and read_range(qualify(spark, path), -8, 8).rstrip().endswith(b"\n]")
-    ]
-    record = parse_whole("rtrim(',', value)", f"struct<{schema}>")
-    damage = "raise_error('A damaged record in ' || _metadata.file_path)"
+    texts = spark.read.text(list(paths))
+    verdicts = _line_layouts(_lines(texts), member).collect() if paths else []
+    if len(verdicts) < len(texts.inputFiles()):
+        raise ValueError(f"An empty file is among {', '.join(paths)}")
+    cut, whole = (
+        [unquote(row.path) for row in verdicts if row.by_line == by_line] for by_line in (1, 0)
+    )
+    opening, closing = (f'{{"{member}":[', "]}") if member else "[]"
     lines = (
-        spark.read.text(by_line)
-        .where("trim(value) NOT IN ('[', ']', '')")
-        .selectExpr(f"coalesce({record}, {damage}) AS record")
+        _lines(spark.read.text(cut))
+        .where("is_elements")
+        .selectExpr("path", "piece", f"concat('{opening}', {_ELEMENTS}, '{closing}') AS text")
+    )
+    files = spark.read.text(whole, wholetext=True).selectExpr(
+        "_metadata.file_path", "struct(0L AS split, 0L AS line)", f"ltrim({_BLANK}, value)"
     )
-    others = [path for path in paths if path not in by_line]
-    whole = spark.read.json(others, schema, multiLine=True, mode="FAILFAST")
-    return evaluate_once(lines).selectExpr("record.*").unionByName(whole)
+    return lines.union(files)
+
+
+def read_json_elements(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """`path` and the JSON text of each `element` of files that hold one array, in any layout.
+
+    A damaged file fails the read.
+    """
+    damage = "raise_error('Not a JSON array: ' || path)"
+    elements = f"coalesce({parse_whole('text', 'array<string>')}, {damage})"
+    return read_pieces(spark, paths).selectExpr("path", f"explode({elements}) AS element")
 
 
 def read_gzip_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The indexed gzip copies of `write_json_arrays`, as one row per block.
 
-    A row has the `file_name`, its `elements` as a JSON array, and the position of the `first`.
+    A row has the `path`, its `elements` as a JSON array, and the position of the `first`.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_pylist():
                 path = unquote(block["file_path"]).removesuffix(INDEX_SUFFIX)
-                lines = gzip.decompress(read_range(path, block["offset"], block["length"]))
+                lines = inflate(read_range(path, block["offset"], block["length"]))
                 yield pa.record_batch(
                     {
-                        "file_name": [path.rpartition("/")[2]],
+                        "path": [path],
                         "first": [block["first"]],
                         "elements": ["[" + lines.decode().removesuffix(",\n") + "]"],
                     }
@@ -66,5 +81,49 @@ def read_gzip_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         spark.read.json(indexes, "offset bigint, length bigint, first bigint")
         .selectExpr("*", "_metadata.file_path")
         .repartition(spark.sparkContext.defaultParallelism)
-        .mapInArrow(unpack, "file_name string, first bigint, elements string")
+        .mapInArrow(unpack, "path string, first bigint, elements string")
+    )
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    # A line that closed the brackets around it early would change the count.
+    is_whole = f"json_array_length(concat('[[', {_ELEMENTS}, '],0]')) <=> 2"
+    return (
+        texts.selectExpr(
+            "_metadata.file_path AS path",
+            "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS line)"
+            " AS piece",
+            f"btrim(value, {_BLANK}) AS line",
+        )
+        .where("line != ''")
+        .selectExpr("*", f"startswith(line, '{{') AND {is_whole} AS is_elements")
+    )
+
+
+def _line_layouts(lines: DataFrame, member: str | None) -> DataFrame:
+    """`path, by_line`. Only a file that must go to one task anyway has many other lines."""
+    last_only = "is_elements AND NOT endswith(line, ',')"
+    files = lines.groupBy("path").agg(
+        *named(
+            first="min(IF(is_elements, piece, NULL))",
+            last="max(IF(is_elements, piece, NULL))",
+            first_without_comma=f"min(IF({last_only}, piece, NULL))",
+            others="sort_array(collect_list(IF(is_elements, NULL, struct(piece, line))))",
+        )
+    )
+    before, after = (
+        rf"array_join(filter(others, other -> other.piece {side}).line, '\n')"
+        for side in ("< first", "> last")
+    )
+    rest = rf"concat_ws('\n', {before}, '{_PLACEHOLDER}', {after})"
+    found = (
+        f"{parse_whole(rest, f'struct<{member}:array<bigint>>')}.{member}"
+        if member
+        else parse_whole(rest, "array<bigint>")
+    )
+    return files.selectExpr(
+        "path",
+        f"""first_without_comma <=> last AND last IS NOT NULL
+            AND NOT exists(others, other -> other.piece BETWEEN first AND last)
+            AND {found} <=> array({_PLACEHOLDER}) AS by_line""",
     )

@@ -1,73 +1,93 @@
-"""The victim archive: one GeoJSON document per year, and a manifest of the years."""
+"""The victim archive: one GeoJSON document per year, and a manifest of the years.
+
+One task must append the bytes of a named file. Where a year is too large for that, or for any
+browser, the archive can instead be `partitioned`: a year is then a folder of part files with one
+feature per line, and `year_folders.json` says which folder holds each year.
+"""
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.sql import text
 from blotter.sinks.geojson import feature, point_geometry, write_collections
-from blotter.sources.geojson import POINT_GEOMETRY, read_feature_lines, read_gzip_features
-from blotter.storage.files import find_files, qualify, replace_file
+from blotter.sources.geojson import (
+    POINT_GEOMETRY,
+    read_feature_lines,
+    read_features,
+    read_gzip_features,
+)
+from blotter.storage.files import find_files, qualify, read_json, write_json
 
 # The file names that the dashboard requests.
 YEAR_FILE = "shootings_{}.json"
 MANIFEST_FILE = "data_years.json"
+FOLDERS_FILE = "year_folders.json"
 
 _YEAR_IN_NAME = YEAR_FILE.format("([0-9]+)")
+_YEAR_IN_PATH = "[_=]([0-9]+)(?:[.]json(?:[.]gz)?|/[^/]*)$"
 
 
 @dataclass(frozen=True)
 class YearlyArchive:
-    """A folder of yearly FeatureCollections whose features have the declared `properties`."""
+    """A folder of yearly features that have the declared `properties`.
+
+    `partitioned` chooses the layout of a new archive. One that exists keeps its own.
+    """
 
     spark: SparkSession
     folder: str
     properties: Mapping[str, str]
+    partitioned: bool = False
 
-    def write(self, victims: DataFrame, gzip_copy: bool = True) -> None:
+    def write(self, victims: DataFrame, gzip_copy: bool = True, tie: str = "cartodb_id") -> None:
         """Replace the years that `victims` has, each newest first, and leave other years alone.
 
-        `victims` has the properties, `lon`, `lat`, `cartodb_id` and a non-null `incident_at`. The
-        manifest is written last, so it never names a year that is not there. Sorting reads the
-        victims twice, so store them first if they are costly to compute.
+        `victims` has the properties, `lon`, `lat`, a non-null `incident_at` and the column that
+        breaks a `tie`. The manifest is written last, so it never names a year that is not there.
+        Sorting reads the victims twice, so store them first if they are costly to compute.
         """
-        fields = dict.fromkeys([*self.properties, "lon", "lat", "incident_at", "cartodb_id"])
-        before, after = map(text, YEAR_FILE.split("{}"))
-        write_collections(
-            victims.selectExpr(f"concat({before}, year(incident_at), {after}) AS name", *fields),
-            feature(f"struct({', '.join(self.properties)})", point_geometry("lon", "lat")),
-            self.folder,
-            order=[F.desc("incident_at"), F.asc("cartodb_id")],
-            gzip_copy=gzip_copy,
-        )
-        manifest = qualify(self.spark, f"{self.folder}/{MANIFEST_FILE}")
-        replace_file(manifest, [json.dumps(self.years()).encode()])
+        fields = dict.fromkeys([*self.properties, "lon", "lat", "incident_at", tie])
+        element = feature(f"struct({', '.join(self.properties)})", point_geometry("lon", "lat"))
+        order = [F.desc("incident_at"), F.asc(tie)]
+        if self.partitioned or self._year_folders():
+            self._write_parts(victims.select(*fields), element, order, gzip_copy)
+        else:
+            before, after = map(text, YEAR_FILE.split("{}"))
+            named = victims.selectExpr(f"{before} || year(incident_at) || {after} AS name", *fields)
+            write_collections(named, element, self.folder, order, gzip_copy)
+        write_json(self._path(MANIFEST_FILE), self.years())
 
     def exists(self) -> bool:
         """Whether anything has been published here, even a download without victims."""
         return bool(self.years() or find_files(self.spark, self.folder, MANIFEST_FILE))
 
     def years(self) -> list[int]:
-        """The years that have a document, newest first."""
-        return sorted(self._files(""), reverse=True)
+        """The years that have been written, newest first."""
+        return sorted(self._year_folders() or self._files(""), reverse=True)
 
-    def read(self, numbered: bool = False) -> DataFrame:
+    def read(self, placed: bool = False) -> DataFrame:
         """All years as one table, repeats included: `year`, the properties, `lon` and `lat`.
 
-        `numbered` adds `feature_no`, the place in the year from 0.
+        `placed` adds a `place` that sorts a year's victims as they are stored. Documents may have
+        any layout. A damaged one fails the read, as does one that the manifest names in vain.
         """
-        files = list(self._files("").values())
-        features = read_feature_lines(self.spark, files, self.properties, numbered=numbered)
-        return _as_victims(features.drop("id"))
+        if missing := set(read_json(self._path(MANIFEST_FILE), [])) - set(self.years()):
+            raise FileNotFoundError(f"{self.folder} has lost the years {sorted(missing)}.")
+        if folders := [self._path(folder) for folder in self._year_folders().values()]:
+            features = read_feature_lines(self.spark, folders, self.properties)
+        else:
+            features = read_features(self.spark, list(self._files("").values()), self.properties)
+        return _as_victims(features.drop("id") if placed else features.drop("id", "place"))
 
     def read_gzip_copies(self) -> DataFrame:
-        """The same table, numbered, from the compressed files that the dashboard loads."""
+        """The same table from the documents that the dashboard loads, with `feature_no` from 0."""
         files = list(self._files(".gz").values())
         return _as_victims(read_gzip_features(self.spark, files, self.properties))
 
@@ -79,16 +99,38 @@ class YearlyArchive:
             .selectExpr("year", "place + 1 AS year_position")
         )
 
+    def _write_parts(self, victims: DataFrame, element: str, order: list, compress: bool) -> None:
+        if self._files(""):
+            raise ValueError(f"{self.folder} already holds one document per year.")
+        edition = f"parts/{uuid4().hex[:12]}"
+        (
+            victims.withColumn("year", F.year("incident_at"))
+            .orderBy("year", *order)
+            .selectExpr("year", f"{element} AS value")
+            .write.partitionBy("year")
+            .text(self._path(edition), compression="gzip" if compress else "none")
+        )
+        written = find_files(self.spark, self._path(edition), "year=*")
+        years = [int(path.rpartition("=")[2]) for path in written]
+        folders = self._year_folders() | {year: f"{edition}/year={year}" for year in years}
+        write_json(self._path(FOLDERS_FILE), folders)
+
+    def _year_folders(self) -> dict[int, str]:
+        return {int(year): path for year, path in read_json(self._path(FOLDERS_FILE), {}).items()}
+
     def _files(self, suffix: str) -> dict[int, str]:
         paths = find_files(self.spark, self.folder, YEAR_FILE.format("*") + suffix)
         names = (re.fullmatch(f".*/{_YEAR_IN_NAME}{suffix}", path) for path in paths)
         return {int(name[1]): name[0] for name in names if name}
 
+    def _path(self, name: str) -> str:
+        return qualify(self.spark, f"{self.folder}/{name}")
+
 
 def _as_victims(features: DataFrame) -> DataFrame:
     return features.selectExpr(
-        f"int(regexp_extract(file_name, '{_YEAR_IN_NAME}')) AS year",
-        "* EXCEPT (file_name, geometry)",
+        f"int(regexp_extract(substring_index(path, '/', -2), '.*{_YEAR_IN_PATH}')) AS year",
+        "* EXCEPT (path, geometry)",
         f"{POINT_GEOMETRY}.x AS lon",
         f"{POINT_GEOMETRY}.y AS lat",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
@@ -44,6 +45,38 @@ def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(resolved) or [])
 
 
+def names_in(uri: str) -> list[str]:
+    """The names of the entries of the folder at a qualified path; none if it does not exist."""
+    file_system, path = _arrow_path(uri)
+    entries = file_system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
+    return [entry.base_name for entry in entries]
+
+
+def file_exists(uri: str) -> bool:
+    """Whether there is a file or folder at a qualified path."""
+    file_system, path = _arrow_path(uri)
+    return file_system.get_file_info(path).type != arrow_fs.FileType.NotFound
+
+
+def read_file(uri: str) -> bytes | None:
+    """The bytes of the file at a qualified path; None if there is none."""
+    try:
+        return b"".join(read_chunks(uri))
+    except FileNotFoundError:
+        return None
+
+
+def read_json(uri: str, default=None):
+    """The value in a small JSON file, or `default` if there is no such file."""
+    content = read_file(uri)
+    return default if content is None else json.loads(content)
+
+
+def write_json(uri: str, value) -> None:
+    """Replace a small JSON file."""
+    replace_file(uri, [json.dumps(value).encode()])
+
+
 def read_chunks(uri: str, leave: int = 0) -> Iterator[bytes]:
     """The bytes of the file at a qualified path, but for the last `leave`, a piece at a time."""
     file_system, path = _arrow_path(uri)

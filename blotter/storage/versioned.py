@@ -8,28 +8,31 @@ Nothing is deleted: earlier versions stay readable, and their retention is left
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import islice
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from blotter.functions.sql import named
-from blotter.operators.joins import lookup
-from blotter.storage.files import find_files
+from blotter.storage.buckets import BUCKET, configured_buckets, into_buckets, locate
+from blotter.storage.files import file_exists, names_in, qualify
 
-# After this many change sets, the next one is folded into a full copy, to keep reads short.
+# After this many change sets, they are folded into a full copy, to keep reads short.
 MOST_CHANGE_SETS = 32
 
-_COMPLETE = re.compile(r"(?P<path>.*/version=(?P<number>\d+)-(?P<kind>[a-z]+)-\w+)/_SUCCESS")
+_FOLDER = re.compile(r"version=(\d+)-([a-z]+)-(\d+)-(\w*)-\w+")
 
 
 class _Version(NamedTuple):
     number: int
     kind: str
+    buckets: int
+    load: str
     path: str
 
 
@@ -37,9 +40,9 @@ class _Version(NamedTuple):
 class VersionedTable:
     """A folder of numbered versions: full copies, added rows or changed rows.
 
-    Every write takes an optional version number and does nothing if that version is already
-    complete. A job that numbers its writes after its loads or micro-batches can therefore repeat
-    the last one after a stop. Such a job must be the table's only writer.
+    Every write takes an optional `version`, and does nothing if that is already complete. It is
+    the number of a micro-batch or the name of a load, so a job can repeat the last one after a
+    stop. Such a job must be the table's only writer.
     """
 
     spark: SparkSession
@@ -47,117 +50,130 @@ class VersionedTable:
     schema: str
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    bucket_by: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
     def next_version(self) -> int:
         """The number after that of the newest complete version; 0 for a new table."""
-        return max((version.number + 1 for version in self._versions()), default=0)
+        return next((version.number + 1 for version in self._complete()), 0)
 
     def exists(self) -> bool:
         """Whether any version is complete."""
-        return bool(self._versions())
+        return self.next_version() > 0
+
+    def has(self, version: int | str | None) -> bool:
+        """Whether the write with this number or name is done."""
+        if isinstance(version, str):
+            return any(self._complete(lambda found: found.load == version))
+        return version is not None and version < self.next_version()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version."""
         live = self._live(before)
         return self._resolve(self._scan(live), live)
 
-    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+    def read_matching(
+        self, wanted: DataFrame, before: int | None = None, within: Column | str = "true"
+    ) -> DataFrame:
         """The rows that agree with some row of `wanted`, whose columns are among the keys.
 
-        Other rows are dropped at the scan, so a small batch does not shuffle a large table.
+        Only the buckets of the wanted keys are read, and of those only the partitions `within`.
         """
         live = self._live(before)
-        rows = self._scan(live)
-        if live:
-            rows = lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
-        return self._resolve(rows, live)
+        rows = self._scan(live).where(within)
+        if not live:
+            return self._resolve(rows, live)
+        if self.bucket_by in wanted.columns:
+            wanted, touched = locate(wanted, self.bucket_by, sorted({v.buckets for v in live}))
+            rows = rows.where(touched)
+        return self._resolve(rows.join(wanted, wanted.columns, "left_semi"), live)
 
     def read_version(self, number: int) -> DataFrame:
         """Only the rows that one version wrote."""
-        wanted = [version for version in self._versions() if version.number == number]
-        return self._scan(wanted).selectExpr(*self._columns)
+        wanted = self._complete(lambda found: found.number == number and found.kind != "folded")
+        return self._scan(list(islice(wanted, 1))).selectExpr(*self._columns)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | str | None = None) -> None:
         """Make `rows` the whole table."""
         self._write(rows.selectExpr(*self._columns), "full", version)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
+    def append(self, rows: DataFrame, version: int | str | None = None) -> None:
         """Add rows."""
         self._write(rows.selectExpr(*self._columns), "added", version)
 
     def upsert(
-        self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None
+        self, rows: DataFrame, version: int | str | None = None, removed: DataFrame | None = None
     ) -> None:
-        """Insert or replace rows by key, and delete the other keys of `removed`.
+        """Insert or replace rows by key, and in a Parquet table delete the other `removed` keys.
 
         Only the change is written, so its cost does not grow with the table.
         """
-        live = self._live(version)
-        if not live:
-            self.replace(rows, version)
-            return
-        changes = rows.selectExpr(*self._columns, "false AS _removed")
+        changes = rows.selectExpr(*self._columns)
         if removed is not None:
             markers = removed.selectExpr(*self.keys, "true AS _removed")
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        if len(live) <= MOST_CHANGE_SETS:
+        if self.exists():
             self._write(changes, "changed", version)
         else:
-            newest = changes.selectExpr("*", f"'{live[-1].number + 1:010d}' AS version")
-            self.replace(self._newest_per_key(self._scan(live).unionByName(newest)), version)
+            self.replace(rows, version)
 
     @cached_property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _versions(self) -> list[_Version]:
-        found: dict[int, _Version] = {}
-        for marker in find_files(self.spark, self.path, "version=*/_SUCCESS"):
-            name = _COMPLETE.fullmatch(marker)
-            number = int(name["number"])
-            found.setdefault(number, _Version(number, name["kind"], name["path"]))
-        return list(found.values())
+    @cached_property
+    def _uri(self) -> str:
+        return qualify(self.spark, self.path)
+
+    def _complete(self, wanted=lambda found: True) -> Iterator[_Version]:
+        """Newest first, from one listing. Only the folders that are asked for are looked into."""
+        names = filter(None, map(_FOLDER.fullmatch, sorted(names_in(self._uri))))
+        found = [_Version(int(n[1]), n[2], int(n[3]), n[4], f"{self._uri}/{n[0]}") for n in names]
+        found.sort(key=lambda version: (-version.number, version.kind != "folded"))
+        return (v for v in found if wanted(v) and file_exists(f"{v.path}/_SUCCESS"))
 
     def _live(self, before: int | None) -> list[_Version]:
         """The last full copy and everything written after it."""
-        versions = [v for v in self._versions() if before is None or v.number < before]
-        start = max((at for at, v in enumerate(versions) if v.kind == "full"), default=0)
-        return versions[start:]
+        live = {}
+        for version in self._complete(lambda found: before is None or found.number < before):
+            if live.setdefault(version.number, version).kind in ("full", "folded"):
+                break
+        return sorted(live.values())
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        schema = f"{self.schema}, _removed boolean" if self.keys else self.schema
-        reader = self.spark.read.format(self.format).schema(f"{schema}, version string")
+        extras = ["_removed boolean"] * (bool(self.keys) and self.format == "parquet")
+        extras += ["version string"] + [f"{BUCKET} string"] * bool(self.bucket_by)
+        schema = ", ".join([self.schema, *extras])
         if not versions:
-            return reader.load([])
-        reader = reader.options(**self.options, basePath=self.path, mode="FAILFAST")
-        return reader.load([version.path for version in versions])
+            return self.spark.read.schema(schema).parquet()
+        reader = self.spark.read.options(**self.options, basePath=self.path, mode="FAILFAST")
+        return reader.load([version.path for version in versions], self.format, schema)
 
     def _resolve(self, rows: DataFrame, live: Sequence[_Version]) -> DataFrame:
         if any(version.kind == "changed" for version in live):
-            rows = self._newest_per_key(rows)
+            stays = "_removed IS NOT TRUE" if "_removed" in rows.columns else "true"
+            fields = ", ".join([*self._columns, f"{stays} AS _stays"])
+            newest = named(_newest=f"max_by(struct({fields}), struct(version, {stays}))")
+            rows = rows.groupBy(*self.keys).agg(*newest).selectExpr("_newest.*").where("_stays")
         return rows.selectExpr(*self._columns)
 
-    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        fields = ", ".join([*self._columns, "_removed"])
-        newest = f"max_by(struct({fields}), struct(version, _removed IS NOT TRUE))"
-        return (
-            rows.groupBy(*self.keys)
-            .agg(*named(_newest=newest))
-            .selectExpr("_newest.*")
-            .where("_removed IS NOT TRUE")
-        )
-
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        following = self.next_version()
-        if version is not None and version < following:
+    def _write(self, rows: DataFrame, kind: str, version: int | str | None) -> None:
+        if self.has(version):
             return
-        number = following if version is None else version
+        number = version if isinstance(version, int) else self.next_version()
+        self._save(rows, number, kind, version if isinstance(version, str) else "")
+        if len(self._live(None)) > MOST_CHANGE_SETS + 1:
+            self._save(self.read(), number, "folded")
+
+    def _save(self, rows: DataFrame, number: int, kind: str, load: str = "") -> None:
+        buckets = configured_buckets(self.spark) if self.bucket_by else 0
+        if buckets:
+            rows = into_buckets(rows, [self.bucket_by, *self.keys], buckets, self.partition_by)
         (
             rows.write.format(self.format)
             .options(**self.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .save(f"{self.path}/version={number:010d}-{kind}-{uuid4().hex[:12]}")
+            .partitionBy(*self.partition_by, *[BUCKET] * bool(buckets))
+            .save(f"{self.path}/version={number:010d}-{kind}-{buckets}-{load}-{uuid4().hex[:12]}")
         )

@@ -60,6 +60,10 @@ def local(outputs: Outputs, name: str = "") -> Path:
     return Path(outputs.path(name).removeprefix("file:"))
 
 
+def file_contents(outputs: Outputs, name: str = "") -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in local(outputs, name).rglob("*") if path.is_file()}
+
+
 def square(x: float, y: float, half: float) -> list[tuple]:
     return [
         (x + dx * half, y + dy * half) for dx, dy in [(-1, -1), (1, -1), (1, 1), (-1, 1), (-1, -1)]

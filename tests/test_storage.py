@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import gzip
 import json
+import zlib
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.sinks.documents import write_files, write_json_arrays
-from blotter.sources.json_arrays import read_gzip_blocks, read_json_arrays
+from blotter.sources.json_arrays import read_gzip_blocks, read_json_elements
 from blotter.storage import versioned
+from blotter.storage.buckets import BUCKETS_SETTING
 from blotter.storage.scratch import is_small, materialize, scratch_folder, scratch_scope
 from blotter.storage.versioned import VersionedTable
 from tests.builders import frame, rows_of, setting
@@ -54,16 +56,28 @@ def test_upserts_removals_and_earlier_versions(spark, table, monkeypatch):
     assert rows_of(table.read_matching(frame(spark, "k int", [(1,), (1,), (2,)]))) == [(1, None)]
     table.upsert(frame(spark, PAIRS, [(2, "again")]), removed=frame(spark, "k int", [(3,)]))
     assert rows_of(table.read()) == [(1, None), (2, "again"), (4, "d")]
-    assert rows_of(table.read_version(3)) == rows_of(table.read())
+    assert all("folded" in path for path in table.read().inputFiles())
     assert rows_of(table.read(before=2)) == [(1, None), (3, "c")]
 
 
-def test_a_numbered_write_happens_once(spark, table):
+@pytest.mark.parametrize("version", [0, "monday"])
+def test_a_numbered_or_named_write_happens_once(spark, table, version):
     for _ in range(2):
-        table.append(frame(spark, PAIRS, [(1, "a")]), version=0)
+        table.append(frame(spark, PAIRS, [(1, "a")]), version)
     assert rows_of(table.read()) == [(1, "a")]
 
 
+def test_appends_are_folded_and_the_number_of_buckets_may_change(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MOST_CHANGE_SETS", 1)
+    table = replace(table, keys=(), bucket_by="k")
+    for number in range(4):
+        with setting(spark, BUCKETS_SETTING, number + 2):
+            table.append(frame(spark, PAIRS, [(k, str(number)) for k in range(9)]))
+    assert rows_of(table.read_matching(frame(spark, "k int", [(5,)]))) == [(5, v) for v in "0123"]
+    assert len({path.split("/")[-3] for path in table.read().inputFiles()}) == 2
+    assert table.read_version(2).count() == 9
+
+
 def test_a_failed_write_leaves_the_old_table(spark, table):
     table.replace(frame(spark, PAIRS, [(1, "a")]))
     failing = spark.range(8).selectExpr("int(id) AS k", "IF(id = 7, raise_error('lost'), 'b') AS v")
@@ -81,8 +95,10 @@ def test_a_document_of_many_parts_is_one_ordered_json_file(spark, tmp_path):
     expected = {"few.json": [2, 1, 0], "many.json": list(range(499, 2, -1)), "none.json": []}
     assert {name: json.loads((tmp_path / name).read_text()) for name in names} == expected
     for name in names:
-        unpacked = gzip.decompress((tmp_path / f"{name}.gz").read_bytes())
+        member = zlib.decompressobj(31)
+        unpacked = member.decompress((tmp_path / f"{name}.gz").read_bytes())
         assert unpacked == (tmp_path / name).read_bytes()
+        assert member.eof and not member.unused_data
     blocks = read_gzip_blocks(spark, [str(tmp_path / "many.json.gz")]).collect()
     numbered = [pair for b in blocks for pair in enumerate(json.loads(b.elements), b.first)]
     assert len(blocks) > 4
@@ -93,7 +109,8 @@ def test_an_array_with_one_record_per_line_is_read_in_splits_unless_damaged(spar
     rows, path = spark.range(300).selectExpr("'a.json' AS name", "id"), tmp_path / "a.json"
     write_json_arrays(rows, "to_json(struct(id))", str(tmp_path))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
-        records = read_json_arrays(spark, [str(path)], "id bigint")
+        elements = read_json_elements(spark, [str(path)])
+        records = elements.selectExpr("bigint(parse_json(element):id)")
         assert rows_of(records) == rows_of(rows, "id")
         assert records.rdd.getNumPartitions() > 2
 
@@ -101,7 +118,25 @@ def test_an_array_with_one_record_per_line_is_read_in_splits_unless_damaged(spar
     for damaged in (path.read_text()[:-3], path.read_text().replace(":7}", ":7")):
         path.write_text(damaged)
         with pytest.raises(Exception, match="a.json"):
-            read_json_arrays(spark, [str(path)], "id bigint").collect()
+            read_json_elements(spark, [str(path)]).collect()
+
+
+def test_any_layout_of_a_valid_array_is_read(spark, tmp_path):
+    layouts = [
+        '[\n{"a":1},{"a":2}\n]',
+        '[\n{"a":1},\n{"a":\n2}\n]',
+        '[\n{"a":[{"b":1},\n{"b":2}]}\n]',
+        '[{"a":[\n{"b":1},\n{"b":2}\n]}]',
+        '[{"a":0},\r\n  {"a":1},\r\n\r\n  {"a":2}\r\n,{"a":3}]',
+        '\ufeff[\n{"a":"]"}\n,\n{}\n]\n\n',
+        "[\n]",
+    ]
+    for number, layout in enumerate(layouts):
+        (tmp_path / f"{number}.json").write_bytes(layout.encode())
+    found = read_json_elements(spark, [str(tmp_path)]).collect()
+    for number, layout in enumerate(layouts):
+        own = [json.loads(row.element) for row in found if row.path.endswith(f"{number}.json")]
+        assert own == json.loads(layout.encode())
 
 
 def test_files_replace_only_their_namesakes(spark, tmp_path):
