@@ -116,6 +116,12 @@ def to_degrees(vertex: str) -> str:
     return point(*STATE_PLANE.inverse(f"{vertex}.x", f"{vertex}.y"))
 
 
+def web_metres_to_feet(vertex: str) -> str:
+    """A point in EPSG:3857, which projects onto a sphere of the equator's radius, in feet."""
+    east, north = (f"{vertex}.{axis} / 6378137D" for axis in "xy")
+    return point(*STATE_PLANE.forward(f"degrees({east})", f"degrees(atan(sinh({north})))"))
+
+
 def web_mercator(lon: str, lat: str) -> tuple[str, str]:
     """The position on the square world map of web tiles, from 0 to 1, eastwards and southwards."""
     return f"(({lon} + 180) / 360)", f"((1 - asinh(tan(radians({lat}))) / pi()) / 2)"

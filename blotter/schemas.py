@@ -35,6 +35,9 @@ SOURCE_SCHEMAS = {
     "dataset_meta": "meta_key string, meta_value string",
 }
 
+# An optional further column of `court_records`: the record's JSON text, with every field it had.
+AS_SENT = "as_sent"
+
 # The boundary layers, in the order in which their labels are published.
 LAYERS = (
     "zip_code",

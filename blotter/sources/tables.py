@@ -41,9 +41,10 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One source table."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, *optional: str) -> DataFrame:
+    """One source table, with any `optional` further columns, which are null where it lacks them."""
+    schema = ", ".join([SOURCE_SCHEMAS[name], *optional])
+    return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
 def extract(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 import pytest
 
@@ -11,10 +12,10 @@ from blotter.jobs.downloads import load_download
 from blotter.jobs.streets import load_shapefiles
 from blotter.plans.centerlines import measure_segments
 from blotter.sources import landed
-from blotter.sources.geojson import POINT_GEOMETRY, read_feature_lines
+from blotter.sources.geojson import POINT_GEOMETRY, read_features
 from blotter.sources.html_tables import table_cells
 from blotter.sources.tables import Sources, extract
-from tests.builders import at, dbf_bytes, frame, rows_of, setting, shp_bytes, square
+from tests.builders import LAT, LON, X, Y, at, dbf_bytes, frame, rows_of, setting, shp_bytes, square
 
 
 def feature(geometry=None, **properties) -> dict:
@@ -58,16 +59,17 @@ def test_download_features_and_unreadable_pages(spark, outputs):
     assert rows_of(outputs.unreadable_pages.read()) == pages[3:]
 
 
-def test_feature_lines_are_numbered_across_file_splits(spark, tmp_path):
+def test_features_keep_their_order_across_file_splits(spark, tmp_path):
     lines = [json.dumps(feature({"type": "Point", "coordinates": [n, 0]}, n=n)) for n in range(300)]
     path = tmp_path / "year.json"
     path.write_text(
         '{\n"type": "FeatureCollection",\n"features": [\n' + ",\n".join(lines) + "\n]\n}\n"
     )
     with setting(spark, "spark.sql.files.maxPartitionBytes", "5000"):
-        features = read_feature_lines(spark, [str(path)], {"n": "int"}, numbered=True)
-    found = rows_of(features.selectExpr("feature_no", "n", f"{POINT_GEOMETRY}.x"))
-    assert found == [(n, n, n) for n in range(300)]
+        features = read_features(spark, [str(path)], {"n": "int"})
+        found = rows_of(features.selectExpr("place", "n", f"{POINT_GEOMETRY}.x"))
+    assert [row[1:] for row in found] == [(n, n) for n in range(300)]
+    assert len({place.split for place, *_ in found}) > 3
 
 
 def test_table_cells_ignore_markup_that_is_no_table(spark):
@@ -153,17 +155,58 @@ def test_landed_victims_and_reports(spark, tmp_path):
 
 
 def test_landed_streets(spark, tmp_path):
-    (tmp_path / "n.shp").write_bytes(shp_bytes([[[(0, 0), (3, 4)]], None]))
+    (tmp_path / "n.shp").write_bytes(shp_bytes([[[(9, 9), (9, 8)], [(0, 0), (3, 4)]], None]))
     records = [(7, "5.5", "MAIN ST"), (8, None, None)]
     (tmp_path / "n.dbf").write_bytes(dbf_bytes(records, ("SEG_ID", "LENGTH", "STNAME")))
-    assert rows_of(landed.read_street_network(spark, str(tmp_path))) == [
+    for table in ("street_network", "street_centerlines"):
+        main(["import", table, str(tmp_path), "--sources", str(tmp_path / "tables")])
+    sources = Sources(spark, str(tmp_path / "tables"))
+    assert rows_of(sources["street_network"]) == [
         (0, 7, None, None, 5.5, [(0, 0), (3, 4)]),
         (1, 8, None, None, None, None),
     ]
-    names = rows_of(landed.read_street_centerlines(spark, str(tmp_path)), "seg_id", "stname")
+    names = rows_of(sources["street_centerlines"], "seg_id", "stname")
     assert names == [(7, "MAIN ST"), (8, None)]
 
 
+def test_declared_coordinate_systems_are_converted_or_set_aside(spark, tmp_path):
+    degrees = 'GEOGCS["x", DATUM["WGS_1984"], PRIMEM["x", 0], UNIT["degree", 0.01745329251994]]'
+    mercator = f'PROJCS["WGS 84 / Pseudo-Mercator", {degrees}, UNIT["metre", 1]]'
+    metres = 6378137 * math.radians(LON), 6378137 * math.asinh(math.tan(math.radians(LAT)))
+    bundles = {
+        "degrees": (degrees, (LON, LAT)),
+        "mercator": (mercator, metres),
+        "old_datum": (degrees.replace("WGS_1984", "North_American_1927"), (LON, LAT)),
+        "other_unit": (mercator.replace('"metre", 1', '"foot", 0.3048'), metres),
+        "utm": (mercator.replace("Pseudo-Mercator", "UTM zone 18N"), metres),
+    }
+    for name, (wkt, vertex) in bundles.items():
+        (tmp_path / f"{name}.shp").write_bytes(shp_bytes([[[vertex, vertex]]]))
+        (tmp_path / f"{name}.dbf").write_bytes(dbf_bytes([(1, name, 0)]))
+        (tmp_path / f"{name}.prj").write_text(wkt)
+    main(["import", "street_centerlines", str(tmp_path), "--sources", str(tmp_path)])
+    found = Sources(spark, str(tmp_path))["street_centerlines"].selectExpr("stname", "geom[0]")
+    assert rows_of(found) == [(n, pytest.approx((X, Y), abs=0.01)) for n in list(bundles)[:2]]
+    refused = rows_of(spark.read.parquet(str(tmp_path / "quarantine/street_centerlines.parquet")))
+    assert [path.rpartition("/")[2] for path, why in refused if ".prj" in why] == list(bundles)[2:]
+
+
+def test_spellings_of_encodings(spark, outputs):
+    spellings = {"88591": "latin-1", "8859-1": "latin-1", "ANSI 1252": "cp1252", "65001": "utf-8"}
+    rows = [
+        (f"{cpg}.{extension}", at("2024-01-01"), content)
+        for cpg, codec in {**spellings, "Klingon": "utf-8"}.items()
+        for extension, content in [
+            ("shp", shp_bytes([None])),
+            ("dbf", dbf_bytes([(1, "CÔTE", 0)], encoding=codec)),
+            ("cpg", cpg.encode()),
+        ]
+    ]
+    segments = load_shapefiles(frame(spark, "street_files", rows), outputs)
+    assert dict(rows_of(segments, "bundle", "stname")) == dict.fromkeys(spellings, "CÔTE")
+    assert rows_of(outputs.damaged_bundles.read(), "bundle") == [("Klingon",)]
+
+
 def test_importing_a_csv_history(spark, tmp_path):
     (tmp_path / "daily.csv").write_text("date,total\n2020-06-02 11:59:00,166.0\nsoon,1\n")
     main(["import", "daily_totals", str(tmp_path / "daily.csv"), "--sources", str(tmp_path)])
