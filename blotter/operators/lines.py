@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.sql import named
-from blotter.operators.components import connected_components, with_component
 from blotter.operators.proximity import segment_distance
 from blotter.operators.tiling import ranges
 from blotter.schemas import LINE
-from blotter.storage.scratch import materialize
 
 BOTH_ENDS = "inline(array(geom[0], element_at(geom, -1)))"
 
@@ -32,26 +30,15 @@ def joints(lines: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def cut_runs(lines: DataFrame, run_id: str, lines_per_piece: int) -> DataFrame:
-    """Add a `piece` that divides each run into contiguous stretches of about the given size.
-
-    Cutting at the joints that a hash picks needs no walk along the run.
-    """
-    lines = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS line_id"))
-    uncut = joints(lines, [run_id]).where(f"pmod(xxhash64(x, y), {lines_per_piece}) > 0")
-    return with_component(lines, "line_id", connected_components(uncut), "piece").drop("line_id")
-
-
 def merge_runs(lines: DataFrame, *run: str) -> DataFrame:
     """Join the lines (`geom`) of each unbranched chain or loop into one, whatever their direction.
 
-    The result starts at its lower end, so it does not depend on the order of the rows. A run
-    becomes one row; use `cut_runs` first on any that may be too long for that.
+    The result starts at its lower end, so it does not depend on the order of the rows.
     """
 
     @F.arrow_udf(LINE)
     def chain(runs: pa.Array) -> pa.Array:
-        return pa.array(map(_chain, runs.to_pylist()), runs.type.value_type)
+        return _chain(runs)
 
     return lines.groupBy(*run).agg(chain(F.sort_array(F.collect_list("geom"))).alias("geom"))
 
@@ -78,31 +65,42 @@ def kept_vertices(ring: str, tolerance: float) -> Column:
     return thin(F.expr(ring))
 
 
-def _chain(lines: list[list[dict]]) -> list[dict]:
-    def place(vertex: dict) -> tuple[float, float]:
-        return vertex["x"], vertex["y"]
-
-    leaving = defaultdict(dict)
-    for number, line in enumerate(lines):
-        leaving[place(line[-1])][number] = line[::-1]
-        leaving[place(line[0])][number] = line
-    here = min(leaving, key=lambda end: (len(leaving[end]), end))
-    chained = []
-    while leaving[here]:
-        number, line = leaving[here].popitem()
-        chained += line[1:] if chained else line
-        here = place(line[-1])
-        leaving[here].pop(number, None)
-    return chained
+def _chain(runs: pa.ListArray) -> pa.ListArray:
+    """Order the lines of all runs at once by pointer jumping. Line `i` starts at end `2 i`."""
+    lines, run_of = runs.flatten(), np.repeat(pc.list_parent_indices(runs), 2)
+    vertices, sizes = lines.flatten(), lines.value_lengths().to_numpy()
+    tips = np.stack([np.cumsum(sizes) - sizes, np.cumsum(sizes) - 1], axis=1).ravel()
+    x, y = (vertices.field(axis).to_numpy()[tips] for axis in "xy")
+    order, ends = np.lexsort([y, x, run_of]), np.arange(len(tips))
+    meet = np.flatnonzero(~np.diff(np.stack([run_of, x, y])[:, order]).any(axis=0))
+    partner = np.full(len(tips) + 1, -1)
+    partner[order[meet]], partner[order[meet + 1]] = order[meet + 1], order[meet]
+    # A run starts at its lowest loose end. A loop has none, and is opened at its lowest joint.
+    run_starts = np.searchsorted(run_of, np.arange(len(runs)))
+    first = np.lexsort([y, x, partner[:-1] >= 0, run_of])[run_starts]
+    partner[partner[first]] = -1
+    partner[first] = -1
+
+    last = np.where(partner[ends ^ 1] < 0, ends, partner[ends ^ 1])
+    remaining = (last != ends).astype(np.int64)
+    for _ in range(len(tips).bit_length()):
+        remaining, last = remaining + remaining[last], last[last]
+    entered = np.flatnonzero(last == last[first][run_of])
+    entered = entered[np.lexsort([-remaining[entered], run_of[entered]])]
+    line, step = ranges((entered != first[run_of[entered]]).astype(np.int64), sizes[entered // 2])
+    chained = tips[entered[line]] + np.where(entered[line] % 2, -step, step)
+    offsets = np.searchsorted(run_of[entered[line]], np.arange(len(runs) + 1))
+    return pa.ListArray.from_arrays(offsets, vertices.take(chained))
 
 
 def _thin(points: np.ndarray, ring_of: np.ndarray, tolerance: float) -> np.ndarray:
-    """Try to drop every second kept vertex of all rings at once, until neither half yields."""
+    """Try to drop every second kept vertex of each ring, all at once, until neither half yields."""
     keep = np.ones(len(points), dtype=bool)
     idle_sweeps, parity = 0, 0
     while idle_sweeps < 2:
         kept = np.flatnonzero(keep)
-        middle = np.arange(1 + parity, len(kept) - 1, 2)
+        place = np.arange(len(kept)) - np.searchsorted(ring_of[kept], ring_of[kept])
+        middle = 1 + np.flatnonzero(place[1:-1] % 2 != parity)
         middle = middle[ring_of[kept[middle - 1]] == ring_of[kept[middle + 1]]]
         strays = _strays_from_chord(points, kept[middle - 1], kept[middle + 1], tolerance)
         droppable = kept[middle[~strays]]

@@ -1,167 +1,198 @@
 """Cutting map features into Mapbox Vector Tiles (specification 2.1).
 
-Spark assigns features to tiles and gathers each tile's features; a task then clips and encodes one
-tile at a time. Every layer is a tile set of its own, so that a map loads only what it shows.
+Features are clipped and drawn where they lie, a batch at a time, so only each tile's own few bytes
+of a shape are shuffled. Every layer is a tile set of its own, so a map loads only what it shows.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from blotter.functions import geometry
-from blotter.functions.sql import double, named
-from blotter.operators.joins import lookup
-from blotter.storage.scratch import materialize
+from blotter.functions.sql import double
+from blotter.sinks.protobuf import bytes_field, grouped, joined, number_field, varints, zigzag
 
 # The specification's geometry types, and its usual number of units across a tile.
 POINT, LINESTRING, POLYGON = 1, 2, 3
 EXTENT = 4096
-# A tile with more features than this continues on further sheets, so that none is lost.
-FEATURES_PER_SHEET = 100_000
 
 TILE = ["layer", "zoom", "tile_x", "tile_y"]
-_SHEET = "layer string, zoom int, tile_x int, tile_y int, sheet int, n_features int, tile binary"
+_ADDRESS = "layer string, zoom int, tile_x int, tile_y int"
+_DRAWN = f"""{_ADDRESS}, kind int, labels array<struct<key:string,value:string>>,
+    numbers array<struct<key:string,value:bigint>>, commands binary"""
 _BUFFER = 64
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 
 
-def encode_tiles(features: DataFrame, features_per_sheet: int = FEATURES_PER_SHEET) -> DataFrame:
-    """One row per `TILE` and `sheet`, with `n_features` and the encoded `tile`.
+def encode_tiles(features: DataFrame) -> DataFrame:
+    """One row per `TILE`: `n_features`, `n_too_small` and the whole encoded `tile`.
 
     `features` has `layer`, `zoom`, the geometry `kind`, a map of text `labels`, a map of whole
     `numbers`, and `paths`: a point, a line, or one polygon's rings with the interior on the left,
-    in Web Mercator coordinates from 0 to 1.
+    in Web Mercator coordinates from 0 to 1. A shape that rounds to nothing is only counted.
     """
 
-    def tiles(axis: str) -> str:
-        margin = double(_BUFFER / EXTENT)
-        pad = f"IF(kind = {POINT}, 0D, {margin})"
-        ends = (f"floor(min_{axis} * across - {pad})", f"floor(max_{axis} * across + {pad})")
-        first, last = (f"int(least(greatest({end}, 0), across - 1))" for end in ends)
-        return f"explode(sequence({first}, {last})) AS tile_{axis}"
-
-    def units(axis: str) -> str:
-        return f"bigint(rint((vertex.{axis} * across - tile_{axis}) * {EXTENT}))"
-
-    position = f"array({units('x')}, {units('y')})"
-    local = f"transform(paths, path -> transform(path, vertex -> {position}))"
-    placed = materialize(
-        features.selectExpr("*", "shiftleft(1, zoom) AS across", *geometry.bounds("paths[0]"))
-        .selectExpr("*", tiles("x"))
-        .selectExpr("*", tiles("y"))
-        .selectExpr(*TILE, f"to_json(struct(kind, labels, numbers, {local} AS paths)) AS feature")
-        .selectExpr("*", "monotonically_increasing_id() AS serial")
+    def stated(name: str, kind: str) -> str:
+        entries = f"map_entries(CAST({name} AS map<string,{kind}>))"
+        return f"filter({entries}, entry -> entry.value IS NOT NULL) AS {name}"
+
+    def in_units(vertex: str) -> str:
+        scale = f"shiftleft(1, zoom) * {double(EXTENT)}"
+        return geometry.point(*(f"rint({vertex}.{axis} * {scale})" for axis in "xy"))
+
+    paths = f"transform(paths, path -> {geometry.map_line('path', in_units)}) AS paths"
+    properties = stated("labels", "string"), stated("numbers", "bigint")
+    return (
+        features.selectExpr("layer", "zoom", "kind", *properties, paths)
+        .mapInArrow(_draw, _DRAWN)
+        .groupBy(*TILE)
+        .applyInArrow(_encode_tile, f"{_ADDRESS}, n_features int, n_too_small int, tile binary")
     )
-    crowded = (
-        placed.groupBy(*TILE)
-        .agg(*named(sheets=f"ceil(count(*) / {features_per_sheet})"))
-        .where("sheets > 1")
+
+
+def _draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each feature's commands for every tile that shows it, or none for one tile if none does."""
+    for batch in filter(len, batches):
+        paths, owner = batch["paths"].flatten(), pc.list_parent_indices(batch["paths"]).to_numpy()
+        points = np.stack([paths.flatten().field(axis).to_numpy() for axis in "xy"], axis=1)
+        kinds, last_tiles = batch["kind"].to_numpy()[owner], 2 ** batch["zoom"].to_numpy() - 1
+        sources, tiles, points, path_of = _cut_into_tiles(
+            points, pc.list_parent_indices(paths).to_numpy(), kinds, last_tiles[owner]
+        )
+        is_hole = (np.diff(owner, prepend=-1) == 0)[sources]
+        shapes, shape_of = np.unique(np.c_[owner[sources], tiles], axis=0, return_inverse=True)
+        points = (np.rint(points) - tiles[path_of] * EXTENT).astype(np.int64)
+        points, path_of = _visible(points, path_of, kinds[sources], is_hole, shape_of)
+        commands = _commands(points, path_of, kinds[sources], shape_of)
+        commands = grouped(commands, shape_of, len(shapes))
+
+        shown = pc.binary_length(commands).to_numpy() > 0
+        is_first = np.diff(shapes[:, 0], prepend=-1) > 0
+        wanted = shown | is_first & ~np.isin(shapes[:, 0], shapes[shown, 0])
+        feature, tile_x, tile_y = shapes[wanted].T.astype(np.int32)
+        rows = batch.drop_columns("paths").take(feature)
+        rows = rows.add_column(2, "tile_x", pa.array(tile_x))
+        rows = rows.add_column(3, "tile_y", pa.array(tile_y))
+        yield rows.append_column("commands", commands.filter(wanted))
+
+
+def _cut_into_tiles(points: np.ndarray, path_of: np.ndarray, kinds: np.ndarray, last: np.ndarray):
+    """Halve each path's range of tiles until it is one tile, clipping rings on the way.
+
+    Returns every resulting path's source and tile, and their vertices with the path of each.
+    """
+    starts, pad = _first_vertices(path_of), _BUFFER * (kinds != POINT)[:, None]
+    box = np.minimum.reduceat(points, starts) - pad, np.maximum.reduceat(points, starts) + pad
+    low, high = (np.clip(corner // EXTENT, 0, last[:, None]).astype(np.int64) for corner in box)
+    sources = np.arange(len(kinds))
+    for axis in (0, 1):
+        while (is_wide := low[:, axis] < high[:, axis]).any():
+            middle = (low[:, axis] + high[:, axis] + 1) // 2
+            room = np.where(is_wide & (kinds[sources] == POLYGON), _BUFFER, np.inf)
+            near, near_of = _clip(points, path_of, axis, middle * EXTENT + room, -1)
+            wide = is_wide[path_of]
+            far, far_of = _clip(points[wide], path_of[wide], axis, middle * EXTENT - room, 1)
+            far_low, far_high = low[is_wide], high[is_wide]
+            far_low[:, axis], high[is_wide, axis] = middle[is_wide], middle[is_wide] - 1
+            far_of = len(low) + is_wide.cumsum()[far_of] - 1
+            points, path_of = np.r_[near, far], np.r_[near_of, far_of]
+            low, high = np.r_[low, far_low], np.r_[high, far_high]
+            sources = np.r_[sources, sources[is_wide]]
+    order = np.lexsort([sources, *low.T])
+    path_of = np.argsort(order)[path_of]
+    in_order = np.argsort(path_of, kind="stable")
+    return sources[order], low[order], points[in_order], path_of[in_order]
+
+
+def _clip(points: np.ndarray, path_of: np.ndarray, axis: int, limits: np.ndarray, inwards: int):
+    """One Sutherland-Hodgman step on all rings, each with its own limit."""
+    limit, previous = limits[path_of], _previous(path_of)
+    inside = inwards * (points[:, axis] - limit) >= 0
+    crosses = inside != inside[previous]
+    start, end, crossings = points[previous[crosses]], points[crosses], points.copy()
+    along = (limit[crosses] - start[:, axis]) / (end[:, axis] - start[:, axis])
+    crossings[crosses] = start + along[:, None] * (end - start)
+    emitted = np.stack([crosses, inside], axis=1)
+    return np.stack([crossings, points], axis=1)[emitted], np.repeat(path_of, emitted.sum(axis=1))
+
+
+def _visible(points, path_of, kinds, is_hole, shape_of) -> tuple[np.ndarray, np.ndarray]:
+    """Without repeated vertices, lines without length, and rings without area or outline."""
+    before = points[_previous(path_of)]
+    cross = before[:, 0] * points[:, 1] - points[:, 0] * before[:, 1]
+    has_area = np.bincount(path_of, cross, len(kinds)) * np.where(is_hole, -1, 1) > 0
+    moves, starts = (points != before).any(axis=1), _first_vertices(path_of)
+    moves[starts] |= kinds[path_of[starts]] != POLYGON
+    visible = np.select(
+        [kinds == POLYGON, kinds == LINESTRING],
+        [
+            has_area & np.isin(shape_of, shape_of[has_area & ~is_hole]),
+            np.bincount(path_of, moves, len(kinds)) > 1,
+        ],
+        True,
     )
-    return (
-        lookup(placed, crowded, TILE)
-        .selectExpr("* EXCEPT (serial, sheets)", "int(pmod(hash(serial), nvl(sheets, 1))) AS sheet")
-        .groupBy(*TILE, "sheet")
-        .applyInArrow(_encode_sheet, _SHEET)
-        .where("n_features > 0")
+    kept = moves & visible[path_of]
+    return np.where((kinds == POLYGON)[path_of, None], before, points)[kept], path_of[kept]
+
+
+def _commands(points, path_of, kinds, shape_of) -> pa.Array:
+    """The drawing commands of each path. The pen carries over within a shape."""
+    steps, firsts = np.diff(points, axis=0, prepend=0), _first_vertices(shape_of[path_of])
+    steps[firsts] = points[firsts]
+    sizes = np.bincount(path_of)[path_of]
+    place = np.arange(len(points)) - np.searchsorted(path_of, path_of)
+    opening = np.where(place == 0, _MOVE_TO | 1 << 3, _LINE_TO | (sizes - 1) << 3)
+    closes = (place == sizes - 1) & (kinds[path_of] == POLYGON)
+    numbers = np.c_[opening, zigzag(steps), np.full(len(points), _CLOSE_PATH | 1 << 3)]
+    used = np.c_[place < 2, np.ones_like(steps, bool), closes]
+    return grouped(varints(numbers[used]), np.repeat(path_of, used.sum(axis=1)), len(kinds))
+
+
+def _encode_tile(rows: pa.Table) -> pa.Table:
+    """A tile of one layer. Field numbers are the specification's."""
+    drawn = rows.filter(pc.not_equal(rows["commands"], b"")).sort_by("commands")
+    labels, numbers, commands = (
+        drawn[name].combine_chunks() for name in ("labels", "numbers", "commands")
+    )
+    (label_keys, texts), (number_keys, wholes) = (p.flatten().flatten() for p in (labels, numbers))
+    keys = pa.concat_arrays([label_keys, number_keys]).dictionary_encode()
+    values = [bytes_field(1, texts), number_field(6, zigzag(wholes.to_numpy()))]
+    values = pa.concat_arrays(values).dictionary_encode()
+    owners = np.concatenate([pc.list_parent_indices(labels), pc.list_parent_indices(numbers)])
+    tags = grouped(joined(varints(keys.indices), varints(values.indices)), owners, len(drawn))
+    kinds = number_field(3, drawn["kind"])
+    features = joined(bytes_field(2, tags), kinds, bytes_field(4, commands))
+    fields = pa.concat_arrays(
+        [
+            number_field(15, [2]),
+            bytes_field(1, rows["layer"][:1].combine_chunks()),
+            bytes_field(2, features),
+            bytes_field(3, keys.dictionary),
+            bytes_field(4, values.dictionary),
+            number_field(5, [EXTENT]),
+        ]
+    )
+    return pa.table(
+        {
+            **{name: rows[name][:1] for name in TILE},
+            "n_features": np.int32([len(drawn)]),
+            "n_too_small": np.int32([len(rows) - len(drawn)]),
+            "tile": bytes_field(3, grouped(fields, np.zeros(len(fields)), 1)),
+        }
     )
 
 
-def _encode_sheet(rows: pa.Table) -> pa.Table:
-    features = map(json.loads, sorted(rows["feature"].to_numpy()))
-    drawn, tile = _encode_layer(rows["layer"][0].as_py(), features)
-    address = {name: rows[name][:1] for name in (*TILE, "sheet")}
-    return pa.table({**address, "n_features": pa.array([drawn], pa.int32()), "tile": [tile]})
-
-
-def _encode_layer(name: str, features: Iterator[dict]) -> tuple[int, bytes]:
-    """A tile of one layer, and its number of features. Field numbers are the specification's."""
-    keys, values, messages = {}, {}, []
-    for feature in features:
-        paths = _clip_polygon(feature["paths"]) if feature["kind"] == POLYGON else feature["paths"]
-        if commands := _commands(feature["kind"], paths):
-            tags = []
-            for key, value in (feature["labels"] | feature["numbers"]).items():
-                if value is not None:
-                    tags += keys.setdefault(key, len(keys)), values.setdefault(value, len(values))
-            body = _field(2, _varints(tags)) + _field(3, feature["kind"])
-            messages.append(_field(2, body + _field(4, _varints(commands))))
-    tables = [*(_field(3, key.encode()) for key in keys), *(_field(4, _value(v)) for v in values)]
-    layer = [_field(15, 2), _field(1, name.encode()), *messages, *tables, _field(5, EXTENT)]
-    return len(messages), _field(3, b"".join(layer))
-
-
-def _value(value: str | int) -> bytes:
-    return _field(1, value.encode()) if isinstance(value, str) else _field(6, _zigzag(value))
-
-
-def _commands(kind: int, paths: list) -> list[int]:
-    """The drawing commands of a feature; none if it has shrunk to nothing at this zoom."""
-    commands, (pen_x, pen_y) = [], (0, 0)
-    for path in paths:
-        path = [vertex for vertex, _ in groupby(path)]
-        if kind == POLYGON and path[0] == path[-1]:
-            path.pop()
-        if kind != POINT and len(path) < 2:
-            continue
-        moves = []
-        for x, y in path:
-            moves += _zigzag(x - pen_x), _zigzag(y - pen_y)
-            pen_x, pen_y = x, y
-        commands += _MOVE_TO | 1 << 3, *moves[:2]
-        if kind != POINT:
-            commands += _LINE_TO | (len(path) - 1) << 3, *moves[2:]
-        if kind == POLYGON:
-            commands.append(_CLOSE_PATH | 1 << 3)
-    return commands
-
-
-def _clip_polygon(rings: list) -> list:
-    """Sutherland-Hodgman clipping to the buffered tile. Rings left without area are dropped."""
-    kept = []
-    for place, ring in enumerate(rings):
-        for axis in (0, 1):
-            ring = _clip_ring(_clip_ring(ring, axis, -_BUFFER, 1), axis, EXTENT + _BUFFER, -1)
-        area = sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(ring, ring[1:] + ring[:1]))
-        if area * (-1 if place else 1) > 0:
-            kept.append(ring)
-        elif not place:
-            break
-    return kept
-
-
-def _clip_ring(ring: list, axis: int, limit: int, inwards: int) -> list:
-    clipped = []
-    for a, b in zip(ring[-1:] + ring, ring):
-        a_in, b_in = (inwards * (vertex[axis] - limit) >= 0 for vertex in (a, b))
-        if a_in != b_in:
-            along = (limit - a[axis]) / (b[axis] - a[axis])
-            clipped.append([round(start + along * (end - start)) for start, end in zip(a, b)])
-        if b_in:
-            clipped.append(b)
-    return clipped
-
-
-def _field(number: int, value: int | bytes) -> bytes:
-    """One protocol buffer field."""
-    if isinstance(value, int):
-        return _varints([number << 3, value])
-    return _varints([number << 3 | 2, len(value)]) + value
-
-
-def _varints(numbers: list[int]) -> bytes:
-    encoded = bytearray()
-    for number in numbers:
-        while number > 127:
-            encoded.append(number & 127 | 128)
-            number >>= 7
-        encoded.append(number)
-    return bytes(encoded)
-
-
-def _zigzag(number: int) -> int:
-    return 2 * number if number >= 0 else -2 * number - 1
+def _first_vertices(path_of: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(path_of, prepend=-1))
+
+
+def _previous(path_of: np.ndarray) -> np.ndarray:
+    """The vertex before each, which for the first of a path is its last."""
+    previous = np.arange(len(path_of)) - 1
+    previous[_first_vertices(path_of)] = np.flatnonzero(np.diff(path_of, append=-1))
+    return previous

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter, defaultdict
-from itertools import pairwise
 
 import pytest
 
 from blotter.jobs.maps import BOUNDARY_FILES, STREET_FILE, export_map_layers, export_vector_tiles
 from blotter.plans.map_features import street_features
-from blotter.plans.streets import street_blocks
-from blotter.queries.publishing import map_layers_export
+from blotter.plans.streets import StreetBlocks
+from blotter.queries.publishing import map_layers_export, vector_tiles_export
 from blotter.schemas import LINE
-from blotter.sinks.vector_tiles import EXTENT, POINT, POLYGON, encode_tiles
+from blotter.sinks.vector_tiles import EXTENT, LINESTRING, POINT, POLYGON, encode_tiles
 from tests.builders import LAT, LON, X, Y, frame, local, square, town, town_folder, victim
 
 LAYER_FILES = {"streets": STREET_FILE, **BOUNDARY_FILES}
@@ -80,17 +80,20 @@ def test_a_layer_that_the_dashboard_does_not_know_is_exported_too(spark, tmp_pat
     wards = [(1, "../wards", "3.0", [[square(LON, LAT, 1)]])]
     found = map_layers_export(spark, town_folder(tmp_path, boundaries=wards, street_network=[]))
     assert found.collect() == [("../wards", 1, "3", None, 5, LON - 1, LAT - 1, LON + 1, LAT + 1)]
+    wards = [(1, "../wards", "3.0", [[square(LON, LAT, 0.001)]])]
+    tiles = vector_tiles_export(spark, town_folder(tmp_path, boundaries=wards, street_network=[]))
+    assert {tile.layer for tile in tiles.collect()} == {"layer____wards"}
 
 
-def test_an_endless_street_continues_in_further_features(spark):
-    lines = [[(X + n, Y), (X + n + 1, Y)][:: (-1) ** n] for n in range(200)]
-    network = frame(spark, "street_network", [(n, 1, "", "", 1, g) for n, g in enumerate(lines)])
-    blocks = street_blocks(network, frame(spark, "street_centerlines", [(1, 1, "LONG RD", 0)]))
-    features = [json.loads(row.element) for row in street_features(blocks, 20).collect()]
-    paths = sorted(feature["geometry"]["coordinates"] for feature in features)
-    assert len(paths) > 3
-    assert sum(len(path) - 1 for path in paths) == 200
-    assert all(path[-1] == following[0] for path, following in pairwise(paths))
+def test_an_endless_street_is_one_feature(spark):
+    ends = "IF(id % 2 = 0, array(id, id + 1), array(id + 1, id))"
+    line = f"transform({ends}, n -> struct({X}D + n AS x, {Y}D AS y))"
+    lines = spark.range(120_000).selectExpr("0L AS segment_id", f"{line} AS geom")
+    table = frame(spark, "segment_id long, street_name string, block_number long", [(0, "A", 0)])
+    (feature,) = street_features(StreetBlocks(table, lines)).collect()
+    path = json.loads(feature.element)["geometry"]["coordinates"]
+    assert len(path) == 120_001
+    assert path == sorted(path)
 
 
 def test_polygons_are_clipped_to_each_tile(spark):
@@ -107,12 +110,25 @@ def test_polygons_are_clipped_to_each_tile(spark):
     assert len(tiles[1, 1][0][1]) == 1
 
 
-def test_a_crowded_tile_continues_on_further_sheets(spark):
-    points = [("a", 0, POINT, {}, {"n": n}, [[(n / EXTENT, 0.5)]]) for n in range(100)]
-    sheets = encode_tiles(frame(spark, FEATURES, points), features_per_sheet=30).collect()
-    assert len(sheets) == 4
-    drawn = {tags["n"]: paths for sheet in sheets for tags, paths in decode(sheet.tile)}
-    assert drawn == {n: [[(n, 2048)]] for n in range(100)}
+def test_a_crowded_tile_is_one_complete_file(spark):
+    points = [("a", 0, POINT, {}, {"n": n}, [[(n % 99 / EXTENT, 0.5)]]) for n in range(101_000)]
+    (tile,) = encode_tiles(frame(spark, FEATURES, points)).collect()
+    drawn = {tags["n"]: paths for tags, paths in decode(tile.tile)}
+    assert drawn == {n: [[(n % 99, 2048)]] for n in range(101_000)}
+
+
+def test_tiles_get_only_their_part_of_a_detailed_polygon_and_tiny_shapes_are_counted(spark):
+    turns = (2 * math.pi * n / 20_000 for n in range(20_001))
+    circle = [(0.5 + 0.4 * math.cos(turn), 0.5 + 0.4 * math.sin(turn)) for turn in turns]
+    tiny = [(POLYGON, square(0.5, 0.5, 1e-7)), (LINESTRING, [(0.01, 0.01)] * 2)]
+    shapes = [(POLYGON, circle), *tiny]
+    rows = [("a", 4, kind, {}, {}, [path]) for kind, path in shapes]
+    tiles = encode_tiles(frame(spark, FEATURES, rows)).collect()
+    rings = {(t.tile_x, t.tile_y): decode(t.tile)[0][1][0] for t in tiles if t.n_features}
+    assert sum(tile.n_too_small for tile in tiles) == 2
+    assert 20_000 < sum(map(len, rings.values())) < 23_000
+    assert set(rings[8, 8]) == {(x, y) for x in (-64, 4160) for y in (-64, 4160)}
+    assert (1, 8) in rings and (1, 1) not in rings
 
 
 def test_every_zoom_accounts_for_every_published_point(spark, tmp_path, outputs):

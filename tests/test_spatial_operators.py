@@ -18,7 +18,7 @@ from blotter.operators.recent_nearby import count_recent_nearby
 from blotter.schemas import AREA, LINE
 from tests import brute_force
 from tests.brute_force import distance_to_line, star, strictly_inside
-from tests.builders import frame, rows_of, square
+from tests.builders import frame, rows_of, setting, square
 
 AREAS = f"feature_id bigint, layer string, label string, geom {AREA}"
 LINES = f"id bigint, geom {LINE}"
@@ -182,6 +182,10 @@ def test_thinning_stays_within_tolerance_and_leaves_nothing_to_drop(spark):
         assert len(places) >= 4
         assert all(fits(ring, first, last) for first, last in pairwise(places))
         assert len(places) == 4 or not any(fits(ring, *ends) for ends in zip(places, places[2:]))
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):
+        alone = kept.select("*").collect()
+    together = frame(spark, f"ring {LINE}", [(r,) for r in rings]).coalesce(1)
+    assert together.select(kept_vertices("ring", 50)).collect() == alone
 
 
 def test_recent_events_nearby_in_a_crowd_and_across_tiles(spark, either_way):
