@@ -1,7 +1,6 @@
 """How much of an area or a line lies inside an area.
 
-Both measures are sums of signed terms, one per pair of edges, so no clipped shape is ever built:
-Spark joins the edges and adds up. Holes, shared borders and shared vertices need no special care.
+No clipped shape is ever built: Spark joins the edges that come near each other, and adds up.
 """
 
 from __future__ import annotations
@@ -11,9 +10,14 @@ from pyspark.sql import DataFrame
 from blotter.functions import geometry
 from blotter.functions.geometry import EDGE, clamp
 from blotter.functions.sql import named
+from blotter.operators.containment import AreaIndex
 from blotter.operators.grid import Boxes, overlapping_boxes
 from blotter.operators.joins import balanced_join
 from blotter.session import concurrently
+from blotter.storage.scratch import materialize
+
+_EDGE_CELL = 512.0
+_SEGMENT = ["x", "y", "dx", "dy"]
 
 
 def polygon_boxes(areas: DataFrame, area_id: str) -> Boxes:
@@ -79,33 +83,61 @@ def overlap_areas(left: DataFrame, left_id: str, right: DataFrame, right_id: str
     )
 
 
-def length_inside(lines: DataFrame, areas: DataFrame, area_id: str) -> DataFrame:
-    """The total `length` of `lines` strictly inside each area that some line comes near.
+def length_inside(
+    lines: DataFrame, areas: DataFrame, area_id: str, index: AreaIndex | None = None
+) -> DataFrame:
+    """The total `length` of `lines` strictly inside each area; pass their `index` if there is one.
 
-    Along a segment's endless line, each border crossing enters or leaves the polygon. Adding the
-    exits and subtracting the entries, each held to the segment, leaves the share inside. A vertex
-    on the line counts as half a crossing, and an edge along it takes its half-counted part back.
+    Segments are cut wherever they meet a border. A piece is then wholly inside an area or not, so
+    its midpoint decides, unless the piece runs along that area's border.
     """
+    areas = areas.selectExpr(f"{area_id} AS feature_id", "'' AS layer", "'' AS label", "geom")
     straight = lines.selectExpr(f"inline({geometry.edges('geom')})").where("x1 != x2 OR y1 != y2")
-    segments, polygons = concurrently(
+    straight = straight.groupBy(*EDGE).agg(*named(copies="count(*)"))
+    straight = straight.selectExpr(
+        "x1 AS x", "y1 AS y", "x2 - x1 AS dx", "y2 - y1 AS dy", "copies", *geometry.EDGE_BOX
+    )
+    rings = areas.selectExpr("feature_id", "explode(flatten(geom)) AS ring")
+    edges = rings.selectExpr("feature_id", f"inline({geometry.edges('ring')})")
+    segments, borders, index = concurrently(
         lines.sparkSession,
-        lambda: Boxes.of(
-            straight.selectExpr(
-                "x1 AS x", "y1 AS y", "x2 - x1 AS dx", "y2 - y1 AS dy", *geometry.EDGE_BOX
-            )
-        ),
-        lambda: polygon_boxes(areas, area_id),
+        lambda: Boxes.of(straight, _EDGE_CELL),
+        lambda: Boxes.of(edges.selectExpr("*", *geometry.EDGE_BOX), _EDGE_CELL),
+        lambda: index or AreaIndex(areas),
+    )
+    middle = "(cuts[piece] + cuts[piece + 1]) / 2"
+    pieces = materialize(
+        segments.rows.join(_meetings(overlapping_boxes(segments, borders)), _SEGMENT, "left")
+        .selectExpr("*", "array_sort(array_union(coalesce(met, array()), array(0D, 1D))) AS cuts")
+        .selectExpr("*", "explode(sequence(0, size(cuts) - 2)) AS piece")
+        .selectExpr(
+            f"x + dx * {middle} AS x",
+            f"y + dy * {middle} AS y",
+            f"copies * {geometry.norm('dx', 'dy')} * (cuts[piece + 1] - cuts[piece]) AS length",
+            f"filter(shared, part -> {middle} BETWEEN part.low AND part.high).feature_id AS along",
+        )
+    )
+    inside = index.containing(pieces).where("array_contains(along, feature_id) IS NOT TRUE")
+    return (
+        inside.select("feature_id", "length")
+        .union(areas.selectExpr("feature_id", "0D"))
+        .groupBy("feature_id")
+        .agg(*named(length="sum(length)"))
+        .selectExpr(f"feature_id AS {area_id}", "IF(length < 1E-7, 0D, length) AS length")
     )
+
+
+def _meetings(pairs: DataFrame) -> DataFrame:
+    """For each segment, how far along it is `met` by edges, and the parts `shared` with borders."""
     crossing = "IF(off2 = 0, along2, along1 + (along2 - along1) * off1 / (off1 - off2))"
-    share = f"""IF(off1 = 0 AND off2 = 0,
-        -abs({clamp("along2")} - {clamp("along1")}),
-        (sign(off2) - sign(off1)) * {clamp(crossing)}) / 2"""
+    ends = {
+        name: clamp(f"IF(off1 = 0 AND off2 = 0, {pick}(along1, along2), {crossing})")
+        for name, pick in (("low", "least"), ("high", "greatest"))
+    }
     return (
-        overlapping_boxes(segments, polygons)
-        .selectExpr(area_id, "x", "y", "dx", "dy", "inline(edges)")
-        .selectExpr(
-            area_id,
-            f"{geometry.norm('dx', 'dy')} AS length",
+        pairs.selectExpr(
+            *_SEGMENT,
+            "feature_id",
             *(f"dx * (y{end} - y) - dy * (x{end} - x) AS off{end}" for end in "12"),
             *(
                 f"(dx * (x{end} - x) + dy * (y{end} - y)) / (dx * dx + dy * dy) AS along{end}"
@@ -113,9 +145,14 @@ def length_inside(lines: DataFrame, areas: DataFrame, area_id: str) -> DataFrame
             ),
         )
         .where("off1 * off2 <= 0")
-        .groupBy(area_id)
-        .agg(*named(length=f"sum(length * {share})"))
-        .selectExpr(area_id, "IF(length < 1E-7, 0D, length) AS length")
+        .select(*_SEGMENT, "feature_id", *named(**ends))
+        .groupBy(*_SEGMENT)
+        .agg(
+            *named(
+                met="array_union(collect_set(low), collect_set(high))",
+                shared="collect_list(IF(low < high, struct(feature_id, low, high), NULL))",
+            )
+        )
     )
 
 

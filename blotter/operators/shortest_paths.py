@@ -1,28 +1,30 @@
 """Shortest walks from many sources over a network of lines.
 
-The network is cut into compact tiles of bounded size. Each pass runs Dijkstra's algorithm inside
-the tiles whose border distances improved, then exchanges those distances. The number of passes is
-the number of tiles that the longest walk crosses, not its number of steps.
+The network is cut into compact tiles of bounded size, each stored as one row with its distances so
+far. A pass reads only the tiles that are offered a distance, relaxes outwards from the nodes that
+this improves, and offers what improved on their borders to their neighbours. The number of passes
+is the number of tiles that the longest walk crosses, not its number of steps.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import defaultdict
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import EDGE, cell
 from blotter.functions.sql import named
-from blotter.storage.scratch import materialize, materialize_with
+from blotter.operators.tiling import ranges
+from blotter.storage.scratch import materialize, materialize_with, scratch_folder
+from blotter.storage.versioned import VersionedTable
 
 LINKS_PER_TILE = 50_000
 _CURVE_CELL = 256.0
 _CURVE_BITS = 20
-_NODE = ["x", "y"]
 
 
 def distance_from_sources(
@@ -33,36 +35,61 @@ def distance_from_sources(
     `links` has a bigint id, the ends `x1, y1, x2, y2`, a `length` and `is_source`, which makes
     both its ends sources. Links can be walked either way and connect where their ends are equal.
     """
-    links, seen = materialize_with(
-        links.selectExpr(f"{link_id} AS link", *EDGE, "length", "is_source"), rows="count(*)"
-    )
-    n_tiles = max(math.ceil(seen["rows"] / links_per_tile), 1)
-    tiles = materialize(
-        links.repartitionByRange(n_tiles, F.expr(_z_order("x1", "y1")), "link").selectExpr(
-            "*", "spark_partition_id() AS tile"
+    spark = links.sparkSession
+    links = links.selectExpr(f"{link_id} AS link", *EDGE, "length", "is_source")
+    due = _tiles(links, links_per_tile)
+    schema = ", ".join(f"{name} {kind}" for name, kind in due.dtypes)
+    tiles = VersionedTable(spark, scratch_folder(spark), schema, keys=["tile"], bucket_by="tile")
+    while True:
+        tiles.upsert(due.mapInArrow(_relax_tiles, schema))
+        offers, seen = materialize_with(
+            tiles.read_version(tiles.next_version() - 1)
+            .selectExpr("explode(offers) AS offer")
+            .groupBy(F.col("offer.tile").alias("tile"))
+            .agg(*named(offers="collect_list(offer)")),
+            tiles="count(*)",
         )
+        if not seen["tiles"]:
+            break
+        due = tiles.read_matching(offers.select("tile")).drop("offers").join(offers, "tile")
+    ends = f"arrays_zip(links.link, tails, heads)) AS ({link_id}, tail, head"
+    return (
+        tiles.read()
+        .selectExpr(f"inline({ends})")
+        .selectExpr(link_id, "nullif(least(tail, head), double('inf')) AS distance")
     )
-    # A gate is a node that several tiles share, once for each of them.
-    gates, seen = materialize_with(
-        tiles.selectExpr("tile", "stack(2, x1, y1, x2, y2) AS (x, y)")
+
+
+def _tiles(links: DataFrame, links_per_tile: int) -> DataFrame:
+    """Each `tile` with its `links`, the distances at their `tails` and `heads`, and two node lists.
+
+    `gates` are the nodes that it shares with other tiles, and the first `offers` are its sources.
+    """
+    links, seen = materialize_with(links, rows="count(*)")
+    n_tiles = max(math.ceil(seen["rows"] / links_per_tile), 1)
+    links = links.repartitionByRange(n_tiles, F.expr(_z_order("x1", "y1")), "link")
+    links = materialize(links.withColumn("tile", F.spark_partition_id()))
+    ends = links.selectExpr("tile", "is_source", "stack(2, x1, y1, x2, y2) AS (x, y)")
+    # The tiles that share a node talk through the lowest of them, not each to each.
+    gates = (
+        ends.select("tile", "x", "y")
         .distinct()
-        .selectExpr("*", "count(*) OVER (PARTITION BY x, y) AS sharing")
-        .where("sharing > 1")
-        .selectExpr("tile", *_NODE, "double('inf') AS distance"),
-        active="collect_set(tile)",
+        .selectExpr("*", "min(tile) OVER (PARTITION BY x, y) AS hub")
+        .where("tile != hub")
+        .selectExpr("x", "y", "stack(2, tile, hub, hub, tile) AS (own, tile)")
     )
-    while seen["active"]:
-        active = f"tile IN ({', '.join(map(str, seen['active']))})"
-        walked = _per_tile(tiles.where(active), gates.where(active), _walk_to_gates, gates.schema)
-        gates, seen = materialize_with(
-            walked.unionByName(gates.where(f"NOT {active}")).selectExpr(
-                "*", "min(distance) OVER (PARTITION BY x, y) AS best"
-            ),
-            active="collect_set(IF(best < distance, tile, NULL))",
+    nodes = "collect_list(struct(x, y, tile, 0D AS distance))"
+    unreached = "array_repeat(double('inf'), size(links))"
+    return (
+        links.groupBy("tile")
+        .agg(*named(links=f"collect_list(struct(link, {', '.join(EDGE)}, length))"))
+        .join(gates.groupBy("own").agg(*named(gates=nodes)), F.expr("tile = own"), "left")
+        .join(ends.where("is_source").groupBy("tile").agg(*named(offers=nodes)), "tile", "left")
+        .selectExpr(
+            *("tile", "links", f"{unreached} AS tails", f"{unreached} AS heads"),
+            *(f"coalesce({name}, array()) AS {name}" for name in ("gates", "offers")),
         )
-        gates = gates.select("tile", *_NODE, *named(distance="best"))
-    reached = _per_tile(tiles, gates, _walk_to_links, "link bigint, distance double")
-    return reached.withColumnRenamed("link", link_id)
+    )
 
 
 def _z_order(x: str, y: str) -> str:
@@ -74,44 +101,38 @@ def _z_order(x: str, y: str) -> str:
     )
 
 
-def _per_tile(links: DataFrame, gates: DataFrame, walk, schema) -> DataFrame:
-    return links.groupBy("tile").cogroup(gates.groupBy("tile")).applyInArrow(walk, schema)
-
-
-def _walk_to_gates(links: pa.Table, gates: pa.Table) -> pa.Table:
-    settled = _dijkstra(links, gates)
-    distances = [settled.get(node, math.inf) for node in _tuples(gates, "x", "y")]
-    return gates.drop_columns("distance").append_column("distance", pa.array(distances, "double"))
-
-
-def _walk_to_links(links: pa.Table, gates: pa.Table) -> pa.Table:
-    settled = _dijkstra(links, gates)
-    ends = zip(_tuples(links, "x1", "y1"), _tuples(links, "x2", "y2"))
-    nearer = [min(settled[a], settled[b]) if a in settled else None for a, b in ends]
-    return pa.table({"link": links["link"], "distance": pa.array(nearer, "double")})
-
-
-def _dijkstra(links: pa.Table, gates: pa.Table) -> dict[tuple, float]:
-    entries = zip(gates["distance"].to_pylist(), _tuples(gates, "x", "y"))
-    queue = [entry for entry in entries if entry[0] < math.inf]
-    neighbours = defaultdict(list)
-    ends = zip(_tuples(links, "x1", "y1"), _tuples(links, "x2", "y2"))
-    for (a, b), (length, is_source) in zip(ends, _tuples(links, "length", "is_source")):
-        neighbours[a].append((length, b))
-        neighbours[b].append((length, a))
-        if is_source:
-            queue += [(0.0, a), (0.0, b)]
-    heapq.heapify(queue)
-    settled = {}
-    while queue:
-        distance, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = distance
-            for length, other in neighbours[node]:
-                if other not in settled:
-                    heapq.heappush(queue, (distance + length, other))
-    return settled
-
-
-def _tuples(table: pa.Table, *columns: str) -> zip:
-    return zip(*(table[column].to_numpy().tolist() for column in columns))
+def _relax_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each tile with new distances, and with the offers that it makes in place of those it got."""
+    for tile in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        links, tails, heads, gates, offers = (column.flatten() for column in tile.columns[1:])
+        places = np.concatenate([_places(links, "x1", "y1"), _places(links, "x2", "y2")])
+        nodes, ends = np.unique(places, return_inverse=True)
+        before = np.empty(len(nodes))
+        before[ends] = np.concatenate([tails, heads])
+        after = before.copy()
+        np.minimum.at(after, nodes.searchsorted(_places(offers)), offers.field("distance"))
+        _relax(after, np.flatnonzero(after < before), ends, links.field("length").to_numpy())
+        at_gates = nodes.searchsorted(_places(gates))
+        fields = [*gates.flatten()[:3], after[at_gates]]
+        offered = pa.StructArray.from_arrays(fields, type=gates.type)
+        offered = offered.filter(after[at_gates] < before[at_gates])
+        lists = [links, *after[ends].reshape(2, -1), gates, offered]
+        columns = [pa.ListArray.from_arrays([0, len(values)], values) for values in lists]
+        yield pa.record_batch([tile["tile"], *columns], tile.schema.names)
+
+
+def _relax(distances: np.ndarray, improved: np.ndarray, ends: np.ndarray, lengths: np.ndarray):
+    """Spread improvements along the links until none is left. `ends` are all tails, then heads."""
+    order = np.argsort(ends)
+    leaving = np.searchsorted(ends[order], np.arange(len(distances) + 1))
+    targets, lengths = np.roll(ends, len(lengths))[order], np.tile(lengths, 2)[order]
+    while len(improved):
+        source, step = ranges(leaving[improved], leaving[improved + 1])
+        reached = distances[improved[source]] + lengths[step]
+        better = reached < distances[targets[step]]
+        np.minimum.at(distances, targets[step[better]], reached[better])
+        improved = np.unique(targets[step[better]])
+
+
+def _places(rows: pa.StructArray, x: str = "x", y: str = "y") -> np.ndarray:
+    return rows.field(x).to_numpy() + 1j * rows.field(y).to_numpy()
