@@ -1,14 +1,20 @@
-"""The weekly court jobs: gathering records in chunks, combining them and tracking dockets."""
+"""The weekly court jobs: gathering records in chunks, combining them and tracking dockets.
+
+Records travel as their JSON text, so every field that the portal sent reaches the court dataset.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from blotter.jobs.outputs import Outputs
+from blotter.functions.json import render
+from blotter.functions.sql import text
+from blotter.jobs.outputs import JSON_OPTIONS, Outputs
+from blotter.operators.digests import digest
 from blotter.plans.courts import (
     CHUNKS,
     DOCKET,
@@ -18,12 +24,16 @@ from blotter.plans.courts import (
     merge_docket_states,
     records_of,
 )
+from blotter.schemas import AS_SENT
 from blotter.session import concurrently
-from blotter.sources.landed import read_court_records
-from blotter.storage.files import find_files
-from blotter.storage.scratch import materialize
+from blotter.sources.json_arrays import read_json_elements
+from blotter.sources.landed import parse_court_records
+from blotter.storage.files import file_exists, find_files, qualify, read_json, write_json
 from blotter.storage.versioned import VersionedTable
 
+# A finished chunk has such a file, which lists the folders with its records, one per line.
+_MARKER = "chunk_{}.done"
+
 
 def refresh_court_records(
     portal: DataFrame,
@@ -34,12 +44,14 @@ def refresh_court_records(
     only_chunk: int | None = None,
     sample: int | None = None,
     dry_run: bool = False,
+    combine: bool = True,
 ) -> DataFrame:
     """Gather the landed `portal` records of every archived incident, and return them.
 
     `run` names this week's attempt. Calling again with the same name keeps the division into
-    chunks and redoes only the unfinished ones. The call that finishes the last chunk combines
-    them into the court dataset, unless they are a `sample`, which is only a trial.
+    chunks and redoes only the unfinished ones. The call that finishes the last chunk makes them
+    the court dataset, unless they are a `sample`, which is only a trial, or it is told not to
+    `combine` them; `finalize_court_chunks` can do that later from the `run_folder`.
     """
     if only_chunk is not None and not 0 <= only_chunk < chunks:
         raise ValueError(f"The chunk must be from 0 to {chunks - 1}.")
@@ -49,47 +61,53 @@ def refresh_court_records(
     if dry_run:
         return records_of(_in_chunks(_divide_archive(outputs, chunks, sample), wanted), portal)
 
-    folder = f"court_runs/{run}/{'all' if sample is None else sample}-in-{chunks}"
-    division = VersionedTable(
-        outputs.spark, outputs.path(f"{folder}/incidents"), "dc_key string, chunk int"
-    )
+    spark, folder = outputs.spark, run_folder(outputs, run, chunks, sample)
+    division = VersionedTable(spark, f"{folder}/incidents", "dc_key string, chunk int")
     if not division.exists():
         division.replace(_divide_archive(outputs, chunks, sample), version=0)
-    tables = [outputs.court_table(f"{folder}/chunk_{chunk}") for chunk in range(chunks)]
-    if pending := [chunk for chunk in wanted if not tables[chunk].exists()]:
-        found = materialize(records_of(_in_chunks(division.read(), pending), portal), ["chunk"])
-        concurrently(
-            outputs.spark,
-            *(partial(tables[chunk].replace, _in_chunks(found, [chunk])) for chunk in pending),
-        )
-    if sample is None and all(table.exists() for table in tables):
-        outputs.court_records.replace(_read_all(tables))
-        return _in_chunks(outputs.court_records.read(), wanted)
-    return _read_all([tables[chunk] for chunk in wanted])
+    if pending := sorted(_unfinished(folder, chunks).intersection(wanted)):
+        found = records_of(_in_chunks(division.read(), pending), portal)
+        _write_chunks(found, folder, pending, chunks)
+    dataset, parts = outputs.court_records, _chunk_parts(spark, folder)
+    if combine and sample is None and not _unfinished(folder, chunks):
+        _replace_dataset(spark.read.text(parts), outputs)
+        return _in_chunks(dataset.read(), wanted)
+    return _in_chunks(spark.read.options(**JSON_OPTIONS).json(parts, dataset.schema), wanted)
+
+
+def run_folder(outputs: Outputs, run: str, chunks: int = CHUNKS, sample: int | None = None) -> str:
+    """Where a run of `refresh_court_records` keeps its chunks."""
+    return outputs.path(f"court_runs/{run}/{'all' if sample is None else sample}-in-{chunks}")
 
 
 def finalize_court_chunks(chunk_folder: str, outputs: Outputs, dry_run: bool = False) -> DataFrame:
-    """Make the JSON arrays that separate workers left in a folder the court dataset."""
-    paths = find_files(outputs.spark, chunk_folder, "*.json")
-    if not paths:
+    """Make the chunks in a folder the court dataset, and return its declared fields.
+
+    The folder holds JSON arrays that other workers left, or it is a `run_folder`. A damaged
+    record or an unfinished run leaves the dataset as it was.
+    """
+    spark, folder = outputs.spark, qualify(outputs.spark, chunk_folder)
+    arrays, markers = (find_files(spark, folder, name) for name in ("*.json", _MARKER.format("*")))
+    if not arrays and not markers:
         raise FileNotFoundError(f"There are no chunk files in {chunk_folder}.")
-    records = read_court_records(outputs.spark, *paths)
+    if markers and (missing := _unfinished(folder, read_json(markers[0])["chunks"])):
+        raise FileNotFoundError(f"The chunks {sorted(missing)} in {chunk_folder} are unfinished.")
+    lines = spark.read.text(_chunk_parts(spark, folder)).select("_metadata.file_path", "value")
+    records = parse_court_records(read_json_elements(spark, arrays).union(lines))
+    declared = records.drop(AS_SENT)
     if dry_run:
-        return records
-    outputs.court_records.replace(
-        records.selectExpr("*", "string(NULL) AS dc_key", "int(NULL) AS chunk")
-    )
-    return outputs.court_records.read().select(*records.columns)
+        return declared
+    _replace_dataset(records.select(AS_SENT), outputs)
+    return outputs.court_records.read().select(*declared.columns)
 
 
-def merge_court_load(records: DataFrame, outputs: Outputs, load: int | None = None) -> None:
+def merge_court_load(records: DataFrame, outputs: Outputs) -> None:
     """Upsert one fetch into the table of current dockets, setting aside rows without a key.
 
-    Merging the same records again leaves the dockets as they are. A numbered `load` that is
-    already stored is skipped altogether.
+    A load is known by the digest of its rows, so merging it again changes nothing.
     """
-    states = as_docket_states(records)
-    stored = outputs.dockets.read_matching(states.select(*DOCKET), before=load)
+    load, states = digest(records), as_docket_states(records)
+    stored = outputs.dockets.read_matching(states.select(*DOCKET))
     concurrently(
         outputs.spark,
         lambda: outputs.keyless_court_records.append(
@@ -100,14 +118,40 @@ def merge_court_load(records: DataFrame, outputs: Outputs, load: int | None = No
 
 
 def _divide_archive(outputs: Outputs, chunks: int, sample: int | None) -> DataFrame:
-    victims = replace(outputs.archive, properties={"dc_key": "string"}).read(numbered=True)
-    in_order = victims.selectExpr("dc_key", "year", "feature_no AS place")
+    victims = replace(outputs.archive, properties={"dc_key": "string"}).read(placed=True)
+    in_order = victims.select("dc_key", "year", "place")
     return chunk_incidents(in_order, chunks, sample).select("dc_key", "chunk")
 
 
-def _in_chunks(rows: DataFrame, chunks: Sequence[int]) -> DataFrame:
-    return rows.where(f"chunk IN ({', '.join(map(str, chunks))})")
+def _write_chunks(records: DataFrame, folder: str, pending: Sequence[int], chunks: int) -> None:
+    """All pending chunks in one write, and then a marker for each."""
+    fields = ", ".join(f"`{name}`" for name in records.columns if name != AS_SENT)
+    options = ", ".join(text(part) for option in JSON_OPTIONS.items() for part in option)
+    line = f"to_json(struct({fields}), map({options}))"
+    if AS_SENT in records.columns:
+        added = f"rtrim('}}', {render('struct(dc_key, chunk)')})"
+        line = f"coalesce({added} || ',' || substr({AS_SENT}, 2), {line})"
+    attempt = f"attempt-{uuid4().hex[:12]}"
+    lines = records.selectExpr("chunk", f"{line} AS value")
+    lines.write.partitionBy("chunk").text(f"{folder}/{attempt}")
+    for chunk in pending:
+        part = f"{attempt}/chunk={chunk}"
+        marker = {"chunks": chunks, "parts": [part] * file_exists(f"{folder}/{part}")}
+        write_json(f"{folder}/{_MARKER.format(chunk)}", marker)
+
+
+def _unfinished(folder: str, chunks: int) -> set[int]:
+    return {n for n in range(chunks) if not file_exists(f"{folder}/{_MARKER.format(n)}")}
+
+
+def _chunk_parts(spark: SparkSession, folder: str) -> list[str]:
+    markers = find_files(spark, folder, _MARKER.format("*"))
+    return [f"{folder}/{part}" for marker in markers for part in read_json(marker)["parts"]]
 
 
-def _read_all(tables: Sequence[VersionedTable]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (table.read() for table in tables))
+def _replace_dataset(lines: DataFrame, outputs: Outputs) -> None:
+    outputs.court_record_lines.replace(lines.toDF("value"))
+
+
+def _in_chunks(rows: DataFrame, chunks: Sequence[int]) -> DataFrame:
+    return rows.where(f"chunk IN ({', '.join(map(str, chunks))})")

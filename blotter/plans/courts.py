@@ -31,8 +31,13 @@ def known_cases(records: DataFrame) -> DataFrame:
 
 def flag_court_cases(rows: DataFrame, records: DataFrame) -> DataFrame:
     """Add `has_court_case` to rows with a `dc_key`. It is never null, and no row is added."""
-    cases = known_cases(records).selectExpr("dc_key", "true AS _found")
-    return lookup(rows, cases, ["dc_key"]).selectExpr(
+    return flag_cases(rows, known_cases(records))
+
+
+def flag_cases(rows: DataFrame, cases: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """`flag_court_cases`, given the `known_cases`. `like` is as for `lookup`."""
+    found = cases.selectExpr("dc_key", "true AS _found")
+    return lookup(rows, found, ["dc_key"], like=like).selectExpr(
         *rows.columns, "_found IS NOT NULL AS has_court_case"
     )
 

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs.courts import merge_court_load, refresh_court_records
 from blotter.jobs.outputs import Outputs
-from blotter.plans import courts, quality
+from blotter.plans import courts
 from blotter.plans.victims import incidents
-from blotter.queries.inputs import cleaned
-from blotter.schemas import CLEAN_PROPERTIES
+from blotter.queries.inputs import cleaned, publishable, with_clean_archive
 from blotter.sources.tables import read_table
 from blotter.streaming.inbox import split_by_time
 
@@ -26,23 +23,21 @@ def court_case_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published incident once, in archive order, in ten balanced chunks for court lookups."""
-    victims = courts.in_archive_order(_publishable(spark, data_dir))
+    victims = courts.in_archive_order(publishable(spark, data_dir))
     return courts.chunk_incidents(victims.select("dc_key", "cartodb_id", "year", "place"))
 
 
 def court_records_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly job's result: the court records of every incident in the victim archive."""
-    outputs = Outputs.temporary(spark)
-    archive = replace(outputs.archive, properties=CLEAN_PROPERTIES)
-    archive.write(_publishable(spark, data_dir), gzip_copy=False)
+    outputs = with_clean_archive(spark, data_dir)
     return refresh_court_records(_records(spark, data_dir), outputs, run="weekly")
 
 
 def court_docket_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of each docket of each incident, merged from successive fetches."""
     outputs = Outputs.temporary(spark)
-    for number, load in enumerate(split_by_time(_records(spark, data_dir), "fetched_at", LOADS)):
-        merge_court_load(load, outputs, number)
+    for load in split_by_time(_records(spark, data_dir), "fetched_at", LOADS):
+        merge_court_load(load, outputs)
     return outputs.dockets.read()
 
 
@@ -72,9 +67,5 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "court_records")
 
 
-def _publishable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.valid(quality.with_violations(cleaned(spark, data_dir), CLEAN_PROPERTIES))
-
-
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return courts.summarize_cases(incidents(cleaned(spark, data_dir)), _records(spark, data_dir))

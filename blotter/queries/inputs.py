@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.jobs.outputs import Outputs
+from blotter.plans import quality
 from blotter.plans.downloads import downloaded_victims, parse_pages
 from blotter.plans.locations import Gazetteer, inside_city
 from blotter.plans.victims import clean_victims
+from blotter.schemas import CLEAN_PROPERTIES
 from blotter.sources.tables import Sources, read_table
 
 
@@ -15,6 +20,19 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_victims(read_table(spark, data_dir, "raw_victims"))
 
 
+def publishable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned victims who break no rule of the published schema."""
+    return quality.valid(quality.with_violations(cleaned(spark, data_dir), CLEAN_PROPERTIES))
+
+
+def with_clean_archive(spark: SparkSession, data_dir: str) -> Outputs:
+    """A new output folder whose archive holds the `publishable` victims."""
+    outputs = Outputs.temporary(spark)
+    archive = replace(outputs.archive, properties=CLEAN_PROPERTIES)
+    archive.write(publishable(spark, data_dir), gzip_copy=False)
+    return outputs
+
+
 def to_place(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, Gazetteer]:
     """The cleaned victims with what placing them needs and `columns`, and the maps to use."""
     victims = cleaned(spark, data_dir).selectExpr("dc_key", "lon", "lat", *columns)

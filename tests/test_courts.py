@@ -7,7 +7,13 @@ from dataclasses import replace
 
 import pytest
 
-from blotter.jobs.courts import finalize_court_chunks, merge_court_load, refresh_court_records
+from blotter.cli import main
+from blotter.jobs.courts import (
+    finalize_court_chunks,
+    merge_court_load,
+    refresh_court_records,
+    run_folder,
+)
 from blotter.plans.victims import clean_victims
 from blotter.schemas import CLEAN_PROPERTIES
 from tests.builders import at, court_record, frame, local, rows_of, victim
@@ -73,8 +79,40 @@ def test_finalising_keeps_text_and_replaces_the_dataset(tmp_path, outputs):
 def test_dockets_do_not_depend_on_the_order_of_loads(spark, outputs):
     early = [court_record("1", fetched_at=at("2020-01-01")), court_record(None)]
     late = [court_record("1", case_status=status, filing_date=None) for status in (None, "Closed")]
-    for number, load in [(0, late), (1, early), (1, early), (None, late)]:
-        merge_court_load(frame(spark, "court_records", load), outputs, number)
+    for load in [late, early, early[::-1], late]:
+        merge_court_load(frame(spark, "court_records", load), outputs)
     expected = [("1", "D-1", "Closed", None, None, at("2020-01-01"), at("2020-07-05"))]
     assert rows_of(outputs.dockets.read()) == expected
     assert outputs.keyless_court_records.read().count() == 1
+    assert outputs.dockets.next_version() == 2
+
+
+def test_a_damaged_archive_leaves_the_court_dataset_alone(spark, archived):
+    refresh_court_records(portal(spark, "kept"), archived, "week 1", chunks=1)
+    # The year is deliberately cut off for the test.
+    year = local(archived, "victims/shootings_2020.json")
+    year.write_text("".join(year.read_text().splitlines(keepends=True)[:3]))
+    with pytest.raises(Exception, match="shootings_2020"):
+        refresh_court_records(portal(spark, "lost"), archived, "week 2", chunks=1)
+    assert rows_of(archived.court_records.read(), "docket_number") == [("kept",)] * 3
+
+
+def test_undeclared_fields_pass_through_single_chunks_to_the_dataset(tmp_path, archived):
+    sent = [
+        {"dc_number": "2000000001", "bail": {"set": 1.5, "paid": None}, "charges": [1, "a"]},
+        {"dc_number": "2000000004", "case_status": None},
+    ]
+    (tmp_path / "portal.json").write_text(json.dumps(sent, indent=1))
+    sources, output = ["--sources", str(tmp_path)], ["--output", archived.folder]
+    refresh = ["court-refresh", "--run", "w", "--chunks", "2", "--no-combine", *sources, *output]
+    finalize = ["court-finalize", run_folder(archived, "w", 2), *output]
+    main(["import", "court_records", str(tmp_path / "portal.json"), *sources])
+    main([*refresh, "--chunk", "1"])
+    with pytest.raises(FileNotFoundError, match=r"chunks \[0\]"):
+        main(finalize)
+    main([*refresh, "--chunk", "0"])
+    assert not archived.court_records.exists()
+    main(finalize)
+    added = [{"dc_key": f"20{record['dc_number']}", "chunk": n} for n, record in enumerate(sent)]
+    stored = [json.loads(line) for (line,) in rows_of(archived.court_record_lines.read())]
+    assert stored == [ours | theirs for ours, theirs in zip(added, sent)]
