@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from blotter.functions.json import render
 from blotter.functions.sql import named
 from blotter.jobs.outputs import Outputs
+from blotter.operators.joins import lookup
 from blotter.plans.history import (
+    FALLING,
     IS_COMPLETE,
-    READING,
     apply_decisions,
     compact_history,
     decide_offers,
@@ -23,6 +24,7 @@ from blotter.plans.history import (
 from blotter.plans.pages import FETCH_ORDER, offered_totals, read_pages, totals_by_year
 from blotter.session import concurrently
 from blotter.sinks.documents import write_files
+from blotter.sources.saved_pages import read_page_index, with_saved_files
 from blotter.sources.tables import Sources
 from blotter.storage.files import find_files
 from blotter.storage.scratch import materialize_if_large, materialize_with
@@ -33,49 +35,67 @@ _YEARLY_FOLDER = "homicide_totals"
 _YEARLY_SCHEMA = "map<string, struct<annual:bigint, ytd:bigint>>"
 
 
-def update_homicide_totals(sources: Sources, outputs: Outputs, force: bool = False) -> None:
-    """Apply the snapshots that have no decision yet. `force` accepts falling totals.
+def update_homicide_totals(
+    sources: Sources, outputs: Outputs, force: bool = False, whole_history: bool = True
+) -> None:
+    """Apply the snapshots that have no decision yet.
 
-    The first run starts the history from the source's `daily_totals`.
+    `force` accepts falling totals, also those refused since the agency's last accepted snapshot.
+    The first run starts the history from the source's `daily_totals`. Each update writes the
+    `whole_history` as a new CSV, or else only the readings that changed.
     """
-    ledger = outputs.snapshot_decisions
+    ledger, pages = outputs.snapshot_decisions, sources["stats_pages"]
+    earlier = ledger.read_matching(pages.select("agency_id"))
 
-    def prepare_history() -> None:
+    def prepare_history() -> DataFrame:
         if not outputs.history.exists():
             import_history(sources["daily_totals"], outputs)
-        _catch_up(outputs)
+        _catch_up(outputs, whole_history)
+        return read_history(outputs, None if whole_history else pages.select("agency_id"))
 
     def read_new_pages() -> tuple[DataFrame, dict]:
-        pages = sources["stats_pages"]
+        new = pages
         if ledger.exists():
-            unseen = pages.select("snapshot_id").join(ledger.read(), "snapshot_id", "left_anti")
-            pages = pages.join(materialize_if_large(unseen), "snapshot_id", "left_semi")
-        return materialize_with(read_pages(pages), snapshots="count(*)")
+            settled = _without_recent_falls(earlier) if force else earlier
+            unseen = pages.select("snapshot_id").join(settled, "snapshot_id", "left_anti")
+            new = pages.join(materialize_if_large(unseen), "snapshot_id", "left_semi")
+        return materialize_with(read_pages(new), snapshots="count(*)")
 
-    (readings, seen), _ = concurrently(outputs.spark, read_new_pages, prepare_history)
+    (readings, seen), history = concurrently(outputs.spark, read_new_pages, prepare_history)
     if not seen["snapshots"]:
         return
     decisions, seen = materialize_with(
-        decide_offers(offered_totals(readings), read_history(outputs), force),
+        decide_offers(offered_totals(readings), history, force),
         offered="count(*)",
         refused="count(refusal)",
     )
     log.info("%(refused)d of %(offered)d new snapshots are refused", seen)
-    _write_yearly_totals(readings, decisions.unionByName(ledger.read()), outputs)
-    ledger.append(decisions, outputs.history.next_version())
-    _catch_up(outputs)
+    _write_yearly_totals(readings, decisions.unionByName(earlier), outputs)
+    ledger.upsert(decisions, outputs.history.next_version())
+    _catch_up(outputs, whole_history)
+
+
+def import_saved_pages(folder: str, outputs: Outputs) -> None:
+    """Add the snapshots in a folder of `saved_pages` to the stored ones, each only once."""
+    table = outputs.saved_pages
+    unseen = read_page_index(outputs.spark, folder).join(table.read(), "snapshot_id", "left_anti")
+    unseen, seen = materialize_with(unseen, snapshots="count(*)")
+    log.info("%(snapshots)d saved snapshots are new", seen)
+    if seen["snapshots"]:
+        table.append(with_saved_files(unseen, folder))
 
 
 def import_history(daily_totals: DataFrame, outputs: Outputs) -> None:
     """Store written lines as the history, and set aside those without a date or a total."""
     compact = compact_history(daily_totals).selectExpr("*", "bigint(NULL) AS snapshot_id")
     outputs.incomplete_history.replace(daily_totals.where(f"NOT ({IS_COMPLETE})"))
-    _write_history(compact, outputs)
+    outputs.history.replace(_as_lines(compact))
 
 
-def read_history(outputs: Outputs) -> DataFrame:
-    """The stored history: `agency_id, as_of, total` and the `snapshot_id` that set the total."""
-    return outputs.history.read().selectExpr(
+def read_history(outputs: Outputs, agencies: DataFrame | None = None) -> DataFrame:
+    """`agency_id, as_of, total` and the `snapshot_id` that set it, of all or some `agencies`."""
+    table = outputs.history
+    return (table.read() if agencies is None else table.read_matching(agencies)).selectExpr(
         "agency_id", "CAST(date AS TIMESTAMP_NTZ) AS as_of", "total", "snapshot_id"
     )
 
@@ -92,16 +112,26 @@ def read_yearly_totals(outputs: Outputs) -> DataFrame:
     )
 
 
-def _catch_up(outputs: Outputs) -> None:
-    version = outputs.history.next_version()
+def _without_recent_falls(decisions: DataFrame) -> DataFrame:
+    fetch = f"struct({', '.join(FETCH_ORDER)})"
+    accepted = decisions.where("refusal IS NULL").groupBy("agency_id")
+    return lookup(decisions, accepted.agg(*named(newest=f"max({fetch})")), ["agency_id"]).where(
+        f"NOT refusal <=> '{FALLING}' OR {fetch} < newest"
+    )
+
+
+def _catch_up(outputs: Outputs, whole_history: bool) -> None:
+    history, version = outputs.history, outputs.history.next_version()
     if outputs.snapshot_decisions.next_version() > version:
-        decisions = outputs.snapshot_decisions.read_version(version)
-        _write_history(apply_decisions(read_history(outputs), decisions), outputs)
+        decisions, stored = outputs.snapshot_decisions.read_version(version), read_history(outputs)
+        if whole_history:
+            history.replace(_as_lines(apply_decisions(stored, decisions)))
+        else:
+            history.upsert(_as_lines(apply_decisions(stored.limit(0), decisions)))
 
 
-def _write_history(history: DataFrame, outputs: Outputs) -> None:
-    ordered = history.sortWithinPartitions(*READING)
-    outputs.history.replace(ordered.selectExpr("*", "string(as_of) AS date"))
+def _as_lines(history: DataFrame) -> DataFrame:
+    return history.selectExpr("*", "string(as_of) AS date")
 
 
 def _write_yearly_totals(readings: DataFrame, decisions: DataFrame, outputs: Outputs) -> None:

@@ -21,6 +21,10 @@ JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "ignoreN
 
 _SNAPSHOT = "snapshot_id bigint, agency_id bigint, fetched_at timestamp_ntz"
 _CENTERLINE = "seg_id bigint, stname string, l_f_add bigint"
+_SPELL = (
+    "segment_id bigint, start_at timestamp_ntz, end_at timestamp_ntz, n_victims bigint, "
+    "n_incidents bigint"
+)
 _DELIVERY = "delivered_at timestamp_ntz, bundle string, record_no int"
 
 
@@ -35,11 +39,12 @@ _INVALID_VICTIM = f"{_VICTIM}, violations array<struct<field:string,rule:string,
 class Outputs:
     """The datasets under one output folder. Nothing is created until a job writes it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partitioned: bool = False):
+        """`partitioned` chooses that layout for a new victim archive."""
         self.spark = spark
         self.folder = qualify(spark, folder)
 
-        self.archive = YearlyArchive(spark, self.path("victims"), PUBLISHED_PROPERTIES)
+        self.archive = YearlyArchive(spark, self.path("victims"), PUBLISHED_PROPERTIES, partitioned)
         self.invalid_victims = self._table("quarantine/victims", _INVALID_VICTIM)
         self.cumulative_victims = self._table(
             "cumulative_victims",
@@ -60,6 +65,8 @@ class Outputs:
         self.history = self._table(
             "homicide_totals_daily",
             "agency_id bigint, date string, total bigint, snapshot_id bigint",
+            keys=["agency_id", "date"],
+            bucket_by="agency_id",
             format="csv",
             options={"header": "true"},
         )
@@ -67,8 +74,12 @@ class Outputs:
             "quarantine/daily_totals", SOURCE_SCHEMAS["daily_totals"]
         )
         self.snapshot_decisions = self._table(
-            "snapshot_decisions", f"{_SNAPSHOT}, as_of timestamp_ntz, total bigint, refusal string"
+            "snapshot_decisions",
+            f"{_SNAPSHOT}, as_of timestamp_ntz, total bigint, refusal string",
+            keys=["agency_id", "snapshot_id"],
+            bucket_by="agency_id",
         )
+        self.saved_pages = self._table("saved_pages", SOURCE_SCHEMAS["stats_pages"])
 
         self.blocks = self._table(
             "street_blocks/blocks",
@@ -85,12 +96,20 @@ class Outputs:
             "centerlines", f"{_CENTERLINE}, {_DELIVERY}", keys=["seg_id"]
         )
 
-        self.court_records = self.court_table("court_records")
+        # The court dataset is written as whole JSON lines, and read by its declared fields.
+        self.court_record_lines = self._table("court_records", "value string", format="text")
+        self.court_records = self._table(
+            "court_records",
+            f"dc_key string, chunk int, {SOURCE_SCHEMAS['court_records']}",
+            format="json",
+            options=JSON_OPTIONS,
+        )
         self.dockets = self._table(
             "dockets",
             "dc_number string, docket_number string, case_status string, filing_date string, "
             "case_notes string, first_seen timestamp_ntz, last_seen timestamp_ntz",
             keys=["dc_number", "docket_number"],
+            bucket_by="dc_number",
         )
         self.keyless_court_records = self._table(
             "quarantine/court_records", SOURCE_SCHEMAS["court_records"]
@@ -106,27 +125,32 @@ class Outputs:
             keys=["agency_id", "day"],
         )
         self.known_cases = self._table(
-            "live/known_cases", "dc_key string, first_fetched timestamp_ntz", keys=["dc_key"]
+            "live/known_cases",
+            "dc_key string, first_fetched timestamp_ntz",
+            keys=["dc_key"],
+            bucket_by="dc_key",
         )
         self.court_flags = self._table(
             "live/court_flags",
             "cartodb_id bigint, dc_key string, loaded_at timestamp_ntz, has_court_case boolean, "
             "known_at timestamp_ntz",
             keys=["cartodb_id", "dc_key"],
+            bucket_by="dc_key",
         )
         self.lookup_queue = self._table(
             "live/lookup_queue",
             "dc_key string, cartodb_id bigint, agency_id bigint, queued_at timestamp_ntz",
+            bucket_by="dc_key",
         )
         self.block_events = self._table(
-            "live/block_events", "segment_id bigint, incident_at timestamp_ntz, dc_key string"
-        )
-        self.block_bursts = self._table(
-            "live/block_bursts",
-            "segment_id bigint, start_at timestamp_ntz, end_at timestamp_ntz, n_victims bigint, "
-            "n_incidents bigint",
-            keys=["segment_id", "start_at"],
+            "live/block_events",
+            "segment_id bigint, incident_at timestamp_ntz, dc_key string, year int",
+            partition_by=["year"],
+            bucket_by="segment_id",
         )
+        spell = {"schema": _SPELL, "keys": ["segment_id", "start_at"]}
+        self.block_spells = self._table("live/block_spells", **spell, bucket_by="segment_id")
+        self.block_bursts = self._table("live/block_bursts", **spell)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Outputs:
@@ -137,11 +161,6 @@ class Outputs:
         """The qualified path of a file or folder inside the output folder."""
         return f"{self.folder}/{name}"
 
-    def court_table(self, name: str) -> VersionedTable:
-        """A JSON table of court records, each with the incident and chunk it was fetched for."""
-        schema = f"dc_key string, chunk int, {SOURCE_SCHEMAS['court_records']}"
-        return self._table(name, schema, format="json", options=JSON_OPTIONS)
-
     def report(self, name: str, figures: Mapping) -> None:
         """Log a run's figures and keep them as `reports/<name>.json`."""
         log.info("%s: %s", name, figures)

@@ -23,6 +23,7 @@ from blotter.storage.scratch import materialize, materialize_if_large
 HOT_BLOCK_VICTIMS = 40
 # Shootings on a block belong to one burst while no more than a week lies between them.
 BURST_GAP_HOURS = 168
+IS_BURST = "n_incidents >= 2"
 FEET_PER_MILE = 5280
 
 
@@ -70,8 +71,11 @@ def concentration(counts: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def bursts(events: DataFrame, gap_hours: float = BURST_GAP_HOURS) -> DataFrame:
-    """Spells of two or more incidents on one block, from `segment_id, incident_at, dc_key`."""
+def spells(events: DataFrame, gap_hours: float = BURST_GAP_HOURS) -> DataFrame:
+    """Each block's runs of shootings without a long gap, from `segment_id, incident_at, dc_key`.
+
+    Those that meet `IS_BURST` are bursts.
+    """
     return (
         with_session_start(events, "segment_id", "incident_at", gap_hours)
         .groupBy("segment_id", "start_at")
@@ -82,7 +86,6 @@ def bursts(events: DataFrame, gap_hours: float = BURST_GAP_HOURS) -> DataFrame:
                 n_incidents="count(DISTINCT dc_key)",
             )
         )
-        .where("n_incidents >= 2")
     )
 
 
@@ -153,11 +156,8 @@ def neighborhood_scores(placed: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 def victims_per_mile(located: DataFrame, areas: DataFrame, network: DataFrame) -> DataFrame:
     """Victims per mile of street in each planar area; both count in every area that holds them."""
-    index, lengths = concurrently(
-        located.sparkSession,
-        lambda: AreaIndex(areas),
-        lambda: length_inside(network, areas, "feature_id"),
-    )
+    index = AreaIndex(areas)
+    lengths = length_inside(network, areas, "feature_id", index)
     places = located.groupBy("lon", "lat").count().dropna().selectExpr("count", *planar_x_y())
     matches = index.containing(materialize_if_large(places))
     victims = matches.groupBy("feature_id").agg(*named(n_victims="sum(count)"))

@@ -14,11 +14,12 @@ def stream_homicide_totals(inbox: str, daily_totals: DataFrame, outputs: Outputs
     """Apply new snapshots to the stored history, which starts as `daily_totals`.
 
     Each batch goes through the batch job itself, whose record of decisions already keeps a
-    repeated batch from being applied twice.
+    repeated batch from being applied twice. It reads only its agencies' buckets, and writes only
+    the readings that changed.
     """
 
     def store(pages: DataFrame, _batch: int) -> None:
         sources = Sources(outputs.spark, stats_pages=pages, daily_totals=daily_totals)
-        update_homicide_totals(sources, outputs)
+        update_homicide_totals(sources, outputs, whole_history=False)
 
     drain(read_inbox(outputs.spark, inbox, "stats_pages"), outputs, "homicide_totals", store)

@@ -3,34 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from blotter.functions.sql import named
 from blotter.jobs.outputs import Outputs
 from blotter.jobs.victims import enrich_victims
-from blotter.plans.courts import records_of
-from blotter.plans.hot_spots import bursts
+from blotter.operators.joins import lookup
+from blotter.plans.courts import known_cases
+from blotter.plans.hot_spots import BURST_GAP_HOURS, IS_BURST, spells
 from blotter.plans.locations import Gazetteer, with_areas_and_street
 from blotter.plans.quality import invalid, valid
 from blotter.plans.summaries import daily_counts
 from blotter.plans.victims import clean_victims, dated
 from blotter.session import concurrently
-from blotter.storage.scratch import materialize
+from blotter.storage.buckets import KeyedCopy
+from blotter.storage.scratch import materialize, materialize_with
 from blotter.streaming.inbox import drain, read_inbox
 
+_DAY = ["segment_id", "day"]
+
 
 def stream_enriched_victims(inbox: str, maps: Gazetteer, outputs: Outputs) -> None:
     """Clean, place and flag new victims, and append each once to a table divided by year."""
 
     def store(raw: DataFrame, batch: int) -> None:
-        incidents = clean_victims(raw).select("dc_key").distinct()
-        records = records_of(incidents, maps.sources["court_records"])
-        victims = materialize(enrich_victims(raw, maps, records))
+        victims = materialize(enrich_victims(raw, maps, cases.matching(clean_victims(raw))))
         concurrently(
             outputs.spark,
             lambda: outputs.streamed_victims.append(dated(valid(victims)), batch),
             lambda: outputs.invalid_streamed_victims.append(invalid(victims), batch),
         )
 
-    maps.prepare()
+    known = known_cases(maps.sources["court_records"]).select("dc_key")
+    cases, _ = concurrently(outputs.spark, lambda: KeyedCopy(known, "dc_key"), maps.prepare)
     drain(read_inbox(outputs.spark, inbox, "raw_victims"), outputs, "victims", store)
 
 
@@ -43,20 +48,52 @@ def stream_daily_counts(inbox: str, outputs: Outputs) -> None:
 def stream_block_bursts(inbox: str, maps: Gazetteer, outputs: Outputs) -> None:
     """Keep the bursts of each street block current.
 
-    A late victim can extend a burst or join two, so the blocks that a batch touches have their
-    bursts worked out again from their stored shootings.
+    A late victim can extend a burst or join two, so the spells within one gap of a new shooting
+    are worked out again from their stored shootings. All others are left as they are.
     """
 
     def store(raw: DataFrame, batch: int) -> None:
         victims = clean_victims(raw).select("dc_key", "incident_at", "lon", "lat")
         placed = dated(with_areas_and_street(victims, maps)).where("segment_id IS NOT NULL")
         outputs.block_events.append(placed, batch)
-        touched = outputs.block_events.read_version(batch).select("segment_id")
-        outputs.block_bursts.upsert(
-            bursts(outputs.block_events.read_matching(touched)),
-            batch,
-            removed=outputs.block_bursts.read_matching(touched),
+        new = outputs.block_events.read_version(batch)
+        stored = outputs.block_spells.read_matching(new.select("segment_id"), before=batch)
+        near = _days_of_spells_near(stored, new)
+        near, seen = materialize_with(near, years="collect_set(year(day))")
+        in_years = F.col("year").isin(list(seen["years"]))
+        events = outputs.block_events.read_matching(near.select("segment_id"), batch, in_years)
+        events = lookup(_by_day(events), near, _DAY, "left_semi")
+        revised = materialize(spells(events.unionByName(_by_day(new))))
+        replaced = near.where("day = date(start_at)")
+        concurrently(
+            outputs.spark,
+            lambda: outputs.block_spells.upsert(revised, batch, replaced),
+            lambda: outputs.block_bursts.upsert(
+                revised.where(IS_BURST), batch, replaced.where(IS_BURST)
+            ),
         )
 
     maps.prepare()
     drain(read_inbox(outputs.spark, inbox, "raw_victims"), outputs, "block_bursts", store)
+
+
+def _days_of_spells_near(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The spells that some event would continue, once for each `day` that they last.
+
+    A gap is longer than a day, so all events of a block's day belong to the same spell.
+    """
+    gap = f"INTERVAL {BURST_GAP_HOURS} HOURS"
+    times = named(first_at="min(incident_at)", last_at="max(incident_at)")
+    return (
+        stored.selectExpr("*", f"date(start_at - {gap}) AS since", f"date(end_at + {gap}) AS until")
+        .selectExpr("*", "explode(sequence(since, until)) AS day")
+        .join(_by_day(events).groupBy(*_DAY).agg(*times), _DAY)
+        .where(f"first_at <= end_at + {gap} AND last_at >= start_at - {gap}")
+        .select(*stored.columns)
+        .distinct()
+        .selectExpr("*", "explode(sequence(date(start_at), date(end_at))) AS day")
+    )
+
+
+def _by_day(events: DataFrame) -> DataFrame:
+    return events.selectExpr("*", "date(incident_at) AS day")

@@ -8,10 +8,11 @@ from datetime import date, timedelta
 
 import pytest
 
+from blotter.cli import main
 from blotter.jobs import homicides
 from blotter.jobs.homicides import read_history, update_homicide_totals
 from blotter.plans import history, pages
-from tests.builders import at, frame, local, page_html, rows_of, snapshot, town
+from tests.builders import at, frame, local, page_html, rows_of, snapshot, town, town_folder
 
 HISTORY = "agency_id bigint, as_of timestamp_ntz, total bigint"
 STORED = [(1, 1, at("2021-03-01 11:59"), 99), (2, 1, at("2021-03-01 11:59"), 38), (3, 1, None, 5)]
@@ -103,7 +104,7 @@ def test_update_publishes_files_and_applies_each_snapshot_once(spark, tmp_path,
     decisions = rows_of(outputs.snapshot_decisions.read(), "snapshot_id", "refusal")
     assert decisions == [(1, None), (2, "falling_total"), (3, None)]
     assert rows_of(outputs.incomplete_history.read()) == STORED[2:]
-    newest_file = max(local(outputs, "homicide_totals_daily").glob("*/*.csv"))
+    newest_file = max(local(outputs, "homicide_totals_daily").glob("*/*/*.csv"))
     lines = newest_file.read_text().splitlines()
     assert lines[:2] == ["agency_id,date,total,snapshot_id", "1,2021-03-01 11:59:00,38,"]
     yearly = json.loads(local(outputs, "homicide_totals/1.json").read_text())
@@ -118,6 +119,33 @@ def test_force_accepts_a_falling_total_but_no_bad_page(spark, tmp_path, outputs)
     assert rows_of(read_history(outputs), "total") == [(3,), (38,)]
 
 
+def test_force_undoes_only_the_refusals_since_the_last_accepted_snapshot(spark, tmp_path, outputs):
+    snapshots = [snapshot(1, "March 4", 2), snapshot(2, "March 5", 50), snapshot(3, "March 6", 41)]
+    sources = town(spark, tmp_path, stats_pages=snapshots, daily_totals=STORED)
+    for force in (False, True, True):
+        update_homicide_totals(sources, outputs, force)
+    assert rows_of(read_history(outputs), "snapshot_id", "total") == [(None, 38), (2, 50), (3, 41)]
+    decisions = rows_of(outputs.snapshot_decisions.read(), "snapshot_id", "refusal")
+    assert decisions == [(1, "falling_total"), (2, None), (3, None)]
+    assert json.loads(local(outputs, "homicide_totals/1.json").read_text())["2021"]["ytd"] == 41
+
+
+def test_saved_pages_are_imported_once_and_exactly(tmp_path, outputs):
+    page, index = page_html() + "\r\n é ", ["snapshot_id,agency_id,fetched_at"]
+    index += [f"{number},1,2021-03-14 02:30:00" for number in (1, 2, 3, 3)]
+    files = {"index/a.csv": "\n".join(index), "pages/1.html": page, "pages/2.html": ""}
+    for name, content in (files | {"pages/1.json": '{"total": 40}'}).items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content.encode())
+    folders = ["--sources", town_folder(tmp_path), "--output", outputs.folder]
+    for _ in range(2):
+        main(["import-pages", str(tmp_path), *folders])
+    contents = [(page, '{"total": 40}'), ("", None), (None, None)]
+    expected = [(n, 1, at("2021-03-14 02:30"), *saved) for n, saved in enumerate(contents, 1)]
+    assert rows_of(outputs.saved_pages.read()) == expected
+    assert rows_of(read_history(outputs)) == [(1, at("2021-03-05 11:59"), 40, 1)]
+
+
 def test_a_stop_before_the_history_is_written_is_made_good(spark, tmp_path, outputs, monkeypatch):
     update_homicide_totals(town(spark, tmp_path, daily_totals=STORED), outputs)
     sources = town(spark, tmp_path, stats_pages=[snapshot(1)])

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from blotter.jobs.homicides import read_history
 from blotter.plans.locations import Gazetteer
+from blotter.storage.buckets import DEFAULT_BUCKETS, bucket_of
 from blotter.storage.versioned import VersionedTable
 from blotter.streaming.courts import stream_court_flags, stream_lookup_queue
 from blotter.streaming.homicides import stream_homicide_totals
@@ -20,6 +21,11 @@ from blotter.streaming.victims import (
 from tests.builders import at, court_record, frame, land, local, rows_of, snapshot, town, victim
 
 
+def spoil(files) -> None:
+    """Deliberately corrupt some files, so that the test fails if they are read."""
+    assert [path.write_bytes(b"spoilt") for path in files]
+
+
 @pytest.fixture
 def stop_and_resume(monkeypatch):
     """Run a job that fails right after its first write, and then run it again."""
@@ -77,6 +83,28 @@ def test_a_late_victim_joins_two_bursts(spark, tmp_path, outputs, arrive, stop_a
     assert rows_of(outputs.block_bursts.read()) == expected
 
 
+def test_only_the_bursts_near_a_new_shooting_are_rewritten(spark, tmp_path, outputs, arrive):
+    maps = Gazetteer(town(spark, tmp_path))
+    days = ["2016-01-01", "2016-01-02", "2019-12-24", "2019-12-31", "2020-03-01", "2020-03-02"]
+    inbox = arrive(*(victim(n, date_=day) for n, day in enumerate(days)))
+    stream_block_bursts(inbox, maps, outputs)
+    spoil(local(outputs, "live/block_events").glob("*/year=2016/*/*.parquet"))
+    stream_block_bursts(arrive(victim(9, date_="2020-01-07")), maps, outputs)
+    extended = (0, at("2019-12-24 12:00"), at("2020-01-07 12:00"), 3, 3)
+    assert rows_of(outputs.block_bursts.read_version(1).dropna()) == [extended]
+    assert rows_of(outputs.block_bursts.read(), "n_victims") == [(2,), (2,), (3,)]
+
+
+def test_a_batch_of_one_row_reads_only_its_own_bucket(spark, outputs, arrive):
+    stream_lookup_queue(arrive(*map(victim, range(100))), outputs)
+    own = spark.sql(f"SELECT {bucket_of(repr(victim(7)['dc_key']), DEFAULT_BUCKETS)}").first()[0]
+    files = local(outputs, "live/lookup_queue").rglob("*.parquet")
+    spoil(path for path in files if not path.parent.name.endswith(own))
+    stream_lookup_queue(arrive(victim(7)), outputs)
+    assert outputs.lookup_queue.next_version() == 2
+    assert outputs.lookup_queue.read_version(1).count() == 0
+
+
 def test_an_incident_is_queued_once(outputs, arrive, stop_and_resume):
     stream_lookup_queue(
         arrive(victim(2, dc_key="7"), victim(1, dc_key="7.0"), victim(3, dc_key="")), outputs
@@ -117,3 +145,7 @@ def test_snapshots_meet_the_history_as_earlier_batches_left_it(
     inbox = arrive(snapshot(2, "March 6", 41), snapshot(3, "March 5", 40), table="stats_pages")
     stop_and_resume(stream_homicide_totals, inbox, nothing, outputs)
     assert rows_of(read_history(outputs)) == [(1, at("2021-03-05 11:59"), 40, 3)]
+    arrive(snapshot(4, "March 7", 44), table="stats_pages")
+    stream_homicide_totals(inbox, nothing, outputs)
+    assert rows_of(outputs.history.read_version(3), "total") == [(44,)]
+    assert rows_of(read_history(outputs), "total") == [(40,), (44,)]
