@@ -7,6 +7,9 @@ that the forecast can be scored; neither the actuals nor any later victim influe
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from statistics import fmean
+
 from pyspark.sql import DataFrame
 
 from blotter.functions.sql import double, named
@@ -16,17 +19,14 @@ from blotter.plans.victims import dated
 from blotter.session import concurrently
 from blotter.storage.scratch import materialize
 
-# The weight that a year keeps for each year that it recedes.
-AGENCY_MEMORY = 0.65
-BLOCK_MEMORY = 0.85
-CITY_MEMORY = 0.5
+# The weight that a year keeps for each year that it recedes is one of these: that which would have
+# forecast the last known year best.
+MEMORIES = (0.25, 0.5, 0.7, 0.85, 0.95)
 # A count added to each calendar month, which flattens a season that rests on little data.
 SEASON_PRIOR = 5
 # The share of all victims that is spread over blocks by their length rather than their history.
 UNEXPLAINED_SHARE = 0.1
 
-_LONGEST_MEMORY_MONTHS = 600
-
 
 def forecast_months(victims: DataFrame, year: int) -> DataFrame:
     """Each agency's level, freed of the season, times the season that all agencies share."""
@@ -38,15 +38,12 @@ def forecast_months(victims: DataFrame, year: int) -> DataFrame:
     )
     past = counts.where("offset < 0")
     season = f"array({', '.join(map(double, _season(past)))})"
-
-    def weight(offset: str) -> str:
-        return f"pow({double(AGENCY_MEMORY)}, {offset} / 12)"
-
-    exposure = f"""aggregate(sequence(greatest(min(offset), -{_LONGEST_MEMORY_MONTHS}), -1), 0D,
-        (so_far, back) -> so_far + {weight("back")} * {season}[pmod(back, 12)])"""
-    levels = past.groupBy("agency_id").agg(
-        *named(level=f"sum(count * {weight('offset')}) / {exposure}")
-    )
+    a_year_ago = past.where("offset < -12").withColumn("offset", past["offset"] + 12)
+    rehearsal = _levels(a_year_ago, season)
+    last_year = past.where("offset >= -12").groupBy("agency_id").agg(*named(actual="sum(count)"))
+    errors = rehearsal.join(last_year, "agency_id", "left").fillna(0)
+    memory = _best_memory(errors, "abs(12 * level - actual)")
+    levels = _levels(past, season, [memory])
     known = (
         counts.where("offset >= -12")
         .groupBy("agency_id", *named(place="pmod(offset, 12)"))
@@ -86,12 +83,12 @@ def forecast_blocks(placed: DataFrame, blocks: DataFrame, year: int) -> DataFram
         .count()
     )
     yearly = dict(counts.where("back > 0").groupBy("back").sum("count").collect())
-    years_seen = sum(CITY_MEMORY**back for back in range(1, max(yearly, default=1) + 1))
-    total = sum(n * CITY_MEMORY**back for back, n in yearly.items()) / years_seen
-    remembered = sum(n * BLOCK_MEMORY**back for back, n in yearly.items()) or 1
+    total = _expected_total(yearly)
+    memory = _block_memory(counts.where("back > 0"), yearly)
+    remembered = sum(n * memory**back for back, n in yearly.items()) or 1
     histories = counts.groupBy("segment_id").agg(
         *named(
-            history=f"sum(IF(back > 0, count * pow({double(BLOCK_MEMORY)}, back), 0))",
+            history=f"sum(IF(back > 0, count * pow({double(memory)}, back), 0))",
             actual="sum(IF(back = 0, count, 0))",
             baseline="sum(IF(back = 1, count, 0))",
         )
@@ -127,6 +124,48 @@ def score_blocks(forecasts: DataFrame) -> dict:
     return score
 
 
+def _levels(past: DataFrame, season: str, memories: Sequence[float] = MEMORIES) -> DataFrame:
+    """For each `memory`, each agency's weighted victims per weighted month since its first one."""
+    # The weights of one calendar month's occurrences are a geometric series.
+    series = "(1 - pow(memory, (place - min(offset)) div 12)) / (1 - memory)"
+    exposure = f"""aggregate(sequence(0, 11), 0D,
+        (so_far, place) -> so_far + {season}[place] * pow(memory, 1 - place / 12) * {series})"""
+    level = f"sum(count * pow(memory, -offset / 12)) / {exposure}"
+    return _for_memories(past, memories).groupBy("agency_id", "memory").agg(*named(level=level))
+
+
+def _block_memory(past: DataFrame, yearly: dict[int, int]) -> float:
+    """The memory whose shares of the years before come closest to the last known year's counts."""
+    earlier = [f"{n} * pow(memory, {back})" for back, n in yearly.items() if back > 1]
+    share = f"sum(IF(back > 1, count * pow(memory, back), 0)) / ({' + '.join(earlier) or 1})"
+    miss = f"{yearly.get(1, 0)} * {share} - sum(IF(back = 1, count, 0))"
+    errors = _for_memories(past, MEMORIES).groupBy("segment_id", "memory").agg(*named(miss=miss))
+    return _best_memory(errors, "miss * miss")
+
+
+def _expected_total(yearly: dict[int, int]) -> float:
+    """The weighted mean of the yearly totals, by the memory that best forecasts each known one."""
+    totals = [yearly.get(back, 0) for back in range(1, max(yearly, default=1) + 1)]
+
+    def mean(memory: float, skipped: int = 0) -> float:
+        return fmean(totals[skipped:], [memory**back for back in range(len(totals) - skipped)])
+
+    def error(memory: float) -> float:
+        return sum(abs(mean(memory, back + 1) - n) for back, n in enumerate(totals[:-1]))
+
+    return mean(min(MEMORIES, key=error))
+
+
+def _for_memories(rows: DataFrame, memories: Sequence[float]) -> DataFrame:
+    return rows.selectExpr("*", f"explode(array({', '.join(map(double, memories))})) AS memory")
+
+
+def _best_memory(rehearsal: DataFrame, error: str) -> float:
+    """Of memories that did equally well, the longest."""
+    errors = dict(rehearsal.groupBy("memory").agg(*named(e=f"round(sum({error}), 6)")).collect())
+    return min(reversed(MEMORIES), key=lambda memory: errors.get(memory, 0))
+
+
 def _season(past: DataFrame) -> list[float]:
     """Twelve factors with a mean of one, from the victims per occurrence of each month."""
     months = past.groupBy(*named(place="pmod(offset, 12)"))

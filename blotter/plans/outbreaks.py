@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geometry import cell
 from blotter.functions.projection import STATE_PLANE
 from blotter.functions.sql import double, named
+from blotter.operators.ordering import number_rows
 from blotter.storage.scratch import materialize_with
 
 CELL_FT = 400
@@ -22,7 +23,7 @@ CELL_FT = 400
 SQUARE_CELLS = (2, 6)
 PERIOD_WEEKS = (1, 2, 4, 12)
 FEWEST_INCIDENTS = 3
-SIGNIFICANCE = 0.05
+FALSE_DISCOVERY_RATE = 0.05
 
 _SQUARE = ["width", "west", "south"]
 _SCAN = [*_SQUARE, "week", "weeks"]
@@ -38,16 +39,17 @@ def scan_outbreaks(
     cell_ft: float = CELL_FT,
     square_cells: Sequence[int] = SQUARE_CELLS,
     period_weeks: Sequence[int] = PERIOD_WEEKS,
-    significance: float = SIGNIFICANCE,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
 ) -> DataFrame:
-    """The clusters of incidents (`x, y, day`) that are significant for their place.
+    """The clusters of incidents (`x, y, day`) that are significant at a false discovery rate.
 
-    `local_p_value` allows for every period and square that was searched at that place, so it does
-    not depend on how large the territory is. Over many places some will pass it by chance;
-    `p_value` allows for all of them, and `is_significant` marks the clusters that pass that too.
-    Both are Bonferroni bounds, which need no repeated scans of shuffled data. No two clusters
-    overlap in both place and time.
+    `local_p_value` allows for every period and square that was searched at a cluster's place, and
+    `p_value` for all places too. Both are Bonferroni bounds, which need no repeated scans of
+    shuffled data. Clusters are kept by the rule of Benjamini and Hochberg over all those searches,
+    so the expected share of false alarms does not grow with the territory. No two clusters overlap
+    in both place and time.
     """
+    rate = double(false_discovery_rate)
     week = f"int({cell(f'unix_date(day) + {_MONDAY_SHIFT}', 7)})"
     cells = named(col=cell("x", cell_ft), row=cell("y", cell_ft), week=week)
     counts, seen = materialize_with(
@@ -63,14 +65,16 @@ def scan_outbreaks(
         .where(f"observed >= {FEWEST_INCIDENTS} AND observed > expected")
         .selectExpr("*", "observed * (ln(observed / expected) - 1) + expected AS log_likelihood")
         .selectExpr("*", f"{periods} * {local_squares} * {_TAIL} AS local_p_value")
-        .where(f"local_p_value <= {double(significance)}")
+        .where(f"local_p_value <= {rate}")
     )
     squares = _in_squares(counts.select("col", "row").distinct(), square_cells).select(*_SQUARE)
     centre = (f"(({side} + width / 2) * {double(cell_ft)})" for side in ("west", "south"))
     lon, lat = STATE_PLANE.inverse(*centre)
+    overall = f"local_p_value * {squares.distinct().count()} / {local_squares}"
+    ranked = number_rows(_strongest(unusual), ["local_p_value", *_SCAN])
+    passing = ranked.where(f"{overall} <= {rate} * (position + 1)")
     return (
-        _strongest(unusual)
-        .withColumn("squares", squares.distinct().selectExpr("count(*)").scalar())
+        ranked.where(F.col("position") <= passing.selectExpr("max(position)").scalar())
         .selectExpr(
             f"{lon} AS lon",
             f"{lat} AS lat",
@@ -82,9 +86,8 @@ def scan_outbreaks(
             "observed / expected AS relative_risk",
             "log_likelihood",
             "local_p_value",
-            f"least(local_p_value * squares / {local_squares}, 1D) AS p_value",
+            f"least({overall}, 1D) AS p_value",
         )
-        .selectExpr("*", f"p_value <= {double(significance)} AS is_significant")
     )
 
 

@@ -17,11 +17,11 @@ from blotter.jobs.models import (
     score_incidents,
 )
 from blotter.plans import forecasts
-from blotter.plans.outbreaks import scan_outbreaks
 from blotter.queries import plain_sql
+from blotter.queries.hot_spots import space_time_cluster_scan
 from blotter.queries.trends import approx_incident_counts, approx_reporting_lag
 from blotter.sources.tables import Sources
-from tests.builders import LAT, LON, X, Y, at, frame, local, rows_of
+from tests.builders import LAT, LON, X, Y, at, frame, local, rows_of, square, town_folder, victim
 from tests.comparison import run_sql
 
 VICTIMS = f"({plain_sql.statement('dated_victims')})"
@@ -118,7 +118,18 @@ def test_forecasts_do_not_see_the_year_they_forecast(spark):
     assert forecast(past + future) == (months, by_block)
 
 
-def test_the_scan_finds_an_outbreak_but_no_bad_corner_and_no_bad_summer(spark):
+def test_recent_years_weigh_more_and_ancient_ones_still_count(spark):
+    rising = [(1, at(f"{2014 + n}-{m:02}-01")) for n in range(10) for m in range(1, 13)]
+    rows = [row for row in rising for _ in range(row[1].year - 2013)] + [(2, at("1900-01-01"))]
+    victims = frame(spark, "agency_id bigint, incident_at timestamp_ntz", rows)
+    months = forecasts.forecast_months(victims, 2024)
+    totals = dict(months.groupBy("agency_id").sum("forecast").collect())
+    assert 110 < totals[1] <= 120
+    assert 0 < totals[2] < 1e-9
+
+
+@pytest.mark.parametrize("planted", [14, 0])
+def test_the_scan_finds_an_outbreak_but_no_bad_corner_and_no_bad_summer(spark, tmp_path, planted):
     rng = random.Random(9)
 
     def incidents(count, x, y, reach, first_day, days):
@@ -136,11 +147,17 @@ def test_the_scan_finds_an_outbreak_but_no_bad_corner_and_no_bad_summer(spark):
         *incidents(500, X + 5000, Y, 0, date(2020, 1, 1), 1000),
         *incidents(600, X, Y, 8000, date(2021, 7, 1), 60),
         *incidents(100, X + 5000, Y, 0, date(2021, 7, 1), 60),
-        *incidents(14, X, Y, 150, date(2020, 3, 2), 14),
+        *incidents(planted, X, Y, 150, date(2020, 3, 2), 14),
+    ]
+    victims = [
+        victim(n, date_=str(day), geom=(LON + (x - X) / 280_000, LAT + (y - Y) / 364_000))
+        for n, (x, y, day) in enumerate(rows)
     ]
-    clusters = scan_outbreaks(frame(spark, "x double, y double, day date", rows))
-    (cluster,) = clusters.where("is_significant").collect()
-    assert (cluster.first_day, cluster.last_day) == (date(2020, 3, 2), date(2020, 3, 15))
-    assert (cluster.lon, cluster.lat) == pytest.approx((LON, LAT), abs=0.002)
-    assert cluster.observed >= 14
-    assert cluster.p_value < 0.001
+    folder = town_folder(tmp_path, raw_victims=victims, city_limits=[(1, [[square(LON, LAT, 1)]])])
+    clusters = space_time_cluster_scan(spark, folder).collect()
+    assert len(clusters) == bool(planted)
+    for cluster in clusters:
+        assert (cluster.first_day, cluster.last_day) == (date(2020, 3, 2), date(2020, 3, 15))
+        assert (cluster.lon, cluster.lat) == pytest.approx((LON, LAT), abs=0.002)
+        assert cluster.observed >= 14
+        assert cluster.p_value < 0.001
