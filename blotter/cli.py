@@ -13,17 +13,20 @@ from blotter import __version__
 from blotter.jobs.courts import finalize_court_chunks, merge_court_load, refresh_court_records
 from blotter.jobs.daily import run_daily_update
 from blotter.jobs.downloads import merge_download
+from blotter.jobs.homicides import import_saved_pages, update_homicide_totals
+from blotter.jobs.imports import import_table
 from blotter.jobs.maps import export_map_layers, export_vector_tiles
 from blotter.jobs.outputs import Outputs
-from blotter.jobs.streets import merge_centerlines, stored_blocks
+from blotter.jobs.street_update import apply_street_update
+from blotter.jobs.streets import merge_centerlines, published_maps
 from blotter.plans.courts import CHUNKS
 from blotter.plans.downloads import raw_values
-from blotter.plans.locations import Gazetteer
 from blotter.plans.quality import DataQualityError
 from blotter.queries import catalog
+from blotter.schemas import AS_SENT
 from blotter.session import start_session
-from blotter.sources.landed import READERS
-from blotter.sources.tables import Sources, table_path
+from blotter.sources.landed import READERS, STREET_TABLES
+from blotter.sources.tables import Sources, read_table
 from blotter.storage.scratch import scratch_scope
 from blotter.streaming import courts, homicides, victims
 
@@ -67,10 +70,12 @@ def _parser() -> ArgumentParser:
     option("--shootings-only", help="refresh only the victims", **flag)
     option("--ignore-checks", help="skip the null key and row drift checks", **flag)
     option("--force", help="accept homicide totals that fall within a year", **flag)
-    option("--strict", help="stop on a failed check or an invalid victim", **flag)
+    option("--strict", help="also stop on an invalid victim", **flag)
+    option("--partitioned", help="start an archive with folders of feature lines per year", **flag)
 
     command("map-layers", _map_layers)
     command("vector-tiles", _vector_tiles)
+    command("street-update", _street_update)
 
     option = command("court-refresh", _court_refresh)
     option(
@@ -78,16 +83,21 @@ def _parser() -> ArgumentParser:
     )
     option("--chunks", type=int, default=CHUNKS, help="number of chunks (%(default)s)")
     option("--chunk", type=int, help="do only this chunk, counted from 0")
+    option("--no-combine", help="leave combining the chunks to court-finalize", **flag)
     option("--sample", type=int, help="make a trial with this many random incidents")
     option("--dry-run", help="count the records but write nothing", **flag)
 
     option = command("court-finalize", _court_finalize, sources=False)
-    option("chunk_folder", help="folder with one JSON array per chunk")
+    option("chunk_folder", help="folder with one JSON array per chunk, or of a court run")
     option("--dry-run", help="count the records but write nothing", **flag)
 
     option = command("import", _import, output=False)
-    option("table", choices=READERS)
-    option("path", help="GeoJSON, JSON or CSV file, or folder of GeoJSON files or shapefiles")
+    option("table", choices=[*READERS, *STREET_TABLES])
+    option("path", help="GeoJSON, JSON or CSV file, or folder of those, shapefiles or saved pages")
+
+    option = command("import-pages", _import_pages)
+    option("path", help="folder of saved statistics pages")
+    option("--force", help="accept homicide totals that fall within a year", **flag)
 
     option = command("merge", _merge)
     option("table", choices=["victims", "centerlines", "dockets"])
@@ -108,7 +118,8 @@ def _folders(spark: SparkSession, options: Namespace) -> tuple[Sources, Outputs]
 def _daily_update(spark: SparkSession, options: Namespace) -> None:
     """Refresh the homicide totals, the victims and the freshness record."""
     run_daily_update(
-        *_folders(spark, options),
+        Sources(spark, options.sources),
+        Outputs(spark, options.output, options.partitioned),
         homicides_only=options.homicides_only,
         shootings_only=options.shootings_only,
         ignore_checks=options.ignore_checks,
@@ -127,17 +138,22 @@ def _vector_tiles(spark: SparkSession, options: Namespace) -> None:
     log.info("Wrote %d tiles", export_vector_tiles(*_folders(spark, options)).count())
 
 
+def _street_update(spark: SparkSession, options: Namespace) -> None:
+    """Merge street deliveries, and republish the street layer and the victims' blocks."""
+    apply_street_update(*_folders(spark, options))
+
+
 def _court_refresh(spark: SparkSession, options: Namespace) -> None:
     """Gather the court records of every published incident, in chunks."""
-    sources, outputs = _folders(spark, options)
     records = refresh_court_records(
-        sources["court_records"],
-        outputs,
+        read_table(spark, options.sources, "court_records", f"{AS_SENT} string"),
+        Outputs(spark, options.output),
         options.run,
         chunks=options.chunks,
         only_chunk=options.chunk,
         sample=options.sample,
         dry_run=options.dry_run,
+        combine=not options.no_combine,
     )
     log.info("Found %d court records", records.count())
 
@@ -151,8 +167,15 @@ def _court_finalize(spark: SparkSession, options: Namespace) -> None:
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Convert landed files into a source table that does not exist yet."""
-    table = READERS[options.table](spark, options.path)
-    table.write.parquet(table_path(options.sources, options.table))
+    import_table(spark, options.table, options.path, options.sources)
+
+
+def _import_pages(spark: SparkSession, options: Namespace) -> None:
+    """Store newly saved statistics pages, and update the homicide history from them."""
+    sources, outputs = _folders(spark, options)
+    import_saved_pages(options.path, outputs)
+    sources = sources.replacing(stats_pages=outputs.saved_pages.read())
+    update_homicide_totals(sources, outputs, options.force)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
@@ -170,14 +193,14 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Process the files that have landed since the last call."""
     sources, outputs = _folders(spark, options)
-    new_victims, maps = f"{options.inbox}/raw_victims", Gazetteer(sources, stored_blocks(outputs))
+    new_victims = f"{options.inbox}/raw_victims"
     match options.name:
         case "victims":
-            victims.stream_enriched_victims(new_victims, maps, outputs)
+            victims.stream_enriched_victims(new_victims, published_maps(sources, outputs), outputs)
         case "daily-counts":
             victims.stream_daily_counts(new_victims, outputs)
         case "block-bursts":
-            victims.stream_block_bursts(new_victims, maps, outputs)
+            victims.stream_block_bursts(new_victims, published_maps(sources, outputs), outputs)
         case "lookup-queue":
             courts.stream_lookup_queue(new_victims, outputs)
         case "court-flags":

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from blotter.jobs.freshness import HOMICIDES_KEY, SHOOTINGS_KEY, read_freshness, stamp
+from blotter.jobs.freshness import HOMICIDES_KEY, META_FILE, SHOOTINGS_KEY, read_freshness, stamp
 from blotter.jobs.homicides import read_yearly_totals, update_homicide_totals
 from blotter.jobs.outputs import Outputs
 from blotter.jobs.victims import publish_victims, save_cumulative_victims
+from blotter.plans.quality import DataQualityError
 from blotter.sources.tables import Sources
+from blotter.storage.files import read_json
+
+_RUNS = """run_no int, n_download bigint, drift bigint, failed_checks string, outcome string,
+    n_archived bigint, n_quarantined bigint, last_updated string"""
 
 
 def run_daily_update(
@@ -27,6 +33,9 @@ def run_daily_update(
 ) -> None:
     """Run the selected branches; selecting both or neither runs everything.
 
+    A download with null keys or too much drift raises `DataQualityError`, unless `ignore_checks`
+    is set. Invalid victims are only set aside, unless the run is `strict`.
+
     A failing branch stops all that follows, and freshness is stamped only when every selected
     branch has succeeded. Court flags come from the weekly job's dataset once that exists.
     """
@@ -38,12 +47,40 @@ def run_daily_update(
     if shootings_only or not homicides_only:
         if outputs.court_records.exists():
             sources = sources.replacing(court_records=outputs.court_records.read())
-        publish_victims(sources, outputs, strict, ignore_checks)
+        publish_victims(sources, outputs, strict, ignore_checks, guarded=True)
         save_cumulative_victims(sources, outputs)
         refreshed.append(SHOOTINGS_KEY)
     stamp(sources, outputs, refreshed, started_at)
 
 
+def replay_downloads(
+    sources: Sources, outputs: Outputs, days: Iterable[tuple[datetime, DataFrame, bool]]
+) -> DataFrame:
+    """Refresh the victims from a backlog of downloads, and tell what each run did and left.
+
+    A day is its start time, its raw victims and whether to ignore their checks. A stopped run does
+    not stop the later ones.
+    """
+
+    def stored() -> tuple[int, int]:
+        return outputs.archive.read().count(), outputs.invalid_victims.read().count()
+
+    runs, held = [], stored()
+    for number, (started_at, raw, ignore_checks) in enumerate(days, 1):
+        rows, failed, today = raw.count(), None, sources.replacing(raw_victims=raw)
+        drift = rows - sum(held) if outputs.archive.exists() else None
+        try:
+            run_daily_update(
+                today, outputs, started_at, shootings_only=True, ignore_checks=ignore_checks
+            )
+        except DataQualityError as stop:
+            failed = ",".join(check.name for check in stop.failed) or str(stop)
+        held, stamps = stored(), read_json(outputs.path(META_FILE), {})
+        outcome = "stopped" if failed else "published"
+        runs.append((number, rows, drift, failed, outcome, *held, stamps.get(SHOOTINGS_KEY)))
+    return outputs.spark.createDataFrame(runs, _RUNS)
+
+
 def inventory(outputs: Outputs) -> DataFrame:
     """Each dataset of the daily refresh, with the rows it holds and when it was last updated."""
     freshness = read_freshness(outputs)

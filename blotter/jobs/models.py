@@ -8,10 +8,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from blotter.jobs.outputs import Outputs
-from blotter.jobs.streets import stored_blocks
+from blotter.jobs.streets import published_maps
 from blotter.plans import case_model, forecasts
 from blotter.plans.courts import flag_court_cases
-from blotter.plans.locations import Gazetteer, with_areas_and_street
+from blotter.plans.locations import with_areas_and_street
 from blotter.plans.victims import clean_victims
 from blotter.sources.tables import Sources
 from blotter.storage.files import read_chunks, replace_file
@@ -50,7 +50,7 @@ def forecast_agencies(sources: Sources, outputs: Outputs, year: int) -> DataFram
 
 def forecast_street_blocks(sources: Sources, outputs: Outputs, year: int) -> DataFrame:
     """Forecast each block's victims in a year, and report the quality beside the baseline's."""
-    maps = Gazetteer(sources, stored_blocks(outputs))
+    maps = published_maps(sources, outputs)
     victims = clean_victims(sources["raw_victims"]).select("dc_key", "incident_at", "lon", "lat")
     placed = with_areas_and_street(victims, maps)
     blocks = materialize(forecasts.forecast_blocks(placed, maps.blocks.table, year))

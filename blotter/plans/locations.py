@@ -24,6 +24,7 @@ from blotter.plans.streets import BLOCK, IS_SHORT, STREET_RADIUS_FT, StreetBlock
 from blotter.schemas import LAYERS
 from blotter.session import concurrently
 from blotter.sources.tables import Sources, extract
+from blotter.storage.buckets import KeyedCopy
 from blotter.storage.scratch import materialize, materialize_if_large, materialize_with
 
 log = logging.getLogger(__name__)
@@ -38,11 +39,21 @@ class Gazetteer:
         """Pass `blocks` to match against a stored block table instead of building one."""
         self.sources = sources
         self._blocks = blocks
+        self._first_reports = None
 
     def prepare(self) -> None:
         """Prepare all maps now, for a stream that will use them in every batch."""
         maps = (lambda: self.city, lambda: self.areas, lambda: self.block_lines)
-        concurrently(self.sources.spark, *maps)
+        reports = _first_reports(_keyed_reports(self.sources["crime_incidents"]))
+        self._first_reports, *_ = concurrently(
+            self.sources.spark, lambda: self._first_reports or KeyedCopy(reports, "dc_key"), *maps
+        )
+
+    def first_reports(self, masked: DataFrame) -> DataFrame:
+        """`dc_key, lon, lat` of the first crime report of each incident that needs a location."""
+        if self._first_reports:
+            return self._first_reports.matching(masked.where("NOT inside"))
+        return _first_reports(fallback_reports(masked, self.sources["crime_incidents"]))
 
     @cached_property
     def city(self) -> Region:
@@ -85,36 +96,18 @@ def mask_outside_city(victims: DataFrame, city: Region) -> DataFrame:
 
 def fallback_reports(masked: DataFrame, crime_incidents: DataFrame) -> DataFrame:
     """The crime reports of the incidents that have a victim without a good location."""
-    fields = extract(crime_incidents, ["objectid", "dc_key"], where="dc_key IS NOT NULL")
-    key = f"{integer_text('dc_key')} AS dc_key"
-    reports = evaluate_once(fields.selectExpr("objectid", key, *usable_lon_lat("geom")), "dc_key")
     wanted = masked.where("NOT inside").select("dc_key").distinct()
-    return lookup(reports, wanted, ["dc_key"], "left_semi")
+    return lookup(_keyed_reports(crime_incidents), wanted, ["dc_key"], "left_semi")
 
 
 def repair_locations(victims: DataFrame, maps: Gazetteer) -> DataFrame:
     """Give victims without a point in the city that of their incident's first crime report.
 
     `source` says whether `lon` and `lat` are the victim's `own`, a `fallback` or `none`; if
-    the first report is unusable, no later one is tried. Only victims to repair are shuffled.
+    the first report is unusable, no later one is tried. Only victims to repair are stored and
+    shuffled.
     """
-    masked = materialize(mask_outside_city(victims, maps.city))
-    missing = masked.where("NOT inside").drop("inside", "lon", "lat")
-    first_reports = (
-        fallback_reports(masked, maps.sources["crime_incidents"])
-        .groupBy("dc_key")
-        .agg(*named(lon="min_by(lon, objectid)", lat="min_by(lat, objectid)"))
-    )
-    repaired, seen = materialize_with(
-        lookup(missing, first_reports, ["dc_key"]).selectExpr(
-            "*", "IF(lon IS NULL, 'none', 'fallback') AS source"
-        ),
-        missing="count(*)",
-        filled="count(lon)",
-    )
-    log.info("%(missing)d victims are not inside the city; crime reports locate %(filled)d", seen)
-    own = masked.where("inside").selectExpr("* EXCEPT (inside)", "'own' AS source")
-    return own.unionByName(repaired)
+    return _with_own_points(victims, maps, _repaired(victims, maps))
 
 
 def distinct_places(points: DataFrame) -> DataFrame:
@@ -129,7 +122,7 @@ def with_areas(victims: DataFrame, maps: Gazetteer) -> DataFrame:
     Where features of a layer overlap, the one with the lowest id labels the victim. A point in
     no neighborhood is not trusted: its `lon` and `lat` are cleared, though its other labels stay.
     """
-    return _describe(*_locate_and_label(victims, maps))
+    return _describe(*_locate_and_label(victims, maps), like=victims)
 
 
 def with_areas_and_street(
@@ -144,12 +137,15 @@ def with_areas_and_street(
         located, places = _locate_and_label(victims, maps)
         return located, materialize_if_large(places)
 
-    (located, places), lines = concurrently(victims.sparkSession, label, lambda: maps.block_lines)
-    places = lines.nearest(places, only="neighborhood IS NOT NULL")
-    blocks = maps.blocks.table.where("true" if long_blocks else IS_SHORT)
-    blocks = blocks.selectExpr("segment_id AS nearest", "segment_id", *BLOCK, "length_ft")
-    places = lookup(places.withColumnRenamed("segment_id", "nearest"), blocks, ["nearest"])
-    return _describe(located, places.drop("nearest"))
+    (located, places), _ = concurrently(victims.sparkSession, label, lambda: maps.block_lines)
+    places = _on_blocks(places, maps, long_blocks, only="neighborhood IS NOT NULL")
+    return _describe(located, places, like=victims)
+
+
+def with_street(victims: DataFrame, maps: Gazetteer) -> DataFrame:
+    """Only the block of `with_areas_and_street`, for victims whose location is already settled."""
+    places = _on_blocks(distinct_places(victims), maps).select(*PLACE, "segment_id", *BLOCK)
+    return lookup(victims, materialize(places), PLACE)
 
 
 def blocks_nearby(
@@ -179,16 +175,59 @@ def reports_in_areas(crime_incidents: DataFrame, boundaries: DataFrame) -> DataF
     )
 
 
+def _keyed_reports(crime_incidents: DataFrame) -> DataFrame:
+    fields = extract(crime_incidents, ["objectid", "dc_key"], where="dc_key IS NOT NULL")
+    key = f"{integer_text('dc_key')} AS dc_key"
+    return evaluate_once(fields.selectExpr("objectid", key, *usable_lon_lat("geom")), "dc_key")
+
+
+def _first_reports(reports: DataFrame) -> DataFrame:
+    first = named(lon="min_by(lon, objectid)", lat="min_by(lat, objectid)")
+    return reports.groupBy("dc_key").agg(*first)
+
+
+def _repaired(victims: DataFrame, maps: Gazetteer) -> DataFrame:
+    """The victims without a point in the city, stored with what could be found for them."""
+    missing = materialize(mask_outside_city(victims, maps.city).where("NOT inside"))
+    repaired, seen = materialize_with(
+        lookup(missing.drop("inside", *PLACE), maps.first_reports(missing), ["dc_key"]).selectExpr(
+            "*", "IF(lon IS NULL, 'none', 'fallback') AS source"
+        ),
+        missing="count(*)",
+        filled="count(lon)",
+    )
+    log.info("%(missing)d victims are not inside the city; crime reports locate %(filled)d", seen)
+    return repaired
+
+
+def _with_own_points(victims: DataFrame, maps: Gazetteer, repaired: DataFrame) -> DataFrame:
+    inside = mask_outside_city(victims, maps.city).where("inside")
+    return inside.selectExpr("* EXCEPT (inside)", "'own' AS source").unionByName(repaired)
+
+
 def _locate_and_label(victims: DataFrame, maps: Gazetteer) -> tuple[DataFrame, DataFrame]:
-    """The victims with repaired locations, and their distinct places with area labels."""
-    located, areas = concurrently(
-        victims.sparkSession, lambda: repair_locations(victims, maps), lambda: maps.areas
+    """The victims with repaired locations, and their distinct places with area labels.
+
+    The few places outside the city are labelled too, which spares testing all victims again.
+    """
+    repaired, areas = concurrently(
+        victims.sparkSession, lambda: _repaired(victims, maps), lambda: maps.areas
     )
-    return located, areas.label(distinct_places(located), LAYERS)
+    places = distinct_places(victims.select(*PLACE).union(repaired.select(*PLACE)))
+    return _with_own_points(victims, maps, repaired), areas.label(places, LAYERS)
+
+
+def _on_blocks(
+    places: DataFrame, maps: Gazetteer, long_blocks: bool = False, only: str = "true"
+) -> DataFrame:
+    places = maps.block_lines.nearest(places, only=only).withColumnRenamed("segment_id", "nearest")
+    blocks = maps.blocks.table.where("true" if long_blocks else IS_SHORT)
+    blocks = blocks.selectExpr("segment_id AS nearest", "segment_id", *BLOCK, "length_ft")
+    return lookup(places, blocks, ["nearest"]).drop("nearest")
 
 
-def _describe(located: DataFrame, places: DataFrame) -> DataFrame:
-    return lookup(located, places, PLACE).selectExpr(
+def _describe(located: DataFrame, places: DataFrame, like: DataFrame) -> DataFrame:
+    return lookup(located, places, PLACE, like=like).selectExpr(
         "* EXCEPT (lon, lat, x, y)",
         "IF(neighborhood IS NULL, NULL, lon) AS lon",
         "IF(neighborhood IS NULL, NULL, lat) AS lat",

@@ -110,6 +110,22 @@ def remap_block_ids(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def describe_rematch(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """How the block of each victim, paired by `key`, differs between two publications."""
+    old = before.selectExpr(
+        key, "cartodb_id", "segment_id AS old_segment_id", f"struct({', '.join(BLOCK)}) AS was"
+    )
+    return old.join(after, key).selectExpr(
+        *("cartodb_id", "old_segment_id", "segment_id", "street_name"),
+        "bigint(block_number) AS block_number",
+        f"""CASE WHEN old_segment_id IS NULL THEN IF(segment_id IS NULL, 'unmatched', 'gained')
+                WHEN segment_id IS NULL THEN 'lost'
+                WHEN was != struct({", ".join(BLOCK)}) THEN 'moved'
+                WHEN old_segment_id != segment_id THEN 'renumbered'
+                ELSE 'same' END AS change""",
+    )
+
+
 def network_components(network: DataFrame) -> DataFrame:
     """The connected piece of the network that each line is in; lines connect only at their ends."""
     ends = network.where("geom IS NOT NULL").selectExpr("objectid", BOTH_ENDS)

@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from blotter.functions.sql import named
 from blotter.jobs import freshness
 from blotter.jobs.daily import inventory, run_daily_update
-from blotter.jobs.maps import describe_map_layers, export_map_layers, export_vector_tiles
+from blotter.jobs.maps import (
+    describe_map_layers,
+    export_map_layers,
+    export_vector_tiles,
+    write_street_layer,
+)
 from blotter.jobs.outputs import Outputs
+from blotter.jobs.street_update import apply_street_update
+from blotter.jobs.streets import stored_blocks
 from blotter.jobs.victims import publish_victims, save_cumulative_victims
+from blotter.operators.ordering import number_rows
 from blotter.plans import quality
 from blotter.plans.downloads import as_raw_victims
 from blotter.plans.locations import with_areas
+from blotter.plans.streets import describe_rematch
 from blotter.plans.victims import clean_victims, dated
 from blotter.queries.inputs import cleaned, earlier_download, to_place
 from blotter.schemas import CLEAN_PROPERTIES, LAYERS
@@ -31,7 +40,7 @@ STARTED_AT = datetime(2025, 2, 1, 11, 15)
 def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily refresh: each dataset that it wrote, its rows and its freshness stamp."""
     outputs = Outputs.temporary(spark)
-    run_daily_update(Sources(spark, data_dir), outputs, STARTED_AT)
+    run_daily_update(Sources(spark, data_dir), outputs, STARTED_AT, ignore_checks=True)
     return inventory(outputs)
 
 
@@ -115,6 +124,23 @@ def map_layers_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_map_layers(outputs)
 
 
+def street_update_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published victim's block after the street deliveries, and how it changed."""
+    sources, outputs = Sources(spark, data_dir), Outputs.temporary(spark)
+    published = publish_victims(sources, outputs)
+    write_street_layer(stored_blocks(outputs), outputs)
+    apply_street_update(sources, outputs)
+    # The files name no victim, but keep them in the same order.
+    block = ["segment_id", "street_name", "block_number"]
+    before = published.select("cartodb_id", "incident_at", *block)
+    after = outputs.archive.read(placed=True).select("year", "place", *block)
+    return describe_rematch(
+        number_rows(before, ["incident_at DESC", "cartodb_id"]),
+        number_rows(after, ["year DESC", "place"]),
+        "position",
+    )
+
+
 def vector_tiles_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector tile written for victims, streets and boundaries, with its features and bytes."""
     return export_vector_tiles(Sources(spark, data_dir), Outputs.temporary(spark))

@@ -12,6 +12,7 @@ from blotter.jobs.daily import inventory, run_daily_update
 from tests.builders import (
     at,
     court_record,
+    file_contents,
     land,
     local,
     rows_of,
@@ -68,6 +69,20 @@ def test_a_failed_check_gives_exit_status_one_and_no_stamp(tmp_path, outputs):
     assert not local(outputs, "meta.json").exists()
 
 
+def test_drift_stops_the_command_by_default_but_invalid_victims_do_not(tmp_path, outputs):
+    def run(victims, *options) -> int:
+        sources = town_folder(tmp_path, raw_victims=victims)
+        folders = ["--sources", sources, "--output", outputs.folder]
+        return main(["daily-update", "--shootings-only", *options, *folders])
+
+    assert run([victim(n, sex="MF?"[n % 3]) for n in range(50)]) == 0
+    before = file_contents(outputs)
+    assert run([victim(1)]) == 1
+    assert file_contents(outputs) == before
+    assert run([victim(1)], "--ignore-checks") == 0
+    assert outputs.archive.read().count() == 1
+
+
 def test_the_daily_job_reads_what_the_weekly_job_gathered(tmp_path, outputs):
     plain = ["--sources", town_folder(tmp_path, **TABLES), "--output", outputs.folder]
     portal = town_folder(tmp_path, court_records=[court_record("2000000001")])

@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -67,6 +68,22 @@ def test_query_equals_its_plain_sql(results, data_dir, name):
     assert_same_rows(results[name].result(), expected)
 
 
+def test_queries_on_odd_tables_with_the_plans_for_large_ones(spark, data_root, as_if_large):
+    """Of the many queries that start by placing the victims, publishing stands for all."""
+    folder = str(next(filter(Path.exists, [data_root / "odd", data_root / "sf0.001"])))
+    names = [name for name in STATED if "victim_areas AS" not in plain_sql.statement(name)]
+
+    def difference(name: str) -> str | None:
+        found = QUERIES[name](spark, folder).toArrow()
+        try:
+            return assert_same_rows(found, run_sql(plain_sql.statement(name), folder))
+        except AssertionError as error:
+            return f"{name}: {error}"
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        assert not list(filter(None, pool.map(difference, ["victims_publish", *names])))
+
+
 def test_area_crosswalk_equals_brute_force(spark, data_dir):
     neighborhoods, districts = (
         planar_areas(data_dir, n) for n in ("neighborhood", "police_district")

@@ -80,7 +80,9 @@ def test_published_files(spark, tmp_path, outputs):
     packed = local(outputs, "victims/shootings_2020.json.gz").read_bytes()
     assert gzip.decompress(packed) == document
     assert document.endswith(b"\n")
-    assert rows_of(outputs.archive.read_gzip_copies()) == rows_of(outputs.archive.read(True))
+    assert rows_of(outputs.archive.read_gzip_copies().drop("feature_no")) == rows_of(
+        outputs.archive.read()
+    )
     later, earlier = json.loads(document)["features"]
     assert list(later["properties"]) == list(PUBLISHED_PROPERTIES)
     assert (later["geometry"], later["properties"]["has_court_case"]) == (None, False)
@@ -108,7 +110,7 @@ def test_published_files(spark, tmp_path, outputs):
     assert local(outputs, "victims/shootings_2020.json").read_bytes() == document
     assert json.loads(local(outputs, "victims/data_years.json").read_text()) == [2031, 2020]
     checks = json.loads(local(outputs, "reports/victim_checks.json").read_text())
-    assert checks["row_loss"] == {"observed": 1, "allowed": 10, "passed": True}
+    assert checks["row_loss"] == {"observed": 2, "allowed": 10, "passed": True}
 
 
 def test_a_strict_run_writes_nothing_if_a_victim_is_invalid(spark, tmp_path, outputs):
