@@ -12,8 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.json import render
-from blotter.functions.sql import text
-from blotter.jobs.outputs import JSON_OPTIONS, Outputs
+from blotter.jobs.outputs import Outputs
 from blotter.operators.digests import digest
 from blotter.plans.courts import (
     CHUNKS,
@@ -31,8 +30,11 @@ from blotter.sources.landed import parse_court_records
 from blotter.storage.files import file_exists, find_files, qualify, read_json, write_json
 from blotter.storage.versioned import VersionedTable
 
-# A finished chunk has such a file, which lists the folders with its records, one per line.
+# A finished chunk has such a file, which lists the folders that hold its records as JSON lines.
 _MARKER = "chunk_{}.done"
+# Every microsecond is kept and nulls are written out, so records survive a trip through JSON.
+_JSON_OPTIONS = """map('ignoreNullFields', 'false',
+    'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")"""
 
 
 def refresh_court_records(
@@ -72,7 +74,7 @@ def refresh_court_records(
     if combine and sample is None and not _unfinished(folder, chunks):
         _replace_dataset(spark.read.text(parts), outputs)
         return _in_chunks(dataset.read(), wanted)
-    return _in_chunks(spark.read.options(**JSON_OPTIONS).json(parts, dataset.schema), wanted)
+    return _in_chunks(spark.read.json(parts, dataset.schema), wanted)
 
 
 def run_folder(outputs: Outputs, run: str, chunks: int = CHUNKS, sample: int | None = None) -> str:
@@ -126,8 +128,7 @@ def _divide_archive(outputs: Outputs, chunks: int, sample: int | None) -> DataFr
 def _write_chunks(records: DataFrame, folder: str, pending: Sequence[int], chunks: int) -> None:
     """All pending chunks in one write, and then a marker for each."""
     fields = ", ".join(f"`{name}`" for name in records.columns if name != AS_SENT)
-    options = ", ".join(text(part) for option in JSON_OPTIONS.items() for part in option)
-    line = f"to_json(struct({fields}), map({options}))"
+    line = f"to_json(struct({fields}), {_JSON_OPTIONS})"
     if AS_SENT in records.columns:
         added = f"rtrim('}}', {render('struct(dc_key, chunk)')})"
         line = f"coalesce({added} || ',' || substr({AS_SENT}, 2), {line})"

@@ -16,9 +16,6 @@ from blotter.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-# JSON keeps every microsecond and writes nulls out, so records survive a trip through it.
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "ignoreNullFields": "false"}
-
 _SNAPSHOT = "snapshot_id bigint, agency_id bigint, fetched_at timestamp_ntz"
 _CENTERLINE = "seg_id bigint, stname string, l_f_add bigint"
 _SPELL = (
@@ -102,7 +99,6 @@ class Outputs:
             "court_records",
             f"dc_key string, chunk int, {SOURCE_SCHEMAS['court_records']}",
             format="json",
-            options=JSON_OPTIONS,
         )
         self.dockets = self._table(
             "dockets",
