@@ -78,13 +78,13 @@ class ScannedTexts:
         return np.append(lexicon.strengths, 0.0)[found]
 
     def features(self, lexicon: Lexicon) -> dict[str, np.ndarray]:
-        """One number per text for each feature."""
+        """One number per text for each feature. Mere length is none, as it is no offence."""
         offsets = self.words.offsets
         n_words = np.maximum(np.diff(offsets), 1)
         strength = self.term_strengths(lexicon).max(axis=1)[self.codes]
         insulting = self._is_one_of(INSULTS)
         kinds = {"insult": insulting, **{f"term_{tier}": strength >= tier for tier in TIERS}}
-        features = {"words": np.diff(offsets)}
+        features = {}
         for name, marked in kinds.items():
             features[f"{name}_count"] = ragged.count_rows(marked, offsets)
             features[f"{name}_density"] = features[f"{name}_count"] / n_words
