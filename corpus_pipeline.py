@@ -4,8 +4,8 @@ Every stage takes a session, the documents that the stage before kept, and the f
 corpus tables. All but the last return some of those rows, with their columns unchanged. The two
 classifiers learn from the folder's `documents` and `labels`.
 
-Texts count whole however long they are, extra columns of any name pass through, and an empty table
-stays empty. This module is part of `blotter.llm`.
+Texts count whole however long they are, repeated rows share one verdict, extra columns of any name
+pass through the filters, and an empty table stays empty. This module is part of `blotter.llm`.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ LEAST_LANGUAGE_SCORE = 0.35
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose toxicity is 0.3 or more. Null, empty and repeated ones may stay."""
+    """Drop the documents whose toxicity is 0.3 or more. Null and empty ones stay."""
     tables = (corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     model = fit_toxicity_model(*tables)
     return _keep(docs, lambda rows: score_toxicity(rows, model).where(f"toxicity < {TOXIC_FROM}D"))
@@ -55,8 +55,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's `text` by `ids` and `n_tokens`. A null or empty text has no ids."""
-    return encode_pieces(docs, tokenizer_file(PIECE_MODEL)).drop("text")
+    """Replace each row's `text` by `ids`, `n_tokens` and whether they make the `round_trip`.
+
+    A null or empty text has no ids. Columns with those three names are replaced.
+    """
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True).drop("text")
 
 
 STAGES = [
