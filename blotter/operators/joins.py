@@ -124,11 +124,11 @@ def _hot_key_splits(frame: DataFrame, on: Sequence[str]) -> str | None:
         .where(f"count * {shares} > sampled AND count >= {FEWEST_HOT_ROWS * SAMPLE_FRACTION}")
         .selectExpr("key", f"count * {shares} div sampled")
     )
-    return _splits_by_key(key, hot)
+    return _splits_by_key(key, hot.collect())
 
 
 def _prolific_key_splits(left: DataFrame, right: DataFrame, on: Sequence[str]) -> str | None:
-    """The same for keys with a large share of all pairs, which even small tables can have.
+    """The same for the keys that give the most pairs, which even small tables can have.
 
     Both sides are split, so each by the square root of what the pairs need.
     """
@@ -139,27 +139,26 @@ def _prolific_key_splits(left: DataFrame, right: DataFrame, on: Sequence[str]) -
         sample = side.select(*on).dropna().sample(fraction, seed=0)
         return sample.selectExpr(f"{key} AS key", f"1D / {fraction} AS {name}")
 
-    pairs = (
+    hot = (
         rows(left, "ours")
         .unionByName(rows(right, "theirs"), allowMissingColumns=True)
         .groupBy("key")
         .agg(F.expr("sum(ours) * sum(theirs) AS pairs"))
+        .where(f"pairs >= {FEWEST_HOT_PAIRS}")
+        .orderBy(F.desc("pairs"))
+        .take(shares)
     )
-    hot = (
-        pairs.withColumn("total", pairs.selectExpr("sum(pairs)").scalar())
-        .where(f"pairs * {shares} > total AND pairs >= {FEWEST_HOT_PAIRS}")
-        .selectExpr("key", f"floor(sqrt(pairs * {shares} / total))")
-    )
-    return _splits_by_key(key, hot)
+    total = sum(row.pairs for row in hot)
+    return _splits_by_key(key, [(row.key, int((shares * row.pairs / total) ** 0.5)) for row in hot])
 
 
 def _partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _splits_by_key(key: str, hot: DataFrame) -> str | None:
+def _splits_by_key(key: str, hot: Sequence[tuple[int, int]]) -> str | None:
     hashes_by_splits = defaultdict(list)
-    for key_hash, shares_filled in hot.collect():
+    for key_hash, shares_filled in hot:
         hashes_by_splits[1 << shares_filled.bit_length()].append(f"{key_hash}L")
     cases = [
         f"WHEN {key} IN ({', '.join(hashes)}) THEN {splits}"
