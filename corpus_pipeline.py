@@ -10,6 +10,7 @@ pass through the filters, and an empty table stays empty. This module is part of
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from blotter.llm.language_id import UNDETERMINED, fit_language_model, identify_l
 from blotter.llm.queries import PIECE_MODEL, TOXIC_FROM, corpus_table, tokenizer_file
 from blotter.llm.sentence_pieces import encode_pieces
 from blotter.llm.toxicity import fit_toxicity_model, score_toxicity
-from blotter.storage.scratch import materialize
+from blotter.session import start_session
+from blotter.storage.scratch import materialize, scratch_scope
 
 # Below this probability no language prevails. A text half in one and half in another passes.
 LEAST_LANGUAGE_SCORE = 0.35
@@ -80,6 +82,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def main() -> None:
+    """The command line: run the pipeline on a folder, and write the ids as Parquet to a new one."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="folder to create")
+    options, spark = parser.parse_args(), start_session()
+    with scratch_scope(spark):
+        run(spark, options.corpus).write.parquet(options.output)
+
+
 def _keep(docs: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that `select` keeps. It sees only their text, so its columns clash with none."""
     return select(docs.select("text", F.struct("*").alias("row"))).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
