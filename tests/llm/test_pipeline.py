@@ -36,10 +36,12 @@ def folder(tmp_path_factory) -> str:
     return str(path)
 
 
-def test_exactly_the_clean_documents_are_encoded(spark, folder):
+def test_exactly_the_clean_documents_are_encoded(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, str(tmp_path / "ids")])
+    corpus_pipeline.main()
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     expected = [(n, language, library.encode(text)) for n, (text, language) in enumerate(CLEAN)]
-    assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "lang", "ids") == expected
+    assert rows_of(spark.read.parquet(str(tmp_path / "ids")), "doc_id", "lang", "ids") == expected
 
 
 @pytest.mark.parametrize(
