@@ -118,13 +118,11 @@ def _hot_key_splits(frame: DataFrame, on: Sequence[str]) -> str | None:
     shares = 2 * _partitions(frame)
     key = f"xxhash64({', '.join(on)})"
     sample = frame.select(*on).sample(SAMPLE_FRACTION, seed=0).selectExpr(f"{key} AS key")
-    counts = sample.groupBy("key").count()
-    hot = (
-        counts.withColumn("sampled", counts.selectExpr("sum(count)").scalar())
-        .where(f"count * {shares} > sampled AND count >= {FEWEST_HOT_ROWS * SAMPLE_FRACTION}")
-        .selectExpr("key", f"count * {shares} div sampled")
-    )
-    return _splits_by_key(key, hot.collect())
+    counts = sample.rollup("key").count().where(f"count >= {FEWEST_HOT_ROWS * SAMPLE_FRACTION}")
+    # The total comes first, as the row without a key.
+    largest = counts.orderBy(F.desc("count"), "key").take(shares + 1)
+    filled = [(key_hash, rows * shares // largest[0]["count"]) for key_hash, rows in largest[1:]]
+    return _splits_by_key(key, filled)
 
 
 def _prolific_key_splits(left: DataFrame, right: DataFrame, on: Sequence[str]) -> str | None:
@@ -159,7 +157,8 @@ def _partitions(frame: DataFrame) -> int:
 def _splits_by_key(key: str, hot: Sequence[tuple[int, int]]) -> str | None:
     hashes_by_splits = defaultdict(list)
     for key_hash, shares_filled in hot:
-        hashes_by_splits[1 << shares_filled.bit_length()].append(f"{key_hash}L")
+        if shares_filled:
+            hashes_by_splits[1 << shares_filled.bit_length()].append(f"{key_hash}L")
     cases = [
         f"WHEN {key} IN ({', '.join(hashes)}) THEN {splits}"
         for splits, hashes in hashes_by_splits.items()
