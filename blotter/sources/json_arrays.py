@@ -29,11 +29,11 @@ def read_pieces(spark: SparkSession, paths: Sequence[str], member: str | None =
     other file is one piece, left for a parser to accept or refuse. An empty file is refused here.
     """
     texts = spark.read.text(list(paths))
-    verdicts = _line_layouts(_lines(texts), member).collect() if paths else []
-    if len(verdicts) < len(texts.inputFiles()):
+    layouts = _line_layouts(_lines(texts), member).collect() if paths else []
+    if len(layouts) < len(texts.inputFiles()):
         raise ValueError(f"An empty file is among {', '.join(paths)}")
     cut, whole = (
-        [unquote(row.path) for row in verdicts if row.by_line == by_line] for by_line in (1, 0)
+        [unquote(row.path) for row in layouts if row.by_line == by_line] for by_line in (1, 0)
     )
     opening, closing = (f'{{"{member}":[', "]}") if member else "[]"
     lines = (
