@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.sql import named
 from blotter.llm import ragged
-from blotter.llm.frames import keep_cores_busy, keyed_texts, text_slices, without_ids
+from blotter.llm.frames import for_python_tasks, keyed_texts, text_slices, without_ids
 from blotter.llm.words import classify_bytes, find_words, ngram_hashes, utf8_bytes
 from blotter.operators.ordering import first_per_key
 from blotter.storage.scratch import materialize_with
@@ -60,7 +60,7 @@ def find_contamination(
     without an id. Long texts and items are searched whole. Repeated rows give one result, and of
     equal alignments the earliest. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = keep_cores_busy(keyed_texts(documents, doc_id, text))
+    texts = for_python_tasks(keyed_texts(documents, doc_id, text))
     sections = keyed_texts(benchmark, item_id, item_text).mapInArrow(
         partial(_sections, fewest=seed_words), "id bigint, words array<bigint>"
     )

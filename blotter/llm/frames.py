@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from uuid import uuid4
 
@@ -21,6 +23,8 @@ from blotter.storage.scratch import materialize_with
 SLICE_BYTES = 2 << 20
 # Up to this many rows of a few numbers are broadcast, so that the texts need not be shuffled.
 MOST_BROADCAST_ROWS = 1_000_000
+# Spark's own default lets a batch of texts grow to 64 MB, of which both sides hold several copies.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _FEWEST_BYTES_PER_TASK, _AMPLE_BYTES_PER_TASK = 512 << 10, 8 << 20
 
 
@@ -45,9 +49,15 @@ def unused_name() -> str:
     return f"_{uuid4().hex}"
 
 
-def keep_cores_busy(frame: DataFrame) -> DataFrame:
-    """Deal out an input whose files are too small to give every core a task; others stay put."""
-    cores, size = frame.sparkSession.sparkContext.defaultParallelism, input_bytes(frame)
+def for_python_tasks(frame: DataFrame) -> DataFrame:
+    """Deal out an input whose files are too small to give every core a task; others stay put.
+
+    Unless the session has a limit of its own, its Arrow batches are limited to `BATCH_BYTES`.
+    """
+    spark = frame.sparkSession
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    cores, size = spark.sparkContext.defaultParallelism, input_bytes(frame)
     if size is None or not 2 * _FEWEST_BYTES_PER_TASK <= size < cores * _AMPLE_BYTES_PER_TASK:
         return frame
     return frame.repartition(min(cores, size // _FEWEST_BYTES_PER_TASK))
@@ -60,6 +70,7 @@ def text_slices(
     for batch in batches:
         for rows in bounded_slices(_sizes(batch["text"]), limit):
             yield batch[rows]
+    _return_free_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -96,12 +107,13 @@ def with_computed(
                 results = zip(compute(batch[rows]), kinds, strict=True)
                 arrays = [pa.array(values, kind.type) for values, kind in results]
                 yield pa.StructArray.from_arrays(arrays, fields=kinds)
+        _return_free_memory()
 
     # Without this mark, a filter on a new column would compute everything a second time.
     computed = F.arrow_udf(run, fields).asNondeterministic()
     packed = unused_name()
     return (
-        keep_cores_busy(frame)
+        for_python_tasks(frame)
         .withColumn(packed, computed(source))
         .withColumns({name: F.col(packed)[name] for name in fields.names})
         .drop(packed)
@@ -134,6 +146,13 @@ def uniform_hash(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def _return_free_memory() -> None:
+    """Workers are reused, and both of their allocators would keep all that any task once needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     return measure(values).fill_null(0).to_numpy()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from blotter.functions.sql import named
 from blotter.llm import ragged
-from blotter.llm.frames import keep_cores_busy, text_slices
+from blotter.llm.frames import for_python_tasks, text_slices
 from blotter.llm.set_relations import Threshold
 from blotter.llm.words import find_words, mix, ngram_hashes, utf8_bytes
 from blotter.storage.scratch import materialize, materialize_with
@@ -35,7 +35,7 @@ def describe_sets(texts: DataFrame, words: int, threshold: Threshold) -> DataFra
     It has the set's `size`, two digests that identify it, the `family` that its near copies tend
     to share, and the tokens of its `prefix` with their `reaches`.
     """
-    texts = keep_cores_busy(texts)
+    texts = for_python_tasks(texts)
     tiers = _frequency_tiers(texts, words)
     describe = partial(_describe, words=words, threshold=threshold, tiers=tiers)
     return materialize(texts.mapInArrow(describe, _SETS))

@@ -138,7 +138,7 @@ def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int, limit: int
 ) -> Iterator[pa.RecordBatch]:
     encoder, task, start = WordEncoder(definition), TaskContext.get().partitionId(), 0
-    for batch in text_slices(batches, limit):
+    for batch in text_slices(_filled(batches, limit), limit):
         tokens, offsets = ragged.from_lists(encoder.encode(batch["text"]))
         tokens, offsets = np.insert(tokens, offsets[1:], end_id), offsets + np.arange(len(offsets))
         ids, name = batch["id"].to_numpy(), f"{task:07}-{start:013}-{uuid4().hex}.dac"
@@ -158,6 +158,18 @@ def _write_files(
         start += len(tokens)
 
 
+def _filled(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Small batches joined up to `limit` bytes, so that they make no small files."""
+    waiting = []
+    for batch in batches:
+        if waiting and sum(part.nbytes for part in waiting) + batch.nbytes > limit:
+            yield pa.concat_batches(waiting)
+            waiting = []
+        waiting.append(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _read_documents(
     batches: Iterator[pa.RecordBatch], folder: str, packed: bool
 ) -> Iterator[pa.RecordBatch]:
