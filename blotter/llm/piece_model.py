@@ -25,23 +25,23 @@ class PieceModel(NamedTuple):
     scores: list[float]
     types: list[int]
     is_bpe: bool
+    falls_back_to_bytes: bool
+    character_map: bytes
     adds_prefix: bool
     squeezes_spaces: bool
     unknown_surface: str
 
 
 def read_piece_model(model_file: str) -> PieceModel:
-    """A BPE or unigram model with byte fallback. One that needs anything more is refused."""
+    """A BPE or unigram model. One with a setting that the transducer lacks is refused."""
     fields = list(_fields(Path(model_file).read_bytes()))
     entries = [dict(_fields(value)) for number, value in fields if number == _PIECES]
     trainer, normaliser = (dict(_fields(dict(fields).get(n, b""))) for n in (_TRAINER, _NORMALISER))
     types = [entry.get(_TYPE, NORMAL) for entry in entries]
     unsupported = {
         "word or character pieces": trainer.get(_MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE),
-        "no byte fallback": not trainer.get(_BYTE_FALLBACK),
         "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
         "unescaped spaces": not normaliser.get(_ESCAPE_SPACES, True),
-        "a character map": normaliser.get(_CHARACTER_MAP),
         "user-defined or unused pieces": {USER_DEFINED, UNUSED} & set(types),
     }
     if reasons := [reason for reason, applies in unsupported.items() if applies]:
@@ -51,6 +51,8 @@ def read_piece_model(model_file: str) -> PieceModel:
         scores=[struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries],
         types=types,
         is_bpe=trainer.get(_MODEL_TYPE) == BPE,
+        falls_back_to_bytes=bool(trainer.get(_BYTE_FALLBACK)),
+        character_map=normaliser.get(_CHARACTER_MAP, b""),
         adds_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
         squeezes_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
         unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode(),

@@ -2,9 +2,11 @@
 
 The transducer is the composition of:
 
-- the normaliser, which writes a space before the text and reads every space as `▁`;
+- the normaliser, which applies the model's `character_map`, writes a space before the text and
+  reads every space as `▁`;
 - the closure of a trie that turns characters into pieces, each weighing minus its score;
-- byte fallback, a heavy arc from any character without a piece to the pieces of its bytes;
+- byte fallback, a heavy arc from any character without a piece to the pieces of its bytes (a
+  model that has none writes one unknown piece for each run of such characters);
 - for BPE models, the `MergeOrder` acceptor, whose state is the previous piece.
 
 Composing a text with it gives an acyclic lattice, and the shortest path is the encoding. Scores
@@ -24,7 +26,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from blotter.llm import ragged
-from blotter.llm.piece_model import BYTE, NORMAL, SPACE, PieceModel
+from blotter.llm.character_map import CharacterMap
+from blotter.llm.piece_model import BYTE, NORMAL, SPACE, UNKNOWN, PieceModel
 from blotter.llm.words import code_points, cut_texts, utf8_bytes, utf8_widths
 
 # How much more than the heaviest piece a character without a piece weighs.
@@ -50,7 +53,8 @@ class PieceTransducer:
         if any(character not in ids for character in set("".join(ids))):
             raise ValueError("Every character of a piece must be a piece itself.")
         self._adds_prefix, self._squeezes_spaces = model.adds_prefix, model.squeezes_spaces
-        self._spans_words = any(SPACE in piece.lstrip(SPACE) for piece in ids)
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
+        self._spans_words = SPACE not in ids or any(SPACE in piece.lstrip(SPACE) for piece in ids)
 
         # Trie state 0 is the root, and state `n + 1` is where transition `n` leads.
         prefixes = sorted({piece[:end] for piece in ids for end in range(len(piece) + 1)})
@@ -65,7 +69,9 @@ class PieceTransducer:
         heaviest = -min(model.scores[n] for n in ids.values())
         self._weights = np.append(np.negative(model.scores), heaviest + FALLBACK_PENALTY)
         of_bytes = {piece: n for n, piece in enumerate(model.pieces) if model.types[n] == BYTE}
-        self._byte_ids = np.array([of_bytes[f"<0x{byte:02X}>"] for byte in range(256)], np.int32)
+        self._unknown, self._byte_ids = model.types.index(UNKNOWN), None
+        if model.falls_back_to_bytes:
+            self._byte_ids = np.int32([of_bytes[f"<0x{byte:02X}>"] for byte in range(256)])
         self._merge_order = MergeOrder(ids, model.scores) if model.is_bpe else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -81,12 +87,15 @@ class PieceTransducer:
 
     def _normalise(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())
+        empty = pc.equal(texts, "")
+        if self._character_map:
+            texts = self._character_map.rewrite(texts)
         if self._squeezes_spaces:
             texts = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), "  +", " ")
             texts = pc.utf8_rtrim(texts, f" {SPACE}")
+            empty = pc.equal(texts, "")
         if self._adds_prefix:
-            prefixes = pc.if_else(pc.equal(texts, ""), "", " ")
-            texts = pc.binary_join_element_wise(prefixes, texts, "")
+            texts = pc.binary_join_element_wise(pc.if_else(empty, "", " "), texts, "")
         return pc.replace_substring(texts, SPACE, " ")
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -101,10 +110,14 @@ class PieceTransducer:
         lattice = self._compose(np.where(points == ord(" "), ord(SPACE), points), words)
         sources, targets, pieces = self._shortest_path(lattice, len(points))
         falls_back = pieces == self._fallback
-        counts = np.where(falls_back, first_bytes[targets] - first_bytes[sources], 1)
-        ids = np.repeat(pieces, counts)
-        spelled = ragged.ranges(first_bytes[sources[falls_back]], counts[falls_back])
-        ids[ids == self._fallback] = self._byte_ids[data[spelled]]
+        if self._byte_ids is None:
+            counts = ~(falls_back & np.roll(falls_back, 1)) | np.isin(sources, words)
+            ids = np.where(falls_back, self._unknown, pieces)[counts]
+        else:
+            counts = np.where(falls_back, first_bytes[targets] - first_bytes[sources], 1)
+            ids = np.repeat(pieces, counts)
+            spelled = ragged.ranges(first_bytes[sources[falls_back]], counts[falls_back])
+            ids[ids == self._fallback] = self._byte_ids[data[spelled]]
         return ragged.to_lists(ids, ragged.offsets_of(counts)[np.searchsorted(sources, words)])
 
     def _compose(self, points: np.ndarray, words: np.ndarray) -> Lattice:

@@ -31,7 +31,8 @@ def encode_pieces(
     """Add `ids`, without begin or end ids, and `n_tokens`.
 
     With `verify` the ids are decoded again, and `round_trip` tells whether that gave the text. It
-    does unless the model normalised something away, as it does `▁`, which comes back as a space.
+    does unless the model normalised something away, as it does `▁`, which comes back as a space,
+    or has neither a piece nor byte fallback for some character.
 
     Null and empty texts have no ids, and long ones are encoded whole. Every row stays, repeated or
     not, with its other columns; those named like the new ones are replaced. An empty table gives

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from blotter.llm.piece_model import BPE, UNIGRAM, read_piece_model
 from blotter.llm.piece_transducer import PieceTransducer
@@ -31,8 +31,10 @@ def transducer():
     return PieceTransducer(read_piece_model(FILE))
 
 
-def made_up_model(path, scores: dict[str, float], kind: int, byte_fallback: bool = True) -> str:
-    """A model file with these pieces, which squeezes spaces as models do by default."""
+def made_up_model(
+    path, scores: dict[str, float], kind: int, byte_fallback: bool = True, normaliser: bytes = b""
+) -> str:
+    """A model file with these pieces. Without a `normaliser` it only squeezes spaces."""
 
     def field(tag: int, content: bytes) -> bytes:
         return bytes([tag, len(content)]) + content
@@ -40,9 +42,11 @@ def made_up_model(path, scores: dict[str, float], kind: int, byte_fallback: bool
     def piece(text: str, score: float, piece_type: int) -> bytes:
         return field(10, field(10, text.encode()) + struct.pack("<BfBB", 21, score, 24, piece_type))
 
-    pieces = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
+    pieces = [piece("<unk>", 0, 2)]
+    pieces += [piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256) if byte_fallback]
     pieces += [piece(text, score, 1) for text, score in scores.items()]
-    path.write_bytes(b"".join(pieces) + field(18, bytes([24, kind, 152, 2, byte_fallback])))
+    trainer = field(18, bytes([24, kind, 152, 2, byte_fallback]))
+    path.write_bytes(b"".join([*pieces, trainer, normaliser]))
     return str(path)
 
 
@@ -90,6 +94,39 @@ def test_rows_and_other_columns_stay_and_clashing_ones_are_replaced(spark, libra
     assert decode_pieces(encode_pieces(table.limit(0), FILE), FILE).count() == 0
 
 
-def test_a_model_without_byte_fallback_is_refused(tmp_path):
-    with pytest.raises(ValueError, match="no byte fallback"):
-        read_piece_model(made_up_model(tmp_path / "model", {"a": -1}, BPE, byte_fallback=False))
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+@pytest.mark.parametrize("pieces", ["a b ab ▁ ▁a", "a b ab"])
+def test_without_byte_fallback_a_run_of_strangers_is_one_unknown_piece(tmp_path, kind, pieces):
+    rng = random.Random(kind)
+    scores = {piece: -1 - n / 8 for n, piece in enumerate(pieces.split())}
+    file = made_up_model(tmp_path / "model", scores, kind, byte_fallback=False)
+    texts = ["".join(rng.choices("aab é😀", k=rng.randrange(12))) for _ in range(1000)]
+    found = PieceTransducer(read_piece_model(file)).encode(pa.array(texts))
+    assert found.to_pylist() == SentencePieceProcessor(model_file=file).encode(texts)
+
+
+@pytest.mark.parametrize("squeezes", [True, False])
+@pytest.mark.parametrize("rules", ["nfkc", "nmt_nfkc_cf"])
+def test_normalisation_rules_are_applied_like_the_library(tmp_path, rules, squeezes):
+    normaliser = SentencePieceNormalizer(
+        rule_name=rules,
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=squeezes,
+    ).serialized_model_proto()
+    scores = {"▁": -1, "f": -2, "i": -3, "fi": -4, "é": -5}
+    file = made_up_model(tmp_path / "model", scores, UNIGRAM, normaliser=normaliser)
+    # Ligatures, wide forms, combining marks, Hangul letters, odd spaces and control characters.
+    signs = "aeE ﬁＡ㍿ｶﾞ¨ﷺ\u0301\u0302\u0323\u0344\u1100\u1161\u11a8\u200b\xa0\t\x00\x01"
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(signs, k=rng.randrange(9))) for _ in range(3000)]
+    texts += [*filter(None, odd_texts()), "".join(map(chr, range(0xD800)))]
+    transducer = PieceTransducer(read_piece_model(file))
+    library = SentencePieceProcessor(model_file=file)
+    for batch in texts, [""], ["\x01"], ["plain"]:
+        assert transducer.encode(pa.array(batch)).to_pylist() == library.encode(batch)
+
+
+def test_a_model_of_whole_words_is_refused(tmp_path):
+    with pytest.raises(ValueError, match="word or character pieces"):
+        read_piece_model(made_up_model(tmp_path / "model", {"a": -1}, kind=3))
