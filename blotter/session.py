@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Every sort and hash table starts with one zeroed page, which by default has up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
