@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotter.functions.geometry import cell
 from blotter.functions.projection import web_mercator
@@ -26,13 +27,19 @@ SUSPICIOUS_SHARE = 0.0015
 
 
 def frequent_places(victims: DataFrame, share: float = SUSPICIOUS_SHARE) -> DataFrame:
-    """The exact coordinates that hold at least `share` of the victims with a usable point."""
-    usable = victims.where("lon IS NOT NULL")
+    """The exact coordinates that hold at least `share` of the victims with a usable point.
+
+    A summary of about `1 / share` counters names the candidates, and misses no such place. They
+    alone are then counted, with all other places as one group, so the shuffle is bounded too.
+    """
+    usable = victims.where("lon IS NOT NULL").selectExpr("lon", "lat", "xxhash64(lon, lat) AS key")
+    (keys,) = usable.freqItems(["key"], share).first()
+    candidate = F.col("key").isin(keys)
     return (
-        usable.groupBy("lon", "lat")
+        usable.groupBy(*(F.when(candidate, F.col(name)).alias(name) for name in ("lon", "lat")))
         .agg(*named(n_victims="count(*)"))
-        .withColumn("everyone", usable.selectExpr("count(*)").scalar())
-        .where(f"n_victims >= everyone * {double(share)}")
+        .selectExpr("*", "sum(n_victims) OVER () AS everyone")
+        .where(f"lon IS NOT NULL AND n_victims >= everyone * {double(share)}")
         .drop("everyone")
     )
 
