@@ -21,17 +21,25 @@ _CURRENT_MODEL = "case_model/current"
 
 
 def fit_case_model(sources: Sources, outputs: Outputs, held_out_from: int) -> DataFrame:
-    """Train on the incidents before a year, save the model and return the later ones scored."""
+    """Train on the incidents before a year, save the model and return the later ones scored.
+
+    The design is chosen within the training years too, so the later ones are a blind test.
+    """
     features = case_model.incident_features(clean_victims(sources["raw_victims"]))
     incidents = materialize(flag_court_cases(features, sources["court_records"]))
-    model = case_model.train(incidents.where(f"year < {held_out_from}"))
+    training = incidents.where(f"year < {held_out_from}")
+    losses = case_model.back_test(training)
+    design = min(losses, key=losses.get, default=case_model.Design())
+    model = case_model.train(training, design)
     if model is not None:
         edition = uuid4().hex[:12]
         model.save(outputs.path(f"case_model/{edition}"))
         replace_file(outputs.path(_CURRENT_MODEL), [edition.encode()])
         model = _saved_case_model(outputs)
     scored = materialize(case_model.predict(model, incidents.where(f"year >= {held_out_from}")))
-    outputs.report("case_model", case_model.score(scored))
+    trials = [{**tried._asdict(), "log_loss": loss} for tried, loss in losses.items()]
+    choice = {**design._asdict(), "back_test": trials}
+    outputs.report("case_model", case_model.score(scored) | choice)
     return scored
 
 

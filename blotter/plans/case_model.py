@@ -1,11 +1,15 @@
 """How likely an incident is to reach court, as a logistic regression.
 
 It sees only what happened and which agency responded. It never sees race, ethnicity or any
-identifier, so that its expected rates can be held against those of different groups.
+identifier, so that its expected rates can be held against those of different groups. Which
+of those features it uses, and how far it shrinks their weights, is chosen by back-testing.
 """
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -14,7 +18,8 @@ from pyspark.sql import DataFrame
 
 from blotter.functions.sql import named
 from blotter.plans.victims import IS_MINOR, having
-from blotter.storage.scratch import materialize_with
+from blotter.session import concurrently
+from blotter.storage.scratch import materialize_with, scratch_folder
 
 FEATURES = {
     "agency": "string(min(agency_id))",
@@ -26,10 +31,25 @@ FEATURES = {
 }
 # Agencies are hashed into this many weights, so the model's size does not grow with the data.
 HASHED_WEIGHTS = 1 << 15
-# The precision of the Gaussian prior on each weight; it shrinks small agencies towards the mean.
-PRIOR_PRECISION = 4.0
+# The choices: ever more features, and the precision of the Gaussian prior on each weight, which
+# shrinks small agencies towards the mean.
+FEATURE_SETS = (
+    ("agency", "anyone_died"),
+    ("agency", "anyone_died", "further_victims"),
+    tuple(FEATURES),
+)
+PRIOR_PRECISIONS = (1.0, 10.0)
+BACK_TEST_YEARS = 2
 
 _SCORE_BINS = 10_000
+_LOG_LOSS = "-ln(greatest(IF(label = 1, probability, 1 - probability), 1e-15))"
+
+
+class Design(NamedTuple):
+    """What is settled about a model before it is fitted."""
+
+    features: tuple[str, ...] = FEATURE_SETS[-1]
+    prior_precision: float = PRIOR_PRECISIONS[-1]
 
 
 def incident_features(victims: DataFrame) -> DataFrame:
@@ -42,30 +62,34 @@ def incident_features(victims: DataFrame) -> DataFrame:
     )
 
 
-def train(labelled: DataFrame) -> PipelineModel | None:
-    """Fit the model to incidents with `has_court_case`; None if there are none.
+def back_test(labelled: DataFrame) -> dict[Design, float]:
+    """Each design's log loss on the last `BACK_TEST_YEARS`, when it is fitted to the years before.
 
-    Incidents that look alike are one weighted example, so the solver's passes stay cheap.
+    There are no results if there are no years before.
     """
-    examples, seen = materialize_with(
-        labelled.groupBy(*FEATURES, *named(label="double(has_court_case)"))
-        .agg(*named(weight="double(count(*))"))
-        .sortWithinPartitions(*FEATURES, "label"),
-        incidents="sum(weight)",
-    )
-    if not seen["incidents"]:
-        return None
-    hasher = FeatureHasher(
-        inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_WEIGHTS
-    )
-    regression = LogisticRegression(
-        weightCol="weight",
-        regParam=PRIOR_PRECISION / seen["incidents"],
-        standardization=False,
-        maxIter=30,
-        tol=1e-5,
-    )
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    (last_year,) = labelled.selectExpr("coalesce(max(year), 0)").first()
+    is_recent = f"year > {last_year - BACK_TEST_YEARS}"
+    earlier, incidents = _examples(labelled.where(f"NOT {is_recent}"))
+    if not incidents:
+        return {}
+    recent, _ = _examples(labelled.where(is_recent))
+
+    def loss(design: Design) -> float:
+        # A model that was just fitted still holds the session, which cannot be sent to tasks.
+        folder = scratch_folder(labelled.sparkSession, "model")
+        _fit(earlier, incidents, design).save(folder)
+        scored = predict(PipelineModel.load(folder), recent)
+        return scored.selectExpr(f"round(sum(weight * {_LOG_LOSS}) / sum(weight), 6)").first()[0]
+
+    designs = [Design(features, prior) for features in FEATURE_SETS for prior in PRIOR_PRECISIONS]
+    losses = concurrently(labelled.sparkSession, *(partial(loss, design) for design in designs))
+    return dict(zip(designs, losses))
+
+
+def train(labelled: DataFrame, design: Design) -> PipelineModel | None:
+    """Fit the model to incidents with `has_court_case`; None if there are none."""
+    examples, incidents = _examples(labelled)
+    return _fit(examples, incidents, design) if incidents else None
 
 
 def predict(model: PipelineModel | None, incidents: DataFrame) -> DataFrame:
@@ -90,6 +114,31 @@ def score(predictions: DataFrame) -> dict:
     return quality.first().asDict()
 
 
+def _examples(labelled: DataFrame) -> tuple[DataFrame, float | None]:
+    """Incidents that look alike as one weighted example, to keep fitting cheap; and their total."""
+    examples, seen = materialize_with(
+        labelled.groupBy(*FEATURES, *named(label="double(has_court_case)"))
+        .agg(*named(weight="double(count(*))"))
+        .sortWithinPartitions(*FEATURES, "label"),
+        incidents="sum(weight)",
+    )
+    return examples, seen["incidents"]
+
+
+def _fit(examples: DataFrame, incidents: float, design: Design) -> PipelineModel:
+    hasher = FeatureHasher(
+        inputCols=list(design.features), outputCol="features", numFeatures=HASHED_WEIGHTS
+    )
+    regression = LogisticRegression(
+        weightCol="weight",
+        regParam=design.prior_precision / incidents,
+        standardization=False,
+        maxIter=30,
+        tol=1e-5,
+    )
+    return Pipeline(stages=[hasher, regression]).fit(examples)
+
+
 def _auc(predictions: DataFrame, by: str):
     """The share of case and no-case pairs that are ranked rightly, from a bounded histogram."""
     bins = predictions.groupBy(*named(bin=f"floor({by} * {_SCORE_BINS})")).agg(

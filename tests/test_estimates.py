@@ -16,7 +16,8 @@ from blotter.jobs.models import (
     forecast_street_blocks,
     score_incidents,
 )
-from blotter.plans import forecasts
+from blotter.plans import case_model, forecasts
+from blotter.plans.point_patterns import frequent_places
 from blotter.queries import plain_sql
 from blotter.queries.hot_spots import space_time_cluster_scan
 from blotter.queries.trends import approx_incident_counts, approx_reporting_lag
@@ -79,6 +80,30 @@ def test_case_model_beats_asking_who_died(spark, data_dir, outputs):
     assert [again[key] for key in scored.dc_key] == list(scored.probability)
 
 
+def test_the_back_test_rejects_a_feature_whose_effect_does_not_last(spark):
+    incidents = spark.range(0, 1200, numPartitions=2).selectExpr(
+        "int(2015 + id DIV 200) AS year",
+        "'1' AS agency",
+        "double(id % 2) AS daytime",
+        *(f"0D AS {name}" for name in case_model.FEATURES if name not in ("agency", "daytime")),
+        "(id % 2 = 1) = (id < 800) AS has_court_case",
+    )
+    losses = case_model.back_test(incidents)
+    assert "daytime" not in min(losses, key=losses.get).features
+    assert min(losses.values()) == pytest.approx(math.log(2), abs=1e-3)
+    assert losses[case_model.Design()] > 1
+    assert case_model.back_test(incidents.where("year > 2018")) == {}
+    assert case_model.back_test(incidents.where("year > 2030")) == {}
+
+
+def test_frequent_places_are_counted_exactly_among_more_places_than_counters(spark):
+    lon = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 300 IN (1, 2, 4) THEN -1 ELSE id END"
+    lon = f"CASE WHEN id % 300 IN (5, 7, 8) AND id > 5 THEN -2 WHEN id < 30000 THEN {lon} END"
+    points = spark.range(30_003, numPartitions=5).selectExpr(f"double({lon}) AS lon", "1D AS lat")
+    assert rows_of(frequent_places(points, share=0.01)) == [(-1, 1, 300), (0, 1, 10_000)]
+    assert frequent_places(points.where("lon IS NULL")).count() == 0
+
+
 def test_monthly_forecast_beats_repeating_last_year(spark, data_dir, outputs):
     months = forecast_agencies(Sources(spark, data_dir), outputs, 2024).toPandas()
     errors = report(outputs, "monthly_forecast")
