@@ -16,6 +16,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,9 @@ _COMPONENTS_AT_ONCE = 1 << 16
 # Products from a matrix multiplication may be off by this share of the vectors' lengths.
 _ROUNDING = 1e-12
 _FOUND = "query_id bigint, vec_id bigint, score double"
+# The vectors and the queries of an exhaustive search.
+_IN_ONE_BUCKET = ("id", "vector", "cell", "0L AS bucket")
+_PROBING_IT = ("id", "vector", "cell", "array(0L) AS buckets")
 
 
 class _Space(NamedTuple):
@@ -94,22 +98,10 @@ def nearest_neighbours(
     cell_rows = max(cell_components // space.components, 4)
     search = partial(_search_cells, k=k, components=space.components, cell_rows=cell_rows)
 
-    def search_all(some: DataFrame) -> DataFrame:
-        return search(
-            rows.selectExpr("id", "vector", "cell", "0L AS bucket"),
-            some.selectExpr("id", "vector", "cell", "array(0L) AS buckets"),
-        )
-
     turn = uniform_hash("id") * asked["rows"]
     sample = queries.where(turn < 2 * most_tuning_queries + 20).orderBy(turn, "id")
     sample = materialize(sample.limit(most_tuning_queries))
-    truth = (
-        rows.selectExpr("id AS vec_id", "vector")
-        .join(broadcast_if_few(search_all(sample), most_tuning_queries * k), "vec_id")
-        .join(sample.selectExpr("id AS query_id", "vector AS query"), "query_id")
-        .dropDuplicates(["query_id", "vec_id"])
-    )
-    hashing, probes = _tune(truth.toArrow(), space, tables, recall)
+    hashing, probes = _tune(_true_neighbours(rows, sample, k, space), space, tables, recall)
 
     shared = {"space": space, "hashing": hashing, "cells": -(-space.rows // cell_rows)}
     filed = rows.select("id", "vector").mapInArrow(
@@ -131,7 +123,8 @@ def nearest_neighbours(
     wanting, short = materialize_with(queries.join(answered, "id", "left_anti"), rows="count(*)")
     if not short["rows"]:
         return found
-    return found.join(answered.toDF("query_id"), "query_id", "left_semi").union(search_all(wanting))
+    exhaustive = search(rows.selectExpr(*_IN_ONE_BUCKET), wanting.selectExpr(*_PROBING_IT))
+    return found.join(answered.toDF("query_id"), "query_id", "left_semi").union(exhaustive)
 
 
 def _usable(frame: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -151,6 +144,34 @@ def _schema(vectors: DataFrame, added: str) -> str:
     return f"id bigint, vector {dict(vectors.dtypes)['vector']}, {added}"
 
 
+def _true_neighbours(rows: DataFrame, sample: DataFrame, k: int, space: _Space) -> pa.Table:
+    """`query_id, query, vector` by brute force. The bounded `sample` travels, and the rows stay."""
+    queries = sample.selectExpr(*_PROBING_IT).toArrow()
+    found = rows.selectExpr(*_IN_ONE_BUCKET).mapInArrow(
+        partial(_search_in_place, queries=queries, k=k, components=space.components), _FOUND
+    )
+    return (
+        rows.selectExpr("id AS vec_id", "vector")
+        .join(broadcast_if_few(_ranked(found, k), len(queries) * k), "vec_id")
+        .join(sample.selectExpr("id AS query_id", "vector AS query"), "query_id")
+        .dropDuplicates(["query_id", "vec_id"])
+        .toArrow()
+    )
+
+
+def _search_in_place(
+    batches: Iterator[pa.RecordBatch], queries: pa.Table, k: int, components: int
+) -> Iterator[pa.RecordBatch]:
+    """Each query's best `k` among all the rows of one task."""
+    best = None
+    for batch in filter(len, batches):
+        found = pd.concat([best, _rerank(pa.table(batch), queries, k, components).to_pandas()])
+        found = found.sort_values(["score", "vec_id"], ascending=[False, True])
+        best = found.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
+    if best is not None:
+        yield pa.RecordBatch.from_pandas(best, preserve_index=False)
+
+
 def _tune(truth: pa.Table, space: _Space, tables: int, recall: float):
     """The finest tables, and the fewest probes, that find enough of the true neighbours."""
     _, first, which = np.unique(truth["query_id"], return_index=True, return_inverse=True)
