@@ -60,7 +60,7 @@ class _Space(NamedTuple):
 
     def on_sphere(self, vectors: pa.Array, is_query: bool) -> np.ndarray:
         """Unit vectors whose angles rank like the inner products (Neyshabur and Srebro, 2015)."""
-        dense = _dense(vectors, self.width)
+        dense = _matrix(vectors, self.width).astype(float)
         if is_query:
             return dense / np.linalg.norm(dense, axis=1, keepdims=True)
         dense /= self.longest
@@ -106,11 +106,11 @@ def nearest_neighbours(
     shared = {"space": space, "hashing": hashing, "cells": -(-space.rows // cell_rows)}
     filed = rows.select("id", "vector").mapInArrow(
         partial(_file_vectors, **shared),
-        _schema(rows, "cells array<bigint>, buckets array<bigint>"),
+        "id bigint, vector binary, cells array<bigint>, buckets array<bigint>",
     )
     probing = queries.select("id", "vector").mapInArrow(
         partial(_probe_buckets, count=probes, **shared),
-        _schema(queries, "visits array<struct<cell bigint, buckets array<bigint>>>"),
+        "id bigint, vector binary, visits array<struct<cell bigint, buckets array<bigint>>>",
     )
     places = "inline(arrays_zip(cells, buckets)) AS (cell, bucket)"
     found = materialize(
@@ -140,10 +140,6 @@ def _usable(frame: DataFrame, vec_id: str, vector: str) -> DataFrame:
     )
 
 
-def _schema(vectors: DataFrame, added: str) -> str:
-    return f"id bigint, vector {dict(vectors.dtypes)['vector']}, {added}"
-
-
 def _true_neighbours(rows: DataFrame, sample: DataFrame, k: int, space: _Space) -> pa.Table:
     """`query_id, query, vector` by brute force. The bounded `sample` travels, and the rows stay."""
     queries = sample.selectExpr(*_PROBING_IT).toArrow()
@@ -210,7 +206,7 @@ def _file_vectors(
         offsets = np.arange(len(batch) + 1) * len(tables)
         for name, values in ("cells", _cells(buckets, tables, cells)), ("buckets", buckets):
             batch = batch.append_column(name, ragged.to_lists(values.ravel(), offsets))
-        yield batch
+        yield _packed(batch, space.components)
 
 
 def _probe_buckets(
@@ -234,7 +230,8 @@ def _probe_buckets(
             ["cell", "buckets"],
         )
         offsets = np.searchsorted(owners[runs[:-1]], np.arange(len(batch) + 1))
-        yield batch.append_column("visits", ragged.to_lists(visits, offsets))
+        batch = batch.append_column("visits", ragged.to_lists(visits, offsets))
+        yield _packed(batch, space.components)
 
 
 def _search_cells(
@@ -281,17 +278,18 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 
 def _rerank(rows: pa.Table, queries: pa.Table, k: int, components: int) -> pa.Table:
     """Each query's best `k` within one part of a cell."""
-    ids, vectors = rows["id"].to_numpy(), _dense(rows["vector"], components)
-    query_ids, asking = queries["id"].to_numpy(), _dense(queries["vector"], components)
-    useful = _without_surplus_copies(ids, vectors, k + 1)
-    ids, vectors, buckets = ids[useful], vectors[useful], rows["bucket"].to_numpy()[useful]
+    ids, buckets = rows["id"].to_numpy(), rows["bucket"].to_numpy()
+    vectors, query_ids = _matrix(rows["vector"], components), queries["id"].to_numpy()
+    asking = _matrix(queries["vector"], components).astype(float)
+    if len(surplus := _surplus_copies(ids, vectors, k + 1)):
+        ids, vectors, buckets = (np.delete(part, surplus, 0) for part in (ids, vectors, buckets))
     # Room for the query itself, and for other vectors under an id that is already counted.
     places = k + 1 + len(ids) - len(np.unique(ids))
     query, row = _contenders(vectors, buckets, asking, queries["buckets"], places)
     # Summed in one fixed order, so that equal vectors tie exactly wherever they are met.
-    scores = np.zeros(len(query))
-    for ours, theirs in zip(asking.T.copy(), vectors.T.copy()):
-        scores += ours[query] * theirs[row]
+    scores, step = np.zeros(len(query)), max(_COMPONENTS_AT_ONCE // components, 1)
+    for some in (slice(first, first + step) for first in range(0, len(query), step)):
+        scores[some] += np.cumsum(asking[query[some]] * vectors[row[some]], axis=1)[:, -1]
     found = pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": scores})
     order = np.lexsort([ids[row], -scores, query])
     order = order[ragged.places(ragged.offsets_of_runs(query[order])) < places]
@@ -306,7 +304,7 @@ def _contenders(
     by_probe, by_bucket = np.argsort(probed), np.argsort(buckets)
     probed, probers = probed[by_probe], ragged.owners(offsets)[by_probe]
     buckets = buckets[by_bucket]
-    longest = np.linalg.norm(vectors, axis=1).max(initial=0)
+    longest = np.einsum("ij,ij->i", vectors, vectors, dtype=float).max(initial=0) ** 0.5
     margin = _ROUNDING * longest * np.linalg.norm(asking, axis=1)
     best, found = np.full((len(asking), k), -np.inf), [(probers[:0], by_bucket[:0], margin[:0])]
     for start, stop in pairwise(ragged.offsets_of_runs(probed)):
@@ -314,7 +312,7 @@ def _contenders(
         step = max(_PRODUCTS_AT_ONCE // max(len(held), 1), 1)
         for first in range(start, stop, step) if len(held) else ():
             some = probers[first : min(first + step, stop)]
-            products = asking[some] @ vectors[held].T
+            products = asking[some] @ vectors[held].astype(float).T
             best[some] = np.partition(np.hstack([best[some], products]), -k, axis=1)[:, -k:]
             query, row = np.nonzero(products >= (best[some, 0] - margin[some])[:, None])
             found.append((some[query], held[row], products[query, row]))
@@ -323,17 +321,34 @@ def _contenders(
     return query[still], row[still]
 
 
-def _without_surplus_copies(ids: np.ndarray, vectors: np.ndarray, most: int) -> np.ndarray:
-    """The rows that can win a place: of equal vectors, only those with the smallest ids."""
-    as_bytes = vectors.view(f"V{vectors.shape[1] * vectors.itemsize}")[:, 0]
-    kinds = np.unique(as_bytes, return_inverse=True)[1]
+def _surplus_copies(ids: np.ndarray, vectors: np.ndarray, most: int) -> np.ndarray:
+    """The rows that cannot win a place, because `most` equal vectors have smaller ids."""
+    checksums = vectors.view(np.uint32).sum(axis=1)
+    _, which, counts = np.unique(checksums, return_inverse=True, return_counts=True)
+    suspects = np.flatnonzero(counts[which] > most)
+    as_bytes = vectors[suspects].view(f"V{vectors.shape[1] * vectors.itemsize}")[:, 0]
+    ids, kinds = ids[suspects], np.unique(as_bytes, return_inverse=True)[1]
     order = np.lexsort([ids, kinds])
     order = order[ragged.offsets_of_runs(kinds[order], ids[order])[:-1]]
-    return order[ragged.places(ragged.offsets_of_runs(kinds[order])) < most]
+    return np.delete(suspects, order[ragged.places(ragged.offsets_of_runs(kinds[order])) < most])
+
+
+def _packed(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """The batch with each `vector` as bytes, which Spark moves whole instead of by component."""
+    matrix = _matrix(batch["vector"], width)
+    kind, buffers = pa.binary(width * matrix.itemsize), [None, pa.py_buffer(matrix.tobytes())]
+    packed = pa.Array.from_buffers(kind, len(matrix), buffers).cast(pa.binary())
+    return batch.set_column(batch.schema.get_field_index("vector"), "vector", packed)
 
 
-def _dense(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists or `_packed` vectors as rows, padded with zeros. Single precision is not widened."""
+    if not len(vectors):
+        return np.zeros((0, width))
+    if isinstance(first := vectors[0].as_py(), bytes):
+        data, kind = pa.concat_arrays(vectors.chunks).buffers()[2], f"f{len(first) // width}"
+        return np.frombuffer(data, kind, len(vectors) * width).reshape(-1, width)
     values, offsets = ragged.from_lists(vectors)
-    dense = np.zeros((len(vectors), width))
-    dense[np.arange(width) < np.diff(offsets)[:, None]] = values
-    return dense
+    matrix = np.zeros((len(vectors), width), np.float32 if values.dtype == np.float32 else float)
+    matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
+    return matrix
