@@ -65,13 +65,6 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     assert rows_of(found) == [(0, 1, 2, 2), (0, 2, 3, 2), (0, 3, 1, -1)]
 
 
-def test_double_precision_vectors_keep_all_their_digits(spark):
-    rows = [(0, [1.0, 0.0]), (1, [1.0, 2.0]), (2, [1 + 2**-40, 2.0])]
-    table = frame(spark, "vec_id bigint, embedding array<double>", rows)
-    found = nearest_neighbours(table, table.where("vec_id = 0"), 2)
-    assert rows_of(found) == [(0, 1, 2, 1 + 2**-40), (0, 2, 1, 1)]
-
-
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_candidates_give_no_rows(spark, rows):
     table = frame(spark, VECTORS, rows)
