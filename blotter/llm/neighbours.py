@@ -12,18 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.sql import named
 from blotter.llm import ragged
 from blotter.llm.cross_polytope import CrossPolytopeHash
-from blotter.llm.frames import broadcast_if_few, column, uniform_hash
+from blotter.llm.frames import broadcast_if_few, uniform_hash
+from blotter.llm.packed_vectors import Space, common_precision, pack_vectors
+from blotter.llm.reranking import FOUND, rerank, rerank_batches
 from blotter.llm.words import mix
 from blotter.storage.scratch import materialize, materialize_with
 
@@ -36,32 +37,10 @@ MOST_PROBES = 1024
 CELL_COMPONENTS = 4 << 20
 # Vectors are padded to this width at least, as narrower pseudo-rotations are too much alike.
 _NARROWEST = 32
-_PRODUCTS_AT_ONCE = 1 << 20
 _COMPONENTS_AT_ONCE = 1 << 16
-# Products from a matrix multiplication may be off by this share of the vectors' lengths.
-_ROUNDING = 1e-12
-_FOUND = "query_id bigint, vec_id bigint, score double"
-
-
-class _Space(NamedTuple):
-    """What is known about all vectors: how many there are, and how long they get."""
-
-    rows: int
-    components: int
-    longest: float
-
-    @property
-    def width(self) -> int:
-        return max(1 << self.components.bit_length(), _NARROWEST)
-
-    def on_sphere(self, vectors: pa.Array, is_query: bool) -> np.ndarray:
-        """Unit vectors whose angles rank like the inner products (Neyshabur and Srebro, 2015)."""
-        dense = _dense(vectors, self.width)
-        if is_query:
-            return dense / np.linalg.norm(dense, axis=1, keepdims=True)
-        dense /= self.longest
-        dense[:, -1] = np.sqrt(np.maximum(1 - np.sum(dense**2, axis=1), 0))
-        return dense
+# The vectors and the queries of an exhaustive search.
+_IN_ONE_BUCKET = ("id", "vector", "cell", "0L AS bucket")
+_PROBING_IT = ("id", "vector", "cell", "array(0L) AS buckets")
 
 
 def nearest_neighbours(
@@ -85,40 +64,29 @@ def nearest_neighbours(
     take no part. A shorter vector counts as padded with zeros. An id that is repeated appears once
     per query, with its best score. Other columns are ignored, and an empty table gives no rows.
     """
-    measures = {"rows": "count(*)", "components": "max(size(vector))", "longest": "max(length)"}
-    rows, seen = materialize_with(_usable(vectors, vec_id, vector), **measures)
-    queries, asked = materialize_with(_usable(queries, vec_id, vector), **measures)
+    precision = common_precision(vector, vectors, queries)
+    rows, seen = _stored(pack_vectors(vectors, vec_id, vector, precision))
+    queries, asked = _stored(pack_vectors(queries, vec_id, vector, precision))
     if not seen["rows"] or not asked["rows"]:
-        return _ranked(rows.sparkSession.createDataFrame([], _FOUND), k)
-    space = _Space(seen["rows"], max(seen["components"], asked["components"]), seen["longest"])
-    cell_rows = max(cell_components // space.components, 4)
-    search = partial(_search_cells, k=k, components=space.components, cell_rows=cell_rows)
-
-    def search_all(some: DataFrame) -> DataFrame:
-        return search(
-            rows.selectExpr("id", "vector", "cell", "0L AS bucket"),
-            some.selectExpr("id", "vector", "cell", "array(0L) AS buckets"),
-        )
+        return _ranked(rows.sparkSession.createDataFrame([], FOUND), k)
+    components = max(seen["components"], asked["components"])
+    space = Space(seen["rows"], components, seen["longest"], precision)
+    cell_rows = max(cell_components // components, 4)
+    search = partial(_search_cells, k=k, space=space, cell_rows=cell_rows)
 
     turn = uniform_hash("id") * asked["rows"]
     sample = queries.where(turn < 2 * most_tuning_queries + 20).orderBy(turn, "id")
-    sample = materialize(sample.limit(most_tuning_queries))
-    truth = (
-        rows.selectExpr("id AS vec_id", "vector")
-        .join(broadcast_if_few(search_all(sample), most_tuning_queries * k), "vec_id")
-        .join(sample.selectExpr("id AS query_id", "vector AS query"), "query_id")
-        .dropDuplicates(["query_id", "vec_id"])
-    )
-    hashing, probes = _tune(truth.toArrow(), space, tables, recall)
+    sample = sample.limit(most_tuning_queries).selectExpr(*_PROBING_IT).toArrow()
+    hashing, probes = _tune(_true_neighbours(rows, sample, k, space), space, tables, recall)
 
     shared = {"space": space, "hashing": hashing, "cells": -(-space.rows // cell_rows)}
     filed = rows.select("id", "vector").mapInArrow(
         partial(_file_vectors, **shared),
-        _schema(rows, "cells array<bigint>, buckets array<bigint>"),
+        "id bigint, vector binary, cells array<bigint>, buckets array<bigint>",
     )
     probing = queries.select("id", "vector").mapInArrow(
         partial(_probe_buckets, count=probes, **shared),
-        _schema(queries, "visits array<struct<cell bigint, buckets array<bigint>>>"),
+        "id bigint, vector binary, visits array<struct<cell bigint, buckets array<bigint>>>",
     )
     places = "inline(arrays_zip(cells, buckets)) AS (cell, bucket)"
     found = materialize(
@@ -131,34 +99,51 @@ def nearest_neighbours(
     wanting, short = materialize_with(queries.join(answered, "id", "left_anti"), rows="count(*)")
     if not short["rows"]:
         return found
-    return found.join(answered.toDF("query_id"), "query_id", "left_semi").union(search_all(wanting))
+    exhaustive = search(rows.selectExpr(*_IN_ONE_BUCKET), wanting.selectExpr(*_PROBING_IT))
+    return found.join(answered.toDF("query_id"), "query_id", "left_semi").union(exhaustive)
 
 
-def _usable(frame: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """`id, vector, length`, and the one `cell` that holds everything in an exhaustive search.
+def _stored(packed: DataFrame) -> tuple[DataFrame, dict]:
+    """Store and measure vectors, with the one `cell` that holds all in an exhaustive search."""
+    measures = {"rows": "count(*)", "components": "max(components)", "longest": "max(length)"}
+    return materialize_with(packed.selectExpr("*", "0L AS cell"), **measures)
 
-    Any bad component makes the length null, infinite or not a number.
-    """
-    return (
-        frame.select(column(vec_id).cast("bigint").alias("id"), column(vector).alias("vector"))
-        .selectExpr("*", "sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)) AS length")
-        .where("id IS NOT NULL AND length > 0 AND length < double('inf')")
-        .withColumn("cell", F.lit(0).cast("bigint"))
+
+def _true_neighbours(rows: DataFrame, sample: pa.Table, k: int, space: Space) -> pa.Table:
+    """`query_id, query, vector` by brute force. The bounded `sample` travels, and the rows stay."""
+    found = rows.selectExpr(*_IN_ONE_BUCKET).mapInArrow(
+        partial(rerank_batches, queries=sample, k=k, space=space), FOUND
     )
+    nearest = broadcast_if_few(_ranked(found, k), len(sample) * k)
+    truth = rows.selectExpr("id AS vec_id", "vector").join(nearest, "vec_id")
+    truth = truth.dropDuplicates(["query_id", "vec_id"]).toArrow()
+    asked = pc.index_in(truth["query_id"], sample["id"])
+    return truth.append_column("query", sample["vector"].take(asked))
+
 
+def _width(space: Space) -> int:
+    return max(1 << space.components.bit_length(), _NARROWEST)
 
-def _schema(vectors: DataFrame, added: str) -> str:
-    return f"id bigint, vector {dict(vectors.dtypes)['vector']}, {added}"
 
+def _on_sphere(packed: pa.Array, space: Space, is_query: bool) -> np.ndarray:
+    """Unit vectors whose angles rank like the inner products (Neyshabur and Srebro, 2015)."""
+    units = np.zeros((len(packed), _width(space)))
+    units[:, : space.components] = space.matrix(packed)
+    if is_query:
+        return units / np.linalg.norm(units, axis=1, keepdims=True)
+    units /= space.longest
+    units[:, -1] = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", units, units), 0))
+    return units
 
-def _tune(truth: pa.Table, space: _Space, tables: int, recall: float):
+
+def _tune(truth: pa.Table, space: Space, tables: int, recall: float):
     """The finest tables, and the fewest probes, that find enough of the true neighbours."""
     _, first, which = np.unique(truth["query_id"], return_index=True, return_inverse=True)
-    queries = space.on_sphere(truth["query"].take(first), is_query=True)
-    neighbours = space.on_sphere(truth["vector"], is_query=False)
-    bits = max((space.rows // BUCKET_ROWS).bit_length() - 1, space.width.bit_length())
+    queries = _on_sphere(truth["query"].take(first), space, is_query=True)
+    neighbours = _on_sphere(truth["vector"], space, is_query=False)
+    bits = max((space.rows // BUCKET_ROWS).bit_length() - 1, _width(space).bit_length())
     while True:
-        hashing = CrossPolytopeHash(space.width, tables, bits)
+        hashing = CrossPolytopeHash(_width(space), tables, bits)
         needed = np.full(len(neighbours), MOST_PROBES + 1)
         for table in range(tables):
             probed = hashing.probes(queries, table, MOST_PROBES)[which]
@@ -174,17 +159,17 @@ def _cells(buckets: np.ndarray, table: int, cells: int) -> np.ndarray:
     return table * cells + (mix(buckets.view(np.uint64)) % np.uint64(cells)).view(np.int64)
 
 
-def _few_rows(batches: Iterator[pa.RecordBatch], space: _Space) -> Iterator[pa.RecordBatch]:
-    step = max(_COMPONENTS_AT_ONCE // space.width, 1)
+def _few_rows(batches: Iterator[pa.RecordBatch], space: Space) -> Iterator[pa.RecordBatch]:
+    step = max(_COMPONENTS_AT_ONCE // _width(space), 1)
     return (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step))
 
 
 def _file_vectors(
-    batches: Iterator[pa.RecordBatch], space: _Space, hashing: CrossPolytopeHash, cells: int
+    batches: Iterator[pa.RecordBatch], space: Space, hashing: CrossPolytopeHash, cells: int
 ) -> Iterator[pa.RecordBatch]:
     tables = np.arange(hashing.tables)
     for batch in _few_rows(batches, space):
-        units = space.on_sphere(batch["vector"], is_query=False)
+        units = _on_sphere(batch["vector"], space, is_query=False)
         buckets = np.stack([hashing.buckets(units, table) for table in tables], axis=1)
         offsets = np.arange(len(batch) + 1) * len(tables)
         for name, values in ("cells", _cells(buckets, tables, cells)), ("buckets", buckets):
@@ -194,7 +179,7 @@ def _file_vectors(
 
 def _probe_buckets(
     batches: Iterator[pa.RecordBatch],
-    space: _Space,
+    space: Space,
     hashing: CrossPolytopeHash,
     cells: int,
     count: int,
@@ -202,7 +187,7 @@ def _probe_buckets(
     """Each query's probes, grouped by cell so that it travels to a cell only once."""
     tables = np.arange(hashing.tables)
     for batch in _few_rows(batches, space):
-        units = space.on_sphere(batch["vector"], is_query=True)
+        units = _on_sphere(batch["vector"], space, is_query=True)
         buckets = np.stack([hashing.probes(units, table, count) for table in tables], axis=1)
         visited = _cells(buckets, tables[:, None], cells).ravel()
         owners = np.repeat(np.arange(len(batch)), buckets[0].size)
@@ -217,7 +202,7 @@ def _probe_buckets(
 
 
 def _search_cells(
-    rows: DataFrame, queries: DataFrame, k: int, components: int, cell_rows: int
+    rows: DataFrame, queries: DataFrame, k: int, space: Space, cell_rows: int
 ) -> DataFrame:
     """The best `k` for each query among the rows whose `bucket` is one of its `buckets`."""
     row_parts = rows.groupBy("cell").agg(*named(row_parts=f"ceil(count(*) / {1.25 * cell_rows})"))
@@ -243,7 +228,7 @@ def _search_cells(
         )
 
     groups = dealt(rows, "row_part", "query_part").cogroup(dealt(queries, "query_part", "row_part"))
-    found = groups.applyInArrow(lambda ours, theirs: _rerank(ours, theirs, k, components), _FOUND)
+    found = groups.applyInArrow(lambda ours, theirs: rerank(ours, theirs, k, space), FOUND)
     return _ranked(found, k)
 
 
@@ -256,63 +241,3 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
         .selectExpr("query_id", rank, "vec_id", "score")
         .where(f"rank <= {k}")
     )
-
-
-def _rerank(rows: pa.Table, queries: pa.Table, k: int, components: int) -> pa.Table:
-    """Each query's best `k` within one part of a cell."""
-    ids, vectors = rows["id"].to_numpy(), _dense(rows["vector"], components)
-    query_ids, asking = queries["id"].to_numpy(), _dense(queries["vector"], components)
-    useful = _without_surplus_copies(ids, vectors, k + 1)
-    ids, vectors, buckets = ids[useful], vectors[useful], rows["bucket"].to_numpy()[useful]
-    # Room for the query itself, and for other vectors under an id that is already counted.
-    places = k + 1 + len(ids) - len(np.unique(ids))
-    query, row = _contenders(vectors, buckets, asking, queries["buckets"], places)
-    # Summed in one fixed order, so that equal vectors tie exactly wherever they are met.
-    scores = np.zeros(len(query))
-    for ours, theirs in zip(asking.T.copy(), vectors.T.copy()):
-        scores += ours[query] * theirs[row]
-    found = pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": scores})
-    order = np.lexsort([ids[row], -scores, query])
-    order = order[ragged.places(ragged.offsets_of_runs(query[order])) < places]
-    return found.take(order[query_ids[query[order]] != ids[row[order]]])
-
-
-def _contenders(
-    vectors: np.ndarray, buckets: np.ndarray, asking: np.ndarray, probes: pa.ChunkedArray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The queries and rows whose product is among the query's best `k`, give or take rounding."""
-    probed, offsets = ragged.from_lists(probes)
-    by_probe, by_bucket = np.argsort(probed), np.argsort(buckets)
-    probed, probers = probed[by_probe], ragged.owners(offsets)[by_probe]
-    buckets = buckets[by_bucket]
-    longest = np.linalg.norm(vectors, axis=1).max(initial=0)
-    margin = _ROUNDING * longest * np.linalg.norm(asking, axis=1)
-    best, found = np.full((len(asking), k), -np.inf), [(probers[:0], by_bucket[:0], margin[:0])]
-    for start, stop in pairwise(ragged.offsets_of_runs(probed)):
-        held = by_bucket[slice(*np.searchsorted(buckets, [probed[start], probed[start] + 1]))]
-        step = max(_PRODUCTS_AT_ONCE // max(len(held), 1), 1)
-        for first in range(start, stop, step) if len(held) else ():
-            some = probers[first : min(first + step, stop)]
-            products = asking[some] @ vectors[held].T
-            best[some] = np.partition(np.hstack([best[some], products]), -k, axis=1)[:, -k:]
-            query, row = np.nonzero(products >= (best[some, 0] - margin[some])[:, None])
-            found.append((some[query], held[row], products[query, row]))
-    query, row, products = map(np.concatenate, zip(*found))
-    still = products >= (best[:, 0] - margin)[query]
-    return query[still], row[still]
-
-
-def _without_surplus_copies(ids: np.ndarray, vectors: np.ndarray, most: int) -> np.ndarray:
-    """The rows that can win a place: of equal vectors, only those with the smallest ids."""
-    as_bytes = vectors.view(f"V{vectors.shape[1] * vectors.itemsize}")[:, 0]
-    kinds = np.unique(as_bytes, return_inverse=True)[1]
-    order = np.lexsort([ids, kinds])
-    order = order[ragged.offsets_of_runs(kinds[order], ids[order])[:-1]]
-    return order[ragged.places(ragged.offsets_of_runs(kinds[order])) < most]
-
-
-def _dense(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    values, offsets = ragged.from_lists(vectors)
-    dense = np.zeros((len(vectors), width))
-    dense[np.arange(width) < np.diff(offsets)[:, None]] = values
-    return dense

@@ -69,3 +69,20 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
 def test_no_candidates_give_no_rows(spark, rows):
     table = frame(spark, VECTORS, rows)
     assert nearest_neighbours(table, table, 5).count() == 0
+
+
+def test_double_precision_is_kept_also_beside_single_precision_queries(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1 + 1e-12, 0.0])]
+    table = frame(spark, "vec_id bigint, embedding array<double>", rows)
+    found = nearest_neighbours(table, frame(spark, VECTORS, [(0, [1.0])]), 2)
+    assert [tuple(row) for row in found.orderBy("rank").collect()] == [
+        (0, 1, 2, 1 + 1e-12),
+        (0, 2, 1, 1.0),
+    ]
+
+
+def test_a_table_whose_rows_all_come_twice_gives_distinct_neighbours(spark):
+    vectors = np.random.default_rng(2).normal(size=(600, 12)).astype(np.float32)
+    table = frame(spark, VECTORS, list(enumerate(vectors.tolist())) * 2)
+    found = rows_of(nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10))
+    assert recall_of(found, vectors, range(0, 600, 20), 10) >= 0.9
