@@ -6,6 +6,10 @@ trie is walked from every character at once, and the leftmost, then longest, mat
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,13 +23,21 @@ _BYTES_AT_ONCE = 256 << 10
 
 
 class CharacterMap:
-    """`compiled` is the trie's size in bytes, the trie, and replacements that each end in NUL."""
+    """`compiled` is the trie's size in bytes, the trie, and replacements that each end in NUL.
+
+    Where one of the `protected` strings starts, it is copied and no rule applies.
+    """
 
-    def __init__(self, compiled: bytes):
+    def __init__(self, compiled: bytes, protected: Iterable[str] = ()):
         size = int.from_bytes(compiled[:4], "little")
         self._units = units = np.frombuffer(compiled, "<u4", size // 4, 4)
         self._jumps = np.where(units & _WIDE_OFFSET, units >> 10 << 8, units >> 10)
-        self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + size)
+        replacements, self._copies = bytearray(compiled[4 + size :]), {}
+        for string in sorted(map(str.encode, protected), key=len, reverse=True):
+            self._copies[string] = len(replacements)
+            replacements += string + b"\0"
+        self._protected = re.compile(b"(?=(%b))" % b"|".join(map(re.escape, self._copies)))
+        self._replacements = np.frombuffer(replacements, np.uint8)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
     def rewrite(self, texts: pa.Array) -> pa.Array:
@@ -62,16 +74,10 @@ class CharacterMap:
             ends[walks[final]], firsts[walks[final]] = at[final], self._units[nodes[final]] & _VALUE
             alive &= at < text_ends[walks]
             walks, nodes, at = walks[alive], nodes[alive], at[alive]
+        for first, stop in pairwise(offsets) if self._copies else ():
+            for match in self._protected.finditer(data[first:stop].tobytes()):
+                walk = np.searchsorted(starts, first + match.start())
+                ends[walk], firsts[walk] = first + match.end(1), self._copies[match[1]]
         found = np.flatnonzero(ends)
-        found = found[_leftmost(starts[found], ends[found])]
+        found = found[ragged.leftmost(starts[found], ends[found])]
         return starts[found], ends[found], firsts[found]
-
-
-def _leftmost(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which matches a reading from the left takes. Only the few that overlap are gone through."""
-    taken, reached = np.ones(len(starts), bool), 0
-    for match in np.flatnonzero(starts[1:] < np.maximum.accumulate(ends)[:-1]) + 1:
-        if taken[match - 1]:
-            reached = ends[match - 1]
-        taken[match] = starts[match] >= reached
-    return taken

@@ -31,6 +31,10 @@ class PieceModel(NamedTuple):
     squeezes_spaces: bool
     unknown_surface: str
 
+    def ids_of(self, piece_type: int) -> dict[str, int]:
+        """The id of each piece of one type."""
+        return {piece: n for n, piece in enumerate(self.pieces) if self.types[n] == piece_type}
+
 
 def read_piece_model(model_file: str) -> PieceModel:
     """A BPE or unigram model. One with a setting that the transducer lacks is refused."""
@@ -38,16 +42,20 @@ def read_piece_model(model_file: str) -> PieceModel:
     entries = [dict(_fields(value)) for number, value in fields if number == _PIECES]
     trainer, normaliser = (dict(_fields(dict(fields).get(n, b""))) for n in (_TRAINER, _NORMALISER))
     types = [entry.get(_TYPE, NORMAL) for entry in entries]
+    pieces = [entry[_TEXT].decode() for entry in entries]
     unsupported = {
         "word or character pieces": trainer.get(_MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE),
         "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
         "unescaped spaces": not normaliser.get(_ESCAPE_SPACES, True),
-        "user-defined or unused pieces": {USER_DEFINED, UNUSED} & set(types),
+        "spaces in user-defined pieces": any(
+            kind == USER_DEFINED and " " in piece for piece, kind in zip(pieces, types)
+        ),
+        "unused pieces": UNUSED in types,
     }
     if reasons := [reason for reason, applies in unsupported.items() if applies]:
         raise ValueError(f"Models with {' or '.join(reasons)} are not supported.")
     return PieceModel(
-        pieces=[entry[_TEXT].decode() for entry in entries],
+        pieces=pieces,
         scores=[struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries],
         types=types,
         is_bpe=trainer.get(_MODEL_TYPE) == BPE,

@@ -7,6 +7,7 @@ The transducer is the composition of:
 - the closure of a trie that turns characters into pieces, each weighing minus its score;
 - byte fallback, a heavy arc from any character without a piece to the pieces of its bytes (a
   model that has none writes one unknown piece for each run of such characters);
+- user-defined pieces, which the normaliser copies, unigram models favour and BPE never merges;
 - for BPE models, the `MergeOrder` acceptor, whose state is the previous piece.
 
 Composing a text with it gives an acyclic lattice, and the shortest path is the encoding. Scores
@@ -27,11 +28,13 @@ import pyarrow.compute as pc
 
 from blotter.llm import ragged
 from blotter.llm.character_map import CharacterMap
-from blotter.llm.piece_model import BYTE, NORMAL, SPACE, UNKNOWN, PieceModel
+from blotter.llm.piece_model import BYTE, NORMAL, SPACE, UNKNOWN, USER_DEFINED, PieceModel
 from blotter.llm.words import code_points, cut_texts, utf8_bytes, utf8_widths
 
 # How much more than the heaviest piece a character without a piece weighs.
 FALLBACK_PENALTY = 10.0
+# The score of a user-defined piece for each byte after its first.
+USER_DEFINED_BONUS = 0.1
 _BYTES_PER_LATTICE = 128 << 10
 _NEVER = np.inf
 _REMEMBERED_PAIRS = 1_000_003
@@ -49,11 +52,13 @@ class PieceTransducer:
     """Compiled once from a model, and then composed with any number of texts."""
 
     def __init__(self, model: PieceModel):
-        ids = {piece: n for n, piece in enumerate(model.pieces) if model.types[n] == NORMAL}
-        if any(character not in ids for character in set("".join(ids))):
+        normal, user_defined = model.ids_of(NORMAL), model.ids_of(USER_DEFINED)
+        ids = normal | user_defined
+        if any(character not in ids for character in set("".join(normal))):
             raise ValueError("Every character of a piece must be a piece itself.")
         self._adds_prefix, self._squeezes_spaces = model.adds_prefix, model.squeezes_spaces
-        self._character_map = CharacterMap(model.character_map) if model.character_map else None
+        rules = model.character_map
+        self._character_map = CharacterMap(rules, user_defined) if rules else None
         self._spans_words = SPACE not in ids or any(SPACE in piece.lstrip(SPACE) for piece in ids)
 
         # Trie state 0 is the root, and state `n + 1` is where transition `n` leads.
@@ -66,13 +71,19 @@ class PieceTransducer:
         self._outputs = np.array([ids.get(prefix, -1) for prefix in prefixes], np.int32)
 
         self._fallback = len(model.pieces)
-        heaviest = -min(model.scores[n] for n in ids.values())
+        heaviest = -min(model.scores[n] for n in normal.values())
         self._weights = np.append(np.negative(model.scores), heaviest + FALLBACK_PENALTY)
-        of_bytes = {piece: n for n, piece in enumerate(model.pieces) if model.types[n] == BYTE}
+        for piece, n in user_defined.items():
+            self._weights[n] = -USER_DEFINED_BONUS * (len(piece.encode()) - 1)
+        of_bytes = model.ids_of(BYTE)
         self._unknown, self._byte_ids = model.types.index(UNKNOWN), None
         if model.falls_back_to_bytes:
             self._byte_ids = np.int32([of_bytes[f"<0x{byte:02X}>"] for byte in range(256)])
-        self._merge_order = MergeOrder(ids, model.scores) if model.is_bpe else None
+        self._merge_order, self._frozen = None, []
+        if model.is_bpe:
+            mergeable = {piece: n for piece, n in normal.items() if normal.keys() >= set(piece)}
+            self._merge_order = MergeOrder(mergeable, model.scores)
+            self._frozen = list(user_defined.values())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids along each text's shortest path.
@@ -108,6 +119,8 @@ class PieceTransducer:
         first_bytes = ragged.offsets_of(utf8_widths(points))
         words = np.searchsorted(first_bytes, offsets)
         lattice = self._compose(np.where(points == ord(" "), ord(SPACE), points), words)
+        if self._frozen:
+            lattice = self._freeze(lattice, len(points))
         sources, targets, pieces = self._shortest_path(lattice, len(points))
         falls_back = pieces == self._fallback
         if self._byte_ids is None:
@@ -137,6 +150,19 @@ class PieceTransducer:
             sources, states, length = sources[alive], states[alive], length + 1
         return Lattice(*map(np.concatenate, zip(*arcs)))
 
+    def _freeze(self, lattice: Lattice, size: int) -> Lattice:
+        """Make the leftmost, then longest, user-defined pieces the only arcs over their text."""
+        sources, targets, pieces = lattice
+        frozen = np.flatnonzero(np.isin(pieces, self._frozen))
+        frozen = frozen[np.lexsort([-targets[frozen], sources[frozen]])]
+        frozen = frozen[ragged.leftmost(sources[frozen], targets[frozen])]
+        covered = np.zeros(size, bool)
+        covered[ragged.ranges(sources[frozen], targets[frozen] - sources[frozen])] = True
+        covered_before = ragged.offsets_of(covered)
+        stays = covered_before[sources] == covered_before[targets]
+        stays[frozen] = True
+        return Lattice(sources[stays], targets[stays], pieces[stays])
+
     def _shortest_path(self, lattice: Lattice, size: int) -> Lattice:
         """Relax the arcs in topological order, and follow the best ones back.
 

@@ -52,6 +52,16 @@ def count_rows(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
 
 
+def leftmost(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which matches a reading from the left takes. Only the few that overlap are gone through."""
+    taken, reached = np.ones(len(starts), bool), 0
+    for match in np.flatnonzero(starts[1:] < np.maximum.accumulate(ends)[:-1]) + 1:
+        if taken[match - 1]:
+            reached = ends[match - 1]
+        taken[match] = starts[match] >= reached
+    return taken
+
+
 def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows that together weigh at most `limit`; a heavier row comes alone."""
     offsets = offsets_of(weights)

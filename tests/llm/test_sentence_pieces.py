@@ -32,7 +32,12 @@ def transducer():
 
 
 def made_up_model(
-    path, scores: dict[str, float], kind: int, byte_fallback: bool = True, normaliser: bytes = b""
+    path,
+    scores: dict[str, float],
+    kind: int,
+    byte_fallback: bool = True,
+    normaliser: bytes = b"",
+    user_defined: tuple[str, ...] = (),
 ) -> str:
     """A model file with these pieces. Without a `normaliser` it only squeezes spaces."""
 
@@ -45,6 +50,7 @@ def made_up_model(
     pieces = [piece("<unk>", 0, 2)]
     pieces += [piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256) if byte_fallback]
     pieces += [piece(text, score, 1) for text, score in scores.items()]
+    pieces += [piece(text, 0, 4) for text in user_defined]
     trainer = field(18, bytes([24, kind, 152, 2, byte_fallback]))
     path.write_bytes(b"".join([*pieces, trainer, normaliser]))
     return str(path)
@@ -127,6 +133,29 @@ def test_normalisation_rules_are_applied_like_the_library(tmp_path, rules, squee
         assert transducer.encode(pa.array(batch)).to_pylist() == library.encode(batch)
 
 
+@pytest.mark.parametrize("rules", ["identity", "nmt_nfkc_cf"])
+@pytest.mark.parametrize(
+    ("kind", "user_defined"),
+    [
+        (UNIGRAM, ("<A>", "<A>é", "ﬁ", "c", "▁<")),
+        (BPE, ("<A>", "<A>é", "ﬁ", "c", "▁<", "▁▁", "▁▁▁", "aba", "bab")),
+        (BPE, ("b▁a", "><")),
+    ],
+)
+def test_user_defined_pieces_are_encoded_like_the_library(tmp_path, kind, user_defined, rules):
+    normaliser = SentencePieceNormalizer(
+        rule_name=rules, add_dummy_prefix=True, escape_whitespaces=True
+    ).serialized_model_proto()
+    rng = random.Random(kind)
+    pieces = [*"abc▁", "▁a", "▁b", "aa", "ab", "ba", "bc", "▁ab", "abb", "abc"]
+    scores = {p: -rng.randrange(1, 1 << 14) / 1024 for p in pieces if p not in user_defined}
+    file = made_up_model(tmp_path / "model", scores, kind, True, normaliser, user_defined)
+    parts = [*"aaabbbc   <A>éﬁ", "<A>", "<A>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(3000)]
+    found = PieceTransducer(read_piece_model(file)).encode(pa.array(texts))
+    assert found.to_pylist() == SentencePieceProcessor(model_file=file).encode(texts)
+
+
 def test_a_model_of_whole_words_is_refused(tmp_path):
     with pytest.raises(ValueError, match="word or character pieces"):
         read_piece_model(made_up_model(tmp_path / "model", {"a": -1}, kind=3))
