@@ -65,6 +65,7 @@ class PieceDecoder:
     """The transducer read from its output side, where it is deterministic.
 
     It has two states: before the first piece, whose leading space is the normaliser's, and after.
+    A model that squeezes spaces stays in the first state while the pieces are lone spaces.
     """
 
     def __init__(self, model: PieceModel):
@@ -78,6 +79,8 @@ class PieceDecoder:
         self._silent = np.array(model.types) == CONTROL
         self._is_byte = np.array(model.types) == BYTE
         self._unknown = model.types.index(UNKNOWN)
+        squeezes = model.squeezes_spaces and SPACE in model.pieces
+        self._squeezed = model.pieces.index(SPACE) if squeezes else None
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -89,7 +92,7 @@ class PieceDecoder:
         after_byte[offsets] = False
         silent = self._silent[ids] & ~after_byte[:-1]
         ids, offsets = ids[~silent], offsets - np.searchsorted(np.flatnonzero(silent), offsets)
-        ids[offsets[:-1][np.diff(offsets) > 0]] += size
+        ids[self._in_first_state(ids, offsets)] += size
         spelled = pc.binary_join(ragged.to_lists(self._surfaces.take(ids), offsets), b"")
         try:
             return spelled.cast(pa.string())
@@ -98,6 +101,13 @@ class PieceDecoder:
             texts = (_UNDECODED_BYTE.sub("\N{REPLACEMENT CHARACTER}", text) for text in texts)
             return pa.array([text.replace("\udcff", "") for text in texts])
 
+    def _in_first_state(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        starts = lasts = offsets[:-1]
+        if self._squeezed is not None:
+            others = np.append(np.flatnonzero(ids != self._squeezed), len(ids))
+            lasts = others[np.searchsorted(others, starts)]
+        return ragged.ranges(starts, np.minimum(lasts + 1, offsets[1:]) - starts)
+
 
 def _surface(model: PieceModel, n: int) -> bytes:
     if model.types[n] == BYTE:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import struct
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -14,7 +15,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from blotter.llm.piece_model import BPE, UNIGRAM, read_piece_model
 from blotter.llm.piece_transducer import PieceTransducer
 from blotter.llm.queries import PIECE_MODEL, tokenizer_file
-from blotter.llm.sentence_pieces import decode_pieces, encode_pieces
+from blotter.llm.sentence_pieces import PieceDecoder, decode_pieces, encode_pieces
 from tests.builders import frame, rows_of
 from tests.llm.corpus import documents, odd_texts, with_extras
 
@@ -156,6 +157,22 @@ def test_user_defined_pieces_are_encoded_like_the_library(tmp_path, kind, user_d
     assert found.to_pylist() == SentencePieceProcessor(model_file=file).encode(texts)
 
 
+@pytest.mark.parametrize("squeezes", [True, False])
+@pytest.mark.parametrize("adds_prefix", [True, False])
+def test_leading_spaces_are_decoded_like_the_library(tmp_path, adds_prefix, squeezes):
+    normaliser = SentencePieceNormalizer(
+        rule_name="identity",
+        add_dummy_prefix=adds_prefix,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=squeezes,
+    ).serialized_model_proto()
+    scores = {"▁": -1, "a": -2, "▁a": -3, "▁▁": -4}
+    file = made_up_model(tmp_path / "model", scores, UNIGRAM, False, normaliser, ("<A>",))
+    lists = [list(ids) for length in range(5) for ids in product(range(6), repeat=length)]
+    found = PieceDecoder(read_piece_model(file)).decode(pa.array(lists))
+    assert found.to_pylist() == list(map(SentencePieceProcessor(model_file=file).decode, lists))
+
+
 def test_a_model_of_whole_words_is_refused(tmp_path):
     with pytest.raises(ValueError, match="word or character pieces"):
         read_piece_model(made_up_model(tmp_path / "model", {"a": -1}, kind=3))
