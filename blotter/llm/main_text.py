@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,7 +30,7 @@ FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs consent
     cookie cookies copyright disclaimer footer gdpr header login masthead menu modal nav navbar
     navigation newsletter notice pager pagination popup promo rail share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    signup social sponsor sponsored subscribe tags toolbar topbar widget""".split()
 )
 # Words that mark other people's prose, which may well be marked up as articles.
 DISCUSSION_WORDS = frozenset(
@@ -46,6 +47,10 @@ SIBLING_SHARE, FEWEST_SIBLING_POINTS = 0.2, 10
 MOST_PROSE_LINK_DENSITY, FEWEST_MENU_LINK_DENSITY = 0.25, 0.8
 _PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "table", "ul"}
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names that tell an element's state, or a post's topics, rather than what it is.
+_STATE = re.compile(r"(has|no|with|without)[-_].+|.+[-_](closed|disabled|enabled|open)")
+_TOPIC = re.compile(r"(category|tag)-.+")
+_DISCUSSION_TITLE = re.compile(r"(\d+ )?(comments|replies)( \(\d+\))?:?", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -84,16 +89,30 @@ def _extract(pages: pa.Array) -> tuple[list[str], list[int]]:
 def _furniture(elements: list[Element], blocks: list[list]) -> set[Element]:
     """The elements that are or lie in furniture.
 
-    A form, or a name like `has-sidebar`, may also wrap the whole page. It is spared if it holds
-    the marked article, or the headline with most of the text. An article's own header keeps its
-    headings.
+    A form, or a name like `sidebar-left`, may also wrap the whole page. It is spared if it holds
+    most of the text along with a sign of the article. An article's own header keeps its headings.
     """
+    names = {element: _words(element) for element in elements}
     chars = _totals(elements, ((where, len(run.strip())) for runs in blocks for where, run in runs))
     articles = _totals(elements, ((element, 1) for element in elements if _is_article(element)))
     headlines = _totals(elements, ((element, 1) for element in elements if element.tag == "h1"))
-    furniture, in_article, in_own_header, in_heading = set(), set(), set(), set()
+    paragraphs = _totals(elements, ((element, 1) for element in elements if element.tag == "p"))
+    contents = _totals(elements, ((where, 1) for where in elements if _is_content(names[where])))
+
+    def wraps_article(element: Element) -> bool:
+        if 2 * chars[element] <= chars[elements[0]]:
+            return False
+        if articles[element] or headlines[element]:
+            return True
+        if element.tag == "form":
+            return chars[element] == chars[elements[0]] and paragraphs[element] > 1
+        only_content = 0 < contents[element] == contents[elements[0]] + articles[elements[0]]
+        return only_content and bool(names[element] & ARTICLE_WORDS)
+
+    furniture = set(_titled_discussions(elements, blocks))
+    in_article, in_own_header, in_heading = set(), set(), set()
     for element in elements[1:]:
-        parent, words = element.parent, _words(element)
+        parent, words = element.parent, names[element]
         if parent in in_article or _is_article(element):
             in_article.add(element)
         if parent in in_heading or element.tag in HEADINGS:
@@ -104,13 +123,21 @@ def _furniture(elements: list[Element], blocks: list[list]) -> set[Element]:
             in_own_header.add(element)
         elif element.tag in FURNITURE_TAGS or element.role in FURNITURE_ROLES:
             furniture.add(element)
-        elif element.tag == "form" or words & FURNITURE_WORDS:
-            holds_most = 2 * chars[element] > chars[elements[0]]
-            if not (holds_most and (articles[element] or headlines[element])):
-                furniture.add(element)
+        elif (element.tag == "form" or words & FURNITURE_WORDS) and not wraps_article(element):
+            furniture.add(element)
     return furniture | (in_own_header - in_heading)
 
 
+def _titled_discussions(elements: list[Element], blocks: list[list]) -> Iterator[Element]:
+    """The parts of a page that open with a heading like "3 comments"."""
+    opening = {child for parent, child in pairwise(elements[1:]) if child.parent is parent}
+    for runs in blocks:
+        heading = runs[0][0].block
+        if heading.tag in HEADINGS and heading in opening and not _is_article(heading.parent):
+            if _DISCUSSION_TITLE.fullmatch("".join(run for _, run in runs).strip()):
+                yield heading.parent
+
+
 def _text_blocks(blocks: list[list], furniture: set[Element]) -> Iterator[_Block]:
     for runs in blocks:
         runs = [(element, run) for element, run in runs if element not in furniture]
@@ -185,5 +212,13 @@ def _is_article(element: Element) -> bool:
     return element.tag in ARTICLE_MARKS or element.role in ARTICLE_MARKS
 
 
+def _is_content(words: set[str]) -> bool:
+    return bool(words & ARTICLE_WORDS) and not words & (FURNITURE_WORDS | DISCUSSION_WORDS)
+
+
 def _words(element: Element) -> set[str]:
-    return {word.lower() for word in _LABEL_WORD.findall(element.labels)}
+    """The words of those labels that say what the element is."""
+    labels = [label for label in element.labels.split() if not _STATE.fullmatch(label)]
+    if _is_article(element) or "post" in labels:
+        labels = [label for label in labels if not _TOPIC.fullmatch(label)]
+    return {word.lower() for label in labels for word in _LABEL_WORD.findall(label)}

@@ -37,6 +37,33 @@ def test_the_article_is_found_among_furniture(page):
     assert main_text(page) == f"{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<nav>Home</nav><article class="post has-comments">{STORY}</article>',
+        f'<div class="post tag-social category-cookies">{STORY}</div><div id="comments">{CHATTER}',
+        f'<div class="with-sidebar"><article>{STORY}</article></div><div id="comments">{CHATTER}',
+        f'<div class="page comments-open"><main>{STORY}</main></div>',
+        f'<div id="content-sidebar"><div class="entry">{STORY}</div><div id="sidebar">{CHATTER}',
+        f'<div class="sidebar-left"><article>{STORY}</article></div>',
+        f'<form id="page"><div>{STORY}</div></form>',
+        f'<article>{STORY}<div class="tags"><a href=a>one</a> <a href=b>two</a></div></article>',
+        f'<div id="content">{STORY}</div><div id="comments"><h1>Comments</h1>{CHATTER * 2}</div>',
+        f"<main><article>{STORY}</article><section><h2>2 comments</h2><div>{CHATTER * 2}</main>",
+        f'<div id="post">{STORY}</div><div id="sidebar-content"><div class="text">{CHATTER}',
+        f'<div>{STORY}</div><div id="category-sidebar">{CHATTER}</div><form>{CHATTER * 2}</form>',
+    ],
+    ids=range(12),
+)
+def test_misleading_names_neither_lose_the_article_nor_let_furniture_in(page):
+    assert main_text(page) == f"{FIRST}\n{SECOND}"
+
+
+def test_an_article_may_be_about_comments_or_have_a_discussion():
+    page = f"<article><h1>Comments</h1><p>{FIRST}<section><h2>Discussion</h2><p>{SECOND}</article>"
+    assert main_text(page) == f"Comments\n{FIRST}\nDiscussion\n{SECOND}"
+
+
 def test_all_blocks_of_the_article_stay_with_their_text_decoded():
     page = """<title>no</title><article><header><h1>Caf&eacute; &amp; bar</h1><p>By me</header>
         <p><b>One&nbsp;&#x41;\n  t<i>w</i>o<p><a href=x>A link</a></p></b><ul><li>a<li>b</ul>
