@@ -24,7 +24,8 @@ from blotter.storage.scratch import materialize, materialize_with
 
 SHARD_BYTES = 16 << 20
 # A row's hash is the start of its key's MD5, followed by bits that depend on the whole row. Those
-# are reached only by a key that overflows a shard on its own.
+# are reached only by a key that overflows a shard on its own. Where identical rows overflow one,
+# each copy takes these bits from a serial number instead.
 KEY_BITS, ROW_BITS = 36, 27
 HASH_BITS = KEY_BITS + ROW_BITS
 # A pass looks this many bits further than evenly spread rows would need.
@@ -42,19 +43,23 @@ def write_shards(
     """Write all rows and columns as Parquet shards of at most `shard_bytes` of `payload` each.
 
     A shard is named `b` and then its prefix, as in `b0110`. A null payload weighs nothing, a null
-    key is hashed as the empty text, and a key with too many rows spreads over several shards.
-    What no hash can split, one row or identical rows over the limit, gets a shard to itself that
-    is marked `oversized`. An input column named `shard` is replaced. An empty table has no shards.
+    key is hashed as the empty text, and a key with too many rows spreads over several shards, even
+    if those rows are identical. A row that alone is over the limit gets a shard to itself that is
+    marked `oversized`. An input column named `shard` is replaced. An empty table has no shards.
     A `folder` that already holds shards is refused.
     """
     if shard_bytes < 1:
         raise ValueError("A shard must hold at least one byte.")
     frame = frame.drop("shard")
-    row_hash, size = _row_hash(frame, key), F.coalesce(F.octet_length(column(payload)), F.lit(0))
-    pages = _split_buckets(frame.select(row_hash.alias("hash"), size.alias("n_bytes")), shard_bytes)
-
-    hashed, slot, found = unused_name(), unused_name(), [unused_name() for _ in pages]
-    placed = frame.withColumn(hashed, row_hash)
+    hashed, size = unused_name(), F.coalesce(F.octet_length(column(payload)), F.lit(0))
+    weighed = F.col(hashed).alias("hash"), size.alias("n_bytes")
+    placed = frame.withColumn(hashed, _row_hash(frame, key))
+    pages, crowded = _split_buckets(placed.select(*weighed), shard_bytes)
+    if crowded:
+        placed = _tell_copies_apart(placed, hashed, reduce(DataFrame.union, crowded))
+        pages, _ = _split_buckets(placed.select(*weighed), shard_bytes)
+
+    slot, found = unused_name(), [unused_name() for _ in pages]
     for (depth, buckets), name in zip(pages.items(), found):
         directory = _directory_page(buckets, depth).toDF(slot, name)
         placed = placed.withColumn(slot, F.shiftright(hashed, HASH_BITS - depth))
@@ -100,10 +105,23 @@ def _row_hash(frame: DataFrame, key: str) -> Column:
     return F.shiftleft(of_key, ROW_BITS) + F.pmod(F.xxhash64(*values), F.lit(1 << ROW_BITS))
 
 
-def _split_buckets(sizes: DataFrame, limit: int) -> dict[int, DataFrame]:
-    """The final buckets, by the number of hash bits that index their page of the directory."""
+def _tell_copies_apart(rows: DataFrame, hashed: str, crowded: DataFrame) -> DataFrame:
+    """Give the rows with a `crowded` hash new row bits, stored so that a retry sees the same."""
+    crowded = materialize(crowded.toDF(hashed))
+    serial_bits = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << ROW_BITS))
+    copies = lookup(rows, crowded, [hashed], "left_semi")
+    copies = materialize(copies.withColumn(hashed, F.col(hashed).bitwiseXOR(serial_bits)))
+    return lookup(rows, crowded, [hashed], "left_anti").unionByName(copies)
+
+
+def _split_buckets(sizes: DataFrame, limit: int) -> tuple[dict[int, DataFrame], list[DataFrame]]:
+    """The final buckets, by the number of hash bits that index their page of the directory.
+
+    Second come the tables, if any, of the hashes whose several rows together are over the limit.
+    """
     pending, seen = materialize_with(sizes, largest="sum(n_bytes)")
-    pages, first = {}, 0
+    is_crowded = f"NOT splits AND n_bytes > {limit} AND n_rows > 1"
+    pages, crowded, first = {}, [], 0
     while True:
         needed = ((seen["largest"] or 0) // limit).bit_length() + _SPARE_BITS
         last = min(first + max(needed, _FEWEST_BITS_PER_PASS), HASH_BITS)
@@ -111,14 +129,17 @@ def _split_buckets(sizes: DataFrame, limit: int) -> dict[int, DataFrame]:
             _buckets_between(pending, first, last, limit),
             largest="max(IF(splits, n_bytes, NULL))",
             deepest="max(IF(splits, NULL, depth))",
+            crowded=f"count_if({is_crowded})",
         )
+        if seen["crowded"]:
+            crowded.append(buckets.where(is_crowded).select("low"))
         if seen["deepest"] is not None or seen["largest"] is None:
             pages[seen["deepest"] or 0] = buckets.where("NOT splits").selectExpr(
                 "'b' || lpad(bin(prefix), depth, '0') AS shard",
                 *("depth", "prefix", "n_rows", "n_bytes", f"n_bytes > {limit} AS oversized"),
             )
         if seen["largest"] is None:
-            return pages
+            return pages, crowded
         pending = pending.withColumn("prefix", F.shiftright("hash", HASH_BITS - last))
         splitting = buckets.where("splits").select("prefix")
         pending, first = materialize(lookup(pending, splitting, ["prefix"], "left_semi")), last + 1

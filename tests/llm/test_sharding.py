@@ -45,12 +45,23 @@ def test_a_key_with_a_third_of_all_rows_is_spread_over_shards(spark, tmp_path):
     assert shards.find("source", "hot").count() == 100
 
 
-def test_identical_rows_stay_together_and_all_columns_survive(spark, tmp_path):
+def test_copies_of_one_row_are_spread_over_shards_that_fit(spark, tmp_path, either_way):
+    rows = [(0, "x" * 100)] * 100 + [(n, "y" * 100) for n in range(1, 201)]
+    shards = write_shards(frame(spark, DOCUMENTS, rows), str(tmp_path), shard_bytes=2000)
+    assert shards.buckets().selectExpr("max(n_bytes) <= 2000", "sum(n_rows)").first() == (True, 300)
+    written = shards.rows().groupBy("shard").count()
+    assert rows_of(written) == rows_of(shards.buckets(), "shard", "n_rows")
+    assert rows_of(shards.rows().drop("shard")) == rows
+    assert shards.find("doc_id", 0).count() == 100
+
+
+def test_identical_rows_over_the_limit_get_a_shard_each_and_keep_all_columns(spark, tmp_path):
     table = frame(spark, DOCUMENTS, [(None, "abc")] * 3).withColumn("tags", F.expr("map(1, 2)"))
     table = with_extras(table, "shard", "hash", "prefix")
-    shards = write_shards(table, str(tmp_path), shard_bytes=5)
-    assert shards.rows().collect() == [(None, "abc", {1: 2}, "extra", "extra", "extra", "b")] * 3
-    assert rows_of(shards.buckets()) == [("b", 0, 0, 3, 9, True)]
+    shards = write_shards(table, str(tmp_path), shard_bytes=2)
+    expected = [(None, "abc", {1: 2}, "extra", "extra", "extra")] * 3
+    assert shards.rows().drop("shard").collect() == expected
+    assert rows_of(shards.buckets(), "n_rows", "n_bytes", "oversized") == [(1, 3, True)] * 3
 
 
 def test_an_empty_table_has_no_shards(spark, tmp_path):
