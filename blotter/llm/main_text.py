@@ -38,7 +38,8 @@ DISCUSSION_WORDS = frozenset(
 )
 # Tags, roles and words that mark the article.
 ARTICLE_MARKS = frozenset("article main".split())
-ARTICLE_WORDS = ARTICLE_MARKS | set("body content entry post story text".split())
+POST_WORDS = frozenset("article entry post story".split())
+ARTICLE_WORDS = ARTICLE_MARKS | POST_WORDS | set("body content text".split())
 ARTICLE_BONUS = 25
 # What a paragraph's container, that one's parent and so on receive of its points.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -92,7 +93,8 @@ def _furniture(elements: list[Element], blocks: list[list]) -> set[Element]:
     A form, or a name like `sidebar-left`, may also wrap the whole page. It is spared if it holds
     most of the text along with a sign of the article. An article's own header keeps its headings.
     """
-    names = {element: _words(element) for element in elements}
+    titles = _titles(elements, blocks)
+    names = {element: _words(element, titles.get(element, "")) for element in elements}
     chars = _totals(elements, ((where, len(run.strip())) for runs in blocks for where, run in runs))
     articles = _totals(elements, ((element, 1) for element in elements if _is_article(element)))
     headlines = _totals(elements, ((element, 1) for element in elements if element.tag == "h1"))
@@ -109,13 +111,14 @@ def _furniture(elements: list[Element], blocks: list[list]) -> set[Element]:
         only_content = 0 < contents[element] == contents[elements[0]] + articles[elements[0]]
         return only_content and bool(names[element] & ARTICLE_WORDS)
 
-    furniture = set(_titled_discussions(elements, blocks))
+    discussions = (part for part, title in titles.items() if _DISCUSSION_TITLE.fullmatch(title))
+    furniture = {part for part in discussions if not (_is_article(part) or part.tag in HEADINGS)}
     in_article, in_own_header, in_heading = set(), set(), set()
     for element in elements[1:]:
         parent, words = element.parent, names[element]
-        if parent in in_article or _is_article(element):
+        if parent in in_article or _is_article(element) or _is_post(words):
             in_article.add(element)
-        if parent in in_heading or element.tag in HEADINGS:
+        if parent in in_heading or element.tag in HEADINGS or element.tag == "th":
             in_heading.add(element)
         if parent in furniture or words & DISCUSSION_WORDS and not headlines[element]:
             furniture.add(element)
@@ -128,14 +131,15 @@ def _furniture(elements: list[Element], blocks: list[list]) -> set[Element]:
     return furniture | (in_own_header - in_heading)
 
 
-def _titled_discussions(elements: list[Element], blocks: list[list]) -> Iterator[Element]:
-    """The parts of a page that open with a heading like "3 comments"."""
-    opening = {child for parent, child in pairwise(elements[1:]) if child.parent is parent}
-    for runs in blocks:
-        heading = runs[0][0].block
-        if heading.tag in HEADINGS and heading in opening and not _is_article(heading.parent):
-            if _DISCUSSION_TITLE.fullmatch("".join(run for _, run in runs).strip()):
-                yield heading.parent
+def _titles(elements: list[Element], blocks: list[list]) -> dict[Element, str]:
+    """The first line of each heading, and of each part of the page that opens with one."""
+    titles = {
+        runs[0][0].block: "".join(run for _, run in runs).strip()
+        for runs in reversed(blocks)
+        if runs[0][0].block.tag in HEADINGS
+    }
+    opening = (child for parent, child in pairwise(elements[1:]) if child.parent is parent)
+    return titles | {child.parent: titles[child] for child in opening if child in titles}
 
 
 def _text_blocks(blocks: list[list], furniture: set[Element]) -> Iterator[_Block]:
@@ -153,6 +157,7 @@ def _article(elements: list[Element], blocks: list[_Block]) -> set[Element]:
     lines = _totals(elements, ((block.element, 1) for block in blocks))
     unlinked = (b for b in blocks if b.linked_chars < FEWEST_MENU_LINK_DENSITY * len(b.text))
     prose = _totals(elements, ((block.element, 1) for block in unlinked))
+    headings = _totals(elements, ((b.element, 1) for b in blocks if b.element.tag in HEADINGS))
     density = {element: linked[element] / size for element, size in chars.items()}
     points = Counter()
     for block in blocks:
@@ -170,11 +175,16 @@ def _article(elements: list[Element], blocks: list[_Block]) -> set[Element]:
     best = next((outer for outer in _containers(best) if outer.tag == "article"), best)
     while best.parent and chars[best.parent] == chars[best] and not _is_article(best):
         best = best.parent
+    in_post = best.parent is not None and _is_post(_words(best.parent))
+    before_best = set(elements[: elements.index(best)])
 
     def continues_best(sibling: Element) -> bool:
         if sibling.parent is not best.parent or density[sibling] > MOST_PROSE_LINK_DENSITY:
             return False
+        if in_post and sibling in before_best and headings[sibling] == lines[sibling]:
+            return True
         alike = (sibling.tag, sibling.labels) == (best.tag, best.labels)
+        alike &= sibling.anchor == best.anchor
         if _is_article(best):
             return sibling.tag == "h1" or alike and points[sibling] >= enough
         same_series = alike and (sibling.labels or sibling.tag == "section")
@@ -216,9 +226,28 @@ def _is_content(words: set[str]) -> bool:
     return bool(words & ARTICLE_WORDS) and not words & (FURNITURE_WORDS | DISCUSSION_WORDS)
 
 
-def _words(element: Element) -> set[str]:
-    """The words of those labels that say what the element is."""
-    labels = [label for label in element.labels.split() if not _STATE.fullmatch(label)]
+def _is_post(words: set[str]) -> bool:
+    return bool(words & POST_WORDS) and _is_content(words)
+
+
+def _words(element: Element, title: str = "") -> set[str]:
+    """The words of those labels that say what the element is. In code they only colour it."""
+    if element.in_code or not (element.labels or element.anchor):
+        return set()
+    labels = element.labels.split() + ([] if _names_subject(element, title) else [element.anchor])
+    labels = [label for label in labels if not _STATE.fullmatch(label)]
     if _is_article(element) or "post" in labels:
         labels = [label for label in labels if not _TOPIC.fullmatch(label)]
-    return {word.lower() for label in labels for word in _LABEL_WORD.findall(label)}
+    return _words_of(" ".join(labels))
+
+
+def _names_subject(element: Element, title: str) -> bool:
+    """Whether an id like `side-effects` is only a link target, made from the text of a heading."""
+    words = _words_of(element.anchor)
+    if words != _words_of(title) or not words - FURNITURE_WORDS - DISCUSSION_WORDS:
+        return False
+    return element.tag in HEADINGS or element.tag == "section" and not words & DISCUSSION_WORDS
+
+
+def _words_of(text: str) -> set[str]:
+    return {word.lower() for word in _LABEL_WORD.findall(text)}

@@ -39,7 +39,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 @dataclass(eq=False)
 class Element:
-    """`labels` are its class and id. `block` is itself or the nearest block element around it."""
+    """`labels` are its classes, and `anchor` its id. `block` is itself or the block around it."""
 
     tag: str
     parent: Element | None = None
@@ -47,6 +47,8 @@ class Element:
     role: str = ""
     hidden: bool = False
     in_link: bool = False
+    in_code: bool = False
+    anchor: str = ""
     block: Element | None = None
 
 
@@ -96,10 +98,12 @@ class _TreeBuilder(HTMLParser):
         element = Element(
             tag,
             parent,
-            labels=f"{given['class']} {given['id']} {given['itemprop']}".strip(),
+            labels=f"{given['class']} {given['itemprop']}".strip(),
             role=given["role"].lower(),
             hidden=parent.hidden or hides or bool(_HIDING_STYLE.search(given["style"])),
             in_link=parent.in_link or (tag == "a" and "href" in given),
+            in_code=parent.in_code or tag in ("code", "pre"),
+            anchor=given["id"],
         )
         element.block = element if tag in BLOCKS else parent.block
         self._depths[tag].append(len(self._open))

@@ -64,6 +64,38 @@ def test_an_article_may_be_about_comments_or_have_a_discussion():
     assert main_text(page) == f"Comments\n{FIRST}\nDiscussion\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<h2 id="social-media">Social media</h2>', "Social media"),
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ('<section id="side-effects"><h2>Side effects</h2><p>Mud.</section>', "Side effects\nMud."),
+        ('<pre><code>x = 1 <span class="token comment"># one</span></code></pre>', "x = 1 # one"),
+        ('<table><tr class="header"><th>Year<tr><td>1910</table>', "Year\n1910"),
+        ('<h2 class="section-header">Later</h2>', "Later"),
+        ('<h2>Later</h2><section id="newsletter"><h2>Newsletter</h2><p>Join.</section>', "Later"),
+        ('<h2>Later</h2><h3 id="share-title">Tell a friend</h3>', "Later"),
+    ],
+    ids=range(8),
+)
+@pytest.mark.parametrize("opening", ["<article>", '<div class="story">'])
+def test_names_within_the_article_cost_it_none_of_its_own_text(opening, part, text):
+    assert main_text(f"{opening}<p>{FIRST}</p>{part}<p>{SECOND}") == f"{FIRST}\n{text}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "post",
+    [
+        f"<header><h1>Flood</h1><p>By me</header>{STORY}",
+        f'<div class="post-header"><h1>Flood</h1></div><div class="post-body">{STORY}</div>',
+    ],
+    ids=range(2),
+)
+def test_a_post_keeps_its_headline_but_not_that_of_the_site(post):
+    page = f'<div id="main"><header><h1>Site</h1></header><div class="post">{post}</div></div>'
+    assert main_text(page) == f"Flood\n{FIRST}\n{SECOND}"
+
+
 def test_all_blocks_of_the_article_stay_with_their_text_decoded():
     page = """<title>no</title><article><header><h1>Caf&eacute; &amp; bar</h1><p>By me</header>
         <p><b>One&nbsp;&#x41;\n  t<i>w</i>o<p><a href=x>A link</a></p></b><ul><li>a<li>b</ul>
