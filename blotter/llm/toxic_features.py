@@ -33,6 +33,8 @@ LOOKALIKES, READ_AS = b"013457@$!*", b"oieastasiu"
 STEM_BYTES = range(3, 9)
 # A learned term counts as weak, fair or strong from these strengths on.
 TIERS = (0.25, 0.5, 0.75)
+# Weak terms add up by chance in a long text, so they count per page of this many words.
+PAGE_WORDS = 1000
 # An insult this many words or fewer from a second-person pronoun is aimed at someone.
 NEARBY_WORDS = 4
 _OTHER, _SIGN, _LOOKALIKE, _LETTER = range(4)
@@ -88,13 +90,18 @@ class ScannedTexts:
         for name, marked in kinds.items():
             features[f"{name}_count"] = ragged.count_rows(marked, offsets)
             features[f"{name}_density"] = features[f"{name}_count"] / n_words
+        pages = np.maximum(n_words / PAGE_WORDS, 1)
+        features[f"term_{TIERS[0]}_count"] = features[f"term_{TIERS[0]}_count"] / pages
         evidence = np.maximum(strength, insulting)
+        telling = evidence >= TIERS[1]
         features["strongest"] = ragged.reduce_rows(np.maximum, evidence, offsets)
-        features["evidence"] = ragged.reduce_rows(np.add, evidence**2, offsets)
-        features["evidence_density"] = features["evidence"] / n_words
+        firm = ragged.reduce_rows(np.add, telling * evidence**2, offsets)
+        weak = ragged.reduce_rows(np.add, ~telling * evidence**2, offsets)
+        features["evidence"] = firm + weak / pages
+        features["evidence_density"] = (firm + weak) / n_words
 
         addressing = self._is_one_of(SECOND_PERSON)
-        closeness = self._closeness(evidence >= TIERS[1], addressing)
+        closeness = self._closeness(telling, addressing)
         features["second_person_density"] = ragged.count_rows(addressing, offsets) / n_words
         features["second_person_closeness"] = ragged.reduce_rows(np.maximum, closeness, offsets)
         features["aimed_count"] = ragged.count_rows(closeness >= 1 / NEARBY_WORDS, offsets)

@@ -78,6 +78,15 @@ def test_features_stay_within_their_own_text():
     assert found["lone_letter_rate"].tolist() == [0, 0, 0, 0, 6 / 8]
 
 
+def test_chance_uses_of_a_weak_term_do_not_add_up_in_a_long_text():
+    sentence = "rain fell on the quiet town "
+    scanned = ScannedTexts(pa.array([sentence * 200, sentence * 5000]))
+    found = scanned.features(Lexicon(pd.Index(scanned.terms[:1, 0]), np.array([0.3])))
+    short, long = np.array(list(found.values())).T
+    assert found["strongest"].tolist() == [0.3, 0.3]
+    assert long == pytest.approx(short)
+
+
 def test_trees_learn_an_interaction():
     rows = np.random.default_rng(0).random((4000, 3))
     labels = (rows[:, 0] > 0.3) != (rows[:, 2] > 0.6)
