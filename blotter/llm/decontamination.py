@@ -1,9 +1,10 @@
 """Finding benchmark items in a corpus, even when they were edited: seed, then align.
 
 Texts are compared as lower-cased words, without punctuation. Items are cut into overlapping
-sections, whose word n-grams are the seeds. A first pass counts how many documents hold each seed.
-In a second, the rare seeds join passages to sections, and Smith-Waterman local alignment scores
-each such pair, allowing for replaced, added and dropped words.
+sections, whose word n-grams are the seeds. Those that are rare in the benchmark join passages to
+sections, and Smith-Waterman local alignment scores each such pair, allowing for replaced, added
+and dropped words. A pair is skipped only if it shares too few words to reach the points it needs.
+No verdict depends on the other documents, so a copy is found however often it was copied.
 
 The benchmark travels to the documents in blocks of bounded size, so no text is shuffled.
 """
@@ -33,8 +34,8 @@ SECTION_WORDS, SECTION_STRIDE = 64, 40
 # An alignment counts if it scores like a verbatim copy of half its section, but it never needs
 # more than 13 words, nor fewer than 8 unless that is the whole item.
 FEWEST_COPIED_WORDS, ENOUGH_COPIED_WORDS = 8, 13
-# A seed is rare if this share of the documents holds it, or so few documents or sections at most.
-RARE_SHARE, FEW = 1e-4, 16
+# A seed is rare if the benchmark's sections hold it so few times at most.
+FEW = 16
 SECTIONS_PER_BLOCK = 20_000
 _PAIRS_AT_ONCE = 1024
 _MATCHES = """doc_id bigint, item_id bigint, points int, score double, first_word bigint,
@@ -66,13 +67,10 @@ def find_contamination(
     )
     sections, seen = materialize_with(sections.distinct(), rows="count(*)")
     blocks, found = max(-(-seen["rows"] // sections_per_block), 1), []
-    rare_documents = max(RARE_SHARE * documents.count(), FEW)
     for block in range(blocks):
         in_block = F.pmod(F.xxhash64("id", "words"), F.lit(blocks)) == block
         index = SeedIndex(sections.where(in_block).toArrow(), seed_words)
-        counts = texts.mapInArrow(index.count_seeds, "seed bigint, documents bigint")
-        counts = counts.groupBy("seed").agg(*named(documents="sum(documents)")).toArrow()
-        index.keep_rare(counts["seed"].to_numpy(), counts["documents"].to_numpy(), rare_documents)
+        index.keep_rare()
         found.append(texts.mapInArrow(index.align, _MATCHES))
     matches = reduce(DataFrame.unionByName, found)
     return first_per_key(matches, ["doc_id", "item_id"], ["-points", "-score", "last_word"])
@@ -100,28 +98,16 @@ class SeedIndex:
             {"seed": codes, "section": ragged.owners(offsets), "place": ragged.places(offsets)}
         ).sort_values("seed")
 
-    def count_seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """In how many of a task's documents each seed occurs."""
-        counts = np.zeros(len(self._seeds), np.int64)
-        for batch in text_slices(batches):
-            owners, _, seeds = self._hits(*_word_hashes(batch["text"]))
-            np.add.at(counts, pd.unique(seeds * len(batch) + owners) // len(batch), 1)
-        yield pa.record_batch({"seed": np.flatnonzero(counts), "documents": counts[counts > 0]})
-
-    def keep_rare(self, seeds: np.ndarray, documents: np.ndarray, rare_documents: float) -> None:
-        """Forget the seeds that are common in the corpus or in the benchmark.
+    def keep_rare(self) -> None:
+        """Forget the seeds that are common in the benchmark, such as those of a shared preamble.
 
-        Copying makes seeds common too. So a seed also stays if it is at most twice as common as
-        the typical one among those of its section that occur at all.
+        Repeating an item makes its seeds common too. So a seed also stays if it is at most twice
+        as common as the typical one of its section.
         """
-        postings, in_corpus = self._postings, np.full(len(self._seeds), np.nan)
-        in_corpus[seeds] = documents
-        rare = np.ones(len(postings), bool)
-        for counts, few in (in_corpus, rare_documents), (np.bincount(postings.seed), FEW):
-            own = pd.Series(counts[postings.seed])
-            typical = own.groupby(postings.section.to_numpy()).transform("median")
-            rare &= ((own <= few) | (own <= 2 * typical)).to_numpy()
-        self._postings = postings[rare]
+        postings = self._postings
+        own = pd.Series(np.bincount(postings.seed)[postings.seed])
+        typical = own.groupby(postings.section.to_numpy()).transform("median")
+        self._postings = postings[((own <= FEW) | (own <= 2 * typical)).to_numpy()]
 
     def align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The alignments that count, around every passage that a seed joins to a section."""
@@ -152,10 +138,17 @@ class SeedIndex:
         starts = np.maximum(stretches - 1, 0) * half
         passages = _padded(words, offsets[owners] + starts, offsets[owners + 1], 5 * half, 0)
         firsts = self._offsets[sections]
-        items = _padded(self._words, firsts, firsts + lengths, lengths.max(), 1)
-        points, item_ends, passage_ends = smith_waterman(items, passages)
+        items = _padded(self._words, firsts, firsts + lengths, SECTION_WORDS, 1)
         fewest = np.minimum(lengths, FEWEST_COPIED_WORDS)
-        counts = points >= MATCH * np.clip(lengths / 2, fewest, ENOUGH_COPIED_WORDS)
+        needed = np.clip(lengths / 2, fewest, ENOUGH_COPIED_WORDS)
+        # Only equal words earn points, so this never rules out an alignment that counts.
+        possible = words_in_common(items, passages) >= needed
+        owners, sections, starts, lengths, items, passages, needed = (
+            values[possible]
+            for values in (owners, sections, starts, lengths, items, passages, needed)
+        )
+        items = items[:, : lengths.max(initial=0)]
+        points, item_ends, passage_ends = smith_waterman(items, passages)
         matches = {
             "doc_id": ids[owners],
             "item_id": self._item_ids[sections],
@@ -164,7 +157,19 @@ class SeedIndex:
             "first_word": np.maximum(starts + passage_ends - item_ends, 0),
             "last_word": starts + passage_ends,
         }
-        return pa.record_batch(matches).filter(counts)
+        return pa.record_batch(matches).filter(points >= MATCH * needed)
+
+
+def words_in_common(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """The length of the longest common subsequence of each pair of rows.
+
+    `items` has 64 columns, so a column of the matrix is one number, with a zero bit where it rises.
+    """
+    column = np.full(len(items), ~np.uint64(0))
+    for words in passages.T:
+        equal = column & np.packbits(items == words[:, None], bitorder="little").view("<u8")
+        column = (column + equal) | (column - equal)
+    return np.bitwise_count(~column)
 
 
 def smith_waterman(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, ...]:

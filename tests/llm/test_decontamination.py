@@ -8,7 +8,12 @@ from itertools import product
 import numpy as np
 import pytest
 
-from blotter.llm.decontamination import drop_contaminated, find_contamination, smith_waterman
+from blotter.llm.decontamination import (
+    drop_contaminated,
+    find_contamination,
+    smith_waterman,
+    words_in_common,
+)
 from tests.builders import frame, rows_of
 from tests.llm.corpus import DOCUMENTS, documents, edited, odd_texts, prose, with_extras
 
@@ -30,6 +35,23 @@ def test_alignment_equals_the_plain_recurrence():
     assert smith_waterman(items, passages)[0].tolist() == expected
 
 
+def plain_subsequence(item, passage) -> int:
+    table = np.zeros((len(item) + 1, len(passage) + 1), int)
+    for i, j in product(range(len(item)), range(len(passage))):
+        diagonal = table[i, j] + (item[i] == passage[j])
+        table[i + 1, j + 1] = max(diagonal, table[i, j + 1], table[i + 1, j])
+    return table.max()
+
+
+@pytest.mark.parametrize("vocabulary", [1, 6, 300])
+def test_words_in_common_equal_the_plain_recurrence_and_bound_the_points(vocabulary):
+    rng = np.random.default_rng(1)
+    items, passages = (rng.integers(0, vocabulary, (10, width)) for width in (64, 160))
+    common = words_in_common(items, passages)
+    assert common.tolist() == list(map(plain_subsequence, items, passages))
+    assert (smith_waterman(items, passages)[0] <= 2 * common).all()
+
+
 @pytest.mark.parametrize("sections_per_block", [15, 10_000])
 def test_verbatim_edited_and_partial_copies_are_found_and_nothing_else(spark, sections_per_block):
     rng = random.Random(4)
@@ -63,6 +85,19 @@ def test_an_item_in_a_third_of_all_documents_is_found_but_a_shared_preamble_is_n
     assert rows_of(found, "doc_id", "item_id") == [(n, n % 3) for n in range(300) if n % 3 < 2]
 
 
+def test_a_whole_quotation_does_not_hide_a_thousand_edited_or_partial_copies(spark):
+    rng = random.Random(7)
+    words = prose(rng, 40).split()
+    # Made up for the test: every fourth word replaced, an excerpt, and one too short to count.
+    replaced = ["x" if n % 4 == 3 else word for n, word in enumerate(words)]
+    copies = [words, *[replaced] * 500, *[words[:13]] * 500, *[words[:6]] * 100]
+    texts = [f"{prose(rng, 20, 'bb')} {' '.join(copy)} {prose(rng, 5, 'bb')}" for copy in copies]
+    found = find_contamination(documents(spark, texts), frame(spark, ITEMS, [(0, " ".join(words))]))
+    found = rows_of(found, "doc_id", "points", "first_word")
+    assert len(found) == 1001
+    assert found == [(n, points, 20) for n, points in enumerate([80] + [51] * 500 + [26] * 500)]
+
+
 def test_odd_rows_on_both_sides(spark):
     item = prose(random.Random(6), 20, "bb")
     items = frame(spark, ITEMS, [(1, item), (1, item), (2, None), (3, "twice"), (None, "a b c")])
