@@ -6,7 +6,8 @@ sections, and Smith-Waterman local alignment scores each such pair, allowing for
 and dropped words. A pair is skipped only if it shares too few words to reach the points it needs.
 No verdict depends on the other documents, so a copy is found however often it was copied.
 
-The benchmark travels to the documents in blocks of bounded size, so no text is shuffled.
+The benchmark travels to the documents in blocks of bounded size, so no text is shuffled. Its seeds
+are counted before it is divided, so no verdict depends on the blocks either.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from blotter.llm import ragged
 from blotter.llm.frames import for_python_tasks, keyed_texts, text_slices, without_ids
 from blotter.llm.words import classify_bytes, find_words, ngram_hashes, utf8_bytes
 from blotter.operators.ordering import first_per_key
-from blotter.storage.scratch import materialize_with
+from blotter.storage.scratch import materialize, materialize_with
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 SEED_WORDS = 3
@@ -67,10 +68,12 @@ def find_contamination(
     )
     sections, seen = materialize_with(sections.distinct(), rows="count(*)")
     blocks, found = max(-(-seen["rows"] // sections_per_block), 1), []
+    counts = _seeds_of(sections, seed_words).groupBy("seed").agg(*named(times="count(*)"))
+    repeated = materialize(counts.where("times > 1"))
     for block in range(blocks):
-        in_block = F.pmod(F.xxhash64("id", "words"), F.lit(blocks)) == block
-        index = SeedIndex(sections.where(in_block).toArrow(), seed_words)
-        index.keep_rare()
+        in_block = sections.where(F.pmod(F.xxhash64("id", "words"), F.lit(blocks)) == block)
+        index = SeedIndex(in_block.toArrow(), seed_words)
+        index.keep_rare(repeated.join(_seeds_of(in_block, seed_words), "seed", "semi").toArrow())
         found.append(texts.mapInArrow(index.align, _MATCHES))
     matches = reduce(DataFrame.unionByName, found)
     return first_per_key(matches, ["doc_id", "item_id"], ["-points", "-score", "last_word"])
@@ -98,14 +101,17 @@ class SeedIndex:
             {"seed": codes, "section": ragged.owners(offsets), "place": ragged.places(offsets)}
         ).sort_values("seed")
 
-    def keep_rare(self) -> None:
+    def keep_rare(self, repeated: pa.Table) -> None:
         """Forget the seeds that are common in the benchmark, such as those of a shared preamble.
 
+        `repeated` says how many `times` the whole benchmark holds a `seed`, if more than once.
         Repeating an item makes its seeds common too. So a seed also stays if it is at most twice
         as common as the typical one of its section.
         """
-        postings = self._postings
-        own = pd.Series(np.bincount(postings.seed)[postings.seed])
+        postings, counts = self._postings, np.ones(len(self._seeds), np.int64)
+        seeds = self._seeds.get_indexer(repeated["seed"].to_numpy().view(np.uint64))
+        counts[seeds] = repeated["times"].to_numpy()
+        own = pd.Series(counts[postings.seed])
         typical = own.groupby(postings.section.to_numpy()).transform("median")
         self._postings = postings[((own <= FEW) | (own <= 2 * typical)).to_numpy()]
 
@@ -212,6 +218,18 @@ def _sections(batches: Iterator[pa.RecordBatch], fewest: int) -> Iterator[pa.Rec
         )
 
 
+def _seeds_of(sections: DataFrame, seed_words: int) -> DataFrame:
+    """One row for every occurrence of a `seed` in the sections."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, offsets = ragged.from_lists(batch["words"])
+            grams, _ = ngram_hashes(words.view(np.uint64), offsets, seed_words)
+            yield pa.record_batch({"seed": grams.view(np.int64)})
+
+    return sections.select("words").mapInArrow(cut, "seed bigint")
+
+
 def _padded(words: np.ndarray, starts, ends, width: int, filler: int) -> np.ndarray:
     at = starts[:, None] + np.arange(width)
     return np.where(at < ends[:, None], words.take(at, mode="clip"), np.uint64(filler))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from blotter.llm.decontamination import (
+    SECTIONS_PER_BLOCK,
     drop_contaminated,
     find_contamination,
     smith_waterman,
@@ -75,13 +76,19 @@ def test_verbatim_edited_and_partial_copies_are_found_and_nothing_else(spark, se
     assert found[0] == (0, 0, 80, 1.0, 1000, 1039)
 
 
-def test_an_item_in_a_third_of_all_documents_is_found_but_a_shared_preamble_is_not(spark):
+@pytest.mark.parametrize("sections_per_block", [15, SECTIONS_PER_BLOCK])
+def test_an_item_in_a_third_of_all_documents_is_found_but_a_shared_preamble_is_not(
+    spark, sections_per_block
+):
     rng = random.Random(5)
     preamble = prose(rng, 16)
     items = [f"{preamble} {prose(rng, 40)}" for _ in range(30)]
     ending = " ".join(items[1].split()[-15:])
     texts = [f"{prose(rng, 20)} {[items[0], ending, preamble][n % 3]}" for n in range(300)]
-    found = find_contamination(documents(spark, texts), frame(spark, ITEMS, list(enumerate(items))))
+    benchmark = frame(spark, ITEMS, list(enumerate(items)))
+    found = find_contamination(
+        documents(spark, texts), benchmark, sections_per_block=sections_per_block
+    )
     assert rows_of(found, "doc_id", "item_id") == [(n, n % 3) for n in range(300) if n % 3 < 2]
 
 
