@@ -1,9 +1,9 @@
 """Shortest walks from many sources over a network of lines.
 
 The network is cut into compact tiles of bounded size, each stored as one row with its distances so
-far. A pass reads only the tiles that are offered a distance, relaxes outwards from the nodes that
-this improves, and offers what improved on their borders to their neighbours. The number of passes
-is the number of tiles that the longest walk crosses, not its number of steps.
+far. A pass takes the tiles that are offered a distance, relaxes outwards from the nodes that this
+improves, offers what improved on their borders to their neighbours, and stores all tiles anew. The
+number of passes is the number of tiles that the longest walk crosses, not its number of steps.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geometry import EDGE, cell
 from blotter.functions.sql import named
 from blotter.operators.tiling import ranges
-from blotter.storage.scratch import materialize, materialize_with, scratch_folder
-from blotter.storage.versioned import VersionedTable
+from blotter.storage.scratch import materialize, materialize_with
 
 LINKS_PER_TILE = 50_000
 _CURVE_CELL = 256.0
@@ -39,25 +38,22 @@ def distance_from_sources(
     links = links.selectExpr(f"{link_id} AS link", *EDGE, "length", "is_source")
     due = _tiles(links, links_per_tile)
     schema = ", ".join(f"{name} {kind}" for name, kind in due.dtypes)
-    tiles = VersionedTable(spark, scratch_folder(spark), schema, keys=["tile"], bucket_by="tile")
+    tiles = materialize(due.mapInArrow(_relax_tiles, schema))
     while True:
-        tiles.upsert(due.mapInArrow(_relax_tiles, schema))
         offers, seen = materialize_with(
-            tiles.read_version(tiles.next_version() - 1)
-            .selectExpr("explode(offers) AS offer")
+            tiles.selectExpr("explode(offers) AS offer")
             .groupBy(F.col("offer.tile").alias("tile"))
             .agg(*named(offers="collect_list(offer)")),
             tiles="count(*)",
         )
         if not seen["tiles"]:
             break
-        due = tiles.read_matching(offers.select("tile")).drop("offers").join(offers, "tile")
+        due = tiles.drop("offers").join(offers, "tile")
+        resting = tiles.join(offers, "tile", "left_anti").withColumn("offers", F.array())
+        tiles = materialize(due.mapInArrow(_relax_tiles, schema).unionByName(resting))
     ends = f"arrays_zip(links.link, tails, heads)) AS ({link_id}, tail, head"
-    return (
-        tiles.read()
-        .selectExpr(f"inline({ends})")
-        .selectExpr(link_id, "nullif(least(tail, head), double('inf')) AS distance")
-    )
+    nearer = "nullif(least(tail, head), double('inf')) AS distance"
+    return tiles.selectExpr(f"inline({ends})").selectExpr(link_id, nearer)
 
 
 def _tiles(links: DataFrame, links_per_tile: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import pairwise, product
+from pathlib import Path
 
 import pytest
 
@@ -57,6 +58,16 @@ def test_shortest_walks_cross_tiles(spark, links_per_tile):
     assert rows_of(found) == list(enumerate(expected))
 
 
+def test_a_walk_over_several_tiles_ends_in_one_plain_table(spark):
+    links = spark.range(3).selectExpr(
+        *("id", "id * 400D AS x1", "0D AS y1", "(id + 1) * 400D AS x2", "0D AS y2"),
+        *("400D AS length", "id = 0 AS is_source"),
+    )
+    found = distance_from_sources(links, "id", links_per_tile=1)
+    assert rows_of(found) == [(0, 0.0), (1, 0.0), (2, 400.0)]
+    assert len({Path(file).parent for file in found.inputFiles()}) == 1
+
+
 @pytest.mark.parametrize("comparisons", [0, 10_000])
 def test_density_clusters_equal_brute_force(spark, comparisons):
     rng = random.Random(6)
