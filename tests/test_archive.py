@@ -71,3 +71,11 @@ def test_a_partitioned_archive_replaces_only_the_years_written(spark, tmp_path,
     parts = [gzip.decompress(path.read_bytes()) for path in folder.glob("part-*")]
     assert len(parts) > 4
     assert [json.loads(line)["type"] for line in b"".join(parts).splitlines()] == ["Feature"] * 60
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_victims_are_numbered_as_stored_across_years_and_splits(spark, archive, partitioned):
+    both = victims(spark, range(40)).union(victims(spark, range(40, 70), date_="2019-01-01"))
+    replace(archive, partitioned=partitioned).write(both, gzip_copy=False)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        assert rows_of(archive.read_numbered("cartodb_id")) == [(n, n) for n in range(70)]

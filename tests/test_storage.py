@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.sinks import documents
 from blotter.sinks.documents import write_files, write_json_arrays
 from blotter.sources.json_arrays import read_gzip_blocks, read_json_elements
 from blotter.storage import versioned
@@ -105,6 +106,17 @@ def test_a_document_of_many_parts_is_one_ordered_json_file(spark, tmp_path):
     assert sorted(numbered) == list(enumerate(expected["many.json"]))
 
 
+def test_a_document_takes_far_less_scratch_space_than_its_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "scratch_folder", lambda *_: str(tmp_path / "parts"))
+    rows = spark.range(0, 9000, 1, 2).selectExpr("id % 2 || '.json' AS name", "id")
+    write_json_arrays(rows, "to_json(struct(id, repeat('é', 600) AS note))", str(tmp_path))
+    for number in range(2):
+        elements = json.loads((tmp_path / f"{number}.json").read_bytes())
+        assert elements == [{"id": n, "note": "é" * 600} for n in range(number, 9000, 2)]
+    parts = [path for path in (tmp_path / "parts").rglob("*") if path.is_file()]
+    assert 0 < sum(path.stat().st_size for path in parts) < (tmp_path / "0.json").stat().st_size / 9
+
+
 def test_an_array_with_one_record_per_line_is_read_in_splits_unless_damaged(spark, tmp_path):
     rows, path = spark.range(300).selectExpr("'a.json' AS name", "id"), tmp_path / "a.json"
     write_json_arrays(rows, "to_json(struct(id))", str(tmp_path))
