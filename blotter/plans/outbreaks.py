@@ -7,6 +7,7 @@ neither a block that is always bad nor a summer that is bad everywhere stands ou
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from blotter.functions.geometry import cell
 from blotter.functions.projection import STATE_PLANE
 from blotter.functions.sql import double, named
 from blotter.operators.ordering import number_rows
-from blotter.storage.scratch import materialize_with
+from blotter.storage.scratch import materialize, materialize_with
 
 CELL_FT = 400
 # Squares are this many cells wide, and each overlaps its neighbours by half.
@@ -24,6 +25,8 @@ SQUARE_CELLS = (2, 6)
 PERIOD_WEEKS = (1, 2, 4, 12)
 FEWEST_INCIDENTS = 3
 FALSE_DISCOVERY_RATE = 0.05
+# About how many rows one task groups and sorts.
+ROWS_PER_TASK = 500_000
 
 _SQUARE = ["width", "west", "south"]
 _SCAN = [*_SQUARE, "week", "weeks"]
@@ -54,24 +57,27 @@ def scan_outbreaks(
     cells = named(col=cell("x", cell_ft), row=cell("y", cell_ft), week=week)
     counts, seen = materialize_with(
         incidents.groupBy(*cells).agg(*named(n="count(*)")),
+        rows="count(*)",
         incidents="coalesce(sum(n), 1)",
         weeks="size(collect_set(week))",
     )
     periods = double(seen["weeks"] * len(period_weeks))
     local_squares = _SQUARES_PER_CELL * len(square_cells)
     unusual = (
-        _scans(counts, square_cells, period_weeks)
+        _scans(counts, seen["rows"] * local_squares, square_cells, period_weeks)
         .selectExpr(*_SCAN, "observed", f"ever / {seen['incidents']} * anywhere AS expected")
         .where(f"observed >= {FEWEST_INCIDENTS} AND observed > expected")
         .selectExpr("*", "observed * (ln(observed / expected) - 1) + expected AS log_likelihood")
         .selectExpr("*", f"{periods} * {local_squares} * {_TAIL} AS local_p_value")
         .where(f"local_p_value <= {rate}")
     )
-    squares = _in_squares(counts.select("col", "row").distinct(), square_cells).select(*_SQUARE)
+    occupied = _dealt(counts.select("col", "row"), seen["rows"], "col", "row").distinct()
+    squares = _in_squares(occupied, square_cells).select(*_SQUARE)
+    squares = _dealt(squares, seen["rows"] * local_squares, *_SQUARE)
     centre = (f"(({side} + width / 2) * {double(cell_ft)})" for side in ("west", "south"))
     lon, lat = STATE_PLANE.inverse(*centre)
     overall = f"local_p_value * {squares.distinct().count()} / {local_squares}"
-    ranked = number_rows(_strongest(unusual), ["local_p_value", *_SCAN])
+    ranked = number_rows(materialize(_strongest(unusual)), ["local_p_value", *_SCAN])
     passing = ranked.where(f"{overall} <= {rate} * (position + 1)")
     return (
         ranked.where(F.col("position") <= passing.selectExpr("max(position)").scalar())
@@ -91,6 +97,16 @@ def scan_outbreaks(
     )
 
 
+def _dealt(frame: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Partition at most so many `rows` by key, in tasks that do not grow with the input.
+
+    Spark would size the tasks by shuffled bytes, and these small numbers take many times as much
+    memory once they are grouped and sorted.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, math.ceil(rows / ROWS_PER_TASK)), *keys)
+
+
 def _in_squares(cells: DataFrame, square_cells: Sequence[int]) -> DataFrame:
     def corners(axis: str) -> str:
         start = f"{axis} - pmod({axis}, width div 2)"
@@ -104,13 +120,13 @@ def _in_squares(cells: DataFrame, square_cells: Sequence[int]) -> DataFrame:
 
 
 def _scans(
-    counts: DataFrame, square_cells: Sequence[int], period_weeks: Sequence[int]
+    counts: DataFrame, rows: int, square_cells: Sequence[int], period_weeks: Sequence[int]
 ) -> DataFrame:
     """Each square's periods that end in a week with an incident.
 
     `observed` counts the square's incidents then, `ever` those of all time, and `anywhere` those
     of the whole territory then. The windows and the broadcast table have one row per week, so
-    the calendar bounds them.
+    the calendar bounds them. `rows` is the number of pairs of a count and a square around it.
     """
     per_square = f"PARTITION BY {', '.join(_SQUARE)}"
     here = (
@@ -127,8 +143,7 @@ def _scans(
     )
     periods = ", ".join(f"{weeks}, here_{weeks}, all_{weeks}" for weeks in period_weeks)
     return (
-        _in_squares(counts, square_cells)
-        .repartition(*_SQUARE)
+        _dealt(_in_squares(counts, square_cells), rows, *_SQUARE)
         .groupBy(*_SQUARE, "week")
         .agg(*named(n="sum(n)"))
         .selectExpr("*", f"sum(n) OVER ({per_square}) AS ever", *here)
@@ -141,10 +156,14 @@ def _strongest(scans: DataFrame) -> DataFrame:
     """The scans that beat all others in each of their cells and weeks; few can share one."""
     strength = f"struct(log_likelihood, -width, -weeks, {', '.join(_SCAN)})"
     wins = f"{strength} = max({strength}) OVER (PARTITION BY col, row, during)"
-    return (
+    scans, seen = materialize_with(scans, covered="coalesce(sum(width * width * weeks), 0)")
+    covered = (
         scans.selectExpr("*", "explode(sequence(west, west + width - 1)) AS col")
         .selectExpr("*", "explode(sequence(south, south + width - 1)) AS row")
         .selectExpr("*", "explode(sequence(week - weeks + 1, week)) AS during")
+    )
+    return (
+        _dealt(covered, seen["covered"], "col", "row", "during")
         .selectExpr("*", f"{wins} AS wins")
         .groupBy(*scans.columns)
         .agg(*named(wins="bool_and(wins)"))

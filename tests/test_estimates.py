@@ -16,7 +16,7 @@ from blotter.jobs.models import (
     forecast_street_blocks,
     score_incidents,
 )
-from blotter.plans import case_model, forecasts
+from blotter.plans import case_model, forecasts, outbreaks
 from blotter.plans.point_patterns import frequent_places
 from blotter.queries import plain_sql
 from blotter.queries.hot_spots import space_time_cluster_scan
@@ -186,3 +186,21 @@ def test_the_scan_finds_an_outbreak_but_no_bad_corner_and_no_bad_summer(spark, t
         assert (cluster.lon, cluster.lat) == pytest.approx((LON, LAT), abs=0.002)
         assert cluster.observed >= 14
         assert cluster.p_value < 0.001
+
+
+def test_a_larger_scan_gets_more_tasks_and_finds_the_same(spark, monkeypatch):
+    incidents = spark.range(0, 2020, 1, 2).selectExpr(
+        f"{X} + IF(id < 2000, id % 50, 0) * 400D AS x",
+        f"{Y} + IF(id < 2000, id div 50, 0) * 400D AS y",
+        "date_add(DATE '2020-01-01', int(IF(id < 2000, id * 37 % 700, 0))) AS day",
+    )
+    expected = outbreaks.scan_outbreaks(incidents).collect()
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    tasks = 3 * context.defaultParallelism
+    monkeypatch.setattr(outbreaks, "ROWS_PER_TASK", 2000 * 8 // tasks, raising=False)
+    earlier = set(tracker.getJobIdsForGroup())
+    assert outbreaks.scan_outbreaks(incidents).collect() == expected
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numCompletedTasks for stage in stages if stage) >= tasks
+    assert len(expected) == 1
