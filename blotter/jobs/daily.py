@@ -63,7 +63,7 @@ def replay_downloads(
     """
 
     def stored() -> tuple[int, int]:
-        return outputs.archive.read().count(), outputs.invalid_victims.read().count()
+        return outputs.archive.count(), outputs.invalid_victims.read().count()
 
     runs, held = [], stored()
     for number, (started_at, raw, ignore_checks) in enumerate(days, 1):

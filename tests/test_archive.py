@@ -79,3 +79,23 @@ def test_victims_are_numbered_as_stored_across_years_and_splits(spark, archive,
     replace(archive, partitioned=partitioned).write(both, gzip_copy=False)
     with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
         assert rows_of(archive.read_numbered("cartodb_id")) == [(n, n) for n in range(70)]
+
+
+def test_only_a_changed_year_is_parsed_for_counting(spark, tmp_path, archive, monkeypatch):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        archive.write(victims(spark, range(30)).union(victims(spark, [99], date_="2019-01-01")))
+    with monkeypatch.context() as patch:
+        patch.setattr("blotter.storage.archive.read_features", lambda *_: 1 / 0)
+        assert archive.count() == 31
+    year = tmp_path / "shootings_2020.json"
+    sound = year.read_text()
+    year.write_text(json.dumps({"features": json.loads(sound)["features"][:7]}))
+    assert archive.count() == archive.read().count() == 8
+    # The last of these deliberate corruptions keeps the length of the file.
+    for damage in [*DAMAGE.values(), lambda text: text.replace('_id":17', '_id";17')]:
+        year.write_text(damage(sound))
+        with pytest.raises(Exception, match="shootings_2020.json"):
+            archive.count()
+    year.unlink()
+    with pytest.raises(FileNotFoundError, match="2020"):
+        archive.count()
