@@ -5,7 +5,8 @@
     pages/<snapshot_id>.json the answer of the totals service
 
 The index names every fetch, so one that got neither file is still known, and the files are never
-listed. Tasks read them directly.
+listed. Tasks read them directly. Where the files are too many for one folder, every index file has
+a fourth column, `subfolder`, and a snapshot's files lie in `pages/<subfolder>/`.
 """
 
 from __future__ import annotations
@@ -15,33 +16,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.ordering import first_per_key
-from blotter.storage.files import qualify, read_file
+from blotter.storage.files import qualify, read_files
 
 _INDEX = "snapshot_id bigint, agency_id bigint, fetched_at string"
+INDEX_WITH_SUBFOLDERS = f"{_INDEX}, subfolder string"
+EXTENSIONS = {"html": "html", "api_json": "json"}
 
 
 def read_page_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each indexed snapshot once. A line that cannot be read fails the read."""
-    lines = spark.read.csv(f"{folder}/index", _INDEX, header=True, mode="FAILFAST")
+    header = spark.read.text(f"{folder}/index").where("trim(value) != ''").first()
+    nested = bool(header) and "subfolder" in header.value
+    schema = INDEX_WITH_SUBFOLDERS if nested else _INDEX
+    lines = spark.read.csv(f"{folder}/index", schema, header=True, mode="FAILFAST")
     fields = lines.withColumn("fetched_at", F.expr("try_cast(fetched_at AS TIMESTAMP_NTZ)"))
+    required = fields.drop("subfolder").columns
     complete = fields.selectExpr(
-        *(f"coalesce({n}, raise_error('A saved page has no {n}')) AS {n}" for n in fields.columns)
+        *(f"coalesce({n}, raise_error('A saved page has no {n}')) AS {n}" for n in required),
+        "subfolder" if nested else "string(NULL) AS subfolder",
     )
     return first_per_key(complete, ["snapshot_id"], ["fetched_at", "agency_id"])
 
 
 def with_saved_files(snapshots: DataFrame, folder: str) -> DataFrame:
-    """Add `html` and `api_json`, exactly as saved; a missing file gives null."""
+    """Replace `subfolder` by `html` and `api_json`, exactly as saved; a missing file gives null."""
     spark = snapshots.sparkSession
     pages = qualify(spark, f"{folder}/pages")
 
     @F.arrow_udf("binary")
     def content(names: pa.Array) -> pa.Array:
-        return pa.array((read_file(f"{pages}/{name}") for name in names.to_pylist()), pa.binary())
+        return pa.array(read_files(pages, names.to_pylist()), pa.binary())
 
     def saved(extension: str):
-        return content(F.expr(f"snapshot_id || '.{extension}'")).cast("string")
-
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = snapshots.repartition(tasks, "snapshot_id")
-    return spread.withColumns({"html": saved("html"), "api_json": saved("json")})
+        name = f"concat_ws('/', subfolder, snapshot_id || '.{extension}')"
+        return content(F.expr(name)).cast("string")
+
+    # Files that were saved together are read together.
+    tasks, order = int(spark.conf.get("spark.sql.shuffle.partitions")), ["subfolder", "snapshot_id"]
+    spread = snapshots.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    contents = {column: saved(extension) for column, extension in EXTENSIONS.items()}
+    return spread.withColumns(contents).drop("subfolder")

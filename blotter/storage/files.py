@@ -72,6 +72,29 @@ def read_file(uri: str) -> bytes | None:
         return None
 
 
+def read_files(folder: str, names: Iterable[str]) -> Iterator[bytes | None]:
+    """The bytes of many small files under a qualified path, with None for each missing one."""
+    file_system, path = _arrow_path(folder)
+    for name in names:
+        try:
+            with file_system.open_input_file(f"{path}/{name}") as stream:
+                yield stream.read()
+        except FileNotFoundError:
+            yield None
+
+
+def create_files(folder: str, files: Iterable[tuple[str, bytes]]) -> None:
+    """Fill a new folder at a qualified path with many small files, given as names and bytes.
+
+    They do not appear atomically, so readers should learn of the folder only afterwards.
+    """
+    file_system, path = _arrow_path(folder)
+    file_system.create_dir(path)
+    for name, content in files:
+        with file_system.open_output_stream(f"{path}/{name}", compression=None) as stream:
+            stream.write(content)
+
+
 def read_json(uri: str, default=None):
     """The value in a small JSON file, or `default` if there is no such file."""
     content = read_file(uri)

@@ -12,6 +12,7 @@ from blotter.cli import main
 from blotter.jobs import homicides
 from blotter.jobs.homicides import read_history, update_homicide_totals
 from blotter.plans import history, pages
+from blotter.sinks import saved_pages
 from tests.builders import at, frame, local, page_html, rows_of, snapshot, town, town_folder
 
 HISTORY = "agency_id bigint, as_of timestamp_ntz, total bigint"
@@ -146,6 +147,23 @@ def test_saved_pages_are_imported_once_and_exactly(tmp_path, outputs):
     assert rows_of(read_history(outputs)) == [(1, at("2021-03-05 11:59"), 40, 1)]
 
 
+def test_many_pages_are_saved_in_small_folders_and_come_back_exactly(spark, tmp_path, outputs):
+    snapshots = spark.range(0, 2500, 1, 1).selectExpr(
+        "id AS snapshot_id",
+        "1L AS agency_id",
+        "TIMESTAMP_NTZ '2021-03-14 02:30:00' AS fetched_at",
+        "CASE id WHEN 0 THEN NULL WHEN 1 THEN '' ELSE id || '\r\n é ' END AS html",
+        "IF(id = 0, NULL, '{') AS api_json",
+    )
+    folder = tmp_path / "saved pages"
+    saved_pages.save_pages(snapshots, str(folder))
+    sizes = [len(list(subfolder.iterdir())) for subfolder in (folder / "pages").iterdir()]
+    assert sum(sizes) == 2 * 2499
+    assert max(sizes) <= 2 * saved_pages.SNAPSHOTS_PER_SUBFOLDER
+    homicides.import_saved_pages(str(folder), outputs)
+    assert rows_of(outputs.saved_pages.read()) == rows_of(snapshots)
+
+
 def test_a_stop_before_the_history_is_written_is_made_good(spark, tmp_path, outputs, monkeypatch):
     update_homicide_totals(town(spark, tmp_path, daily_totals=STORED), outputs)
     sources = town(spark, tmp_path, stats_pages=[snapshot(1)])
