@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from contextvars import copy_context
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,9 @@ class LineIndex:
         """`lines` has a planar `geom`; several rows may be parts of the same bigint `line_id`."""
         self._id, self._tile_size = line_id, tile_size
         self._found = f"{line_id} bigint, distance double"
+        self._pyramids: dict[int, list[DataFrame]] = {}
+        # What is stored later must last as long as the edges, so it joins their scratch scope.
+        self._scope = copy_context()
         self._edges, self._extent = materialize_with(
             lines.selectExpr(f"{line_id} AS line", f"inline({geometry.edges('geom')})"),
             min_x="min(x1)",
@@ -127,14 +132,9 @@ class LineIndex:
         continent meets only the edges on the side that faces it.
         """
         bits, leaf = (4, self._tile_size / 4) if few else (2, self._tile_size / 16)
-        store = (lambda frame: frame) if few else materialize
-        levels = math.ceil(int(self._extent["span"] / leaf).bit_length() / bits)
-        east, north = (f"{axis}1 - {double(self._extent[f'min_{axis}'])}" for axis in "xy")
-        lowest_copies = materialize(self._edges.groupBy(*EDGE).agg(*named(line="min(line)")))
-        edges = lowest_copies.selectExpr("*", *tile_of(east, north, leaf))
-        pyramid = [store(_squares(edges.selectExpr("*", *geometry.EDGE_BOX), 0))]
-        while len(pyramid) < levels:
-            pyramid.append(store(_squares(pyramid[-1], bits)))
+        if bits not in self._pyramids:
+            self._pyramids[bits] = self._scope.copy().run(self._build_pyramid, bits, leaf)
+        edges, *pyramid = self._pyramids[bits]
 
         top = f"explode(sequence(0L, {(1 << bits) - 1}L))"
         candidates = (
@@ -154,6 +154,20 @@ class LineIndex:
         ).selectExpr("x", "y", f"line AS {self._id}", f"{DISTANCE_TO_EDGE} AS distance")
         return materialize(self._closest(self._per_line(pairs, ["x", "y"]), ["x", "y"]))
 
+    def _build_pyramid(self, bits: int, leaf: float) -> list[DataFrame]:
+        """The edges by `leaf` square, then ever wider squares, stored for all later searches."""
+        levels = math.ceil(int(self._extent["span"] / leaf).bit_length() / bits)
+        east, north = (f"{axis}1 - {double(self._extent[f'min_{axis}'])}" for axis in "xy")
+        edges = self._lowest_copies.selectExpr("*", *tile_of(east, north, leaf))
+        pyramid = [materialize(_squares(edges.selectExpr("*", *geometry.EDGE_BOX), 0))]
+        while len(pyramid) < levels:
+            pyramid.append(materialize(_squares(pyramid[-1], bits)))
+        return [edges, *pyramid]
+
+    @cached_property
+    def _lowest_copies(self) -> DataFrame:
+        return materialize(self._edges.groupBy(*EDGE).agg(*named(line="min(line)")))
+
     def _per_line(self, pairs: DataFrame, point: Sequence[str]) -> DataFrame:
         return pairs.groupBy(*point, self._id).agg(*named(distance="min(distance)"))
 

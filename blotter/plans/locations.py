@@ -20,6 +20,7 @@ from blotter.operators.joins import lookup
 from blotter.operators.layout import evaluate_once
 from blotter.operators.proximity import LineIndex
 from blotter.plans.boundaries import boundary_layers, distinct_shapes
+from blotter.plans.courts import known_cases
 from blotter.plans.streets import BLOCK, IS_SHORT, STREET_RADIUS_FT, StreetBlocks, street_blocks
 from blotter.schemas import LAYERS
 from blotter.session import concurrently
@@ -55,6 +56,11 @@ class Gazetteer:
             return self._first_reports.matching(masked.where("NOT inside"))
         return _first_reports(fallback_reports(masked, self.sources["crime_incidents"]))
 
+    @cached_property
+    def cases(self) -> KeyedCopy:
+        """The `dc_key` of each incident with a court case, for the lookups of a stream."""
+        return KeyedCopy(known_cases(self.sources["court_records"]).select("dc_key"), "dc_key")
+
     @cached_property
     def city(self) -> Region:
         """The city limits."""

@@ -53,3 +53,8 @@ class KeyedCopy:
         """The rows with one of the keys of `wanted`."""
         keys, touched = locate(wanted.select(self._key), self._key, [self._buckets])
         return self._rows.where(touched).drop(BUCKET).join(keys, self._key, "left_semi")
+
+    def covering(self, wanted: DataFrame) -> DataFrame:
+        """The whole buckets of the keys of `wanted`, for a join that picks the rows itself."""
+        touched = wanted.selectExpr(bucket_of(self._key, self._buckets)).distinct().collect()
+        return self._rows.where(F.col(BUCKET).isin([row[0] for row in touched])).drop(BUCKET)

@@ -9,14 +9,12 @@ from blotter.functions.sql import named
 from blotter.jobs.outputs import Outputs
 from blotter.jobs.victims import enrich_victims
 from blotter.operators.joins import lookup
-from blotter.plans.courts import known_cases
 from blotter.plans.hot_spots import BURST_GAP_HOURS, IS_BURST, spells
 from blotter.plans.locations import Gazetteer, with_areas_and_street
 from blotter.plans.quality import invalid, valid
 from blotter.plans.summaries import daily_counts
 from blotter.plans.victims import clean_victims, dated
 from blotter.session import concurrently
-from blotter.storage.buckets import KeyedCopy
 from blotter.storage.scratch import materialize, materialize_with
 from blotter.streaming.inbox import drain, read_inbox
 
@@ -27,15 +25,14 @@ def stream_enriched_victims(inbox: str, maps: Gazetteer, outputs: Outputs) -> No
     """Clean, place and flag new victims, and append each once to a table divided by year."""
 
     def store(raw: DataFrame, batch: int) -> None:
-        victims = materialize(enrich_victims(raw, maps, cases.matching(clean_victims(raw))))
+        victims = materialize(enrich_victims(raw, maps, cases.covering(clean_victims(raw))))
         concurrently(
             outputs.spark,
             lambda: outputs.streamed_victims.append(dated(valid(victims)), batch),
             lambda: outputs.invalid_streamed_victims.append(invalid(victims), batch),
         )
 
-    known = known_cases(maps.sources["court_records"]).select("dc_key")
-    cases, _ = concurrently(outputs.spark, lambda: KeyedCopy(known, "dc_key"), maps.prepare)
+    cases, _ = concurrently(outputs.spark, lambda: maps.cases, maps.prepare)
     drain(read_inbox(outputs.spark, inbox, "raw_victims"), outputs, "victims", store)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +20,19 @@ from blotter.streaming.victims import (
     stream_daily_counts,
     stream_enriched_victims,
 )
-from tests.builders import at, court_record, frame, land, local, rows_of, snapshot, town, victim
+from tests.builders import (
+    LAT,
+    LON,
+    at,
+    court_record,
+    frame,
+    land,
+    local,
+    rows_of,
+    snapshot,
+    town,
+    victim,
+)
 
 
 def spoil(files) -> None:
@@ -59,6 +73,20 @@ def test_each_victim_is_appended_once(spark, tmp_path, outputs, arrive, stop_and
     assert len(list(local(outputs, "live/victims").glob("*/year=2015"))) == 1
 
 
+def test_static_tables_are_prepared_once_for_all_batches(
+    spark, tmp_path, outputs, arrive, monkeypatch
+):
+    sources = town(spark, tmp_path, court_records=[court_record("2077777777")])
+    maps, off_street = Gazetteer(sources), (LON + 0.009, LAT + 0.009)
+    stream_enriched_victims(arrive(victim(1, geom=off_street)), maps, outputs)
+    spoil([Path(urlsplit(uri).path) for uri in sources["court_records"].inputFiles()])
+    monkeypatch.setattr("blotter.operators.proximity._squares", lambda *_: 1 / 0)
+    late = victim(2, dc_key="202077777777", geom=off_street)
+    stream_enriched_victims(arrive(late), maps, outputs)
+    stored = rows_of(outputs.streamed_victims.read(), "cartodb_id", "has_court_case", "street_name")
+    assert stored == [(1, False, "MAIN ST"), (2, True, "MAIN ST")]
+
+
 def test_late_victims_count_for_their_own_day(outputs, arrive, stop_and_resume):
     stream_daily_counts(arrive(victim(1), victim(2, date_="2099-01-01")), outputs)
     late = [
